@@ -1,0 +1,116 @@
+"""A Parquet table divided by date, whose dates can be added to or replaced in one step.
+
+Spark's partition overwrite cannot do what incremental jobs need: it leaves a date in place when
+its last row goes, it can stop with half of the dates replaced, and it does not remember which
+batch it has applied. So each change is written to a new folder with an ordinary partitioned write,
+and then a journal entry says which folders make up each date. A job that stops before that entry
+has changed nothing.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tripmetrics.sources import files
+from tripmetrics.sources.journal import Journal
+
+# Spark's folder name for rows without a date.
+NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+
+def dates_in(rows: DataFrame, *columns: str) -> set[str]:
+    """The dates found in ``columns`` as ISO text. The calendar bounds how many there are."""
+    found = rows.select(F.explode(F.array(*columns)).alias("date")).distinct()
+    return {text or NO_DATE for (text,) in found.select(F.col("date").cast("string")).collect()}
+
+
+class DatedTable:
+    """The table at ``root``, as it was when opened and as changed through this object since."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
+        self._data = files.join(root, "data")
+        self._journal = Journal(spark, files.join(root, "_journal"))
+
+    @property
+    def exists(self) -> bool:
+        """Whether anything, even an empty batch, has been written."""
+        return self._journal.entries > 0
+
+    @property
+    def writes(self) -> Mapping[str, list[str]]:
+        """For each date with rows, the ids of the writes that hold them."""
+        return self._journal.state.get("writes", {})
+
+    @property
+    def notes(self) -> Mapping[str, Any]:
+        """What writers have recorded along with their changes, such as the last batch applied."""
+        return self._journal.state.get("notes", {})
+
+    def read(self, dates: Iterable[str] | None = None) -> DataFrame:
+        """The rows of the given dates, or of all. Later changes do not affect the result."""
+        if not self.exists:
+            raise FileNotFoundError(f"nothing has been written to {self._data}")
+        schema = T.StructType.fromJson(self._journal.state["schema"])
+        by = self._journal.state["by"]
+        folders = [
+            files.join(self._data, f"write={write}", f"{by}={date}")
+            for date in sorted(self.writes if dates is None else dates)
+            for write in self.writes.get(date, ())
+        ]
+        reader = self._spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*folders).select(schema.names)
+
+    def write(self, rows: DataFrame, by: str, replacing: Iterable[str] = (), **notes: Any) -> int:
+        """Empty the dates in ``replacing``, add ``rows`` and record ``notes``, all or nothing.
+
+        ``by`` names the date column. ``rows`` may be derived from this very table. Returns the
+        number of rows added.
+        """
+        schema = rows.schema.toNullable()
+        self._require_same_shape(schema, by)
+        write = f"w{uuid.uuid4().hex}"
+        folder = files.join(self._data, f"write={write}")
+        written = Observation()
+        # Rebalancing gives few files per date and still spreads a crowded date over many tasks.
+        counted = rows.hint("rebalance", by).observe(written, F.count("*").alias("rows"))
+        counted.write.partitionBy(by).parquet(folder)
+
+        replaced = set(replacing)
+        writes = {date: ids for date, ids in self.writes.items() if date not in replaced}
+        for name in files.child_names(self._spark, folder):
+            column, _, date = name.partition("=")
+            if column == by:
+                writes[date] = [*writes.get(date, ()), write]
+        self._journal.record(
+            by=by, schema=schema.jsonValue(), writes=writes, notes={**self.notes, **notes}
+        )
+        return written.get["rows"]
+
+    def follow(self, source: DatedTable, derive: Callable[[DataFrame], DataFrame]) -> set[str]:
+        """Derive anew those dates of this table that have changed in ``source``; return them.
+
+        The comparison is with what this table last saw, so a job that stops between changing the
+        source and calling this catches up on its next run.
+        """
+        seen = self.notes.get("followed", {})
+        stale = {day for day in {*seen, *source.writes} if seen.get(day) != source.writes.get(day)}
+        if stale or not self.exists:
+            by = source._journal.state["by"]
+            self.write(derive(source.read(stale)), by, stale, followed=source.writes)
+        return stale
+
+    def _require_same_shape(self, schema: T.StructType, by: str) -> None:
+        if not self.exists:
+            return
+        stored = T.StructType.fromJson(self._journal.state["schema"])
+        differing = {field.simpleString() for field in stored}
+        differing ^= {field.simpleString() for field in schema}
+        if differing or by != self._journal.state["by"]:
+            raise ValueError(f"rows divided by {by} do not fit {self._data}: {sorted(differing)}")
