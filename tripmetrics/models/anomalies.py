@@ -1,8 +1,9 @@
 """Scores trips that pass the fixed cleaning rules but do not look like normal trips.
 
 A faulty or rigged meter breaks the relations between a trip's readings. For each of three such
-relations the model learns the median and the spread among trips of similar length. Both come from
-quantiles, so the faults in the training trips do not distort them and no labels are needed.
+relations the model learns the median among trips of similar length, and the spread on either side
+of it: an honest trip can be much longer than the straight line but hardly shorter. All of these
+come from quantiles, so the faults in the training trips do not distort them.
 """
 
 from __future__ import annotations
@@ -18,9 +19,9 @@ from tripmetrics.operators.joins import Lookup
 # A trip is suspect beyond this many standard deviations.
 DEFAULT_THRESHOLD = 6.0
 
-# The spread is taken between these quantiles, and scaled to a normal standard deviation.
+# Spreads run from the median to these quantiles, and are scaled to a normal standard deviation.
 _LOW, _HIGH = 0.1, 0.9
-_DEVIATIONS_BETWEEN = NormalDist().inv_cdf(_HIGH) - NormalDist().inv_cdf(_LOW)
+_DEVIATIONS_AWAY = NormalDist().inv_cdf(_HIGH)
 # A strict tariff leaves almost no spread, yet being a few percent off it is no sign of fraud.
 _MIN_DEVIATION = 0.1
 # A length band with fewer values than this is judged by the norms of all trips.
@@ -35,9 +36,12 @@ def train(trips: DataFrame, model_path: str) -> None:
     norms = []
     for name in relations:
         quantiles = F.percentile_approx(name, [_LOW, 0.5, _HIGH], 1000)
-        spread = (quantiles[2] - quantiles[0]) / _DEVIATIONS_BETWEEN
-        deviation = F.greatest(spread, F.lit(_MIN_DEVIATION))
-        norm = F.struct(quantiles[1].alias("median"), deviation.alias("deviation"))
+        spreads = {"below": quantiles[1] - quantiles[0], "above": quantiles[2] - quantiles[1]}
+        deviations = [
+            F.greatest(spread / _DEVIATIONS_AWAY, F.lit(_MIN_DEVIATION)).alias(side)
+            for side, spread in spreads.items()
+        ]
+        norm = F.struct(quantiles[1].alias("median"), *deviations)
         trusted = (F.count(name) >= _MIN_BAND_TRIPS) | (F.grouping("_band") == 1)
         norms.append(F.when(trusted, norm).alias(name))
     examples = trips.withColumns({**relations, "_band": _band()})
@@ -56,7 +60,8 @@ def score(trips: DataFrame, model_path: str, threshold: float = DEFAULT_THRESHOL
     deviations, signals = {}, []
     for name, value in _relations().items():
         norm = F.coalesce(f"_norms.{name}", f"_overall.{name}")
-        deviations[f"_{name}"] = (value - norm["median"]) / norm["deviation"]
+        gap = value - norm["median"]
+        deviations[f"_{name}"] = gap / F.when(gap > 0, norm["above"]).otherwise(norm["below"])
         off = F.col(f"_{name}")
         signal = F.when(off > 0, f"high_{name}").when(off < 0, f"low_{name}")
         signals.append(F.struct(F.abs(off).alias("score"), signal.alias("signal")))

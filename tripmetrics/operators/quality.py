@@ -55,25 +55,19 @@ def non_positive_readings(bronze: DataFrame) -> DataFrame:
 
 def conversion_losses(text_trips: DataFrame) -> DataFrame:
     """For each time and number column, how many values are readable, null, blank or unreadable."""
-    typed = cleaning.typed_columns(text_trips)
-    kinds = ("readable", "null", "blank", "unreadable")
-    verdicts = [
-        F.when(value.isNotNull(), kinds.index("readable"))
-        .when(F.isnull(name), kinds.index("null"))
-        .when(F.trim(name) == "", kinds.index("blank"))
-        .otherwise(kinds.index("unreadable"))
-        .alias(name)
-        for name, value in typed.items()
-    ]
-    patterns = text_trips.select(verdicts).groupBy(*typed).agg(F.count("*").alias("rows"))
-    values = patterns.select(
-        "rows", as_rows({"column_name": name, "verdict": F.col(name)} for name in typed)
-    )
-    counts = [
-        F.sum(F.when(F.col("verdict") == code, F.col("rows")).otherwise(0)).alias(f"{kind}_values")
-        for code, kind in enumerate(kinds)
-    ]
-    return values.groupBy("column_name").agg(*counts)
+    summaries = []
+    for name, typed in cleaning.typed_columns(text_trips).items():
+        present, readable, blank = F.count(name), F.count(typed), F.count_if(F.trim(name) == "")
+        summaries.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                readable.alias("readable_values"),
+                (F.count("*") - present).alias("null_values"),
+                blank.alias("blank_values"),
+                (present - readable - blank).alias("unreadable_values"),
+            )
+        )
+    return text_trips.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
 def row_accounts(bronze: DataFrame, gold: DataFrame) -> DataFrame:

@@ -58,9 +58,10 @@ def exact_sample(raw: DataFrame, size: int, seed: int = DEFAULT_SEED) -> DataFra
         in_range = raw.where(leading_bits == bits)
         if count <= MAX_TICKETS_SORTED:
             break
-    order = [ticket, F.col(f"{POSITION}.file_path"), F.col(f"{POSITION}.row_index")]
-    last_ticket, file, row = in_range.select(order).orderBy(1, 2, 3).take(wanted)[-1]
-    wins_tie = F.struct(*order[1:]) <= F.struct(F.lit(file), F.lit(row).cast("long"))
+    place = (f"{POSITION}.file_path", f"{POSITION}.row_index")
+    finalists = in_range.select(ticket.alias("ticket"), *place)
+    last_ticket, file, row = finalists.orderBy(finalists.columns).take(wanted)[-1]
+    wins_tie = F.struct(*place) <= F.struct(F.lit(file), F.lit(row).cast("long"))
     return raw.where((ticket < last_ticket) | ((ticket == last_ticket) & wins_tie))
 
 

@@ -33,7 +33,8 @@ def run_full_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         centroids=tables.as_csv("location_centroids"),
     )
     revenue = SUITE["revenue_by_zone"]
-    return revenue.ordered(open_store(spark, store).read("revenue_by_zone", revenue.schema))
+    published = open_store(spark, store).read_or_empty("revenue_by_zone", revenue.schema)
+    return revenue.ordered(published)
 
 
 RUN_FULL_CHAIN_SQL = REVENUE_BY_ZONE_SQL
