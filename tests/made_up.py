@@ -23,8 +23,7 @@ from tripmetrics.schemas import DOUBLE, TEXT, schema_of
 RAW = schema_of(schemas.RAW_WITH_LOCATIONS, store_and_fwd_flag=TEXT, tip_amount=DOUBLE)
 GPS = schemas.RAW_WITH_COORDINATES
 TEXT_TRIPS = schema_of(**dict.fromkeys(schemas.BRONZE.names, TEXT))
-CENTROIDS = schema_of(schemas.CENTROIDS, zone_name=TEXT, borough=TEXT)
-MARKERS = schema_of(zone_name=TEXT, lon=DOUBLE, lat=DOUBLE)
+CENTROIDS = schemas.LOCATIONS
 
 MONDAY_NOON = datetime(2024, 1, 1, 12)
 
@@ -134,7 +133,7 @@ def write_tables(folder: Path, trips: int, seed: int = 1) -> str:
         "trip_updates": (_updates(chance, trips // 4), schemas.TRIP_UPDATES),
         "location_centroids": (LOCATIONS, CENTROIDS),
         "zone_boxes": (ZONES, schemas.ZONES),
-        "zone_markers": (markers, MARKERS),
+        "zone_markers": (markers, schemas.MARKERS),
         "service_areas": (random_boxes(chance, 300), schemas.ZONES),
     }
     for name, (rows, schema) in tables.items():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pytest
 from tests import made_up
 from tests.made_up import report
 from tripmetrics.operators.aggregates import SUITE
+from tripmetrics.operators.dashboard import headline_figures
 from tripmetrics.plans import chain, serving, stages
 from tripmetrics.plans.report import JobReport
 from tripmetrics.sources.documents import open_store
@@ -48,7 +50,8 @@ def finished(spark, tmp_path_factory):
 
 def test_the_chain_publishes_revenue_and_counts_rows_per_stage(spark, finished):
     paths, outcomes = finished
-    revenue = open_store(spark, paths["store"]).read("revenue_by_zone", SUITE["revenue_by_zone"].schema)
+    store = open_store(spark, paths["store"])
+    revenue = store.read("revenue_by_zone", SUITE["revenue_by_zone"].schema)
     assert revenue.collect() == [
         ("Aeropuerto", 50.0, 50.0, 1),
         ("Oeste", 20.01, 10.01, 2),
@@ -90,11 +93,33 @@ def test_empty_and_missing_tables_leave_their_collections_alone(spark, finished,
         "skipped_missing": 5,
     }
     assert len(document_lines(store)) == 17
-    shapes = {row[0]: row[1:] for row in serving.aggregate_shapes(spark, str(later), store).collect()}
+    loaded = serving.aggregate_shapes(spark, str(later), store).collect()
+    shapes = {row[0]: row[1:] for row in loaded}
     assert shapes["demand_by_day"] == ("table", 0, 5)
     assert shapes["top_zones_origin"] == ("collection", 3, 3)
 
 
+def test_the_collections_alone_give_the_same_headlines_as_the_trips(spark, finished, tmp_path):
+    paths, _ = finished
+    published = serving.overview(spark, f"{tmp_path}/no-tables", paths["store"])
+    computed = headline_figures(spark.read.parquet(f"{paths['layers']}/{chain.GOLD}"))
+    assert published.first() == computed.select(published.columns).first() == (4, 75.01, 10.0, 3)
+    assert serving.overview(spark, str(tmp_path), str(tmp_path)).first() == (0, 0.0, 0.0, 0)
+
+
+def test_reconciling_finds_a_collection_that_lags_behind_gold(spark, finished, tmp_path):
+    layers, store = finished[0]["layers"], f"{tmp_path}/store"
+    gold, by_payment = f"{layers}/{chain.GOLD}", SUITE["revenue_by_payment_type"]
+    stages.publish(spark, f"{layers}/{chain.AGGREGATES}", store)
+    outdated = by_payment.of(spark.read.parquet(gold).where("fare_amount > 5"))
+    open_store(spark, store).replace("revenue_by_payment_type", outdated, by_payment.keys)
+    found = serving.reconcile(spark, gold, store).collect()
+    assert sorted((name, problem, json.loads(text)["trips"]) for name, problem, text in found) == [
+        ("revenue_by_payment_type", "missing", 3),
+        ("revenue_by_payment_type", "stale", 2),
+    ]
+
+
 def test_publishing_needs_the_folder_of_the_aggregates(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         stages.publish(spark, f"{tmp_path}/absent", f"{tmp_path}/store")

@@ -33,6 +33,8 @@ CASES = [
 ]
 REPORTS, REASONS = zip(*CASES)
 
+LONG_REMARK = "9" * 17000 + "x"
+
 
 def test_a_trip_is_rejected_for_the_first_rule_it_fails(spark):
     verdicts = adapt(frame(spark, REPORTS)).select(cleaning.rejection_reason(), cleaning.is_valid())
@@ -58,7 +60,7 @@ def test_cleaning_again_changes_nothing(spark):
         (
             "fare_amount",
             {" 007.50 ": 7.5, "+1e1": 10.0, "-.5": -0.5, "3.": 3.0},
-            ["NaN", "Infinity", "1,5", "$9", "4d", "0x1p3", "2\n", "\t2", "٣", "", "9" * 17000 + "x"],
+            ["NaN", "Infinity", "1,5", "$9", "4d", "0x1p3", "2\n", "\t2", "٣", "", LONG_REMARK],
         ),
         ("passenger_count", {"+002": 2, " -1": -1}, ["1.0", "1e1", "2147483648", "dos"]),
         (

@@ -52,7 +52,7 @@ def test_a_sample_is_exact_in_order_and_the_same_for_a_copy_of_the_files(spark,
     assert draw("whole", 1.5, seed=1) == list(range(12000))
 
 
-def test_narrowing_the_tickets_over_several_passes_draws_the_same_rows(spark, tmp_path, monkeypatch):
+def test_narrowing_tickets_over_several_passes_draws_the_same_rows(spark, tmp_path, monkeypatch):
     raw = read_raw(spark, numbered_reports(tmp_path))
     at_once = sorted(sampling.exact_sample(raw, 777).collect())
     monkeypatch.setattr(sampling, "MAX_TICKETS_SORTED", 0)
@@ -72,8 +72,8 @@ def test_the_raw_sample_is_a_fair_part_of_the_input(spark, tables):
 
 
 def test_demand_from_a_sample_is_near_the_truth(spark, tables):
-    counts = connect(tables).sql(f"{WITH_LAYERS} SELECT hour_of_day, count(*) FROM silver GROUP BY 1")
-    truth = dict(counts.fetchall())
+    counts = f"{WITH_LAYERS} SELECT hour_of_day, count(*) FROM silver GROUP BY 1"
+    truth = dict(connect(tables).sql(counts).fetchall())
     found = estimates.sampled_demand_estimate(spark, tables).collect()
     assert [row.hour_of_day for row in found] == list(range(24))
     for hour, sampled, estimated, margin in found:
@@ -104,4 +104,5 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, tables):
         values = gold[metric][gold.pickup_zone == zone]
         assert trips == len(values)
         for share, estimate in zip((0.5, 0.9, 0.99), quantiles):
-            assert np.mean(values < estimate) - 0.005 <= share <= np.mean(values <= estimate) + 0.005
+            below, at_or_below = np.mean(values < estimate), np.mean(values <= estimate)
+            assert below - 0.005 <= share <= at_or_below + 0.005

@@ -31,7 +31,8 @@ def sums_and_means(spark, groups: list[list[float]]) -> list[tuple]:
 
 def test_sums_and_means_round_as_decimals_do(spark):
     chance = random.Random(3)
-    groups = [["1.005"], ["0.01", "0.02"], ["0.001", "0.004"], ["2.675"] * 3, ["99999999.99", "0.02"]]
+    groups = [["1.005"], ["0.01", "0.02"], ["0.001", "0.004"], ["2.675"] * 3]
+    groups.append(["99999999.99", "0.02"])
     groups += [
         [f"{chance.randrange(1, 40000)}e-{chance.choice([2, 2, 3, 7])}" for _ in range(size)]
         for size in chance.choices([1, 2, 4, 10], k=2000)

@@ -71,8 +71,8 @@ def test_rezoning_changes_only_zones_and_only_the_months_it_must(spark, tmp_path
     assert moves.collect() == [("Oeste", "Aeropuerto", 1, 10.0)]
     assert after.read(["2024-03-01"]).first().dropoff_zone == "Aeropuerto"
     assert after.writes["2024-01-01"] == before.writes["2024-01-01"]
-    old, new = (set(table.read().select(schemas.SILVER.names).collect()) for table in (before, after))
-    assert new == old
+    old, new = (table.read().select(schemas.SILVER.names).collect() for table in (before, after))
+    assert sorted(new) == sorted(old)
 
 
 BATCHES = [

@@ -84,7 +84,11 @@ def test_other_cases_and_number_types_give_the_same_bronze(spark):
 
 @pytest.mark.parametrize(
     "dropped, source, width",
-    [((), "centroids", 12), (("passenger_count",), "centroids", 11), (("dolocationid",), "none", 8)],
+    [
+        ((), "centroids", 12),
+        (("passenger_count",), "centroids", 11),
+        (("dolocationid",), "none", 8),
+    ],
 )
 def test_optional_columns_may_be_absent(spark, dropped, source, width):
     raw = frame(spark, [report()]).drop(*dropped)

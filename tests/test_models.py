@@ -7,12 +7,14 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.compare import connect
+from tests.compare import assert_same_rows, connect
 from tests.made_up import report
 from tripmetrics.models import anomalies, clustering, destination, duration, forecast, payment
+from tripmetrics.models.features import Category, Features
 from tripmetrics.models.holdout import split_at
 from tripmetrics.models.tariff import fit_tariffs
 from tripmetrics.queries import predictions
@@ -63,6 +65,22 @@ def test_a_tariff_that_the_trips_do_not_determine_is_null(spark, rows):
     assert fit_tariffs(in_one_zone(spark, rows)).collect() == [("Oeste", len(rows), *[None] * 4)]
 
 
+def test_scoring_by_expression_gives_what_the_fitted_model_does(spark):
+    features = Features(
+        numbers={"km": F.col("trip_distance_km")},
+        categories={"origin": Category(F.col("pulocationid"), 4)},
+    )
+    origins = (0, 3, None, 3, 0)
+    rows = [report(trip_distance=n, pulocationid=at) for n, at in enumerate(origins, start=1)]
+    trips = made_up.trips(spark, rows)
+    examples = features.examples(trips, F.sqrt("trip_distance"), ["trip_distance"], [0.0])
+    model = LinearRegression(regParam=0.1).fit(examples)
+    expected = model.transform(examples.where("km > 0")).select("prediction")
+    assert_same_rows(trips.select(features.score(model)).collect(), expected.collect())
+    with pytest.raises(ValueError, match="other features"):
+        Features(features.numbers, {}).score(model)
+
+
 def test_durations_are_predicted_far_better_than_by_the_median(spark, city_tables):
     trips = view(city_tables, "gps_silver")
     earlier = trips[trips.pickup_datetime < "2023-12-11"]
@@ -150,7 +168,8 @@ def test_stands_lie_at_the_mean_of_their_nearest_pickups(spark, city_tables):
     squared = ((points[:, None] - centres) ** 2).sum(axis=2)
     for index, stand in enumerate(stands):
         own = squared.argmin(axis=1) == index
-        assert (stand.trips, stand.squared_km) == (own.sum(), pytest.approx(squared[own, index].sum()))
+        assert stand.trips == own.sum()
+        assert stand.squared_km == pytest.approx(squared[own, index].sum())
         assert np.linalg.norm(points[own].mean(axis=0) - centres[index]) <= 0.1
     assert squared.min(axis=1).sum() <= 0.12 * ((points - points.mean(axis=0)) ** 2).sum()
 

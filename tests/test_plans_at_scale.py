@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.conventions import ENDS
 from tripmetrics.operators import joins
+from tripmetrics.operators.percentiles import exact_percentiles
 from tripmetrics.queries.catalog import all_queries
 from tripmetrics.queries.tables import SourceTables
 
@@ -39,9 +40,21 @@ def test_spatial_lookups_do_not_shuffle_the_trips(spark, city_tables, name):
     assert not any(operator in plan for operator in FORBIDDEN)
 
 
-def test_both_ends_share_their_broadcasts(spark, city_tables):
+def test_a_small_zone_file_needs_no_join_and_is_not_parsed_per_trip(spark, city_tables):
     plan = executed_plan(SourceTables(spark, city_tables).gps_trips(*ENDS))
-    assert plan.count("BroadcastHashJoin") == 2 * plan.count("ReusedExchange")
+    assert not any(word in plan for word in ("Join", "Exchange", "from_json"))
+
+
+def test_both_ends_share_the_broadcasts_of_a_large_zone_file(spark, city_tables):
+    plan = executed_plan(all_queries()["assign_service_areas"](spark, city_tables))
+    assert plan.count("BroadcastHashJoin") == 2 * plan.count("ReusedExchange") == 4
+
+
+def test_percentiles_in_bands_read_their_rows_once(spark, city_tables):
+    trips = SourceTables(spark, city_tables).trips()
+    band = F.floor("fare_amount")
+    medians = exact_percentiles(trips, ["payment_type"], "fare_amount", {"median": 50}, band)
+    assert executed_plan(medians).count("FileScan") == 1
 
 
 @pytest.mark.parametrize(
@@ -56,6 +69,10 @@ def test_both_ends_share_their_broadcasts(spark, city_tables):
         "poolable_trips",
         "driver_shifts",
         "idle_time_by_zone",
+        "drop_repeated_trips",
+        "double_booked_accounts",
+        "congestion_by_zone_hour",
+        "feed_health_by_day",
     ],
 )
 def test_trips_are_scanned_once_and_combined_before_their_first_shuffle(spark, city_tables, name):

@@ -7,6 +7,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tripmetrics import schemas
+from tripmetrics.session import side_session
 from tripmetrics.sources import lookups, scratch
 from tripmetrics.sources.dated_table import NO_DATE, DatedTable, dates_in
 from tripmetrics.sources.documents import open_store
@@ -151,6 +153,29 @@ def test_a_following_table_catches_up_on_just_the_changed_dates(spark, tmp_path)
     assert values(derived) == [4, 6, 8]
 
 
+def test_compacting_merges_scattered_dates_and_frees_their_old_folders(spark, tmp_path):
+    table = DatedTable(spark, str(tmp_path))
+    table.write(dated(spark, (FIRST, 1), (SECOND, 2)), "day", batch=0)
+    table.write(dated(spark, (FIRST, 3)), "day", batch=1)
+    assert table.unused_folders() == []
+    assert (table.compact(max_writes=1), table.compact(max_writes=1)) == (2, 0)
+    assert (values(table), table.notes) == ([1, 2, 3], {"batch": 1})
+
+    unused = {part for folder in table.unused_folders() for part in Path(folder).rglob("*.parquet")}
+    used = {Path(urlparse(file).path) for file in table.read().inputFiles()}
+    assert unused == set(tmp_path.rglob("*.parquet")) - used
+    assert len(unused) == 2
+
+
+def test_a_side_session_inherits_settings_and_keeps_its_own_to_itself(spark):
+    caller = spark.newSession()
+    caller.conf.set("spark.sql.shuffle.partitions", "3")
+    side = side_session(caller, {"spark.sql.adaptive.enabled": "false"})
+    assert side.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert side.conf.get("spark.sql.adaptive.enabled") == "false"
+    assert caller.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
 def session_on(master: str, setting: str | None) -> SimpleNamespace:
     context = mock.Mock(master=master)
     context.getCheckpointDir.return_value = None

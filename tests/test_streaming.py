@@ -121,11 +121,12 @@ def test_a_zone_that_leaves_the_top_ten_leaves_no_document(spark, stream, tmp_pa
 
 
 def test_a_redelivered_record_counts_once(spark, stream):
-    records = [update(n, "a", None) for n in (0, 1, 3)] + [update(4, None, None, dropoff_datetime=None)]
+    records = [update(n, "a", None) for n in (0, 1, 3)]
+    records.append(update(4, None, None, dropoff_datetime=None))
     for landing in (records[:2] * 2, records):
         stream.land(landing, schemas.TRIP_UPDATES)
-        stream.run(trips.drop_redeliveries, stream.output)
-    (day,) = delivery_delays(spark.read.parquet(stream.output)).collect()
+        stream.run_with_a_stop(trips.drop_redeliveries, stream.output)
+    (day,) = delivery_delays(DatedTable(spark, stream.output).read()).collect()
     assert day[1:] == (4, 1, 1, 1, 170 * 60)
 
 
@@ -157,16 +158,19 @@ def test_a_late_trip_bridges_two_sessions_across_midnight(spark, stream):
     assert sessions() == [("22:30", 4), ("01:30", 1)]
 
 
-def test_a_refund_raises_one_alert_whichever_side_comes_first(stream):
+def test_a_refund_raises_one_alert_whichever_side_comes_first(spark, stream, either_join):
+    def alerts() -> list[tuple]:
+        raised = spark.read.parquet(stream.output)
+        return sorted(raised.drop("pickup_datetime", "dropoff_datetime").collect())
+
     anonymous = [report(vendorid=None, fare_amount=fare) for fare in (10.0, -10.0)]
     first = [report(), report(vendorid=8, fare_amount=-5.0), *anonymous]
     second = [report(fare_amount=-10.0), report(fare_amount=-11.0), report(vendorid=8)]
     stream.land(first)
     stream.run(accounts.alert_on_refunds, stream.output)
-    assert stream.table("vendorid") == []
+    assert alerts() == []
     stream.land(second * 2)
     stream.run_with_a_stop(accounts.alert_on_refunds, stream.output)
     stream.land(first + second)
     stream.run(accounts.alert_on_refunds, stream.output)
-    alerts = stream.table("vendorid", "charged_fare", "refunded_fare", "is_full")
-    assert alerts == [(7, 10.0, 10.0, True), (8, 10.0, 5.0, False)]
+    assert alerts() == [(7, 10.0, 10.0, True), (8, 10.0, 5.0, False)]

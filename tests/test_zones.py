@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
+from collections import Counter
 
 import pytest
 
@@ -62,7 +63,7 @@ def test_negative_zero_is_zero(spark):
     assert placed(spark, [(-0.0, 0.0), (0.0, -0.0)], boxes) == [("east", 2)] * 2
 
 
-@pytest.mark.parametrize("count", [0, 8, 100, 1000])
+@pytest.mark.parametrize("count", [0, 8, 60, 100, 1000])
 def test_any_number_of_boxes_gives_what_a_full_search_does(spark, either_join, count):
     chance = random.Random(count)
     boxes = made_up.random_boxes(chance, count)
@@ -74,6 +75,40 @@ def test_any_number_of_boxes_gives_what_a_full_search_does(spark, either_join, c
     assert placed(spark, points, boxes) == [best_by_search(x, y, usable) for x, y in points]
 
 
+def test_an_endless_box_holds_every_number_but_positive_infinity(spark):
+    boxes = [box(1, "all", -math.inf, math.inf, -math.inf, math.inf, 1)]
+    points = [(odd, 40.7) for odd in ODD_VALUES]
+    assert placed(spark, points, boxes) == [best_by_search(x, y, boxes) for x, y in points]
+
+
+@pytest.mark.parametrize("count", [60, 400])
+def test_the_audit_tells_ties_from_clear_wins_as_a_full_search_does(spark, count):
+    chance = random.Random(count)
+    boxes = bounded(made_up.random_boxes(chance, count)) + made_up.ZONES
+    points = [made_up.random_point(chance) for _ in range(500)]
+
+    def outcome(x: float, y: float) -> str:
+        levels = sorted(b["priority"] or math.inf for b in boxes if best_by_search(x, y, [b])[1])
+        if len(levels) < 2:
+            return "single" if levels else "outside"
+        return "tie" if levels[0] == levels[1] else "by_priority"
+
+    trips = frame(spark, [report(pickup_longitude=x, pickup_latitude=y) for x, y in points], POINTS)
+    found = zones.match_outcomes(trips, frame(spark, boxes, schemas.ZONES))
+    pickups = found.where("trip_end = 'pickup'").select("outcome", "trips")
+    assert dict(pickups.collect()) == Counter(itertools.starmap(outcome, points))
+
+
+def test_only_points_that_a_swap_brings_into_the_city_are_repaired(spark):
+    given = [(40.7, -74.0, 40.6, -73.9), (40.7, -74.0, None, -73.9), (0.0, 1.0, -74.0, 40.7)]
+    trips = spark.createDataFrame(given, schemas.COORDINATES)
+    assert spatial.with_axes_restored(trips).collect() == [
+        (-74.0, 40.7, -73.9, 40.6, 2),
+        (-74.0, 40.7, None, -73.9, 1),
+        (0.0, 1.0, -74.0, 40.7, 0),
+    ]
+
+
 def test_placing_locations_equals_placing_their_points(spark, either_join):
     ids = [*range(1, 9), None]
     rows = [report(pulocationid=a, dolocationid=b) for a in ids for b in ids]

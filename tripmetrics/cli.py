@@ -22,6 +22,7 @@ from tripmetrics.streaming import accounts, totals, trips
 from tripmetrics.streaming.feed import Feed
 
 _ROWS_SHOWN = 50
+_WIDEST_VALUE = 120
 
 
 def run_query(
@@ -49,11 +50,15 @@ COMMANDS: dict[str, Callable] = {
     "quarantine": screening.quarantine,
     "review-zones": screening.review_zones,
     "aggregate-shapes": serving.aggregate_shapes,
+    "overview": serving.overview,
+    "reconcile": serving.reconcile,
     "publish-location-days": serving.publish_location_days,
     "load-delivery": history.load_delivery,
     "backfill": history.backfill,
     "gold-history": history.build_gold_history,
     "rezone": history.rezone,
+    "compact": history.compact,
+    "unused-folders": history.unused_folders,
     "upsert": corrections.upsert,
     "refresh-revenue": corrections.refresh_revenue,
     "stream-enrich": trips.enrich_arrivals,
@@ -95,7 +100,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):
-        result.show(_ROWS_SHOWN, truncate=40)
+        result.show(_ROWS_SHOWN, truncate=_WIDEST_VALUE)
     else:
         pprint.pprint(result, sort_dicts=False)
 

@@ -24,6 +24,10 @@ CITY_LATITUDES = (40.50, 40.92)
 # The longest trip that is believed.
 MAX_TRIP_MINUTES = 180
 
+# Cleaning keeps readings beyond these, but rates and fits leave them out as meter faults.
+MAX_BELIEVABLE_KM = 200
+MAX_BELIEVABLE_FARE = 500
+
 # The two ends of a trip, and the raw column that holds the location id of each.
 ENDS = ("pickup", "dropoff")
 LOCATION_COLUMNS = {"pickup": "pulocationid", "dropoff": "dolocationid"}

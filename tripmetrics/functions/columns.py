@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,11 @@ def is_number(value: ColumnLike) -> Column:
     return F.isnotnull(value) & ~F.isnan(value)
 
 
+def constant_array(items: Sequence, item_type: str) -> Column:
+    """A constant array of the DDL ``item_type``. ``lit`` would make one JVM call for each item."""
+    return F.from_json(F.lit(json.dumps(items)), f"array<{item_type}>")
+
+
 def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     """A generator that gives one row per record. Values are expressions or plain constants."""
     structs = [

@@ -7,8 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmetrics.conventions import CITY_LATITUDES, CITY_LONGITUDES
-from tripmetrics.functions.columns import ColumnLike, column, is_number
+from tripmetrics.conventions import CITY_LATITUDES, CITY_LONGITUDES, ENDS
+from tripmetrics.functions.columns import ColumnLike, as_rows, column, is_number
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -29,6 +29,11 @@ def point(end: str | None = None) -> Point:
     return Point(F.col(f"{prefix}longitude"), F.col(f"{prefix}latitude"))
 
 
+def each_end() -> Column:
+    """A generator that gives a trip's two points as ``trip_end``, ``longitude``, ``latitude``."""
+    return as_rows({"trip_end": end, **point(end)._asdict()} for end in ENDS)
+
+
 def is_known(place: Point) -> Column:
     """Whether both coordinates are numbers."""
     return is_number(place.longitude) & is_number(place.latitude)

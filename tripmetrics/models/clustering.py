@@ -11,10 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.functions import geo
+from tripmetrics.functions.columns import constant_array
 from tripmetrics.sources.scratch import materialize
 
 Centre = tuple[float, ...]
@@ -50,7 +51,7 @@ def propose_stands(trips: DataFrame, stands: int = 20) -> DataFrame:
 
     points = points.withColumn("weight", F.lit(1))
     centres = _settle(points, centres, stands, KM_PER_DEGREE, _STAND_TOLERANCE_KM)
-    position = F.lit([list(centre) for centre in centres])[F.col("cluster")]
+    position = F.get(constant_array(centres, "array<double>"), "cluster")
     return (
         _assigned(points, centres, KM_PER_DEGREE)
         .groupBy("cluster")
@@ -91,20 +92,32 @@ def location_rhythms(trips: DataFrame, rhythms: int = 3, min_trips: int = 30) ->
 
 def _assigned(points: DataFrame, centres: Sequence[Centre], scales: Sequence[float]) -> DataFrame:
     """Add ``cluster``, the index of the first nearest centre, and the ``squared`` distance."""
-    to_each = [
-        " + ".join(
-            f"pow((point[{axis}] - ({at!r}D)) * {scale!r}D, 2)"
-            for axis, (at, scale) in enumerate(zip(centre, scales))
-        )
-        for centre in centres
-    ]
     return (
-        points.withColumn("to_each", F.array(*map(F.expr, to_each)))
+        points.withColumn("to_each", _squared_distances(centres, scales))
         .withColumn("squared", F.array_min("to_each"))
         .withColumn("cluster", (F.array_position("to_each", F.col("squared")) - 1).cast("int"))
     )
 
 
+def _squared_distances(centres: Sequence[Centre], scales: Sequence[float]) -> Column:
+    """From ``point`` to each centre.
+
+    For points on the map the sums are written out, so that Spark compiles them for its passes over
+    all trips. For longer points that would take more time than a loop over the few rows does.
+    """
+    if len(scales) == 2:
+        term = "pow((point[{}] - ({!r}D)) * {!r}D, 2)".format
+        sums = (" + ".join(map(term, (0, 1), centre, scales)) for centre in centres)
+        return F.array(*map(F.expr, sums))
+
+    def to(centre: Column) -> Column:
+        scale = constant_array(scales, "double")
+        squares = F.transform("point", lambda at, axis: ((at - centre[axis]) * scale[axis]) ** 2)
+        return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
+
+    return F.transform(constant_array(centres, "array<double>"), to)
+
+
 def _settle(
     points: DataFrame,
     centres: Sequence[Centre],

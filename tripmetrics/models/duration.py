@@ -1,20 +1,21 @@
 """Predicts how long a trip takes from its distance, end points and start time.
 
 The model is linear in the logarithm of the duration, so the rush hour or a slow district each
-stretch a trip by a factor. It is solved from the normal equations, in one pass over the trips.
+stretch a trip by a factor. It is solved from the normal equations, after one pass over the trips.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, VectorAssembler
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.conventions import CITY_LATITUDES, CITY_LONGITUDES, MAX_TRIP_MINUTES
 from tripmetrics.functions import geo
 from tripmetrics.functions.clock import is_weekend
+from tripmetrics.models.features import Category, Features
 
 # What is predicted when there has been nothing to learn from.
 _UNTRAINED_MINUTES = 15
@@ -22,29 +23,23 @@ _UNTRAINED_MINUTES = 15
 _KM_RANGE = (0.1, 100.0)
 # The city is divided into this many districts per axis.
 _DISTRICTS = 6
+# Trips are summarised in bins of this width in the logarithm of their distance.
+_BIN_WIDTH = 0.5
 
 
 def train(trips: DataFrame, model_path: str) -> None:
     """Fit the model to cleaned trips and save it under a new path."""
-    numbers, categories = _numbers(), _categories()
-    encoded = [f"{name}_flags" for name in categories]
-    stages = [
-        OneHotEncoder(inputCols=list(categories), outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=[*numbers, *encoded], outputCol="features"),
-        LinearRegression(solver="normal", regParam=1e-3),
-    ]
-    if trips.isEmpty():
-        constant = f"SELECT *, ln({_UNTRAINED_MINUTES}) AS prediction FROM __THIS__"
-        stages = [SQLTransformer(statement=constant)]
-    examples = trips.withColumns({**numbers, **categories, "label": F.log("trip_duration_min")})
-    Pipeline(stages=stages).fit(examples).save(model_path)
+    features = _features()
+    bins = [F.rint(features.numbers[name] / _BIN_WIDTH) for name in ("log_km", "overrun")]
+    label, prior = F.log("trip_duration_min"), math.log(_UNTRAINED_MINUTES)
+    regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-3)
+    regression.fit(features.examples(trips, label, bins, [prior])).save(model_path)
 
 
 def predict(trips: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_min`` from a saved model, also for trips with bad or missing points."""
-    scored = PipelineModel.load(model_path).transform(trips.withColumns(_numbers() | _categories()))
-    minutes = F.least(F.exp("prediction"), F.lit(float(MAX_TRIP_MINUTES)))
-    return scored.select(*trips.columns, minutes.alias("predicted_min"))
+    minutes = F.exp(_features().score(LinearRegressionModel.load(model_path)))
+    return trips.withColumn("predicted_min", F.least(minutes, F.lit(float(MAX_TRIP_MINUTES))))
 
 
 def evaluate(predicted: DataFrame, training: DataFrame) -> dict[str, float | None]:
@@ -58,25 +53,24 @@ def evaluate(predicted: DataFrame, training: DataFrame) -> dict[str, float | Non
     return errors.first().asDict()
 
 
-def _numbers() -> dict[str, Column]:
+def _features() -> Features:
     shortest, longest = map(F.lit, _KM_RANGE)
     log_km = F.log(F.least(F.greatest("trip_distance_km", shortest), longest))
     # A meter that shows several times the straight line is more often faulty than right.
     overrun = F.greatest(log_km - F.log(3 * F.nullif(geo.straight_km(), F.lit(0)) + 1), F.lit(0.0))
-    return {"_log_km": log_km, "_log_km_squared": log_km**2, "_overrun": overrun}
-
-
-def _categories() -> dict[str, Column]:
-    return {
-        "_day_hour": F.col("hour_of_day") + 24 * is_weekend().cast("int"),
-        "_pickup_district": _district(geo.point("pickup")),
-        "_dropoff_district": _district(geo.point("dropoff")),
-    }
+    return Features(
+        numbers={"log_km": log_km, "log_km_squared": log_km**2, "overrun": overrun},
+        categories={
+            "day_hour": Category(F.col("hour_of_day") + 24 * is_weekend().cast("int"), 48),
+            "pickup_district": _district(geo.point("pickup")),
+            "dropoff_district": _district(geo.point("dropoff")),
+        },
+    )
 
 
-def _district(place: geo.Point) -> Column:
+def _district(place: geo.Point) -> Category:
     across, up = (
-        F.width_bucket(coordinate, F.lit(low), F.lit(high), _DISTRICTS)
+        F.width_bucket(coordinate, F.lit(low), F.lit(high), _DISTRICTS) - 1
         for coordinate, (low, high) in zip(place, (CITY_LONGITUDES, CITY_LATITUDES))
     )
-    return F.when(geo.in_city(place), (across - 1) * _DISTRICTS + up).otherwise(0)
+    return Category(F.when(geo.in_city(place), across * _DISTRICTS + up), _DISTRICTS**2)

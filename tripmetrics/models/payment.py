@@ -6,21 +6,22 @@ summary whose size does not grow with the trips.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.conventions import CARD, CASH
 from tripmetrics.functions.clock import is_weekend
+from tripmetrics.models.features import Category, Features
 from tripmetrics.sources.scratch import materialize_with
 
 # Precision of the normal prior on each coefficient. It tempers locations with few trips.
 _PRIOR_PRECISION = 3.0
-_HASHED_FEATURES = 2**14
+# Locations whose ids differ by a multiple of this share a coefficient.
+_ORIGIN_SLOTS = 1024
+# Parties of this size and larger count as one kind.
+_LARGE_PARTY = 7
 
 
 def card_or_cash(trips: DataFrame) -> DataFrame:
@@ -31,30 +32,21 @@ def card_or_cash(trips: DataFrame) -> DataFrame:
 
 def train(trips: DataFrame, model_path: str) -> None:
     """Fit the model to trips with ``paid_by_card`` and save it under a new path."""
-    features = _features()
-    examples = trips.withColumns({**features, "label": F.col("paid_by_card").cast("long")})
-    summary = examples.groupBy(*features, "label").agg(F.count("*").alias("weight"))
-    # One featureless example of each class keeps the fit defined when a class was never seen.
-    either = trips.sparkSession.range(2).toDF("label").withColumn("weight", F.lit(1))
-    summary = summary.unionByName(either, allowMissingColumns=True).hint("rebalance")
-    summary, found = materialize_with(summary, weight=F.sum("weight"))
-    stages = [
-        FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES),
-        LogisticRegression(
-            weightCol="weight",
-            regParam=_PRIOR_PRECISION / found["weight"],
-            standardization=False,
-            tol=1e-4,
-        ),
-    ]
-    Pipeline(stages=stages).fit(summary).save(model_path)
+    features, label = _features(), F.col("paid_by_card").cast("double")
+    examples = features.examples(trips, label, [label, *features.numbers.values()], [0.0, 1.0])
+    regression = LogisticRegression(
+        weightCol="weight",
+        regParam=_PRIOR_PRECISION / examples.agg(F.sum("weight")).first()[0],
+        standardization=False,
+        tol=1e-4,
+    )
+    regression.fit(examples).save(model_path)
 
 
 def predict(trips: DataFrame, model_path: str) -> DataFrame:
     """Add ``card_probability`` from a saved model, also for null and unseen locations."""
-    scored = PipelineModel.load(model_path).transform(trips.withColumns(_features()))
-    probability = vector_to_array(F.col("probability"))[1]
-    return scored.select(*trips.columns, probability.alias("card_probability"))
+    log_odds = _features().score(LogisticRegressionModel.load(model_path))
+    return trips.withColumn("card_probability", 1 / (1 + F.exp(-log_odds)))
 
 
 def evaluate(predicted: DataFrame) -> dict[str, float | None]:
@@ -68,13 +60,15 @@ def evaluate(predicted: DataFrame) -> dict[str, float | None]:
     return {"area_under_roc": evaluator.evaluate(counts) if found["classes"] == 2 else None}
 
 
-def _features() -> dict[str, Column]:
-    """Numbers enter the model as they are, text and flags as categories. The tip is not used."""
+def _features() -> Features:
+    """The tip is left out, as only card trips record one."""
     log_fare = F.log(F.least(F.greatest("fare_amount", F.lit(1.0)), F.lit(200.0)))
-    return {
-        "_log_fare": F.rint(log_fare * 4) / 4,
-        "_party": F.least("passenger_count", F.lit(7)).cast("string"),
-        "_weekend": is_weekend(),
-        "_time_band": F.floor(F.col("hour_of_day") / 6).cast("string"),
-        "_origin": F.col("pulocationid").cast("string"),
-    }
+    return Features(
+        numbers={"log_fare": F.rint(log_fare * 4) / 4},
+        categories={
+            "party": Category(F.least("passenger_count", F.lit(_LARGE_PARTY)) - 1, _LARGE_PARTY),
+            "weekend": Category(is_weekend(), 2),
+            "time_band": Category(F.floor(F.col("hour_of_day") / 6), 4),
+            "origin": Category(F.pmod("pulocationid", F.lit(_ORIGIN_SLOTS)), _ORIGIN_SLOTS),
+        },
+    )

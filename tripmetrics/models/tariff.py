@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Beyond these a reading is taken for a meter fault.
-MAX_KM = 200
-MAX_FARE = 500
+from tripmetrics.operators.cleaning import is_believable
 
 # Distance and duration cannot be told apart if 1 - r**2 between them is below this.
 _MIN_INDEPENDENCE = 1e-11
@@ -17,12 +15,13 @@ def fit_tariffs(trips: DataFrame, min_trips: int = 10) -> DataFrame:
     """Per pickup zone, the ``base_fare``, ``per_km`` and ``per_min`` that fit best, and the error.
 
     One aggregation gives each zone's means and covariances, and the normal equations are solved on
-    those. The fit is null with fewer than ``min_trips`` or without a unique solution.
+    those. Meter faults are left out. The fit is null with fewer than ``min_trips`` or without a
+    unique solution.
     """
     values = {"k": "trip_distance_km", "m": "trip_duration_min", "f": "fare_amount"}
     pairs = ("kk", "km", "mm", "kf", "mf", "ff")
     moments = (
-        trips.where((F.col("trip_distance_km") <= MAX_KM) & (F.col("fare_amount") <= MAX_FARE))
+        trips.where(is_believable())
         .groupBy("pickup_zone")
         .agg(
             F.count("*").alias("trips"),

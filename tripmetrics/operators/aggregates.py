@@ -124,9 +124,11 @@ def aggregate_suite(gold: DataFrame) -> dict[str, DataFrame]:
     keys = [key for grouping_set in _GROUPING_SETS for key in grouping_set]
     flags = [(F.grouping(key) == 0).alias(f"by_{key}") for key in keys]
     totals = materialize(gold.groupingSets(_GROUPING_SETS, *keys).agg(*_totals_of_trips(), *flags))
+    # What is left has two rows per zone and a few hundred more, which needs no further shuffle.
+    totals, merged = totals.coalesce(1), merged_totals()
     return {
         name: report.of_totals(
-            totals.where(f"by_{report.keys[0]}").groupBy(*report.keys).agg(*merged_totals())
+            totals.where(f"by_{report.keys[0]}").groupBy(*report.keys).agg(*merged)
         )
         for name, report in SUITE.items()
     }

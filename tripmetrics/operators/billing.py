@@ -1,15 +1,16 @@
-"""Revenue as an accountant sees it: without repeats, net of refunds, and with subtotals."""
+"""Revenue as an accountant sees it: without repeats, net of refunds, with subtotals and tips."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmetrics.conventions import ROUTE, UNKNOWN_ZONE
+from tripmetrics.conventions import CARD, ROUTE, UNKNOWN_ZONE
 from tripmetrics.functions.amounts import rounded_sum
 from tripmetrics.functions.clock import date_of
 from tripmetrics.functions.columns import is_number
 from tripmetrics.operators.aggregates import figures, merged_totals, trip_totals
+from tripmetrics.operators.cleaning import is_believable
 from tripmetrics.operators.joins import Lookup
 
 TIMES = ("pickup_datetime", "dropoff_datetime")
@@ -22,12 +23,12 @@ def distinct_trips(trips: DataFrame, account: str = "driver_id") -> DataFrame:
     report with the greatest fare, then distance, then passengers. Copies are combined before the
     shuffle, so a flood of them costs no more than one row per task.
     """
-    identity = (account, *TIMES, *ROUTE)
     readings = F.struct("fare_amount", "trip_distance", "passenger_count")
+    # Spark sorts to aggregate a struct, and sorts fastest when the first key rarely ties.
     return (
-        trips.groupBy(*identity)
+        trips.groupBy(*TIMES, account, *ROUTE)
         .agg(F.max(readings).alias("readings"), F.count("*").alias("copies"))
-        .select(*identity, "readings.*", "copies")
+        .select(account, *TIMES, *ROUTE, "readings.*", "copies")
     )
 
 
@@ -61,24 +62,20 @@ def net_revenue(bronze: DataFrame, account: str = "driver_id") -> DataFrame:
     )
 
 
-def new_refund_matches(movements: DataFrame, account: str = "driver_id") -> DataFrame:
-    """Pair each refund with the charges of the same trip that are at least as large.
+def refund_matches(movements: DataFrame, account: str = "driver_id") -> DataFrame:
+    """Pair each refund with the charges of the same trip that are at least as large, once each.
 
-    ``movements`` are distinct and carry ``is_new``. Only pairs with a new side are returned, so no
-    pair comes up twice as movements accumulate.
+    Refunds are rare, so the charges are narrowed to refunded trips where they lie. Copies are
+    dropped on both sides before they meet, so they do not multiply each other.
     """
     trip, fare = [account, *TIMES], F.col("fare_amount")
-    refunds = movements.where(fare < 0).select(
-        *trip, (-fare).alias("refunded_fare"), F.col("is_new").alias("is_new_refund")
-    )
-    charges = movements.where(fare > 0).withColumnRenamed("fare_amount", "charged_fare")
+    refunds = movements.where(fare < 0).select(*trip, (-fare).alias("refunded_fare"))
+    refunds = Lookup.measured(refunds.distinct())
+    charges = movements.where(fare > 0).select(*trip, fare.alias("charged_fare"))
+    charges = refunds.join_to(charges, trip, "semi").distinct()
     charged, refunded = F.col("charged_fare"), F.col("refunded_fare")
-    return (
-        Lookup.measured(refunds)
-        .join_to(charges, trip, "inner")
-        .where((refunded <= charged) & (F.col("is_new") | F.col("is_new_refund")))
-        .select(*trip, charged, refunded, (charged == refunded).alias("is_full"))
-    )
+    pairs = refunds.join_to(charges, trip, "inner").where(refunded <= charged)
+    return pairs.withColumn("is_full", charged == refunded)
 
 
 def revenue_subtotals(trips: DataFrame, centroids: DataFrame) -> DataFrame:
@@ -97,3 +94,23 @@ def revenue_subtotals(trips: DataFrame, centroids: DataFrame) -> DataFrame:
         .agg(detail.alias("detail_level"), *merged_totals())
         .select("detail_level", *levels, *figures("trips", "total_fare"))
     )
+
+
+def card_tips(trips: DataFrame) -> DataFrame:
+    """Tips per pickup zone, in all and as a share of the fares. Trips need ``tip_amount``.
+
+    The meter never sees a cash tip, so only card trips with a recorded tip, zero included, count.
+    Meter faults are left out.
+    """
+    tip = F.col("tip_amount")
+    counted = (F.col("payment_type") == CARD) & is_number(tip) & (tip >= 0) & is_believable()
+    return (
+        trips.where(counted)
+        .groupBy("pickup_zone")
+        .agg(
+            F.count("*").alias("card_trips"),
+            F.count_if(tip > 0).alias("tipped_trips"),
+            rounded_sum(tip).alias("total_tips"),
+            (F.sum(tip) / F.sum("fare_amount")).alias("tip_rate"),
+        )
+    )

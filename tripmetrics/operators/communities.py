@@ -13,8 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmetrics.operators.graphs import both_directions
-from tripmetrics.sources.scratch import materialize, materialize_with
+from tripmetrics.operators.graphs import both_directions, ready_for_loop
+from tripmetrics.sources.scratch import materialize, materialize_with, measure
 
 
 class _Grouping(NamedTuple):
@@ -35,8 +35,8 @@ def modular_communities(edges: DataFrame, seeds: DataFrame, min_gain: float = 1e
     """
     links = both_directions(edges, "weight").groupBy("source", "target")
     links = links.agg(F.sum("weight").alias("weight")).withColumnRenamed("source", "node")
-    links, found = materialize_with(links, weight=F.sum("weight"))
-    whole = float(found["weight"] or 1)
+    links = ready_for_loop(links)
+    whole = float(measure(links, weight=F.sum("weight"))["weight"] or 1)
 
     first = seeds.select("node", F.min("node").over(Window.partitionBy("seed")).alias("own"))
     current = _scored(links, first, whole)
@@ -56,11 +56,12 @@ def modular_communities(edges: DataFrame, seeds: DataFrame, min_gain: float = 1e
 
     nodes = current.ties.groupBy("node", "own").agg(F.sum("weight").alias("weight"))
     community = F.min("node").over(Window.partitionBy("own"))
-    return nodes.select("node", "weight", community.alias("community"))
+    grouped = nodes.select("node", "weight", community.alias("community"))
+    return materialize(grouped, edges.sparkSession)
 
 
 def _scored(links: DataFrame, labels: DataFrame, whole: float) -> _Grouping:
-    labels = materialize(labels)
+    labels = materialize(labels, links.sparkSession)
     weight, inside = F.col("weight"), F.col("own") == F.col("other")
 
     def share(amount, key: str):

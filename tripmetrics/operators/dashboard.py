@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.amounts import rounded_sum
 from tripmetrics.functions.clock import MINUTE, date_of, is_weekend
-from tripmetrics.functions.columns import as_rows
+from tripmetrics.functions.columns import as_rows, stacked
 from tripmetrics.operators.aggregates import figure, figures, merged_totals, trip_totals
 from tripmetrics.operators.joins import Lookup
 
@@ -41,6 +43,23 @@ def headline_figures(trips: DataFrame) -> DataFrame:
     )
 
 
+def published_headlines(aggregates: Mapping[str, DataFrame]) -> DataFrame:
+    """The four headline figures that follow from the business aggregates alone, without trips."""
+    sources = {
+        "total_trips": ("demand_by_hour", "trips", F.sum),
+        "total_revenue": ("revenue_by_payment_type", "total_fare", rounded_sum),
+        "mean_hourly_duration_min": ("avg_duration_by_hour", "avg_duration_min", F.avg),
+        "active_zones": ("revenue_by_zone", "pickup_zone", F.count),
+    }
+    columns = {table: aggregates[table].select(name) for table, name, _ in sources.values()}
+    return stacked(columns, "aggregate_name").agg(
+        *(
+            F.coalesce(summary(name), F.lit(0)).alias(headline)
+            for headline, (_, name, summary) in sources.items()
+        )
+    )
+
+
 def weekend_split(demand_by_day: DataFrame) -> DataFrame:
     """Always two rows: the trips on working days and those at weekends."""
     flags = {"working": False, "weekend": True}

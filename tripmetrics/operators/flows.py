@@ -9,6 +9,7 @@ from tripmetrics.conventions import AIRPORT_PRIORITY, ENDS, ROUTE
 from tripmetrics.functions import amounts, clock, geo
 from tripmetrics.functions.columns import as_rows
 from tripmetrics.operators.aggregates import figures, trip_totals
+from tripmetrics.operators.cleaning import is_believable
 from tripmetrics.operators.communities import modular_communities
 from tripmetrics.operators.graphs import page_rank
 from tripmetrics.operators.zones import assign_zones_by_location
@@ -80,6 +81,23 @@ def airport_comparison(trips: DataFrame, centroids: DataFrame, zones: DataFrame)
     return kinds.select("trip_kind", *shown, *ratios)
 
 
+def congestion(trips: DataFrame, min_trips: int = 10) -> DataFrame:
+    """Mean speed per pickup zone and hour of the day, against the zone's fastest hour.
+
+    ``slowdown`` says how many times longer a kilometre takes than in that hour, which must have
+    ``min_trips`` to count. Meter faults are left out.
+    """
+    speed, same_zone = F.col("speed_kmh"), Window.partitionBy("pickup_zone")
+    fastest = F.max(F.when(F.col("trips") >= min_trips, speed)).over(same_zone)
+    hours = F.sum(clock.duration_seconds()) / clock.HOUR
+    return (
+        trips.where(is_believable())
+        .groupBy("pickup_zone", "hour_of_day")
+        .agg(F.count("*").alias("trips"), (F.sum("trip_distance_km") / hours).alias("speed_kmh"))
+        .withColumn("slowdown", F.try_divide(fastest, speed))
+    )
+
+
 def cell_ranks(trips: DataFrame, cells_per_degree: int = 256, damping: float = 0.85) -> DataFrame:
     """The share of its stops that a cab following passenger flows would make in each map cell."""
     source, target = (geo.cell_id(*geo.grid_cell(geo.point(end), cells_per_degree)) for end in ENDS)

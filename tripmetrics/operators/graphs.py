@@ -10,12 +10,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.columns import as_rows
-from tripmetrics.sources.scratch import materialize, materialize_with
+from tripmetrics.operators.joins import WORD_BYTES, Lookup
+from tripmetrics.session import side_session
+from tripmetrics.sources.scratch import cached, materialize, materialize_with
 
 # The extra node that every jump of the random walk passes through. No real node may have its id.
 _HUB = -(2**63)
 _WALK_STEPS_PER_PASS = 8
 
+# A path's length is its cost in these units plus its legs, so that one number orders by both.
+_COST_UNIT = 2**24
+
+# The steps of a loop are short and alike, so planning or compiling each anew would dominate them.
+_LOOP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
+_EDGES_PER_TASK = 25_000
+
+
+def ready_for_loop(edges: DataFrame) -> DataFrame:
+    """Materialize a graph in a session of its own, with as many tasks as its size calls for."""
+    session = side_session(edges.sparkSession, _LOOP_SETTINGS)
+    edges, found = materialize_with(edges, session, edges=F.count("*"))
+    setting, wanted = "spark.sql.shuffle.partitions", 1 + found["edges"] // _EDGES_PER_TASK
+    session.conf.set(setting, min(wanted, int(session.conf.get(setting))))
+    return edges
+
 
 def both_directions(edges: DataFrame, *carried: str) -> DataFrame:
     """Every edge, once in each direction."""
@@ -29,60 +50,59 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which shorten even a long chain in a logarithmic number of passes.
+    A component's nodes end up in one window, so this is for graphs that a map grid bounds.
     """
     source, target, lowest = F.col("source"), F.col("target"), F.col("lowest")
-    links = edges.where(source != target).select(
-        F.greatest(source, target).alias("source"), F.least(source, target).alias("target")
-    )
+    lowest_around = F.least(F.min(target).over(Window.partitionBy(source)), source)
+    links = ready_for_loop(edges.select(source, target))
     while True:
-        links = materialize(links.distinct())
-        around = both_directions(links)
-        neighbours = around.groupBy("source").agg(
-            F.least(F.min(target), source).alias("lowest"), F.count("*").alias("degree")
+        large = (
+            both_directions(links)
+            .withColumn("lowest", lowest_around)
+            .where(target > source)
+            .select(target, lowest, lowest != source)
+            .toDF("source", "target", "moved")
         )
-        # In a forest of stars, a node with a lower neighbour has no other neighbour.
-        tangled = F.count_if((lowest < source) & (F.col("degree") > 1))
-        neighbours, found = materialize_with(neighbours, tangled=tangled)
-        if not found["tangled"]:
-            return links.toDF("node", "component")
-
-        large = around.where(target > source).join(neighbours, "source")
-        large = large.select(target.alias("source"), lowest.alias("target"))
-        small = large.join(large.groupBy("source").agg(F.min(target).alias("lowest")), "source")
-        moved = F.when(target == lowest, source).otherwise(target)
-        links = small.select(moved.alias("source"), lowest.alias("target"))
+        small = (
+            large.withColumn("lowest", lowest_around)
+            .groupBy(F.when(target == lowest, source).otherwise(target), lowest)
+            .agg(F.bool_or(F.col("moved") | (target != lowest)))
+            .toDF("source", "target", "moved")
+        )
+        links, found = materialize_with(small, moved=F.count_if("moved"))
+        if not found["moved"]:
+            return materialize(links.drop("moved").toDF("node", "component"), edges.sparkSession)
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least total ``cost`` between all connected pairs, and the fewest ``legs`` at that cost.
 
-    Costs must be positive. A best path of more than n legs starts with a best path of exactly n, so
-    each pass extends only those by all known paths, which doubles the length that is covered.
+    Costs must be positive whole numbers. A best path of more than n legs starts with a best path
+    of exactly n, so each pass extends only those by all known paths, which doubles the length that
+    is covered. The paths from one source stay in one task, where the rivals for a pair meet before
+    any shuffle. A path of no legs from each source carries the known paths into the next pass.
     """
-    paths = edges.select("source", "target", "cost", F.lit(1).alias("legs"))
-    covered = 1
+    source, target, length = F.col("source"), F.col("target"), F.col("length")
+    legs, tasks = length % _COST_UNIT, edges.sparkSession.sparkContext.defaultParallelism
+    first_paths = [
+        {"source": source, "target": target, "length": F.col("cost").cast("long") * _COST_UNIT + 1},
+        {"source": source, "target": source, "length": 0},
+    ]
+    paths, covered = edges.select(as_rows(first_paths)), 1
     while True:
-        best = (
-            paths.where(F.col("source") != F.col("target"))
-            .groupBy("source", "target", "legs")
-            .agg(F.min("cost").alias("cost"))
-            .groupBy("source", "target")
-            .agg(F.min(F.struct("cost", "legs")).alias("path"))
-            .select("source", "target", "path.*")
+        best, found = materialize_with(
+            paths.groupBy(source, target).agg(F.min(length).alias("length")),
+            paths=F.count("*"),
+            extensible=F.count_if(legs == covered),
         )
-        is_longest = F.col("legs") == covered
-        best, found = materialize_with(best, extensible=F.count_if(is_longest))
         if not found["extensible"]:
-            return best
-        heads = best.where(is_longest).toDF("source", "via", "head_cost", "head_legs")
-        longer = heads.join(best.withColumnRenamed("source", "via"), "via").select(
-            "source",
-            "target",
-            (F.col("head_cost") + F.col("cost")).alias("cost"),
-            (F.col("head_legs") + F.col("legs")).alias("legs"),
-        )
-        paths = best.unionByName(longer)
-        covered *= 2
+            break
+        heads = best.where(legs.isin(0, covered)).toDF("source", "via", "head")
+        tails = Lookup(best.withColumnRenamed("source", "via"), found["paths"] * 4 * WORD_BYTES)
+        paths = tails.join_to(heads.repartition(tasks, source), ["via"], "inner")
+        paths, covered = paths.withColumn("length", F.col("head") + length), covered * 2
+    cost = F.floor(length / _COST_UNIT).alias("cost")
+    return best.where(legs > 0).select(source, target, cost, legs.cast("int").alias("legs"))
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -94,32 +114,26 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    moves = materialize(_walk_moves(materialize(edges), damping))
-    ranks = moves.where(F.col("source") == _HUB).select("target", "chance").toDF("source", "rank")
+    moves = ready_for_loop(_walk_moves(materialize(edges), damping))
+    node, rank = F.col("source"), F.col("rank")
+    arriving, is_real = F.sum(rank * F.col("chance")).alias("rank"), node != _HUB
+    ranks = moves.where(~is_real).select("target", "chance").toDF("source", "rank")
     # Kept partitioned by source, so that a step shuffles only the summed ranks and not the edges.
-    moves = moves.repartition("source").persist()
-    try:
+    with cached(moves.repartition(node)) as moves:
         while True:
-            stepped = ranks.select("source", "rank")
+            stepped = before = ranks.select(node, rank)
             for _ in range(_WALK_STEPS_PER_PASS):
-                stepped = (
-                    moves.join(stepped.hint("shuffle_hash"), "source")
-                    .groupBy(F.col("target").alias("source"))
-                    .agg(F.sum(F.col("rank") * F.col("chance")).alias("rank"))
-                )
-            before = ranks.select("source", F.col("rank").alias("before"))
+                sent = moves.join(stepped.hint("shuffle_hash"), "source")
+                stepped = sent.groupBy(F.col("target").alias("source")).agg(arriving)
             ranks, found = materialize_with(
-                stepped.join(before, "source"),
-                moved=F.sum(F.abs(F.col("rank") - F.col("before"))),
-                on_nodes=F.sum(F.when(F.col("source") != _HUB, F.col("rank"))),
+                stepped.join(before.toDF("source", "before"), "source"),
+                moved=F.sum(F.abs(rank - F.col("before"))),
+                on_nodes=F.sum(F.when(is_real, rank)),
             )
             if not found["on_nodes"] or found["moved"] <= tolerance:
                 break
-    finally:
-        moves.unpersist()
-    return ranks.where(F.col("source") != _HUB).select(
-        F.col("source").alias("node"), (F.col("rank") / found["on_nodes"]).alias("rank")
-    )
+    shares = ranks.where(is_real).select(node, rank / found["on_nodes"])
+    return materialize(shares.toDF("node", "rank"), edges.sparkSession)
 
 
 def _walk_moves(edges: DataFrame, damping: float) -> DataFrame:

@@ -89,8 +89,9 @@ def with_trip_id(trips: DataFrame) -> DataFrame:
     deliveries and stream batches. Others get one that is unique within this frame.
     """
     if POSITION in trips.columns:
-        file_number = F.shiftrightunsigned(F.xxhash64(f"{POSITION}.file_path"), 1)
-        serial = F.concat(F.lpad(file_number.cast("string"), 19, "0"), f"{POSITION}.row_index")
+        # Every file's number has 19 digits, so the row's number can simply follow it.
+        file_number = F.shiftrightunsigned(F.xxhash64(f"{POSITION}.file_path"), 2) + 2**62
+        serial = F.concat(file_number.cast("string"), f"{POSITION}.row_index")
     else:
         serial = F.monotonically_increasing_id()
     return trips.withColumn(

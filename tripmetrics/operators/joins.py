@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmetrics.functions.columns import ColumnLike, each_below
+from tripmetrics.sources.scratch import materialize_with, measure
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 SALTS = 32
@@ -28,26 +29,39 @@ class Lookup:
     @classmethod
     def measured(cls, frame: DataFrame) -> Lookup:
         """Find the bound with one pass over ``frame``, which should be cheap to evaluate."""
-        widths = [_bytes_of(F.col(field.name), field.dataType) for field in frame.schema]
-        return cls(frame, frame.agg(F.sum(sum(widths) + WORD_BYTES)).first()[0] or 0)
+        return cls(frame, measure(frame, size=_total_bytes(frame))["size"] or 0)
+
+    @classmethod
+    def materialized(cls, frame: DataFrame) -> Lookup:
+        """Compute ``frame`` once, and find the bound while it is being written."""
+        written, found = materialize_with(frame, size=_total_bytes(frame))
+        return cls(written, found["size"] or 0)
 
     def select(self, *columns: ColumnLike) -> Lookup:
         """Rename or leave out columns. The result must be no wider, as it keeps the bound."""
         return Lookup(self.frame.select(*columns), self.max_bytes)
 
-    def join_to(self, rows: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    def join_to(
+        self, rows: DataFrame, on: Sequence[str], how: str = "left", salts: int = SALTS
+    ) -> DataFrame:
         """Join ``rows`` to this table: inner, left, semi or anti.
 
         A small table is broadcast and ``rows`` stay where they are. A larger one is copied once
-        per salt, so that the rows of a crowded key are shared among that many tasks.
+        per salt, so that the rows of a crowded key are shared among that many tasks. One salt is
+        enough where no key repeats in ``rows``.
         """
         if self.max_bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.frame), list(on), how)
-        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), SALTS))
-        copies = self.frame.withColumn("_salt", each_below(SALTS))
+        salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
+        copies = self.frame.withColumn("_salt", each_below(salts))
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def _total_bytes(frame: DataFrame) -> Column:
+    widths = [_bytes_of(F.col(field.name), field.dataType) for field in frame.schema]
+    return F.sum(sum(widths, WORD_BYTES))
+
+
 def _bytes_of(value: Column, kind: T.DataType) -> Column:
     word = F.lit(WORD_BYTES).cast("long")
     if isinstance(kind, (T.StringType, T.BinaryType)):

@@ -32,7 +32,8 @@ def exact_percentiles(
         reached = F.sum("equal").over(group.orderBy(value))
         counts = counts.withColumn("trips", F.sum("equal").over(group))
     else:
-        counts = counts.withColumn("band", band)
+        # A nullable band would get a filter on one side of the join, and the rows be read twice.
+        counts = counts.withColumn("band", F.coalesce(band, F.lit(0)))
         bands = counts.groupBy(*keys, "band").agg(F.sum("equal").alias("size"))
         bands = bands.withColumns(
             {

@@ -1,4 +1,4 @@
-"""Profiles of trips before cleaning, to see what the rules will remove and why."""
+"""Profiles of the feeds: what the cleaning rules remove and why, and how a feed changes."""
 
 from __future__ import annotations
 
@@ -6,15 +6,25 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.clock import HOUR, date_of, seconds_between
-from tripmetrics.functions.columns import as_rows, is_number
+from tripmetrics.functions.columns import as_rows, is_number, stacked
+from tripmetrics.functions.geo import stays_in_city
 from tripmetrics.operators import cleaning
 
 METERED_NUMBERS = ("trip_distance_km", "fare_amount", "passenger_count")
 
+# Where the bins of each metric begin when two sets of trips are compared.
+DRIFT_BINS = {
+    "fare_amount": (5, 8, 10, 15, 20, 30, 50),
+    "trip_distance_km": (1, 2, 3, 5, 8, 13, 21),
+    "trip_duration_min": (5, 10, 15, 20, 30, 45, 60),
+    "hour_of_day": (3, 6, 9, 12, 15, 18, 21),
+    "passenger_count": (2, 3, 4, 5),
+}
+
 
 def null_counts(bronze: DataFrame, columns: Sequence[str] = cleaning.BRONZE_FIELDS) -> DataFrame:
     """One row: ``total_rows``, and under each column's name its number of nulls."""
@@ -103,3 +113,55 @@ def delivery_delays(records: DataFrame, late_after_seconds: int = 2 * HOUR) -> D
         F.count_if(F.isnull("dropoff_datetime")).alias("undated_records"),
         F.max(delay).alias("max_delay_seconds"),
     )
+
+
+def daily_health(bronze: DataFrame, quiet_below: float = 0.6) -> DataFrame:
+    """Per pickup date, the reports, the share that cleaning rejects and the share without a place.
+
+    A report is unplaced unless both of its ends lie in the city. ``usual_reports`` is the median
+    over the dates of the same weekday, and a date with less than ``quiet_below`` of it is marked:
+    an outage, a holiday or a wrong clock. Reports without a pickup time have a null date.
+    """
+    reports, same_weekday = F.count("*"), Window.partitionBy(F.weekday("pickup_date"))
+    return (
+        bronze.groupBy(date_of("pickup_datetime").alias("pickup_date"))
+        .agg(
+            reports.alias("reports"),
+            (1 - F.count_if(cleaning.is_valid()) / reports).alias("rejected_share"),
+            (1 - F.count_if(stays_in_city()) / reports).alias("unplaced_share"),
+        )
+        .withColumn("usual_reports", F.percentile("reports", 0.5).over(same_weekday))
+        .withColumn("is_quiet", F.col("reports") < quiet_below * F.col("usual_reports"))
+    )
+
+
+def drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """How differently each metric is distributed in two sets of cleaned trips.
+
+    ``stability_index`` is the population stability index over ``DRIFT_BINS``: below 0.1 is usually
+    read as no change and above 0.25 as a large one. Half a trip is added to both sides of each
+    occupied bin, so that one which is empty on one side does not make the index infinite.
+    """
+    sides = {"earlier": earlier.select(*DRIFT_BINS), "later": later.select(*DRIFT_BINS)}
+    each_metric = as_rows(
+        {"metric": name, "bin": F.expr(" + ".join(f"int({name} >= {edge})" for edge in edges))}
+        for name, edges in DRIFT_BINS.items()
+    )
+    smoothed = {side: F.col(side) + 0.5 for side in sides}
+    shares = {
+        f"{side}_share": count / F.sum(count).over(Window.partitionBy("metric"))
+        for side, count in smoothed.items()
+    }
+    before, after = map(F.col, shares)
+    return (
+        stacked(sides, "side")
+        .select("side", each_metric)
+        .groupBy("metric", "bin")
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+        .withColumns(shares)
+        .groupBy("metric")
+        .agg(
+            *(F.sum(side).alias(f"{side}_trips") for side in sides),
+            F.sum((after - before) * F.log(after / before)).alias("stability_index"),
+        )
+    )

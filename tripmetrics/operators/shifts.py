@@ -43,45 +43,42 @@ def merge_spans(
 def working_shifts(trips: DataFrame, account: str = "driver_id", rest_hours: int = 4) -> DataFrame:
     """Each account's shifts, which end with a rest of more than ``rest_hours``.
 
-    ``occupied_seconds`` is the time covered by at least one trip. A trip that runs into the next
-    week is cut there, so that the weeks' covered times add up when their shifts are joined.
+    ``occupied_seconds`` is the time covered by at least one trip.
     """
-    start, stop, week = F.col("start"), F.col("stop"), F.col("week")
-    spans = (
-        trips.where(F.isnotnull(account))
-        .groupBy(account, clock.epoch_seconds("pickup_datetime").alias("start"))
-        .agg(
-            F.max(clock.epoch_seconds("dropoff_datetime")).alias("stop"),
-            F.count("*").alias("trips"),
-            amounts.exact_total("fare_amount").alias("fare"),
-        )
-    )
-    starts_here = _week_of(start) == week
-    pieces = spans.withColumn("week", _each_week(start, stop)).select(
-        account,
-        "week",
-        F.greatest(start, week * clock.WEEK).alias("start"),
-        F.least(stop, (week + 1) * clock.WEEK).alias("stop"),
-        F.when(starts_here, F.col("trips")).alias("trips"),
-        F.when(starts_here, F.col("fare")).alias("fare"),
-    )
-    earlier = Window.partitionBy(account, "week").orderBy("start")
-    reached = F.max(stop).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    newly_covered = F.greatest(stop - F.greatest(start, reached), F.lit(0))
-    pieces = pieces.withColumn("occupied_seconds", newly_covered)
-
     rest = rest_hours * clock.HOUR
-    weekly = merge_spans(pieces, [account, "week"], rest, "occupied_seconds")
+    weekly = merge_spans(_weekly_spans(trips, account), [account, "week"], rest, "occupied_seconds")
     return merge_spans(weekly, [account], rest, "occupied_seconds").select(
         account,
-        clock.from_epoch_seconds(start).alias("shift_start"),
-        clock.from_epoch_seconds(stop).alias("shift_end"),
+        clock.from_epoch_seconds("start").alias("shift_start"),
+        clock.from_epoch_seconds("stop").alias("shift_end"),
         "trips",
         amounts.rounded_total("fare").alias("total_fare"),
         "occupied_seconds",
     )
 
 
+def double_bookings(trips: DataFrame, account: str = "driver_id") -> DataFrame:
+    """The accounts whose meter ran for several trips at once, which one cab cannot do.
+
+    ``overlap_seconds`` is the metered time beyond the time covered by at least one trip. Reports
+    with the same two times are one trip.
+    """
+    metered = F.sum("metered_seconds")
+    overlap = metered - F.sum("occupied_seconds")
+    distinct = trips.dropDuplicates(["pickup_datetime", "dropoff_datetime", account])
+    return (
+        _weekly_spans(distinct, account)
+        .groupBy(account)
+        .agg(
+            F.sum("trips").alias("trips"),
+            metered.alias("metered_seconds"),
+            overlap.alias("overlap_seconds"),
+            (overlap / metered).alias("overlap_share"),
+        )
+        .where(F.col("overlap_seconds") > 0)
+    )
+
+
 def waits(trips: DataFrame, account: str = "driver_id", max_minutes: int = 240) -> DataFrame:
     """One row per wait between a dropoff and the account's next pickup, with its ``dolocationid``.
 
@@ -98,7 +95,7 @@ def waits(trips: DataFrame, account: str = "driver_id", max_minutes: int = 240)
     next_start = F.lead(start).over(Window.partitionBy(account, "week").orderBy("start"))
     return (
         trips.where(F.isnotnull(account))
-        .groupBy(account, clock.epoch_seconds("pickup_datetime").alias("start"))
+        .groupBy(clock.epoch_seconds("pickup_datetime").alias("start"), account)
         .agg(F.max(order).alias("trip"))
         .withColumn("week", _each_week(start - look_back, start))
         .withColumn("wait_seconds", next_start - clock.epoch_seconds("trip.dropoff_datetime"))
@@ -133,6 +130,39 @@ def pickup_spans(trips: DataFrame, account: str, gap_seconds: int) -> DataFrame:
     )
 
 
+def _weekly_spans(trips: DataFrame, account: str) -> DataFrame:
+    """One span per account and second of pickup, with the ``occupied_seconds`` that it adds.
+
+    A span that runs into the next week is cut there, so that the weeks' covered times add up. Its
+    trips, fare and metered time stay with the first piece.
+    """
+    start, stop, week = F.col("start"), F.col("stop"), F.col("week")
+    sums = {
+        "trips": F.count("*"),
+        "fare": amounts.exact_total("fare_amount"),
+        "metered_seconds": F.sum(clock.duration_seconds()),
+    }
+    earlier = Window.partitionBy(account, "week").orderBy("start")
+    reached = F.max(stop).over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        trips.where(F.isnotnull(account))
+        .groupBy(account, clock.epoch_seconds("pickup_datetime").alias("start"))
+        .agg(
+            F.max(clock.epoch_seconds("dropoff_datetime")).alias("stop"),
+            *(total.alias(name) for name, total in sums.items()),
+        )
+        .withColumn("week", _each_week(start, stop))
+        .select(
+            account,
+            "week",
+            F.greatest(start, week * clock.WEEK).alias("start"),
+            F.least(stop, (week + 1) * clock.WEEK).alias("stop"),
+            *(F.when(_week_of(start) == week, F.col(name)).alias(name) for name in sums),
+        )
+        .withColumn("occupied_seconds", F.greatest(stop - F.greatest(start, reached), F.lit(0)))
+    )
+
+
 def _week_of(second: Column) -> Column:
     return F.floor(second / clock.WEEK)
 

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmetrics.conventions import CITY_LATITUDES, CITY_LONGITUDES, LOCATION_COLUMNS
+from tripmetrics.conventions import CITY_LATITUDES, CITY_LONGITUDES, ENDS, LOCATION_COLUMNS
 from tripmetrics.functions import geo
 from tripmetrics.functions.columns import each_below
 from tripmetrics.operators.aggregates import figures, merged_totals, trip_totals
@@ -34,7 +34,7 @@ def snap_to_locations(trips: DataFrame, centroids: DataFrame) -> DataFrame:
     locations that can be nearest somewhere in its grid cell, which gives the exact answer.
     """
     side, candidates = _nearest_candidates(centroids)
-    index = Lookup.measured(materialize(candidates))
+    index = Lookup.materialized(candidates)
     for end, location in LOCATION_COLUMNS.items():
         place = geo.point(end)
         x, y = (
@@ -52,6 +52,22 @@ def snap_to_locations(trips: DataFrame, centroids: DataFrame) -> DataFrame:
     return trips
 
 
+def with_axes_restored(trips: DataFrame) -> DataFrame:
+    """Swap longitude and latitude back where that puts a point in the city.
+
+    Adds ``repaired_ends``, the number of a trip's ends that were changed.
+    """
+    restored, repairs = {}, []
+    for end in ENDS:
+        place = geo.point(end)
+        swapped = geo.Point(place.latitude, place.longitude)
+        was_swapped = geo.in_city(swapped)
+        repairs.append(F.when(was_swapped, 1).otherwise(0))
+        for axis, given, other in zip(place._fields, place, swapped):
+            restored[f"{end}_{axis}"] = F.when(was_swapped, other).otherwise(given)
+    return trips.withColumns({**restored, "repaired_ends": sum(repairs)})
+
+
 def density_grid(trips: DataFrame, levels: Sequence[int] = (64, 256, 1024)) -> DataFrame:
     """Pickups and revenue per map cell, at each level of cells per degree.
 
@@ -173,4 +189,6 @@ def _nearest(place: geo.Point, candidates: Column) -> Column:
         there = geo.Point(candidate["longitude"], candidate["latitude"])
         return F.struct(geo.great_circle_km(place, there).alias("km"), candidate["id"].alias("id"))
 
-    return F.array_min(F.transform(candidates, measured))
+    # Functions over arrays are interpreted, so the usual case of a single candidate avoids them.
+    contested = F.array_min(F.transform(candidates, measured))
+    return F.when(F.size(candidates) == 1, measured(F.get(candidates, 0))).otherwise(contested)

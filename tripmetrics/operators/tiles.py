@@ -1,4 +1,4 @@
-"""Cuts the map into tiles along the edges of zone boxes, turning range joins into equi-joins.
+"""Cuts the map into tiles along the edges of zone boxes, turning range joins into key lookups.
 
 With few boxes every edge is a cut, so a box either covers a tile or misses it. With many, the cuts
 are evenly spaced quantiles of the edges: tiles are small where boxes crowd, and of n boxes only
@@ -8,74 +8,82 @@ about 4n / cuts can end inside one tile, whatever their sizes and however they o
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tripmetrics.functions.columns import as_rows, is_number
+from tripmetrics.functions.columns import as_rows, constant_array
 from tripmetrics.functions.geo import Point, point
 from tripmetrics.schemas import BOUNDS
 
 AXES = Point._fields
 SIDES = ("min", "max")
 
-# Up to this many boxes, every edge becomes a cut.
-MAX_BOXES_CUT_EXACTLY = 128
-# Cuts per axis beyond that, per square root of the number of boxes.
+# Cuts per axis of a fitted tiling, per square root of the number of boxes.
 CUTS_PER_ROOT_BOX = 2
 
 
 def box_problem() -> Column:
     """Why a box can hold no point: 'missing_bound' or 'empty_box'. Null for a sound box."""
-    bounded = reduce(and_, map(is_number, BOUNDS.names))
-    has_area = reduce(and_, (F.col(f"min_{axis}") < F.col(f"max_{axis}") for axis in AXES))
-    return F.when(~bounded, "missing_bound").when(~has_area, "empty_box")
+    unbounded = " OR ".join(f"{bound} IS NULL OR isnan({bound})" for bound in BOUNDS.names)
+    empty = " OR ".join(f"min_{axis} >= max_{axis}" for axis in AXES)
+    return F.when(F.expr(unbounded), "missing_bound").when(F.expr(empty), "empty_box")
 
 
 def sound_boxes(zones: DataFrame) -> DataFrame:
-    """The boxes that can hold a point, without their names."""
-    return zones.where(box_problem().isNull()).select("zone_id", "priority", *BOUNDS.names)
+    """The boxes that can hold a point."""
+    return zones.where(box_problem().isNull())
+
+
+def spread_by_bounds(boxes: DataFrame) -> DataFrame:
+    """Deal boxes out to all cores. A zone file is small, but cutting it into pieces is not."""
+    return boxes.repartition(boxes.sparkSession.sparkContext.defaultParallelism, *BOUNDS.names)
 
 
 @dataclass(frozen=True)
 class Tiling:
     """Ascending cuts per axis, from minus to plus infinity. A tile includes its lower edges.
 
-    ``is_exact`` says that no box ends inside a tile.
+    Tiles are numbered from south to north within each strip of longitude.
     """
 
     cuts: dict[str, list[float]]
-    is_exact: bool
+
+    @classmethod
+    def along(cls, boxes: Sequence[Row]) -> Tiling:
+        """Cut along every edge of a few sound boxes."""
+        edges = ([box[f"{side}_{axis}"] for box in boxes for side in SIDES] for axis in AXES)
+        return cls(dict(zip(AXES, map(_as_cuts, edges))))
 
     @classmethod
     def fitted_to(cls, boxes: DataFrame) -> Tiling:
-        """Choose the cuts for a set of sound boxes."""
+        """Cut along quantiles of the edges of any number of sound boxes."""
         corners = boxes.select(as_rows(point(side)._asdict() for side in SIDES))
-        most = len(SIDES) * MAX_BOXES_CUT_EXACTLY
-        first = corners.take(most + 1)
-        if len(first) <= most:
-            edges = [[corner[axis] for corner in first] for axis in AXES]
-            is_exact = all(math.isfinite(edge) for corner in first for edge in corner)
-        else:
-            count = CUTS_PER_ROOT_BOX * math.isqrt(boxes.count())
-            shares = [step / count for step in range(count + 1)]
-            edges = corners.approxQuantile(list(AXES), shares, 0.1 / count)
-            is_exact = False
-        return cls(dict(zip(AXES, map(_as_cuts, edges))), is_exact)
+        count = max(1, CUTS_PER_ROOT_BOX * math.isqrt(boxes.count()))
+        shares = [step / count for step in range(count + 1)]
+        edges = corners.approxQuantile(list(AXES), shares, 0.1 / count)
+        return cls(dict(zip(AXES, map(_as_cuts, edges))))
 
     @property
-    def tile_count(self) -> int:
-        """How many tiles there are."""
-        return math.prod(len(cuts) - 1 for cuts in self.cuts.values())
+    def shape(self) -> tuple[int, ...]:
+        """The number of strips along each axis."""
+        return tuple(len(self.cuts[axis]) - 1 for axis in AXES)
+
+    def strips_under(self, box: Row) -> tuple[slice, ...]:
+        """Per axis, the strips covered by a box whose edges are all cuts."""
+        return tuple(
+            slice(*(self.cuts[axis].index(box[f"{side}_{axis}"]) for side in SIDES))
+            for axis in AXES
+        )
 
     def with_tile(self, rows: DataFrame, place: Point) -> DataFrame:
-        """Add ``_tile`` by binary search. A null or NaN coordinate gets none that a box has."""
-        found = self._with_strips(rows, place, "_at")
+        """Add ``_tile`` by binary search. It is null for a point that no box could hold."""
+        # Spark sorts NaN above infinity, so this leaves out both.
+        below_infinity = Point(*(F.when(value < math.inf, value) for value in place))
+        found = self._with_strips(rows, below_infinity, "_at")
         return found.withColumn("_tile", self._tile("_at")).drop(*_strip_names("_at"))
 
     def pieces(self, boxes: DataFrame) -> DataFrame:
@@ -89,7 +97,7 @@ class Tiling:
             rows = self._with_strips(rows, point(side), f"_{side}")
         covers, leads = F.lit(True), []
         for axis in AXES:
-            cuts, strip = F.lit(self.cuts[axis]), F.col(f"_at_{axis}")
+            cuts, strip = constant_array(self.cuts[axis], "double"), F.col(f"_at_{axis}")
             low, high = F.col(f"min_{axis}"), F.col(f"max_{axis}")
             first, last = (F.col(f"_{side}_{axis}").cast("int") for side in SIDES)
             last = F.when(cuts[last] == high, last - 1).otherwise(last)
@@ -113,7 +121,7 @@ class Tiling:
 
     def _tile(self, prefix: str) -> Column:
         across, up = _strip_names(prefix)
-        return F.floor(F.col(across) * len(self.cuts["latitude"]) + F.col(up))
+        return (F.col(across) * self.shape[1] + F.col(up)).cast("int")
 
 
 def _strip_names(prefix: str) -> list[str]:

@@ -10,8 +10,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics import schemas
+from tripmetrics.functions.amounts import rounded_sum
 from tripmetrics.functions.clock import date_of
-from tripmetrics.operators.joins import Lookup
+from tripmetrics.functions.columns import is_number
+from tripmetrics.operators.cleaning import BRONZE_FIELDS
 
 VERSION_COLUMNS = (*schemas.BRONZE.names, "record_id", "revised_at")
 
@@ -34,11 +36,10 @@ def superseding_versions(offered: DataFrame, stored: DataFrame) -> DataFrame:
     """The ``offered`` versions that are new, or newer than the ``stored`` one of their trip.
 
     ``former_date`` is the date under which the trip is stored, or its own date for a new trip.
-    Only the key columns of ``stored`` are read, and they are narrowed to the offered trips first.
+    Only the key columns of ``stored`` are read.
     """
     known = stored.select("trip_id", F.struct(_recency().alias("recency"), "pickup_date"))
     known = known.toDF("trip_id", "stored")
-    known = Lookup.measured(offered.select("trip_id")).join_to(known, ["trip_id"], "semi")
     is_new = F.isnull("stored")
     former_date = F.when(is_new, F.col("pickup_date")).otherwise(F.col("stored.pickup_date"))
     return (
@@ -48,5 +49,36 @@ def superseding_versions(offered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def correction_effects(records: DataFrame) -> DataFrame:
+    """Per ``field``, the trips whose current version differs there from their first one.
+
+    ``first_fare`` and ``current_fare`` are what those trips charged before and after. A trip that
+    was corrected in several fields counts under each.
+    """
+    fields = (*BRONZE_FIELDS, "payment_type")
+    changed = [
+        F.when(~F.col(f"first.{name}").eqNullSafe(F.col(f"current.{name}")), name)
+        for name in fields
+    ]
+
+    def charged(version: str) -> Column:
+        fare = F.col(f"{version}.fare_amount")
+        charge = F.when(is_number(fare) & (fare > 0), fare).otherwise(0.0)
+        return rounded_sum(charge).alias(f"{version}_fare")
+
+    return (
+        records.where(F.isnotnull("trip_id"))
+        .groupBy("trip_id")
+        .agg(
+            F.min_by(F.struct(*fields), _recency()).alias("first"),
+            F.max_by(F.struct(*fields), _recency()).alias("current"),
+        )
+        .withColumn("field", F.explode(F.array(*changed)))
+        .where(F.isnotnull("field"))
+        .groupBy("field")
+        .agg(F.count("*").alias("corrected_trips"), charged("first"), charged("current"))
+    )
+
+
 def _recency() -> Column:
     return F.struct("revised_at", "record_id")

@@ -1,99 +1,45 @@
 """From silver to gold: placing trip ends in zones, and checking zone files.
 
-A point belongs to the box that holds it (minimum inclusive, maximum exclusive) with the lowest
-priority, null last, and then the lowest ``zone_id``. The contest between overlapping boxes is
-settled per map tile, on the zone side, so each trip end needs one key lookup and the trips are
-neither multiplied nor shuffled.
+``zone_index`` says which of several overlapping boxes a point belongs to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmetrics import schemas
 from tripmetrics.conventions import ENDS, LOCATION_COLUMNS, UNKNOWN_ZONE
 from tripmetrics.functions.amounts import rounded_sum
-from tripmetrics.functions.columns import as_rows
-from tripmetrics.functions.geo import Point, in_box, is_known, point
-from tripmetrics.operators.joins import WORD_BYTES, Lookup
-from tripmetrics.operators.tiles import AXES, Tiling, box_problem, sound_boxes
+from tripmetrics.functions.geo import each_end, is_known, point
+from tripmetrics.operators.joins import Lookup
+from tripmetrics.operators.tiles import AXES, Tiling, box_problem, sound_boxes, spread_by_bounds
+from tripmetrics.operators.zone_index import ZoneIndex, priority_level
 from tripmetrics.sources.scratch import materialize
 
 
-class ZoneIndex:
-    """For each tile of the map, the boxes that can be among the best ``depth`` for a point."""
-
-    def __init__(self, zones: DataFrame, depth: int = 1):
-        boxes = sound_boxes(zones)
-        self._tiling = Tiling.fitted_to(boxes)
-        tiles = self._contenders(self._tiling.pieces(boxes), depth)
-        if self._tiling.is_exact:
-            # Only a tile's number and one short answer for it are ever joined.
-            self._tiles = Lookup(tiles, self._tiling.tile_count * 8 * WORD_BYTES)
-        else:
-            self._tiles = Lookup.measured(materialize(tiles))
-
-    def with_answer(
-        self, rows: DataFrame, place: Point, name: str, answer: Callable[[Column], Column]
-    ) -> DataFrame:
-        """Add column ``name``: ``answer`` of the array of boxes holding the point, best first."""
-        rows = self._tiling.with_tile(rows, place)
-        if self._tiling.is_exact:
-            answers = self._tiles.select("_tile", answer(F.col("_boxes")).alias("_answer"))
-            rows = answers.join_to(rows, ["_tile"]).withColumn(name, F.col("_answer"))
-        else:
-            holding = F.filter("_boxes", lambda box: in_box(place, box))
-            rows = self._tiles.join_to(rows, ["_tile"]).withColumn(name, answer(holding))
-        return rows.drop("_tile", "_boxes", "_answer")
-
-    def with_zone_id(self, rows: DataFrame, place: Point, name: str) -> DataFrame:
-        """Add column ``name``: the id of the point's zone, or null."""
-        return self.with_answer(rows, place, name, lambda boxes: F.get(boxes, 0)["zone_id"])
-
-    def _contenders(self, pieces: DataFrame, depth: int) -> DataFrame:
-        unranked = F.isnull("priority").alias("unranked")
-        box = F.struct(unranked, "priority", "zone_id", *schemas.BOUNDS.names)
-        by_rank = Window.partitionBy("_tile").orderBy(F.asc_nulls_last("priority"), "zone_id")
-        covering = pieces.where("covers").withColumn("place", F.row_number().over(by_rank))
-        covering = covering.where(F.col("place") <= depth)
-        ranked = F.sort_array(F.collect_list(box))
-        if self._tiling.is_exact:
-            return covering.groupBy("_tile").agg(ranked.alias("_boxes"))
-        # A tile's list is bounded: ``depth`` covering boxes, and those that end inside the tile.
-        both = covering.unionByName(pieces.where(~F.col("covers")), allowMissingColumns=True)
-        last = F.coalesce(F.max(F.when(F.col("place") == depth, box)), F.max(box))
-        tiles = both.groupBy("_tile").agg(ranked.alias("ranked"), last.alias("last"))
-        contending = F.filter("ranked", lambda candidate: candidate <= F.col("last"))
-        return tiles.select("_tile", contending.alias("_boxes"))
-
-
 def assign_zones(trips: DataFrame, zones: DataFrame, ends: Sequence[str] = ENDS) -> DataFrame:
     """Add or replace ``<end>_zone`` and ``<end>_zone_id`` from each end's coordinates.
 
     An end in no box gets the unknown zone's name and a null id. Every trip stays exactly once.
     """
-    index = ZoneIndex(zones)
-    placed = trips
-    for end in ends:
-        placed = index.with_zone_id(placed, point(end), f"{end}_zone_id")
-    return _with_zone_names(placed, zones, ends, trips.columns)
+    return ZoneIndex.of(zones).assign(trips, ends)
 
 
 def assign_zones_by_location(
     trips: DataFrame, centroids: DataFrame, zones: DataFrame, ends: Sequence[str] = ENDS
 ) -> DataFrame:
     """The same as ``assign_zones`` for trips with location ids, placing each location only once."""
-    located = ZoneIndex(zones).with_zone_id(centroids, point(), "_zone_id")
-    located = located.select(F.col("location_id").alias("_id"), "_zone_id")
-    locations = Lookup(located, centroids.count() * 3 * WORD_BYTES)
-    placed = trips
+    located = ZoneIndex.of(zones).with_zone(centroids, point(), "_zone")
+    locations = Lookup.measured(located.selectExpr("location_id AS _at", "_zone", "_zone_id"))
     for end in ends:
-        placed = locations.join_to(placed.withColumn("_id", F.col(LOCATION_COLUMNS[end])), ["_id"])
-        placed = placed.withColumn(f"{end}_zone_id", F.col("_zone_id")).drop("_zone_id")
-    return _with_zone_names(placed, zones, ends, trips.columns)
+        trips = locations.join_to(trips.withColumn("_at", F.col(LOCATION_COLUMNS[end])), ["_at"])
+        name = F.coalesce("_zone", F.lit(UNKNOWN_ZONE))
+        trips = trips.withColumns({f"{end}_zone": name, f"{end}_zone_id": F.col("_zone_id")})
+        trips = trips.drop("_at", "_zone", "_zone_id")
+    return trips
 
 
 def to_gold(silver: DataFrame, zones: DataFrame) -> DataFrame:
@@ -103,13 +49,12 @@ def to_gold(silver: DataFrame, zones: DataFrame) -> DataFrame:
     return gold.select([name for name in schemas.GOLD.names if name in gold.columns])
 
 
-def zone_moves(gold: DataFrame, zones: DataFrame) -> DataFrame:
-    """Trips and revenue whose pickup zone has another name under a revised zone file."""
-    before = gold.withColumnRenamed("pickup_zone", "old_zone")
+def zone_moves(gold: DataFrame, revised: ZoneIndex) -> DataFrame:
+    """Trips and revenue whose pickup zone has another name under revised zones."""
     return (
-        assign_zones(before, zones, ["pickup"])
-        .where(F.col("old_zone") != F.col("pickup_zone"))
-        .groupBy("old_zone", F.col("pickup_zone").alias("new_zone"))
+        revised.with_zone(gold, point("pickup"), "new_zone")
+        .where(F.col("pickup_zone") != F.col("new_zone"))
+        .groupBy(F.col("pickup_zone").alias("old_zone"), "new_zone")
         .agg(F.count("*").alias("trips"), rounded_sum("fare_amount").alias("total_fare"))
     )
 
@@ -118,27 +63,27 @@ def match_outcomes(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Count how trip ends found their zone, or why they found none.
 
     The outcomes are 'no_point', 'zero_point', 'outside', 'single', 'by_priority' and 'tie'. The
-    best two boxes are enough to tell them apart.
+    boxes around a point need not be listed for that: one is alone if it is both the best and the
+    worst, and it has won a tie if breaking ties the other way round gives another.
     """
-
-    def contest(boxes: Column) -> Column:
-        best, second = F.get(boxes, 0), F.get(boxes, 1)
-        return (
-            F.when(best.isNull(), "outside")
-            .when(second.isNull(), "single")
-            .when(best["priority"].eqNullSafe(second["priority"]), "tie")
-            .otherwise("by_priority")
-        )
-
-    ends = trips.select(as_rows({"trip_end": end, **point(end)._asdict()} for end in ENDS))
-    place = point()
+    level, zone_id = priority_level(), F.col("zone_id")
+    rankings = {
+        "best": (level, zone_id),
+        "rival": (level, F.bitwise_not(zone_id)),
+        "worst": (-level, F.bitwise_not(zone_id)),
+    }
+    ends, place = trips.select(each_end()), point()
+    for name, ranking in rankings.items():
+        ends = ZoneIndex.of(zones, ranking).with_zone(ends, place, name)
     outcome = (
         F.when(~is_known(place), "no_point")
         .when((place.longitude == 0) & (place.latitude == 0), "zero_point")
-        .otherwise(F.coalesce("contest", F.lit("outside")))
+        .when(F.isnull("best_id"), "outside")
+        .when(F.col("best_id") == F.col("worst_id"), "single")
+        .when(F.col("best_id") == F.col("rival_id"), "by_priority")
+        .otherwise("tie")
     )
-    judged = ZoneIndex(zones, depth=2).with_answer(ends, place, "contest", contest)
-    counts = judged.groupBy("trip_end", outcome.alias("outcome")).agg(F.count("*").alias("trips"))
+    counts = ends.groupBy("trip_end", outcome.alias("outcome")).agg(F.count("*").alias("trips"))
     all_trips = F.sum("trips").over(Window.partitionBy("trip_end"))
     return counts.withColumn("trip_share", F.col("trips") / all_trips)
 
@@ -148,6 +93,14 @@ def with_problems(zones: DataFrame) -> DataFrame:
     return zones.withColumn("problem", box_problem())
 
 
+def with_usage(zones: DataFrame, trips: DataFrame) -> DataFrame:
+    """Add the ``pickups`` and ``dropoffs`` that each box wins, which are 0 for an unused one."""
+    ends = ZoneIndex.of(zones).with_zone(trips.select(each_end()), point(), "zone")
+    counts = {f"{end}s": F.count_if(F.col("trip_end") == end) for end in ENDS}
+    won = ends.groupBy("zone_id").agg(*(count.alias(name) for name, count in counts.items()))
+    return zones.join(materialize(won), "zone_id", "left").fillna(0, list(counts))
+
+
 def undecided_overlaps(zones: DataFrame) -> DataFrame:
     """Pairs of boxes that share some area at equal priority, with the rectangle they share.
 
@@ -156,15 +109,10 @@ def undecided_overlaps(zones: DataFrame) -> DataFrame:
     that merely pass through the same tile are never compared, so the work follows the number of
     overlaps and each is found once.
     """
-    boxes = sound_boxes(zones)
+    boxes = sound_boxes(zones).select("zone_id", "priority", *schemas.BOUNDS.names)
     west, south = F.col("leads_longitude"), F.col("leads_latitude")
-    pieces = Tiling.fitted_to(boxes).pieces(boxes.repartition("zone_id"))
-    pieces = pieces.withColumns(
-        {
-            "corner": west & south,
-            "level": F.coalesce(F.col("priority").cast("long"), F.lit(2**31)),
-        }
-    )
+    pieces = Tiling.fitted_to(boxes).pieces(spread_by_bounds(boxes))
+    pieces = pieces.withColumns({"corner": west & south, "level": priority_level()})
     box = F.struct(*boxes.columns, "corner")
     key = ["_tile", "level", "at_corner"]
 
@@ -188,16 +136,3 @@ def undecided_overlaps(zones: DataFrame) -> DataFrame:
         )
         .where(box_problem().isNull())
     )
-
-
-def _with_zone_names(
-    placed: DataFrame, zones: DataFrame, ends: Sequence[str], carried: Sequence[str]
-) -> DataFrame:
-    """Names are joined last, by id, so that a long name is not copied into every tile."""
-    names = Lookup.measured(zones.select("zone_id", "zone_name").toDF("_id", "_name"))
-    for end in ends:
-        placed = names.join_to(placed.withColumn("_id", F.col(f"{end}_zone_id")), ["_id"])
-        name = F.coalesce("_name", F.lit(UNKNOWN_ZONE))
-        placed = placed.withColumn(f"{end}_zone", name).drop("_name")
-    added = [f"{end}_{suffix}" for end in ends for suffix in ("zone", "zone_id")]
-    return placed.select(*(name for name in carried if name not in added), *added)

@@ -11,9 +11,9 @@ from tripmetrics.operators.aggregates import figures, trip_totals
 from tripmetrics.operators.cleaning import to_silver
 from tripmetrics.operators.joins import Lookup
 from tripmetrics.plans.report import JobReport, report
-from tripmetrics.sources import files
 from tripmetrics.sources.dated_table import DatedTable, dates_in
-from tripmetrics.sources.scratch import materialize, materialize_with
+from tripmetrics.sources.layers import append_new
+from tripmetrics.sources.scratch import cached
 
 
 def merge_versions(table: DatedTable, records: DataFrame) -> int:
@@ -25,14 +25,15 @@ def merge_versions(table: DatedTable, records: DataFrame) -> int:
     offered = versions.latest_versions(records)
     if not table.exists:
         return table.write(offered, "pickup_date")
-    changes = versions.superseding_versions(materialize(offered), table.read())
-    changes, found = materialize_with(changes, trips=F.count("*"))
-    if found["trips"]:
-        dates = dates_in(changes, "pickup_date", "former_date")
-        changed_ids = Lookup.measured(changes.select("trip_id"))
-        kept = changed_ids.join_to(table.read(dates), ["trip_id"], "anti")
-        table.write(kept.unionByName(changes.drop("former_date")), "pickup_date", replacing=dates)
-    return found["trips"]
+    with cached(offered):
+        offered_ids = Lookup.measured(offered.select("trip_id"))
+        stored = offered_ids.join_to(table.read(), ["trip_id"], "semi", salts=1)
+        with cached(versions.superseding_versions(offered, stored)) as changes:
+            if dates := dates_in(changes, F.explode(F.array("pickup_date", "former_date"))):
+                changed_ids = Lookup(changes.select("trip_id"), offered_ids.max_bytes)
+                kept = changed_ids.join_to(table.read(dates), ["trip_id"], "anti", salts=1)
+                table.write(kept.unionByName(changes.drop("former_date")), "pickup_date", dates)
+            return changes.count()
 
 
 def upsert(spark: SparkSession, updates: str, trips: str, quarantine: str) -> JobReport:
@@ -40,10 +41,16 @@ def upsert(spark: SparkSession, updates: str, trips: str, quarantine: str) -> Jo
 
     Records without a trip id go to the ``quarantine`` folder, once each.
     """
-    records = spark.read.parquet(updates)
-    schemas.require_columns(updates, records.columns, versions.VERSION_COLUMNS)
-    _set_aside(records.where(F.isnull("trip_id")), quarantine)
-    return report("upsert", records.count(), merge_versions(DatedTable(spark, trips), records))
+    return upsert_records(spark.read.parquet(updates), trips, quarantine)
+
+
+def upsert_records(records: DataFrame, trips: str, quarantine: str) -> JobReport:
+    """The same as ``upsert``, for trip reports from any source."""
+    schemas.require_columns("the batch", records.columns, versions.VERSION_COLUMNS)
+    unidentified = records.where(F.isnull("trip_id")).dropDuplicates(["record_id"])
+    append_new(unidentified, quarantine, ["record_id"])
+    changed = merge_versions(DatedTable(records.sparkSession, trips), records)
+    return report("upsert", records.count(), changed)
 
 
 def refresh_revenue(spark: SparkSession, updates: str, trips: str, revenue: str) -> JobReport:
@@ -52,23 +59,18 @@ def refresh_revenue(spark: SparkSession, updates: str, trips: str, revenue: str)
     A date is recomputed from its current trips, so what a superseded version had contributed is
     gone, and so is a row that no trip is left in.
     """
-    records = spark.read.parquet(updates)
-    schemas.require_columns(updates, records.columns, versions.VERSION_COLUMNS)
-    current = DatedTable(spark, trips)
+    return refresh_revenue_with(spark.read.parquet(updates), trips, revenue)
+
+
+def refresh_revenue_with(records: DataFrame, trips: str, revenue: str) -> JobReport:
+    """The same as ``refresh_revenue``, for trip reports from any source."""
+    schemas.require_columns("the batch", records.columns, versions.VERSION_COLUMNS)
+    current = DatedTable(records.sparkSession, trips)
     changed = merge_versions(current, records)
-    dates = DatedTable(spark, revenue).follow(current, _daily_revenue)
+    dates = DatedTable(records.sparkSession, revenue).follow(current, _daily_revenue)
     return report("refresh_revenue", records.count(), changed, refreshed_dates=len(dates))
 
 
 def _daily_revenue(current: DataFrame) -> DataFrame:
     keys = ("pickup_date", "payment_type")
     return trip_totals(to_silver(current), *keys).select(*keys, *figures("trips", "total_fare"))
-
-
-def _set_aside(records: DataFrame, folder: str) -> None:
-    spark = records.sparkSession
-    records = records.dropDuplicates(["record_id"])
-    if files.exists(spark, folder):
-        known = spark.read.schema(records.schema).parquet(folder)
-        records = records.join(known, "record_id", "anti").select(records.columns)
-    records.write.mode("append").parquet(folder)

@@ -16,12 +16,12 @@ from tripmetrics.conventions import ENDS
 from tripmetrics.functions.clock import date_of, month_of, wall_clock
 from tripmetrics.operators.cleaning import to_silver
 from tripmetrics.operators.ingest import RawLayout, to_bronze
+from tripmetrics.operators.zone_index import ZoneIndex
 from tripmetrics.operators.zones import assign_zones, zone_moves
 from tripmetrics.plans.report import JobReport, report
-from tripmetrics.sources.dated_table import DatedTable, dates_in
+from tripmetrics.sources.dated_table import MAX_WRITES_PER_DATE, DatedTable, dates_in
 from tripmetrics.sources.layers import read_raw
 from tripmetrics.sources.lookups import read_centroids, read_zones
-from tripmetrics.sources.scratch import materialize
 
 
 def load_delivery(
@@ -32,12 +32,18 @@ def load_delivery(
     Nothing already loaded is read or rewritten. The rows and the record of the delivery appear
     together, so a run that was stopped can simply be repeated.
     """
-    table = DatedTable(spark, silver)
+    return load_reports(read_raw(spark, raw), silver, name, centroids)
+
+
+def load_reports(
+    reports: DataFrame, silver: str, name: str, centroids: str | None = None
+) -> JobReport:
+    """The same as ``load_delivery``, for raw trips from any source."""
+    table = DatedTable(reports.sparkSession, silver)
     loaded = table.notes.get("deliveries", [])
     if name in loaded:
         return report("load_delivery", 0, 0, delivery=name, skipped=True)
-    reports = read_raw(spark, raw)
-    trips = _dated_silver(spark, reports, centroids, name)
+    trips = _dated_silver(reports, centroids, name)
     written = table.write(trips, "pickup_date", deliveries=[*loaded, name])
     return report("load_delivery", reports.count(), written, delivery=name, skipped=False)
 
@@ -60,7 +66,7 @@ def backfill(
     *dates, beyond = (str(first + datetime.timedelta(n)) for n in range((last - first).days + 2))
     pickup = F.col("pickup_datetime")
     reports = read_raw(spark, raw)
-    trips = _dated_silver(spark, reports, centroids, f"backfill {first} {last}")
+    trips = _dated_silver(reports, centroids, f"backfill {first} {last}")
     in_range = trips.where((pickup >= wall_clock(dates[0])) & (pickup < wall_clock(beyond)))
     written = DatedTable(spark, silver).write(in_range, "pickup_date", replacing=dates)
     return report("backfill", reports.count(), written, dates=len(dates))
@@ -77,7 +83,7 @@ def build_gold_history(
     parts = []
     for reports in inputs:
         own_points = RawLayout.of(reports.columns).coordinate_source == "present"
-        bronze = _bronze(spark, reports, centroids)
+        bronze = _bronze(reports, centroids)
         parts.append(bronze.withColumn("has_own_points", F.lit(own_points)))
     bronze = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
     trips = assign_zones(to_silver(bronze), read_zones(spark, zones))
@@ -94,23 +100,37 @@ def rezone(spark: SparkSession, gold: str, zones: str) -> DataFrame:
     those are rewritten.
     """
     table = DatedTable(spark, gold)
-    before, revised = table.read(), materialize(read_zones(spark, zones))
+    before, revised = table.read(), ZoneIndex.of(read_zones(spark, zones))
     placement = F.struct(*(f"{end}_{name}" for end in ENDS for name in ("zone", "zone_id")))
-    compared = assign_zones(before.withColumn("_before", placement), revised)
-    if months := dates_in(compared.where(F.col("_before") != placement), "pickup_month"):
-        rezoned = assign_zones(table.read(months), revised).select(before.columns)
-        table.write(rezoned, "pickup_month", replacing=months)
+    changed = (
+        revised.assign(before.withColumn("_before", placement))
+        .groupBy("pickup_month")
+        .agg(F.bool_or(F.col("_before") != placement).alias("has_changed"))
+        .where("has_changed")
+    )
+    if months := dates_in(changed, "pickup_month"):
+        table.write(revised.assign(table.read(months)), "pickup_month", replacing=months)
     return zone_moves(before, revised)
 
 
-def _bronze(spark: SparkSession, reports: DataFrame, centroids: str | None) -> DataFrame:
+def compact(spark: SparkSession, table: str, max_writes: int = MAX_WRITES_PER_DATE) -> JobReport:
+    """Merge the small files of those dates of a dated table that many loads have added to."""
+    rows = DatedTable(spark, table).compact(max_writes)
+    return report("compact", rows, rows)
+
+
+def unused_folders(spark: SparkSession, table: str) -> list[str]:
+    """List the folders that a dated table no longer uses. Nothing is deleted."""
+    return DatedTable(spark, table).unused_folders()
+
+
+def _bronze(reports: DataFrame, centroids: str | None) -> DataFrame:
     needs_points = RawLayout.of(reports.columns).coordinate_source == "centroids"
-    return to_bronze(reports, read_centroids(spark, centroids) if needs_points else None)
+    points = read_centroids(reports.sparkSession, centroids) if needs_points else None
+    return to_bronze(reports, points)
 
 
-def _dated_silver(
-    spark: SparkSession, reports: DataFrame, centroids: str | None, delivery: str
-) -> DataFrame:
-    return to_silver(_bronze(spark, reports, centroids)).withColumns(
+def _dated_silver(reports: DataFrame, centroids: str | None, delivery: str) -> DataFrame:
+    return to_silver(_bronze(reports, centroids)).withColumns(
         {"delivery": F.lit(delivery), "pickup_date": date_of("pickup_datetime")}
     )

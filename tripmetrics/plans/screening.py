@@ -14,6 +14,7 @@ from tripmetrics.plans.report import JobReport, report
 from tripmetrics.sources import files
 from tripmetrics.sources.layers import POSITION, read_raw, write_layer
 from tripmetrics.sources.lookups import read_zones
+from tripmetrics.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +32,10 @@ def sample(
     rows = reports.count()
     size = sampling.sample_size(rows, fraction)
     drawn = reports if size == rows else sampling.exact_sample(reports, size, seed)
-    in_order = drawn.orderBy(f"{POSITION}.file_path", f"{POSITION}.row_index")
-    return report("sample", rows, write_layer(in_order.drop(POSITION), output))
+    # Sorting passes over its input twice, which should be the sample and not all raw files.
+    with cached(drawn):
+        in_order = drawn.orderBy(f"{POSITION}.file_path", f"{POSITION}.row_index")
+        return report("sample", rows, write_layer(in_order.drop(POSITION), output))
 
 
 def quarantine(spark: SparkSession, raw: str, accepted: str, rejected: str) -> JobReport:
@@ -42,7 +45,7 @@ def quarantine(spark: SparkSession, raw: str, accepted: str, rejected: str) -> J
     reports, fields = spark.read.parquet(raw), cleaning.RAW_FIELDS
     schemas.require_columns(raw, reports.columns, fields)
     judged = reports.withColumn("reason", cleaning.rejection_reason(fields))
-    reasons = [*cleaning.completeness_rules(fields), *cleaning.plausibility_rules(fields)]
+    reasons = cleaning.validity_rules(fields)
 
     per_reason = Observation()
     counts = [F.count_if(F.col("reason") == reason).alias(reason) for reason in reasons]

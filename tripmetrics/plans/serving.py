@@ -1,4 +1,4 @@
-"""The dashboard's side of the chain: loading aggregates, and a collection to drill down into."""
+"""The dashboard's side of the chain: loading and checking aggregates, and drilling down."""
 
 from __future__ import annotations
 
@@ -11,9 +11,9 @@ from pyspark.sql import types as T
 from tripmetrics import schemas
 from tripmetrics.conventions import DEFAULT_DATABASE
 from tripmetrics.functions.columns import stacked
-from tripmetrics.operators.aggregates import SUITE
+from tripmetrics.operators.aggregates import SUITE, aggregate_suite
 from tripmetrics.operators.cleaning import to_silver
-from tripmetrics.operators.dashboard import location_day_documents
+from tripmetrics.operators.dashboard import location_day_documents, published_headlines
 from tripmetrics.operators.ingest import adapt
 from tripmetrics.plans.report import JobReport, report
 from tripmetrics.plans.stages import for_each_aggregate
@@ -69,6 +69,40 @@ def aggregate_shapes(
     return stacked(shapes, "aggregate_name")
 
 
+def overview(
+    spark: SparkSession, aggregates: str, store: str, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Give the dashboard's headline figures from the stored aggregates, without reading trips."""
+    loaded = load_aggregates(spark, aggregates, store, database)
+    return published_headlines({name: aggregate.rows for name, aggregate in loaded.items()})
+
+
+def reconcile(
+    spark: SparkSession, gold: str, store: str, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """List the documents in which the published collections differ from the gold layer.
+
+    Publishing leaves a collection alone when its table is empty or missing, so one can go stale
+    unnoticed. A document is 'missing' if only gold gives it, and 'stale' if it is only stored.
+    """
+    current = aggregate_suite(read_layer(spark, gold))
+    collections = open_store(spark, store, database)
+
+    def both_sides(name: str) -> DataFrame:
+        schema = SUITE[name].schema
+        sides = {"missing": current[name], "stale": collections.read_or_empty(name, schema)}
+        document = F.to_json(F.struct(*schema.names)).alias("document")
+        return stacked(sides, "problem").select("problem", document)
+
+    return (
+        stacked(for_each_aggregate(spark, both_sides), "collection_name")
+        .groupBy("collection_name", "document")
+        .agg(F.collect_set("problem").alias("problems"))
+        .where(F.size("problems") == 1)
+        .select("collection_name", F.get("problems", 0).alias("problem"), "document")
+    )
+
+
 def publish_location_days(
     spark: SparkSession, raw: str, store: str, database: str = DEFAULT_DATABASE
 ) -> JobReport:

@@ -7,12 +7,13 @@ write or come from Parquet footers, so a stage passes over its data once.
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.conventions import DEFAULT_DATABASE
@@ -30,6 +31,10 @@ log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
+# A delivery that few tasks can read is written as one file per core, so that the later stages use
+# them all, but not as files of fewer rows than this.
+MIN_ROWS_PER_FILE = 50_000
+
 
 def ingest(spark: SparkSession, raw: str, bronze: str, centroids: str | None = None) -> JobReport:
     """Bring raw trips of either layout into the bronze layer.
@@ -38,15 +43,21 @@ def ingest(spark: SparkSession, raw: str, bronze: str, centroids: str | None = N
     if it is absent. A delivery without a required column is refused before anything is written.
     """
     files.require_apart(spark, bronze, raw, centroids)
-    reports = read_raw(spark, raw)
-    layout = RawLayout.of(reports.columns)
+    return ingest_reports(read_raw(spark, raw), bronze, centroids)
+
+
+def ingest_reports(reports: DataFrame, bronze: str, centroids: str | None = None) -> JobReport:
+    """The same as ``ingest``, for raw trips from any source."""
+    spark, layout = reports.sparkSession, RawLayout.of(reports.columns)
     if layout.missing_optional:
-        log.warning("%s lacks optional columns: %s", raw, ", ".join(layout.missing_optional))
+        log.warning("the delivery lacks optional columns: %s", ", ".join(layout.missing_optional))
     source, points = layout.coordinate_source, None
     if source == "centroids" and (points := read_centroids(spark, centroids)) is None:
         source = "substitute"
-    written = write_layer(to_bronze(reports, points), bronze)
-    return report("ingest", reports.count(), written, coordinate_source=source)
+    trips, rows = to_bronze(reports, points), reports.count()
+    per_file = max(MIN_ROWS_PER_FILE, math.ceil(rows / spark.sparkContext.defaultParallelism))
+    written = write_layer(trips, bronze, maxRecordsPerFile=per_file)
+    return report("ingest", rows, written, coordinate_source=source)
 
 
 def clean(spark: SparkSession, bronze: str, silver: str) -> JobReport:

@@ -1,11 +1,11 @@
-"""Revenue checked and broken down: repeats, refunds, subtotals and unusual fares."""
+"""Revenue checked and broken down: repeats, refunds, corrections, subtotals, odd fares, tips."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmetrics.conventions import ROUTE
-from tripmetrics.operators import billing, routes
+from tripmetrics.operators import billing, routes, versions
 from tripmetrics.operators.ingest import RAW_TIME_NAMES
 from tripmetrics.queries.tables import REPORT_COLUMNS, SourceTables
 from tripmetrics.queries.views import TOTAL_FARE, WITH_LAYERS, decimal_sum
@@ -83,3 +83,42 @@ SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolo
     CASE WHEN fare_amount::DECIMAL(28, 9) < q1 - 1.5 * (q3 - q1) THEN 'low'
         WHEN fare_amount::DECIMAL(28, 9) > q3 + 1.5 * (q3 - q1) THEN 'high' END AS side
 FROM routed JOIN quartiles USING (pulocationid, dolocationid) WHERE side IS NOT NULL"""
+
+
+def card_tips_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What drivers earn on top of the fare in each pickup zone, from the tips paid by card."""
+    return billing.card_tips(SourceTables(spark, data_dir).trips("pickup"))
+
+
+CARD_TIPS_BY_ZONE_SQL = f"""{WITH_LAYERS}
+SELECT pickup_zone, count(*) AS card_trips, count(*) FILTER (tip_amount > 0) AS tipped_trips,
+    {decimal_sum("tip_amount")} AS total_tips, sum(tip_amount) / sum(fare_amount) AS tip_rate
+FROM gold
+WHERE payment_type = 'tarjeta' AND tip_amount >= 0 AND NOT isnan(tip_amount)
+    AND trip_distance_km <= 200 AND fare_amount <= 500
+GROUP BY 1"""
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields of live trip reports get corrected later, and how much revenue that moves."""
+    return versions.correction_effects(SourceTables(spark, data_dir).read("trip_updates"))
+
+
+CORRECTION_IMPACT_SQL = f"""
+WITH numbered AS (
+    SELECT *, if(fare_amount > 0 AND NOT isnan(fare_amount), fare_amount, 0) AS charge,
+        row_number() OVER (trip ORDER BY revised_at NULLS FIRST, record_id) AS nth,
+        count(*) OVER trip AS records
+    FROM trip_updates WINDOW trip AS (PARTITION BY trip_id)),
+compared AS (
+    SELECT a.charge AS first_charge, b.charge AS current_charge, unnest([
+        if(a.pickup_datetime IS DISTINCT FROM b.pickup_datetime, 'pickup_datetime', NULL),
+        if(a.dropoff_datetime IS DISTINCT FROM b.dropoff_datetime, 'dropoff_datetime', NULL),
+        if(a.trip_distance_km IS DISTINCT FROM b.trip_distance_km, 'trip_distance_km', NULL),
+        if(a.fare_amount IS DISTINCT FROM b.fare_amount, 'fare_amount', NULL),
+        if(a.passenger_count IS DISTINCT FROM b.passenger_count, 'passenger_count', NULL),
+        if(a.payment_type IS DISTINCT FROM b.payment_type, 'payment_type', NULL)]) AS field
+    FROM numbered a JOIN numbered b USING (trip_id) WHERE a.nth = 1 AND b.nth = b.records)
+SELECT field, count(*) AS corrected_trips, {decimal_sum("first_charge")} AS first_fare,
+    {decimal_sum("current_charge")} AS current_fare
+FROM compared WHERE field IS NOT NULL GROUP BY 1"""

@@ -61,6 +61,29 @@ FROM (SELECT *, count(*) FILTER (begins - reached > 4 * 3600)
 GROUP BY vendorid, shift"""
 
 
+def double_booked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts whose trips overlap in time, a sign that they are shared or cloned."""
+    return shifts.double_bookings(SourceTables(spark, data_dir).trips(), "vendorid")
+
+
+DOUBLE_BOOKED_ACCOUNTS_SQL = f"""{WITH_LAYERS},
+rides AS (
+    SELECT DISTINCT vendorid, pickup_datetime, dropoff_datetime FROM silver
+    WHERE vendorid IS NOT NULL),
+changes AS (
+    SELECT vendorid, {whole_seconds("pickup_datetime")} AS moment, 1 AS step FROM rides
+    UNION ALL SELECT vendorid, {whole_seconds("dropoff_datetime")}, -1 FROM rides),
+stretches AS (
+    SELECT vendorid, step, sum(step) OVER in_time AS meters,
+        lead(moment) OVER in_time - moment AS seconds
+    FROM changes WINDOW in_time AS (PARTITION BY vendorid ORDER BY moment))
+SELECT vendorid, count(*) FILTER (step = 1) AS trips,
+    sum(meters * seconds)::BIGINT AS metered_seconds,
+    sum(greatest(meters - 1, 0) * seconds)::BIGINT AS overlap_seconds,
+    overlap_seconds / metered_seconds AS overlap_share
+FROM stretches GROUP BY 1 HAVING overlap_seconds > 0"""
+
+
 def idle_time_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long cabs wait for their next fare after a dropoff in each zone."""
     tables = SourceTables(spark, data_dir)

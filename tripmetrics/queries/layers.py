@@ -1,4 +1,4 @@
-"""The batch jobs, run from the source tables into a new work folder, with their output read back."""
+"""The batch jobs, run from the source tables into a new work folder and read back from it."""
 
 from __future__ import annotations
 

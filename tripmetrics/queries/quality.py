@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tripmetrics.conventions import ENDS
 from tripmetrics.operators import quality
+from tripmetrics.operators.ingest import with_coordinates
 from tripmetrics.plans import screening
 from tripmetrics.queries.tables import REPORT_COLUMNS, SourceTables
-from tripmetrics.queries.views import PARSED, WITH_LAYERS, whole_seconds
+from tripmetrics.queries.views import PARSED, WITH_LAYERS, in_city, whole_seconds
 from tripmetrics.sources.layers import read_layer
 from tripmetrics.sources.scratch import work_folder
 
@@ -122,3 +123,49 @@ TYPE_COERCION_AUDIT_SQL = " UNION ALL ".join(
     FROM text_trips"""
     for name, parsed in PARSED.items()
 )
+
+
+def feed_health_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's reports, rejects and unplaced trips, with the days that look like outages."""
+    tables = SourceTables(spark, data_dir)
+    bronze = with_coordinates(tables.bronze(), tables.read("location_centroids"))
+    return quality.daily_health(bronze)
+
+
+FEED_HEALTH_BY_DAY_SQL = f"""{WITH_LAYERS},
+daily AS (
+    SELECT pickup_datetime::DATE AS pickup_date, count(*) AS reports,
+        count(*) FILTER ({in_city("pickup")} AND {in_city("dropoff")}) AS placed
+    FROM bronze GROUP BY 1),
+accepted AS (SELECT pickup_date, count(*) AS trips FROM silver GROUP BY 1)
+SELECT pickup_date, reports, (reports - coalesce(trips, 0)) / reports AS rejected_share,
+    (reports - placed) / reports AS unplaced_share,
+    median(reports) OVER (PARTITION BY isodow(pickup_date)) AS usual_reports,
+    reports < 0.6 * usual_reports AS is_quiet
+FROM daily LEFT JOIN accepted USING (pickup_date)"""
+
+
+def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether trips look alike before and after the change of layout, so that periods compare."""
+    tables = SourceTables(spark, data_dir)
+    return quality.drift(tables.gps_trips(), tables.trips())
+
+
+_BINNED_METRICS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS metric, {is_later} AS is_later,
+        len([edge FOR edge IN {list(edges)} IF edge <= {name}]) AS bin
+    FROM {layer}"""
+    for name, edges in quality.DRIFT_BINS.items()
+    for layer, is_later in {"gps_silver": False, "silver": True}.items()
+)
+LAYOUT_DRIFT_SQL = f"""{WITH_LAYERS},
+bins AS (
+    SELECT metric, count(*) FILTER (NOT is_later) AS earlier, count(*) FILTER (is_later) AS later
+    FROM ({_BINNED_METRICS}) GROUP BY metric, bin)
+SELECT metric, sum(earlier)::BIGINT AS earlier_trips, sum(later)::BIGINT AS later_trips,
+    sum((q - p) * ln(q / p)) AS stability_index
+FROM (SELECT *, (2 * earlier + 1) / sum(2 * earlier + 1) OVER (PARTITION BY metric) AS p,
+        (2 * later + 1) / sum(2 * later + 1) OVER (PARTITION BY metric) AS q
+    FROM bins)
+GROUP BY 1"""

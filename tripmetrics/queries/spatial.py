@@ -41,6 +41,52 @@ SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pickup_longitude,
 FROM ({views.zoned("gps_silver", "service_areas")})"""
 
 
+def service_area_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip ends that each service area wins, to find those that are unused or overshadowed."""
+    tables = SourceTables(spark, data_dir)
+    areas = zones.with_problems(zones.with_usage(tables.read("service_areas"), tables.gps_trips()))
+    return areas.select("zone_id", "zone_name", "priority", "problem", "pickups", "dropoffs")
+
+
+SERVICE_AREA_USAGE_SQL = f"""
+WITH placed AS MATERIALIZED ({ASSIGN_SERVICE_AREAS_SQL}),
+problems AS (SELECT zone_id, problem FROM ({LOAD_ZONE_CSV_SQL})),
+starts AS (SELECT pickup_zone_id AS zone_id, count(*) AS trips FROM placed GROUP BY 1),
+stops AS (SELECT dropoff_zone_id AS zone_id, count(*) AS trips FROM placed GROUP BY 1)
+SELECT zone_id, zone_name, priority, problem, coalesce(starts.trips, 0) AS pickups,
+    coalesce(stops.trips, 0) AS dropoffs
+FROM service_areas JOIN problems USING (zone_id)
+LEFT JOIN starts USING (zone_id) LEFT JOIN stops USING (zone_id)"""
+
+
+def recover_swapped_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips with their zones, after repairing the points whose two axes had been mixed up."""
+    tables = SourceTables(spark, data_dir)
+    repaired = spatial.with_axes_restored(tables.gps_trips())
+    return zones.assign_zones(repaired, tables.read("zone_boxes")).select(
+        *REPORT_COLUMNS, *COORDINATES.names, "pickup_zone", "dropoff_zone", "repaired_ends"
+    )
+
+
+RECOVER_SWAPPED_POINTS_SQL = f"""{WITH_LAYERS},
+mirrored AS (
+    SELECT * EXCLUDE ({", ".join(COORDINATES.names)}),
+        pickup_latitude AS a_longitude, pickup_longitude AS a_latitude,
+        dropoff_latitude AS b_longitude, dropoff_longitude AS b_latitude,
+        {in_city("a")} IS true AS a_fits, {in_city("b")} IS true AS b_fits
+    FROM gps_silver),
+repaired AS (
+    SELECT *, a_fits::INT + b_fits::INT AS repaired_ends,
+        if(a_fits, a_longitude, a_latitude) AS pickup_longitude,
+        if(a_fits, a_latitude, a_longitude) AS pickup_latitude,
+        if(b_fits, b_longitude, b_latitude) AS dropoff_longitude,
+        if(b_fits, b_latitude, b_longitude) AS dropoff_latitude
+    FROM mirrored)
+SELECT vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pickup_longitude, pickup_latitude,
+    dropoff_longitude, dropoff_latitude, pickup_zone, dropoff_zone, repaired_ends
+FROM ({views.zoned("repaired")})"""
+
+
 def zone_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trip ends have no zone and why, and how many needed priority or a tie-break."""
     tables = SourceTables(spark, data_dir)
@@ -132,8 +178,8 @@ def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PICKUP_HOTSPOTS_SQL = f"""{WITH_LAYERS},
 dense AS (
-    SELECT floor(pickup_longitude * 512)::INT AS cell_x, floor(pickup_latitude * 512)::INT AS cell_y,
-        count(*) AS trips
+    SELECT floor(pickup_longitude * 512)::INT AS cell_x,
+        floor(pickup_latitude * 512)::INT AS cell_y, count(*) AS trips
     FROM gps_silver WHERE {in_city("pickup")} GROUP BY 1, 2
     QUALIFY count(*) >= avg(count(*)) OVER ()),
 touching AS MATERIALIZED (

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmetrics import schemas
 from tripmetrics.operators.cleaning import to_silver
 from tripmetrics.operators.ingest import adapt
 from tripmetrics.operators.zones import assign_zones, assign_zones_by_location
@@ -16,6 +17,14 @@ from tripmetrics.sources.scratch import work_folder
 # The raw columns by which a report is recognised in a result.
 REPORT_COLUMNS = ("vendorid", "tpep_pickup_datetime", "tpep_dropoff_datetime")
 
+# The lookup tables have fixed columns. Those of the trips vary, and are taken from their files.
+_LOOKUP_SCHEMAS = {
+    "location_centroids": schemas.LOCATIONS,
+    "zone_boxes": schemas.ZONES,
+    "service_areas": schemas.ZONES,
+    "zone_markers": schemas.MARKERS,
+}
+
 
 @dataclass(frozen=True)
 class SourceTables:
@@ -23,6 +32,7 @@ class SourceTables:
 
     * ``raw_trips``, ``gps_trips``: meter reports with location ids, and with coordinates.
     * ``text_trips``: trips in bronze columns, all of them still text.
+    * ``trip_updates``: live trip reports and their corrections, one row per version.
     * ``location_centroids``: the point and borough of each location id.
     * ``zone_boxes``, ``service_areas``: the reporting zones, and a much finer zone file.
     * ``zone_markers``: where the map draws each zone.
@@ -39,7 +49,7 @@ class SourceTables:
 
     def read(self, table: str) -> DataFrame:
         """A table as it is."""
-        return self.spark.read.parquet(self.path(table))
+        return self.spark.read.load(self.path(table), "parquet", _LOOKUP_SCHEMAS.get(table))
 
     def as_csv(self, table: str) -> str:
         """Export a lookup table in the form that the jobs take it, and return the path."""

@@ -57,10 +57,12 @@ GOLD = schema_of(
 TRIP_UPDATES = schema_of(BRONZE, record_id=LONG, revised_at=WALL_CLOCK, received_at=WALL_CLOCK)
 
 CENTROIDS = schema_of(location_id=LONG, longitude=DOUBLE, latitude=DOUBLE)
+LOCATIONS = schema_of(CENTROIDS, zone_name=TEXT, borough=TEXT)
 BOUNDS = schema_of(
     min_longitude=DOUBLE, max_longitude=DOUBLE, min_latitude=DOUBLE, max_latitude=DOUBLE
 )
 ZONES = schema_of(schema_of(zone_id=LONG, zone_name=TEXT), BOUNDS, priority=INT)
+MARKERS = schema_of(zone_name=TEXT, lon=DOUBLE, lat=DOUBLE)
 
 
 class MissingColumnsError(ValueError):

@@ -35,3 +35,12 @@ def get_session(
     """Return the running session or start one. Master and sizing come from ``spark-submit``."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+def side_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``overrides``, which so cannot affect the caller's jobs."""
+    session = spark.newSession()
+    set_at_run_time = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**set_at_run_time, **overrides}.items():
+        session.conf.set(key, value)
+    return session

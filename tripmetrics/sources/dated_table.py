@@ -4,7 +4,7 @@ Spark's partition overwrite cannot do what incremental jobs need: it leaves a da
 its last row goes, it can stop with half of the dates replaced, and it does not remember which
 batch it has applied. So each change is written to a new folder with an ordinary partitioned write,
 and then a journal entry says which folders make up each date. A job that stops before that entry
-has changed nothing.
+has changed nothing. Nothing is ever deleted here: ``unused_folders`` lists what may go.
 """
 
 from __future__ import annotations
@@ -17,16 +17,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmetrics.functions.columns import ColumnLike
 from tripmetrics.sources import files
 from tripmetrics.sources.journal import Journal
 
 # Spark's folder name for rows without a date.
 NO_DATE = "__HIVE_DEFAULT_PARTITION__"
 
+# A date that is spread over more writes than this is worth compacting.
+MAX_WRITES_PER_DATE = 32
 
-def dates_in(rows: DataFrame, *columns: str) -> set[str]:
-    """The dates found in ``columns`` as ISO text. The calendar bounds how many there are."""
-    found = rows.select(F.explode(F.array(*columns)).alias("date")).distinct()
+
+def dates_in(rows: DataFrame, date: ColumnLike) -> set[str]:
+    """The values of a date column as ISO text. The calendar bounds how many there are."""
+    found = rows.select(date).toDF("date").distinct()
     return {text or NO_DATE for (text,) in found.select(F.col("date").cast("string")).collect()}
 
 
@@ -48,6 +52,11 @@ class DatedTable:
         """For each date with rows, the ids of the writes that hold them."""
         return self._journal.state.get("writes", {})
 
+    @property
+    def latest_dates(self) -> list[str]:
+        """The dates to which the latest write gave rows."""
+        return self._journal.state.get("latest_dates", [])
+
     @property
     def notes(self) -> Mapping[str, Any]:
         """What writers have recorded along with their changes, such as the last batch applied."""
@@ -58,13 +67,8 @@ class DatedTable:
         if not self.exists:
             raise FileNotFoundError(f"nothing has been written to {self._data}")
         schema = T.StructType.fromJson(self._journal.state["schema"])
-        by = self._journal.state["by"]
-        folders = [
-            files.join(self._data, f"write={write}", f"{by}={date}")
-            for date in sorted(self.writes if dates is None else dates)
-            for write in self.writes.get(date, ())
-        ]
         reader = self._spark.read.schema(schema).option("basePath", self._data)
+        folders = self._folders(self.writes if dates is None else dates)
         return reader.parquet(*folders).select(schema.names)
 
     def write(self, rows: DataFrame, by: str, replacing: Iterable[str] = (), **notes: Any) -> int:
@@ -84,12 +88,14 @@ class DatedTable:
 
         replaced = set(replacing)
         writes = {date: ids for date, ids in self.writes.items() if date not in replaced}
-        for name in files.child_names(self._spark, folder):
-            column, _, date = name.partition("=")
-            if column == by:
-                writes[date] = [*writes.get(date, ()), write]
+        names = files.child_names(self._spark, folder)
+        dates = [name.removeprefix(f"{by}=") for name in names if name.startswith(f"{by}=")]
         self._journal.record(
-            by=by, schema=schema.jsonValue(), writes=writes, notes={**self.notes, **notes}
+            by=by,
+            schema=schema.jsonValue(),
+            writes=writes | {date: [*writes.get(date, ()), write] for date in dates},
+            latest_dates=dates,
+            notes={**self.notes, **notes},
         )
         return written.get["rows"]
 
@@ -102,15 +108,44 @@ class DatedTable:
         seen = self.notes.get("followed", {})
         stale = {day for day in {*seen, *source.writes} if seen.get(day) != source.writes.get(day)}
         if stale or not self.exists:
-            by = source._journal.state["by"]
-            self.write(derive(source.read(stale)), by, stale, followed=source.writes)
+            self.write(derive(source.read(stale)), source._by, stale, followed=source.writes)
         return stale
 
+    def compact(self, max_writes: int = MAX_WRITES_PER_DATE) -> int:
+        """Rewrite the dates that many appends have scattered. Return how many rows they hold."""
+        scattered = [date for date, writes in self.writes.items() if len(writes) > max_writes]
+        return self.write(self.read(scattered), self._by, scattered) if scattered else 0
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced dates and of writes that never finished.
+
+        They can be removed when no job is writing to the table or still reading an older state.
+        """
+        used = set(self._folders(self.writes))
+        unused = []
+        for write in files.child_names(self._spark, self._data):
+            folder = files.join(self._data, write)
+            names = files.child_names(self._spark, folder)
+            dates = {files.join(folder, name) for name in names if "=" in name}
+            unused += sorted(dates - used) if dates & used else [folder]
+        return unused
+
+    @property
+    def _by(self) -> str:
+        return self._journal.state["by"]
+
+    def _folders(self, dates: Iterable[str]) -> list[str]:
+        return [
+            files.join(self._data, f"write={write}", f"{self._by}={date}")
+            for date in sorted(dates)
+            for write in self.writes.get(date, ())
+        ]
+
     def _require_same_shape(self, schema: T.StructType, by: str) -> None:
         if not self.exists:
             return
         stored = T.StructType.fromJson(self._journal.state["schema"])
         differing = {field.simpleString() for field in stored}
         differing ^= {field.simpleString() for field in schema}
-        if differing or by != self._journal.state["by"]:
+        if differing or by != self._by:
             raise ValueError(f"rows divided by {by} do not fit {self._data}: {sorted(differing)}")

@@ -36,14 +36,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all. Fail if it is there already."""
-    system, location = _resolve(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
+    draft = f"{path}.{uuid.uuid4().hex}.draft"
+    system, location = _resolve(spark, draft)
+    stream = system.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file its final path. Fail rather than replace what is there."""
+    system, location = _resolve(spark, path)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
         raise FileExistsError(path)
 
 

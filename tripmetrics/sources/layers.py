@@ -1,7 +1,9 @@
-"""Parquet folders that are read and replaced whole: raw deliveries, bronze, silver and gold."""
+"""Plain Parquet folders: raw deliveries, bronze, silver and gold, alerts and quarantines."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +45,18 @@ def write_layer(rows: DataFrame, path: str, file_format: str = "parquet", **opti
     return written.get["rows"]
 
 
+def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
+    """Append the rows whose ``key`` is not in the folder yet, so that repeating this is harmless.
+
+    The keys of the whole folder are read each time, which suits rare rows such as alerts.
+    """
+    spark = rows.sparkSession
+    if files.exists(spark, path):
+        known = spark.read.schema(rows.schema).parquet(path)
+        rows = rows.join(known, list(key), "anti").select(rows.columns)
+    rows.hint("rebalance").write.mode("append").parquet(path)
+
+
 def with_position(scan: DataFrame) -> DataFrame:
     """Add each row's place in its Parquet file to a batch or streaming scan.
 

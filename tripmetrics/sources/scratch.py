@@ -5,6 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,20 +32,46 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), "tripmetrics", f"{label}-{uuid.uuid4().hex}")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, into: SparkSession | None = None) -> DataFrame:
     """Compute a frame once and continue from the written result.
 
     Like a checkpoint this cuts the lineage. Unlike one, it leaves the optimizer with the true size
-    of the result, on which it bases the joins that follow.
+    of the result, on which it bases the joins that follow. ``into`` hands it to another session.
     """
     spark = frame.sparkSession
     folder = work_folder(spark, "step")
     frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    return (into or spark).read.schema(frame.schema).parquet(folder)
 
 
-def materialize_with(frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(
+    frame: DataFrame, into: SparkSession | None = None, **metrics: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize a frame and take aggregates of its rows in the same pass."""
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    return materialize(_observed(frame, observation, metrics), into), observation.get
+
+
+def measure(frame: DataFrame, **metrics: Column) -> dict[str, Any]:
+    """Aggregates of all rows of a frame, from one pass without a shuffle."""
+    observation = Observation()
+    _observed(frame, observation, metrics).write.format("noop").mode("overwrite").save()
+    return observation.get
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for the length of a block.
+
+    The lineage stays, so what a lost executor held is computed again, and nothing is left behind
+    in the shared folder. That suits work that is repeated without end, such as a stream's batches.
+    """
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
+def _observed(frame: DataFrame, observation: Observation, metrics: dict[str, Column]) -> DataFrame:
+    return frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))

@@ -9,12 +9,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmetrics import schemas
 from tripmetrics.functions import clock
 from tripmetrics.operators.aggregates import figures
-from tripmetrics.operators.billing import money_movements, new_refund_matches
+from tripmetrics.operators.billing import money_movements, refund_matches
 from tripmetrics.operators.cleaning import to_silver
 from tripmetrics.operators.ingest import adapt
 from tripmetrics.operators.shifts import merge_spans, pickup_spans
 from tripmetrics.sources import files
-from tripmetrics.sources.dated_table import DatedTable, dates_in
+from tripmetrics.sources.dated_table import DatedTable
+from tripmetrics.sources.layers import append_new
 from tripmetrics.streaming.feed import Feed, fold_into, has_batch
 
 ACCOUNT = "vendorid"
@@ -40,7 +41,7 @@ def keep_sessions(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery
 
     trips = to_silver(adapt(feed.read(spark, schemas.RAW_WITH_LOCATIONS)))
     pickups = trips.select(ACCOUNT, "pickup_datetime", "fare_amount")
-    return feed.for_each_batch(pickups, table, apply, "append")
+    return feed.for_each_batch(pickups, table, apply)
 
 
 def read_sessions(spark: SparkSession, table: str) -> DataFrame:
@@ -55,35 +56,20 @@ def read_sessions(spark: SparkSession, table: str) -> DataFrame:
 
 
 def alert_on_refunds(spark: SparkSession, feed: Feed, alerts: str) -> StreamingQuery:
-    """Append one alert to a dated table once a refund and its charge have both arrived.
+    """Append one alert to a Parquet folder once a refund and its charge have both arrived.
 
-    The distinct charges and refunds seen so far are kept in a ledger beside the alerts. The two
-    sides of a match share their pickup time, so a batch consults only its own dates.
+    The charges and refunds seen so far are kept in a ledger beside the alerts. The two sides of a
+    match share their pickup time, so a batch consults only its own dates.
     """
 
     def apply(batch: DataFrame, number: int) -> None:
-        raised = DatedTable(spark, alerts)
-        ledger = DatedTable(spark, files.join(alerts, "ledger"))
-        if has_batch(ledger, number):
-            return
-        known = batch.where("false")
-        if ledger.exists:
-            known = ledger.read(dates_in(batch, "pickup_date"))
-        unseen = batch.distinct().join(known, batch.columns, "anti").persist()
-        try:
-            # Alerts go first: if the ledger is then not written, the same rows are new again.
-            if not has_batch(raised, number):
-                movements = known.withColumn("is_new", F.lit(False))
-                movements = movements.unionByName(unseen.withColumn("is_new", F.lit(True)))
-                matches = _dated(new_refund_matches(movements, ACCOUNT))
-                raised.write(matches, "pickup_date", batch=number)
-            ledger.write(unseen, "pickup_date", batch=number)
-        finally:
-            unseen.unpersist()
-
-    bronze = adapt(feed.read(spark, schemas.RAW_WITH_LOCATIONS))
-    return feed.for_each_batch(_dated(money_movements(bronze, ACCOUNT)), alerts, apply, "append")
-
-
-def _dated(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("pickup_date", clock.date_of("pickup_datetime"))
+        ledger = DatedTable(spark, files.join(alerts, "_ledger"))
+        if not has_batch(ledger, number):
+            ledger.write(batch, "pickup_date", batch=number)
+        matches = refund_matches(ledger.read(ledger.latest_dates), ACCOUNT)
+        append_new(matches, alerts, matches.columns)
+        ledger.compact()
+
+    movements = money_movements(adapt(feed.read(spark, schemas.RAW_WITH_LOCATIONS)), ACCOUNT)
+    dated = movements.withColumn("pickup_date", clock.date_of("pickup_datetime"))
+    return feed.for_each_batch(dated, alerts, apply)

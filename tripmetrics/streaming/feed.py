@@ -1,4 +1,4 @@
-"""What all streaming jobs share: the folder they follow, and two exactly-once ways to write.
+"""What all streaming jobs share: the folder they follow, and exactly-once ways to write.
 
 No job sets a watermark. Reports arrive weeks late and some clocks are wrong by decades, so a single
 row from the future would make a watermark drop everything after it. Aggregates keep state per zone
@@ -21,6 +21,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tripmetrics.sources import files
 from tripmetrics.sources.dated_table import DatedTable, dates_in
 from tripmetrics.sources.layers import with_position
+from tripmetrics.sources.scratch import cached
+
+BatchHandler = Callable[[DataFrame, int], None]
 
 
 @dataclass(frozen=True)
@@ -46,21 +49,23 @@ class Feed:
         """Append each row once to a Parquet folder."""
         return self._start(rows.writeStream.format("parquet").option("path", output), output)
 
-    def for_each_batch(
-        self, rows: DataFrame, output: str, apply: Callable[[DataFrame, int], None], mode: str
-    ) -> StreamingQuery:
+    def for_each_batch(self, rows: DataFrame, output: str, apply: BatchHandler) -> StreamingQuery:
         """Hand each batch and its number to ``apply``, which may see the last one again."""
+        return self._start(rows.writeStream.foreachBatch(apply), output)
+
+    def for_each_change(
+        self, totals: DataFrame, output: str, apply: BatchHandler, mode: str = "update"
+    ) -> StreamingQuery:
+        """Hand the groups that a batch has changed to ``apply``, or all in mode 'complete'.
+
+        ``apply`` must read every one of them, or Spark's state does not move on.
+        """
 
-        def computed_once(batch: DataFrame, number: int) -> None:
-            batch.persist()
-            try:
-                apply(batch, number)
-                # Spark's state moves on only if the whole batch is read, even one that is skipped.
-                batch.count()
-            finally:
-                batch.unpersist()
+        def computed_once(groups: DataFrame, number: int) -> None:
+            with cached(groups):
+                apply(groups, number)
 
-        return self._start(rows.writeStream.outputMode(mode).foreachBatch(computed_once), output)
+        return self._start(totals.writeStream.outputMode(mode).foreachBatch(computed_once), output)
 
     def _start(self, writer: DataStreamWriter, output: str) -> StreamingQuery:
         if self.poll_interval:
@@ -77,13 +82,12 @@ def has_batch(table: DatedTable, number: int) -> bool:
 
 def fold_into(
     path: str, by: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> Callable[[DataFrame, int], None]:
-    """A batch handler that replaces the batch's dates with ``combine(stored rows, batch)``, once."""
+) -> BatchHandler:
+    """A handler that replaces a batch's dates with ``combine(stored rows, batch)``, once."""
 
     def apply(batch: DataFrame, number: int) -> None:
-        table = DatedTable(batch.sparkSession, path)
+        table, dates = DatedTable(batch.sparkSession, path), dates_in(batch, by)
         if not has_batch(table, number):
-            dates = dates_in(batch, by)
             stored = table.read(dates) if table.exists else batch.where("false")
             table.write(combine(stored, batch), by, replacing=dates, batch=number)
 

@@ -31,7 +31,7 @@ def keep_hourly_demand(
     trips = assign_zones_by_location(
         to_silver(adapt(feed.read(spark, schemas.RAW_WITH_LOCATIONS))),
         materialize(read_lookup(spark, centroids, schemas.CENTROIDS)),
-        materialize(read_zones(spark, zones)),
+        read_zones(spark, zones),
         ["pickup"],
     )
     totals = trip_totals(trips, F.window("pickup_datetime", "1 hour"), "pickup_zone")
@@ -64,7 +64,7 @@ def keep_top_zones_published(
     The totals of all zones are kept under ``progress``, so a zone can rise into the top ten later.
     """
     trips = to_silver(adapt(feed.read(spark, schemas.RAW_WITH_COORDINATES)))
-    trips = assign_zones(trips, materialize(read_zones(spark, zones)))
+    trips = assign_zones(trips, read_zones(spark, zones))
     sides = as_rows(
         {"collection": name, "zone": F.col(*SUITE[name].keys)} for name in TOP_ZONE_COLLECTIONS
     )
@@ -77,7 +77,7 @@ def keep_top_zones_published(
             collections.replace(name, ranking.of_totals(own), ranking.keys)
 
     totals = trip_totals(trips.select("*", sides), "collection", "zone").drop("seconds", "km")
-    return feed.for_each_batch(totals, progress, apply, "complete")
+    return feed.for_each_change(totals, progress, apply, "complete")
 
 
 def _keep_windows(feed: Feed, totals: DataFrame, key: Sequence[str], table: str) -> StreamingQuery:
@@ -85,4 +85,4 @@ def _keep_windows(feed: Feed, totals: DataFrame, key: Sequence[str], table: str)
     rows = totals.withColumn(key[0], F.col("window.start")).select(
         *key, *figures("trips", "total_fare"), month_of(key[0]).alias("month")
     )
-    return feed.for_each_batch(rows, table, fold_into(table, "month", replacing_by(key)), "update")
+    return feed.for_each_change(rows, table, fold_into(table, "month", replacing_by(key)))

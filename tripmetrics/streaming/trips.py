@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmetrics import schemas
+from tripmetrics.functions.clock import date_of
 from tripmetrics.operators.cleaning import to_silver
 from tripmetrics.operators.ingest import to_bronze
-from tripmetrics.operators.zones import assign_zones, to_gold
+from tripmetrics.operators.zone_index import ZoneIndex
+from tripmetrics.operators.zones import to_gold
 from tripmetrics.plans.corrections import merge_versions
 from tripmetrics.sources import files
-from tripmetrics.sources.dated_table import DatedTable
+from tripmetrics.sources.dated_table import DatedTable, dates_in
 from tripmetrics.sources.layers import POSITION
 from tripmetrics.sources.lookups import read_centroids, read_zones
 from tripmetrics.sources.scratch import materialize
@@ -28,16 +30,27 @@ def enrich_arrivals(
     points = read_centroids(spark, centroids)
     points = None if points is None else materialize(points)
     bronze = to_bronze(feed.read(spark, schemas.RAW_WITH_LOCATIONS), points)
-    return feed.append_to(to_gold(to_silver(bronze), materialize(read_zones(spark, zones))), gold)
+    return feed.append_to(to_gold(to_silver(bronze), read_zones(spark, zones)), gold)
 
 
 def drop_redeliveries(spark: SparkSession, feed: Feed, records: str) -> StreamingQuery:
-    """Append each trip report once to ``records``, however far apart its copies arrive.
+    """Append each trip report once to a dated table, however far apart its copies arrive.
 
-    That takes one id per record in Spark's state store, for as long as the stream lives.
+    Copies of a record carry the same time of receipt, so a batch is compared only with the stored
+    ids of its own dates. No state grows with the stream, and a flood of copies is combined before
+    the shuffle.
     """
+
+    def apply(batch: DataFrame, _number: int) -> None:
+        table, unseen = DatedTable(spark, records), batch.dropDuplicates(["record_id"])
+        if table.exists:
+            unseen = unseen.join(table.read(dates_in(batch, "received_date")), "record_id", "anti")
+        table.write(unseen.select(batch.columns), "received_date")
+        table.compact()
+
     arriving = feed.read(spark, schemas.TRIP_UPDATES).drop(POSITION)
-    return feed.append_to(arriving.dropDuplicates(["record_id"]), records)
+    dated = arriving.withColumn("received_date", date_of("received_at"))
+    return feed.for_each_batch(dated, records, apply)
 
 
 def keep_gold_current(spark: SparkSession, feed: Feed, zones: str, gold: str) -> StreamingQuery:
@@ -46,12 +59,12 @@ def keep_gold_current(spark: SparkSession, feed: Feed, zones: str, gold: str) ->
     The current version of every trip, valid or not, is kept beside it. That is what stops a late,
     older version from reviving a trip that a correction has voided.
     """
-    boxes = materialize(read_zones(spark, zones))
+    index = ZoneIndex.of(read_zones(spark, zones))
 
     def apply(batch: DataFrame, _number: int) -> None:
         current = DatedTable(spark, files.join(gold, "versions"))
         merge_versions(current, batch)
-        DatedTable(spark, gold).follow(current, lambda trips: assign_zones(to_silver(trips), boxes))
+        DatedTable(spark, gold).follow(current, lambda trips: index.assign(to_silver(trips)))
 
     arriving = feed.read(spark, schemas.TRIP_UPDATES).drop(POSITION)
-    return feed.for_each_batch(arriving, gold, apply, "append")
+    return feed.for_each_batch(arriving, gold, apply)
