@@ -70,6 +70,16 @@ def test_each_aggregate_is_one_sorted_file_equal_to_a_direct_computation(spark,
     assert spark.read.parquet(str(part)).schema == SUITE[name].schema
 
 
+@pytest.mark.parametrize("layer", [chain.SILVER, chain.GOLD])
+def test_a_single_pass_gives_the_same_layer_as_the_stages(spark, finished, tmp_path, layer):
+    paths, output = finished[0], f"{tmp_path}/output"
+    zones = paths["zones"] if layer == chain.GOLD else None
+    done = stages.refine(spark, paths["raw"], output, paths["centroids"], zones)
+    assert (done.rows_in, done.rows_out) == (5, 4)
+    direct, staged = (spark.read.parquet(path) for path in (output, f"{paths['layers']}/{layer}"))
+    assert (direct.schema, direct.collect()) == (staged.schema, staged.collect())
+
+
 def test_a_second_run_gives_the_same_documents(spark, finished):
     paths, _ = finished
     before = document_lines(paths["store"])
@@ -131,6 +141,8 @@ def test_a_resumed_chain_keeps_finished_layers_and_ends_as_usual(spark, finished
     with pytest.raises(ValueError, match="lacks required columns"):
         chain.run_chain(spark, **paths)
     assert not Path(paths["store"]).exists()
+    status = chain.chain_status(spark, paths["layers"], paths["store"]).collect()
+    assert [row[1:] for row in status] == [(1, 5), (1, 4), (2, None), (0, None), (0, None)]
     written = set(Path(paths["layers"]).rglob("*.parquet"))
 
     made_up.write_csv(Path(paths["zones"]), made_up.ZONES)

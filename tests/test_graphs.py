@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.compare import connect
-from tripmetrics.operators import graphs
+from tripmetrics.operators import graphs, walks
 from tripmetrics.operators.communities import modular_communities
 from tripmetrics.queries import flows
 from tripmetrics.queries.views import WITH_LAYERS, in_city
@@ -90,11 +90,12 @@ def test_shortest_paths_prefer_fewer_legs_and_have_no_length_limit(spark):
         [],
         [(0, leaf, 1) for leaf in range(1, 30)],
         [(1, 2, 1), (2, 1, 1), (3, 3, 5), (4, 1, 2), (4, 3, 1), (4, 5, 1), (6, 4, 1)],
+        [(99, 0, 1), *((node, (node + 1) % 11, 1) for node in range(11))],
     ],
-    ids=["nothing", "dead ends", "traps"],
+    ids=["nothing", "dead ends", "traps", "ring"],
 )
 def test_page_rank_solves_the_walk(spark, edges):
-    found = dict(graphs.page_rank(edge_frame(spark, edges)).collect())
+    found = dict(walks.page_rank(edge_frame(spark, edges)).collect())
     assert found == pytest.approx(solved_ranks(edges), rel=1e-8)
 
 

@@ -11,7 +11,7 @@ from tests import made_up
 from tests.made_up import frame, report
 from tripmetrics import schemas
 from tripmetrics.operators.ingest import RawLayout, to_bronze
-from tripmetrics.plans import stages
+from tripmetrics.plans import screening, stages
 from tripmetrics.queries.layers import ingest_without_centroids
 from tripmetrics.sources.layers import read_raw
 
@@ -103,6 +103,16 @@ def test_a_refused_delivery_lists_all_it_lacks_and_writes_nothing(spark, tmp_pat
     assert not (tmp_path / "bronze").exists()
 
 
+def test_a_refused_delivery_does_not_stop_the_others(spark, tmp_path):
+    raw = frame(spark, [report()])
+    verdicts = screening.admit(spark, {"bad": raw.drop("vendorid"), "good": raw}, str(tmp_path))
+    assert verdicts.collect() == [
+        ("bad", False, "vendorid", "centroids", 0, 0),
+        ("good", True, "", "centroids", 1, 12),
+    ]
+    assert [folder.name for folder in tmp_path.iterdir()] == ["good"]
+
+
 def test_an_absent_centroid_file_is_only_a_warning(spark, tmp_path, caplog):
     raw = made_up.write_parquet(tmp_path / "raw", [report()] * 2)
     done = stages.ingest(spark, raw, f"{tmp_path}/bronze", f"{tmp_path}/absent.csv")

@@ -41,20 +41,24 @@ def run_query(
 
 COMMANDS: dict[str, Callable] = {
     "chain": chain.run_chain,
+    "chain-status": chain.chain_status,
     "ingest": stages.ingest,
     "clean": stages.clean,
     "enrich": stages.enrich,
     "analyse": stages.analyse,
     "publish": stages.publish,
+    "refine": stages.refine,
     "sample": screening.sample,
     "quarantine": screening.quarantine,
     "review-zones": screening.review_zones,
     "aggregate-shapes": serving.aggregate_shapes,
+    "collection-totals": serving.collection_totals,
     "overview": serving.overview,
     "reconcile": serving.reconcile,
     "publish-location-days": serving.publish_location_days,
     "load-delivery": history.load_delivery,
     "backfill": history.backfill,
+    "daily-totals": history.daily_totals,
     "gold-history": history.build_gold_history,
     "rezone": history.rezone,
     "compact": history.compact,
@@ -91,8 +95,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job = COMMANDS[arguments.pop("command")]
     if "feed" in arguments:
-        settings = [arguments.pop(name) for name in ("feed", "files_per_batch", "poll_interval")]
-        arguments["feed"] = Feed(*settings)
+        settings = ("feed", "files_per_batch", "poll_interval", "schema")
+        arguments["feed"] = Feed(*map(arguments.pop, settings))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tripmetrics").setLevel(logging.INFO)
 
@@ -111,6 +115,7 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         command.add_argument(option, required=True, help="folder in which Parquet files land")
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
         command.add_argument("--poll-interval", help="keep running, as in '1 minute'")
+        command.add_argument("--schema", help="the files' columns as DDL, if not the usual ones")
     elif kind is bool:
         command.add_argument(option, action="store_true")
     elif parameter.default is parameter.empty:

@@ -62,19 +62,26 @@ def net_revenue(bronze: DataFrame, account: str = "driver_id") -> DataFrame:
     )
 
 
-def refund_matches(movements: DataFrame, account: str = "driver_id") -> DataFrame:
-    """Pair each refund with the charges of the same trip that are at least as large, once each.
+def distinct_refunds(movements: DataFrame, account: str = "driver_id") -> DataFrame:
+    """Each refund once, with its size as the positive ``refunded_fare``."""
+    fare = F.col("fare_amount")
+    refunds = movements.where(fare < 0).select(account, *TIMES, (-fare).alias("refunded_fare"))
+    return refunds.distinct()
 
-    Refunds are rare, so the charges are narrowed to refunded trips where they lie. Copies are
-    dropped on both sides before they meet, so they do not multiply each other.
+
+def refund_matches(
+    movements: DataFrame, refunds: DataFrame, account: str = "driver_id"
+) -> DataFrame:
+    """Pair distinct refunds with the charges of the same trip that are at least as large.
+
+    Refunds are rare, so the charges are narrowed to refunded trips where they lie. Their copies are
+    dropped before they meet the refunds, so each pair is formed once.
     """
-    trip, fare = [account, *TIMES], F.col("fare_amount")
-    refunds = movements.where(fare < 0).select(*trip, (-fare).alias("refunded_fare"))
-    refunds = Lookup.measured(refunds.distinct())
-    charges = movements.where(fare > 0).select(*trip, fare.alias("charged_fare"))
-    charges = refunds.join_to(charges, trip, "semi").distinct()
-    charged, refunded = F.col("charged_fare"), F.col("refunded_fare")
-    pairs = refunds.join_to(charges, trip, "inner").where(refunded <= charged)
+    trip, charged, refunded = [account, *TIMES], F.col("charged_fare"), F.col("refunded_fare")
+    wanted = Lookup.measured(refunds)
+    charges = movements.select(*trip, F.col("fare_amount").alias("charged_fare")).where(charged > 0)
+    charges = wanted.join_to(charges, trip, "semi").distinct()
+    pairs = wanted.join_to(charges, trip, "inner").where(refunded <= charged)
     return pairs.withColumn("is_full", charged == refunded)
 
 

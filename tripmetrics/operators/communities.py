@@ -18,13 +18,18 @@ from tripmetrics.sources.scratch import materialize, materialize_with, measure
 
 
 class _Grouping(NamedTuple):
-    """``labels`` gives each node's ``own`` community; ``ties`` its weight to each ``other`` one."""
+    """``ties`` gives each node's ``own`` community and its weight to each ``other`` one."""
 
-    labels: DataFrame
     ties: DataFrame
     modularity: float
     best_move: float
 
+    def after(self, changes: DataFrame, on: str = "node") -> DataFrame:
+        """Each node's community once the nodes, or communities, in ``changes`` have moved."""
+        labels = self.ties.select("node", "own").distinct()
+        changed = labels.join(changes.select(on, "other"), on, "left")
+        return changed.select("node", F.coalesce("other", "own").alias("own"))
+
 
 def modular_communities(edges: DataFrame, seeds: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """For each ``node`` with edges, its total ``weight`` and the lowest id in its ``community``.
@@ -42,16 +47,16 @@ def modular_communities(edges: DataFrame, seeds: DataFrame, min_gain: float = 1e
     current = _scored(links, first, whole)
     while True:
         if current.best_move > min_gain:
-            trial = _scored(links, _moved(current.labels, _best_moves(current.ties)), whole)
+            trial = _scored(links, current.after(_best_moves(current.ties)), whole)
             if trial.modularity > current.modularity + min_gain:
                 current = trial
                 continue
-            labels = _moved(current.labels, _disjoint(_best_moves(current.ties)))
+            labels = current.after(_disjoint(_best_moves(current.ties)))
         else:
             mergers = _mergers(current.ties, whole).where(F.col("gain") > min_gain)
             if mergers.isEmpty():
                 break
-            labels = _moved(current.labels, _disjoint(mergers), on="own")
+            labels = current.after(_disjoint(mergers), on="own")
         current = _scored(links, labels, whole)
 
     nodes = current.ties.groupBy("node", "own").agg(F.sum("weight").alias("weight"))
@@ -61,7 +66,6 @@ def modular_communities(edges: DataFrame, seeds: DataFrame, min_gain: float = 1e
 
 
 def _scored(links: DataFrame, labels: DataFrame, whole: float) -> _Grouping:
-    labels = materialize(labels, links.sparkSession)
     weight, inside = F.col("weight"), F.col("own") == F.col("other")
 
     def share(amount, key: str):
@@ -90,7 +94,7 @@ def _scored(links: DataFrame, labels: DataFrame, whole: float) -> _Grouping:
         modularity=F.sum(term).cast("double"),
         best_move=F.max("gain"),
     )
-    return _Grouping(labels, ties, found["modularity"] or 0.0, found["best_move"] or 0.0)
+    return _Grouping(ties, found["modularity"] or 0.0, found["best_move"] or 0.0)
 
 
 def _best_moves(ties: DataFrame) -> DataFrame:
@@ -116,8 +120,3 @@ def _disjoint(changes: DataFrame) -> DataFrame:
         .where(F.col("count") == 2)
         .select("change.*")
     )
-
-
-def _moved(labels: DataFrame, changes: DataFrame, on: str = "node") -> DataFrame:
-    changed = labels.join(changes.select(on, "other"), on, "left")
-    return changed.select("node", F.coalesce("other", "own").alias("own"))

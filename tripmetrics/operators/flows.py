@@ -11,7 +11,7 @@ from tripmetrics.functions.columns import as_rows
 from tripmetrics.operators.aggregates import figures, trip_totals
 from tripmetrics.operators.cleaning import is_believable
 from tripmetrics.operators.communities import modular_communities
-from tripmetrics.operators.graphs import page_rank
+from tripmetrics.operators.walks import page_rank
 from tripmetrics.operators.zones import assign_zones_by_location
 from tripmetrics.sources.scratch import materialize_with
 

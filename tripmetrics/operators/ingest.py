@@ -73,6 +73,7 @@ def adapt(raw: DataFrame) -> DataFrame:
         name: converted(found[source], kind)
         for name, kind in types.items()
         if (source := RAW_TIME_NAMES.get(name, name)) in found
+        and (source, found[source].dataType) != (name, kind)
     }
     columns.update(
         trip_distance_km=converted(found["trip_distance"], schemas.DOUBLE) * KM_PER_MILE,

@@ -162,8 +162,9 @@ def _nearest_candidates(centroids: DataFrame) -> tuple[int, DataFrame]:
     only the locations that their parent kept.
     """
     wanted_cells = _CELLS_PER_LOCATION * centroids.count()
-    candidate = F.struct(F.col("location_id").alias("id"), "longitude", "latitude")
-    side, pairs = 1, centroids.withColumns({"x": F.lit(0).cast("long"), "y": F.lit(0)})
+    # Of locations that share a point only the one with the lowest id can win.
+    places = centroids.groupBy("longitude", "latitude").agg(F.min("location_id").alias("id"))
+    side, pairs = 1, places.withColumns({"x": F.lit(0).cast("long"), "y": F.lit(0)})
     while side**2 < wanted_cells:
         side *= _REFINEMENT
         for axis in ("x", "y"):
@@ -181,7 +182,7 @@ def _nearest_candidates(centroids: DataFrame) -> tuple[int, DataFrame]:
             .where(F.col("km") <= F.col("least_km") + diagonal_km)
         )
     cells = pairs.groupBy((F.col("x") * side + F.col("y")).alias("_cell"))
-    return side, cells.agg(F.collect_list(candidate).alias("_candidates"))
+    return side, cells.agg(F.collect_list(F.struct(*places.columns)).alias("_candidates"))
 
 
 def _nearest(place: geo.Point, candidates: Column) -> Column:

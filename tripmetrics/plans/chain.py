@@ -7,13 +7,16 @@ from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripmetrics.conventions import DEFAULT_DATABASE
-from tripmetrics.plans import stages
+from tripmetrics.functions.columns import stacked
+from tripmetrics.plans import serving, stages
 from tripmetrics.plans.report import JobReport
 from tripmetrics.sources import files
 from tripmetrics.sources.journal import ConcurrentRunError, Journal
+from tripmetrics.sources.layers import read_layer
 
 log = logging.getLogger(__name__)
 
@@ -111,6 +114,38 @@ def run_stages(
     }
 
 
+def chain_status(
+    spark: SparkSession, layers: str, store: str, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Say how often each stage of the latest run was started, and count the rows of its output.
+
+    ``rows_out`` is null for a stage that has not finished, whose output is not to be trusted.
+    """
+    progress = Journal(spark, files.join(layers, PROGRESS)).state
+
+    def layer(name: str) -> DataFrame:
+        return read_layer(spark, files.join(layers, name))
+
+    def tables() -> DataFrame:
+        return spark.read.parquet(files.join(layers, AGGREGATES), recursiveFileLookup=True)
+
+    outputs = {
+        "ingest": partial(layer, BRONZE),
+        "clean": partial(layer, SILVER),
+        "enrich": partial(layer, GOLD),
+        "analysis": tables,
+        "publish": lambda: stacked(serving.load_collections(spark, store, database), "collection"),
+    }
+
+    def status(stage: str) -> DataFrame:
+        attempts = F.lit(progress.get("attempts", {}).get(stage, 0)).alias("attempts")
+        if stage in progress.get("finished", {}):
+            return outputs[stage]().agg(attempts, F.count("*").alias("rows_out"))
+        return spark.range(1).select(attempts, F.lit(None).cast("long").alias("rows_out"))
+
+    return stacked({stage: status(stage) for stage in outputs}, "stage")
+
+
 def _attempt(journal: Journal, name: str, stage: Stage, left: int = ATTEMPTS_PER_RUN) -> JobReport:
     attempts = journal.state["attempts"]
     journal.record(attempts=attempts | {name: attempts.get(name, 0) + 1})

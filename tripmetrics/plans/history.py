@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics.conventions import ENDS
+from tripmetrics.functions.amounts import rounded_sum
 from tripmetrics.functions.clock import date_of, month_of, wall_clock
 from tripmetrics.operators.cleaning import to_silver
 from tripmetrics.operators.ingest import RawLayout, to_bronze
 from tripmetrics.operators.zone_index import ZoneIndex
 from tripmetrics.operators.zones import assign_zones, zone_moves
 from tripmetrics.plans.report import JobReport, report
+from tripmetrics.plans.stages import centroids_for
 from tripmetrics.sources.dated_table import MAX_WRITES_PER_DATE, DatedTable, dates_in
 from tripmetrics.sources.layers import read_raw
-from tripmetrics.sources.lookups import read_centroids, read_zones
+from tripmetrics.sources.lookups import read_zones
 
 
 def load_delivery(
@@ -72,6 +74,26 @@ def backfill(
     return report("backfill", reports.count(), written, dates=len(dates))
 
 
+def daily_totals(spark: SparkSession, silver: str) -> DataFrame:
+    """Give each date of the silver history with its trips, revenue and number of deliveries.
+
+    The result is of the history as it is now, also if it is evaluated after a later change.
+    """
+    by_date = DatedTable(spark, silver).read().groupBy("pickup_date")
+    return by_date.agg(
+        F.count("*").alias("trips"),
+        rounded_sum("fare_amount").alias("total_fare"),
+        F.count_distinct("delivery").cast("int").alias("deliveries"),
+    )
+
+
+def with_added_trips(totals: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add to daily totals how many trips each date has gained since the ``earlier`` ones."""
+    former = earlier.select("pickup_date", F.col("trips").alias("_former"))
+    added = (F.col("trips") - F.coalesce("_former", F.lit(0))).alias("added_trips")
+    return totals.join(former, "pickup_date", "left").select(*totals.columns, added)
+
+
 def build_gold_history(
     spark: SparkSession, raw: Sequence[str], zones: str, gold: str, centroids: str | None = None
 ) -> JobReport:
@@ -83,7 +105,7 @@ def build_gold_history(
     parts = []
     for reports in inputs:
         own_points = RawLayout.of(reports.columns).coordinate_source == "present"
-        bronze = _bronze(reports, centroids)
+        bronze = to_bronze(reports, centroids_for(reports, centroids))
         parts.append(bronze.withColumn("has_own_points", F.lit(own_points)))
     bronze = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
     trips = assign_zones(to_silver(bronze), read_zones(spark, zones))
@@ -124,13 +146,7 @@ def unused_folders(spark: SparkSession, table: str) -> list[str]:
     return DatedTable(spark, table).unused_folders()
 
 
-def _bronze(reports: DataFrame, centroids: str | None) -> DataFrame:
-    needs_points = RawLayout.of(reports.columns).coordinate_source == "centroids"
-    points = read_centroids(reports.sparkSession, centroids) if needs_points else None
-    return to_bronze(reports, points)
-
-
 def _dated_silver(reports: DataFrame, centroids: str | None, delivery: str) -> DataFrame:
-    return to_silver(_bronze(reports, centroids)).withColumns(
+    return to_silver(to_bronze(reports, centroids_for(reports, centroids))).withColumns(
         {"delivery": F.lit(delivery), "pickup_date": date_of("pickup_datetime")}
     )

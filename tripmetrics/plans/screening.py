@@ -1,24 +1,60 @@
-"""Jobs for getting to know an input: samples, suspicious rows, rejects and zone files."""
+"""Jobs for getting to know an input: layouts, samples, suspicious rows, rejects and zone files."""
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmetrics import schemas
+from tripmetrics.functions.columns import as_rows
 from tripmetrics.operators import cleaning, quality, sampling
+from tripmetrics.operators.ingest import RawLayout
 from tripmetrics.operators.zones import with_problems
 from tripmetrics.plans.report import JobReport, report
+from tripmetrics.plans.stages import ingest_reports
 from tripmetrics.sources import files
-from tripmetrics.sources.layers import POSITION, read_raw, write_layer
+from tripmetrics.sources.layers import POSITION, read_layer, read_raw, write_layer
 from tripmetrics.sources.lookups import read_zones
 from tripmetrics.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
 
+def admit(
+    spark: SparkSession,
+    deliveries: Mapping[str, DataFrame],
+    bronze: str,
+    centroids: str | None = None,
+) -> DataFrame:
+    """Ingest every delivery that has the required columns, and give a verdict on each.
+
+    An accepted delivery gets a folder of its name below ``bronze``. A refused one gets none, does
+    not stop the others, and has all the columns that it lacks listed in ``missing_required``.
+    """
+
+    def verdict(name: str, reports: DataFrame) -> dict:
+        layout, folder = RawLayout.of(reports.columns), files.join(bronze, name)
+        missing, rows, columns = ",".join(layout.missing_required), 0, 0
+        if missing:
+            log.error("delivery %s is refused, as it lacks %s", name, missing)
+        else:
+            rows = ingest_reports(reports, folder, centroids).rows_out
+            columns = len(read_layer(spark, folder).columns)
+        return {
+            "delivery": name,
+            "accepted": not missing,
+            "missing_required": missing,
+            "coordinate_source": layout.coordinate_source,
+            "bronze_rows": F.lit(rows).cast("long"),
+            "bronze_columns": columns,
+        }
+
+    return spark.range(1).select(as_rows(verdict(*delivery) for delivery in deliveries.items()))
+
+
 def sample(
     spark: SparkSession,
     raw: str,

@@ -54,6 +54,26 @@ def load_aggregates(
     return for_each_aggregate(spark, load)
 
 
+def load_collections(
+    spark: SparkSession, store: str, database: str = DEFAULT_DATABASE
+) -> dict[str, DataFrame]:
+    """Every aggregate as it is published. One that cannot be read is reported and empty."""
+    read = open_store(spark, store, database).read_or_empty
+    return for_each_aggregate(spark, lambda name: read(name, SUITE[name].schema))
+
+
+def collection_totals(
+    spark: SparkSession, store: str, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Count the documents in each published collection, and the trips that they stand for."""
+    trips = F.coalesce(F.sum("trips"), F.lit(0)).alias("trips")
+    totals = {
+        name: documents.agg(F.count("*").alias("documents"), trips)
+        for name, documents in load_collections(spark, store, database).items()
+    }
+    return stacked(totals, "collection_name")
+
+
 def aggregate_shapes(
     spark: SparkSession, aggregates: str, store: str, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
@@ -86,16 +106,14 @@ def reconcile(
     unnoticed. A document is 'missing' if only gold gives it, and 'stale' if it is only stored.
     """
     current = aggregate_suite(read_layer(spark, gold))
-    collections = open_store(spark, store, database)
-
-    def both_sides(name: str) -> DataFrame:
-        schema = SUITE[name].schema
-        sides = {"missing": current[name], "stale": collections.read_or_empty(name, schema)}
-        document = F.to_json(F.struct(*schema.names)).alias("document")
-        return stacked(sides, "problem").select("problem", document)
-
+    both_sides = {
+        name: stacked({"missing": current[name], "stale": stored}, "problem").select(
+            "problem", F.to_json(F.struct(*stored.columns)).alias("document")
+        )
+        for name, stored in load_collections(spark, store, database).items()
+    }
     return (
-        stacked(for_each_aggregate(spark, both_sides), "collection_name")
+        stacked(both_sides, "collection_name")
         .groupBy("collection_name", "document")
         .agg(F.collect_set("problem").alias("problems"))
         .where(F.size("problems") == 1)

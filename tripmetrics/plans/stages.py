@@ -48,16 +48,14 @@ def ingest(spark: SparkSession, raw: str, bronze: str, centroids: str | None = N
 
 def ingest_reports(reports: DataFrame, bronze: str, centroids: str | None = None) -> JobReport:
     """The same as ``ingest``, for raw trips from any source."""
-    spark, layout = reports.sparkSession, RawLayout.of(reports.columns)
+    layout = RawLayout.of(reports.columns)
     if layout.missing_optional:
         log.warning("the delivery lacks optional columns: %s", ", ".join(layout.missing_optional))
-    source, points = layout.coordinate_source, None
-    if source == "centroids" and (points := read_centroids(spark, centroids)) is None:
+    source, points = layout.coordinate_source, centroids_for(reports, centroids)
+    if source == "centroids" and points is None:
         source = "substitute"
     trips, rows = to_bronze(reports, points), reports.count()
-    per_file = max(MIN_ROWS_PER_FILE, math.ceil(rows / spark.sparkContext.defaultParallelism))
-    written = write_layer(trips, bronze, maxRecordsPerFile=per_file)
-    return report("ingest", rows, written, coordinate_source=source)
+    return report("ingest", rows, _write_first_layer(trips, bronze, rows), coordinate_source=source)
 
 
 def clean(spark: SparkSession, bronze: str, silver: str) -> JobReport:
@@ -80,6 +78,27 @@ def enrich(spark: SparkSession, silver: str, zones: str, gold: str) -> JobReport
     return report("enrich", trips.count(), written)
 
 
+def refine(
+    spark: SparkSession,
+    raw: str,
+    output: str,
+    centroids: str | None = None,
+    zones: str | None = None,
+) -> JobReport:
+    """Take raw trips straight to silver, or with a zone file to gold, in a single pass.
+
+    The rows are those that the stages give one by one. Writing is most of a stage's cost, so this
+    is the better choice where nobody reads the layers in between.
+    """
+    files.require_apart(spark, output, raw, centroids, zones)
+    reports = read_raw(spark, raw)
+    trips = cleaning.to_silver(to_bronze(reports, centroids_for(reports, centroids)))
+    if zones:
+        trips = to_gold(trips, read_zones(spark, zones))
+    rows = reports.count()
+    return report("refine", rows, _write_first_layer(trips, output, rows))
+
+
 def analyse(spark: SparkSession, gold: str, aggregates: str) -> JobReport:
     """Write each business aggregate as one sorted file, in a folder named after it."""
     trips = read_layer(spark, gold)
@@ -121,9 +140,20 @@ def publish(
     return report("publish", total, total, **outcomes)
 
 
+def centroids_for(reports: DataFrame, centroids: str | None) -> DataFrame | None:
+    """The rows of the centroid file, if it is there and the delivery needs its points."""
+    needs_points = RawLayout.of(reports.columns).coordinate_source == "centroids"
+    return read_centroids(reports.sparkSession, centroids) if needs_points else None
+
+
 def for_each_aggregate(spark: SparkSession, work: Callable[[str], Result]) -> dict[str, Result]:
     """Call ``work`` with each aggregate's name. The jobs are tiny, so they run side by side."""
     with ThreadPoolExecutor(len(SUITE)) as pool:
         # Wrapped once per call, because each wrapper holds one set of Spark's thread properties.
         futures = [pool.submit(inheritable_thread_target(spark)(work), name) for name in SUITE]
         return {name: future.result() for name, future in zip(SUITE, futures)}
+
+
+def _write_first_layer(trips: DataFrame, path: str, raw_rows: int) -> int:
+    per_core = math.ceil(raw_rows / trips.sparkSession.sparkContext.defaultParallelism)
+    return write_layer(trips, path, maxRecordsPerFile=max(MIN_ROWS_PER_FILE, per_core))

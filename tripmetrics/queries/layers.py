@@ -104,8 +104,8 @@ ENRICH_GPS_TRIPS_SQL = f"{WITH_LAYERS} SELECT {views.GOLD_COLUMNS} FROM gps_gold
 
 def build_aggregate_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the eight business aggregates from the gold layer, and return them as one table."""
-    root = work_folder(spark, "aggregates")
-    stages.analyse(spark, _gold(SourceTables(spark, data_dir), "raw_trips"), root)
+    tables, root = SourceTables(spark, data_dir), work_folder(spark, "aggregates")
+    stages.analyse(spark, _refined(tables, "raw_trips", tables.as_csv("zone_boxes")), root)
     written = {
         name: spark.read.schema(aggregate.schema)
         .parquet(files.join(root, name))
@@ -154,8 +154,7 @@ def sample_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _bronze(tables: SourceTables, table: str) -> str:
     bronze = work_folder(tables.spark, "bronze")
-    centroids = tables.as_csv("location_centroids") if table == "raw_trips" else None
-    stages.ingest(tables.spark, tables.path(table), bronze, centroids)
+    stages.ingest(tables.spark, tables.path(table), bronze, _centroids(tables, table))
     return bronze
 
 
@@ -167,6 +166,15 @@ def _silver(spark: SparkSession, bronze: str) -> str:
 
 def _gold(tables: SourceTables, table: str) -> str:
     gold = work_folder(tables.spark, "gold")
-    silver = _silver(tables.spark, _bronze(tables, table))
-    stages.enrich(tables.spark, silver, tables.as_csv("zone_boxes"), gold)
+    stages.enrich(tables.spark, _refined(tables, table), tables.as_csv("zone_boxes"), gold)
     return gold
+
+
+def _refined(tables: SourceTables, table: str, zones: str | None = None) -> str:
+    layer = work_folder(tables.spark, "gold" if zones else "silver")
+    stages.refine(tables.spark, tables.path(table), layer, _centroids(tables, table), zones)
+    return layer
+
+
+def _centroids(tables: SourceTables, table: str) -> str | None:
+    return tables.as_csv("location_centroids") if table == "raw_trips" else None

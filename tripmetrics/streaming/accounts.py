@@ -9,13 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmetrics import schemas
 from tripmetrics.functions import clock
 from tripmetrics.operators.aggregates import figures
-from tripmetrics.operators.billing import money_movements, refund_matches
+from tripmetrics.operators.billing import distinct_refunds, money_movements, refund_matches
 from tripmetrics.operators.cleaning import to_silver
 from tripmetrics.operators.ingest import adapt
 from tripmetrics.operators.shifts import merge_spans, pickup_spans
 from tripmetrics.sources import files
 from tripmetrics.sources.dated_table import DatedTable
 from tripmetrics.sources.layers import append_new
+from tripmetrics.sources.scratch import cached
 from tripmetrics.streaming.feed import Feed, fold_into, has_batch
 
 ACCOUNT = "vendorid"
@@ -66,8 +67,10 @@ def alert_on_refunds(spark: SparkSession, feed: Feed, alerts: str) -> StreamingQ
         ledger = DatedTable(spark, files.join(alerts, "_ledger"))
         if not has_batch(ledger, number):
             ledger.write(batch, "pickup_date", batch=number)
-        matches = refund_matches(ledger.read(ledger.latest_dates), ACCOUNT)
-        append_new(matches, alerts, matches.columns)
+        same_dates = ledger.read(ledger.latest_dates)
+        with cached(distinct_refunds(same_dates, ACCOUNT)) as refunds:
+            matches = refund_matches(same_dates, refunds, ACCOUNT)
+            append_new(matches, alerts, matches.columns)
         ledger.compact()
 
     movements = money_movements(adapt(feed.read(spark, schemas.RAW_WITH_LOCATIONS)), ACCOUNT)

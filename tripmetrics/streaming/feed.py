@@ -37,7 +37,7 @@ class Feed:
     folder: str
     files_per_batch: int = 1000
     poll_interval: str | None = None
-    schema: T.StructType | None = None
+    schema: T.StructType | str | None = None
 
     def read(self, spark: SparkSession, expected: T.StructType) -> DataFrame:
         """The arriving rows, each with its position in its file."""

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmetrics import schemas
 from tripmetrics.conventions import DEFAULT_DATABASE
 from tripmetrics.functions.clock import month_of
-from tripmetrics.functions.columns import as_rows
+from tripmetrics.functions.columns import as_rows, stacked
 from tripmetrics.operators.aggregates import SUITE, figures, trip_totals
 from tripmetrics.operators.cleaning import to_silver
 from tripmetrics.operators.ingest import adapt
@@ -80,6 +80,16 @@ def keep_top_zones_published(
     return feed.for_each_change(totals, progress, apply, "complete")
 
 
+def read_top_zones(spark: SparkSession, store: str, database: str = DEFAULT_DATABASE) -> DataFrame:
+    """The documents of both top-ten collections as one table."""
+    read = open_store(spark, store, database).read_or_empty
+    published = {
+        name: read(name, SUITE[name].schema).withColumnRenamed(*SUITE[name].keys, "zone_name")
+        for name in TOP_ZONE_COLLECTIONS
+    }
+    return stacked(published, "collection_name")
+
+
 def _keep_windows(feed: Feed, totals: DataFrame, key: Sequence[str], table: str) -> StreamingQuery:
     """Store the groups that each batch has changed. ``key`` starts with the window's start."""
     rows = totals.withColumn(key[0], F.col("window.start")).select(
