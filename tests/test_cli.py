@@ -35,6 +35,17 @@ def test_a_stream_works_through_its_folder_and_ends(spark, run, tmp_path):
     assert read_sessions(spark, f"{tmp_path}/sessions").first().trips == 2
 
 
+def test_a_model_is_trained_on_one_delivery_and_applied_to_another(spark, run, tmp_path):
+    first = made_up.write_parquet(tmp_path / "first", [made_up.report(dolocationid=5)])
+    second = made_up.write_parquet(tmp_path / "second", [made_up.report()])
+    model = f"--kind destination --model {tmp_path}/model"
+    run(f"train {model} --raw {first}")
+    run(f"score {model} --raw {second} --output {tmp_path}/scored")
+    assert spark.read.parquet(f"{tmp_path}/scored").first().predicted_location_id == 5
+    with pytest.raises(ValueError, match="pickup_latitude, pickup_longitude"):
+        run(f"train --kind duration --model {tmp_path}/other --raw {first}")
+
+
 def test_a_query_is_shown_or_written(spark, run, city_tables, tmp_path, capsys):
     run(f"query --name demand_by_day --data {city_tables}")
     assert "Miercoles" in capsys.readouterr().out

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pytest
@@ -69,6 +70,14 @@ def test_arrivals_reach_gold_once_with_ids_of_their_own(spark, stream, either_jo
     assert gold.select("trip_id").distinct().count() == 4
 
 
+def test_a_file_that_lands_long_after_it_was_written_is_still_read(spark, stream):
+    stream.land([report()])
+    stream.run(trips.enrich_arrivals, stream.zones, stream.output)
+    os.utime(made_up.write_parquet(stream.inbox / "old.parquet", [report()]), (1e9, 1e9))
+    stream.run(trips.enrich_arrivals, stream.zones, stream.output)
+    assert spark.read.parquet(stream.output).count() == 2
+
+
 def test_a_polling_stream_keeps_running_and_takes_the_other_layout(spark, stream):
     stream.land([report()], made_up.GPS)
     feed = Feed(str(stream.inbox), poll_interval="100 milliseconds", schema=made_up.GPS)

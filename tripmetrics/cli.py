@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmetrics.plans import chain, corrections, history, screening, serving, stages
+from tripmetrics.plans import chain, corrections, history, learning, screening, serving, stages
 from tripmetrics.plans.report import JobReport, report
 from tripmetrics.queries.catalog import all_queries
 from tripmetrics.session import get_session
@@ -65,6 +65,8 @@ COMMANDS: dict[str, Callable] = {
     "unused-folders": history.unused_folders,
     "upsert": corrections.upsert,
     "refresh-revenue": corrections.refresh_revenue,
+    "train": learning.train,
+    "score": learning.score,
     "stream-enrich": trips.enrich_arrivals,
     "stream-distinct": trips.drop_redeliveries,
     "stream-current-gold": trips.keep_gold_current,

@@ -31,9 +31,10 @@ def card_or_cash(trips: DataFrame) -> DataFrame:
 
 
 def train(trips: DataFrame, model_path: str) -> None:
-    """Fit the model to trips with ``paid_by_card`` and save it under a new path."""
+    """Fit the model to the cleaned trips paid by card or cash, and save it under a new path."""
     features, label = _features(), F.col("paid_by_card").cast("double")
-    examples = features.examples(trips, label, [label, *features.numbers.values()], [0.0, 1.0])
+    bins = [label, *features.numbers.values()]
+    examples = features.examples(card_or_cash(trips), label, bins, prior_labels=[0.0, 1.0])
     regression = LogisticRegression(
         weightCol="weight",
         regParam=_PRIOR_PRECISION / examples.agg(F.sum("weight")).first()[0],

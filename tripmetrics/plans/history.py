@@ -111,7 +111,8 @@ def build_gold_history(
     trips = assign_zones(to_silver(bronze), read_zones(spark, zones))
     trips = trips.withColumn("pickup_month", month_of("pickup_datetime"))
     table = DatedTable(spark, gold)
-    written = table.write(trips, "pickup_month", replacing=table.writes)
+    # Raw files are in order of arrival, so a task meets few months and no shuffle is needed.
+    written = table.write(trips, "pickup_month", replacing=table.writes, regroup=False)
     return report("build_gold_history", sum(reports.count() for reports in inputs), written)
 
 
@@ -131,7 +132,7 @@ def rezone(spark: SparkSession, gold: str, zones: str) -> DataFrame:
         .where("has_changed")
     )
     if months := dates_in(changed, "pickup_month"):
-        table.write(revised.assign(table.read(months)), "pickup_month", replacing=months)
+        table.write(revised.assign(table.read(months)), "pickup_month", months, regroup=False)
     return zone_moves(before, revised)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +70,7 @@ def sample(
     size = sampling.sample_size(rows, fraction)
     drawn = reports if size == rows else sampling.exact_sample(reports, size, seed)
     # Sorting passes over its input twice, which should be the sample and not all raw files.
-    with cached(drawn):
+    with cached(drawn) if size < rows else nullcontext():
         in_order = drawn.orderBy(f"{POSITION}.file_path", f"{POSITION}.row_index")
         return report("sample", rows, write_layer(in_order.drop(POSITION), output))
 

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmetrics.operators import sampling, sketches, spatial
 from tripmetrics.queries.tables import SourceTables
 from tripmetrics.queries.views import WITH_LAYERS, in_city
-from tripmetrics.sources.layers import read_raw
-from tripmetrics.sources.scratch import materialize
+from tripmetrics.sources.layers import read_layer, read_raw, write_layer
+from tripmetrics.sources.scratch import work_folder
 
 
 def approx_active_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active accounts per zone, by day and by month, from stored daily sketches."""
     trips = SourceTables(spark, data_dir).trips("pickup")
-    return sketches.active_accounts(materialize(sketches.daily_account_sketches(trips, "vendorid")))
+    stored = work_folder(spark, "account-sketches")
+    write_layer(sketches.daily_account_sketches(trips, "vendorid"), stored)
+    return sketches.active_accounts(read_layer(spark, stored))
 
 
 def approx_trip_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -71,20 +71,26 @@ class DatedTable:
         folders = self._folders(self.writes if dates is None else dates)
         return reader.parquet(*folders).select(schema.names)
 
-    def write(self, rows: DataFrame, by: str, replacing: Iterable[str] = (), **notes: Any) -> int:
+    def write(
+        self,
+        rows: DataFrame,
+        by: str,
+        replacing: Iterable[str] = (),
+        regroup: bool = True,
+        **notes: Any,
+    ) -> int:
         """Empty the dates in ``replacing``, add ``rows`` and record ``notes``, all or nothing.
 
         ``by`` names the date column. ``rows`` may be derived from this very table. Returns the
-        number of rows added.
+        number of rows added. ``regroup`` shuffles them into few files per date, while still
+        spreading a crowded date over many tasks. Rows that already lie by date can do without.
         """
         schema = rows.schema.toNullable()
         self._require_same_shape(schema, by)
         write = f"w{uuid.uuid4().hex}"
         folder = files.join(self._data, f"write={write}")
-        written = Observation()
-        # Rebalancing gives few files per date and still spreads a crowded date over many tasks.
-        counted = rows.hint("rebalance", by).observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(by).parquet(folder)
+        grouped, written = rows.hint("rebalance", by) if regroup else rows, Observation()
+        grouped.observe(written, F.count("*").alias("rows")).write.partitionBy(by).parquet(folder)
 
         replaced = set(replacing)
         writes = {date: ids for date, ids in self.writes.items() if date not in replaced}
@@ -108,7 +114,8 @@ class DatedTable:
         seen = self.notes.get("followed", {})
         stale = {day for day in {*seen, *source.writes} if seen.get(day) != source.writes.get(day)}
         if stale or not self.exists:
-            self.write(derive(source.read(stale)), source._by, stale, followed=source.writes)
+            derived = derive(source.read(stale))
+            self.write(derived, source._by, stale, regroup=False, followed=source.writes)
         return stale
 
     def compact(self, max_writes: int = MAX_WRITES_PER_DATE) -> int:

@@ -25,6 +25,9 @@ from tripmetrics.sources.scratch import cached
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Spark would otherwise skip a file that lands a week or more after it was written.
+_ANY_AGE = "36500d"
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -42,8 +45,8 @@ class Feed:
     def read(self, spark: SparkSession, expected: T.StructType) -> DataFrame:
         """The arriving rows, each with its position in its file."""
         reader = spark.readStream.schema(self.schema or expected)
-        scan = reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.folder)
-        return with_position(scan)
+        reader = reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge=_ANY_AGE)
+        return with_position(reader.parquet(self.folder))
 
     def append_to(self, rows: DataFrame, output: str) -> StreamingQuery:
         """Append each row once to a Parquet folder."""
