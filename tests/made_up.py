@@ -196,6 +196,7 @@ def _reports(chance: random.Random, count: int, evenings: tuple[str, ...]) -> li
             resent = row | {"fare_amount": row["fare_amount"] * chance.choice([-2, -1, -0.5, 2])}
             rows += [resent] * chance.choice([1, 3])
     rows += [report(evenings[0], fare_amount=8.3)] * (count // 4)
+    rows += [report("1969-12-31 23:59:59.9")] * (count // 1000)
     chance.shuffle(rows)
     return rows
 

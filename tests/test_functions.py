@@ -60,6 +60,12 @@ def test_a_time_in_the_daylight_saving_gap_stays_as_written(spark):
     )
 
 
+def test_fractions_are_cut_off_alike_before_and_after_1970(spark):
+    moments = ("0001-01-01 00:00:00.5", "1969-12-31 23:59:59.9", "1970-01-01 00:00:00.9")
+    seconds = (clock.epoch_seconds(clock.wall_clock(moment)) for moment in moments)
+    assert evaluate(spark, *seconds) == (-62_135_596_800, -1, 0)
+
+
 def test_a_degree_of_latitude_is_a_360th_of_the_earths_girth(spark):
     south, north = (geo.Point(F.lit(-74.0), F.lit(latitude)) for latitude in (40.0, 41.0))
     (km,) = evaluate(spark, geo.great_circle_km(south, north))

@@ -121,6 +121,14 @@ def test_an_absent_centroid_file_is_only_a_warning(spark, tmp_path, caplog):
     assert "absent.csv is absent" in caplog.text
 
 
+def test_a_location_listed_twice_fails_instead_of_doubling_its_trips(spark, tmp_path):
+    raw = made_up.write_parquet(tmp_path / "raw", [report()])
+    centroids = made_up.write_csv(tmp_path / "centroids.csv", made_up.LOCATIONS[:1] * 2)
+    with pytest.raises(ValueError, match="location 1 more than once"):
+        stages.ingest(spark, raw, f"{tmp_path}/bronze", centroids)
+    assert not (tmp_path / "bronze").exists()
+
+
 def test_an_output_may_not_swallow_its_input(spark, tmp_path):
     raw = made_up.write_parquet(tmp_path / "lake" / "raw", [report()])
     with pytest.raises(ValueError, match="overlaps"):

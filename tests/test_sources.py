@@ -20,7 +20,7 @@ from tripmetrics.sources import lookups, scratch
 from tripmetrics.sources.dated_table import NO_DATE, DatedTable, dates_in
 from tripmetrics.sources.documents import open_store
 from tripmetrics.sources.journal import ConcurrentRunError, Journal
-from tripmetrics.sources.layers import IncompleteOutputError, read_layer
+from tripmetrics.sources.layers import IncompleteOutputError, append_new, read_layer
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -67,6 +67,14 @@ def test_the_output_of_an_unfinished_write_is_not_read(spark, tmp_path):
         read_layer(spark, str(tmp_path))
 
 
+def test_an_append_does_not_adopt_what_a_killed_one_left_behind(spark, tmp_path):
+    rows = [made_up.report(vendorid=number) for number in (1, 2)]
+    made_up.write_parquet(tmp_path / "_temporary" / "0" / "task_0" / "part-0.parquet", rows)
+    for _ in range(2):
+        append_new(made_up.frame(spark, rows), str(tmp_path), ["vendorid"])
+    assert sorted(row.vendorid for row in read_layer(spark, str(tmp_path)).collect()) == [1, 2]
+
+
 def test_documents_hold_every_column_and_an_id_that_follows_the_key(spark, tmp_path):
     def stored() -> list[dict]:
         parts = (tmp_path / "city" / "days").glob("*.json")

@@ -17,6 +17,9 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
+# More days than lie between the year 1 and 1970.
+_SHIFT_DAYS = 1_000_000
+
 
 def wall_clock(text: str) -> Column:
     """A constant time from ISO text. A date alone means its midnight."""
@@ -25,7 +28,10 @@ def wall_clock(text: str) -> Column:
 
 def epoch_seconds(moment: ColumnLike) -> Column:
     """Whole seconds since 1970-01-01 00:00, with the fraction cut off."""
-    return F.unix_timestamp(moment)
+    # Spark rounds towards 1970, which is upwards for earlier times, so those are shifted past it.
+    moment = column(moment)
+    shifted = F.unix_timestamp(moment + F.expr(f"INTERVAL {_SHIFT_DAYS} DAYS")) - _SHIFT_DAYS * DAY
+    return F.when(moment < wall_clock("1970-01-01"), shifted).otherwise(F.unix_timestamp(moment))
 
 
 def seconds_interval(seconds: Column | int) -> Column:

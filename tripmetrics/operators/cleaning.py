@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tripmetrics import schemas
 from tripmetrics.conventions import MAX_BELIEVABLE_FARE, MAX_BELIEVABLE_KM, MAX_TRIP_MINUTES
 from tripmetrics.functions.clock import MINUTE, seconds_between
+from tripmetrics.functions.columns import is_number
 from tripmetrics.functions.parsing import converted
 
 
@@ -27,35 +30,35 @@ BRONZE_FIELDS = MeterFields("pickup_datetime", "dropoff_datetime", "trip_distanc
 RAW_FIELDS = MeterFields("tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance")
 
 
-def completeness_rules(fields: MeterFields = BRONZE_FIELDS) -> dict[str, str]:
-    """The values a trip must have, as SQL conditions under the reason for rejecting it."""
+def completeness_rules(fields: MeterFields = BRONZE_FIELDS) -> dict[str, Column]:
+    """The values a trip must have, each under the reason for rejecting a trip without it."""
     return {
-        "missing_time": f"{fields.pickup} IS NOT NULL AND {fields.dropoff} IS NOT NULL",
-        "missing_distance": f"{fields.distance} IS NOT NULL AND NOT isnan({fields.distance})",
-        "missing_fare": f"{fields.fare} IS NOT NULL AND NOT isnan({fields.fare})",
+        "missing_time": F.isnotnull(fields.pickup) & F.isnotnull(fields.dropoff),
+        "missing_distance": is_number(fields.distance),
+        "missing_fare": is_number(fields.fare),
     }
 
 
-def validity_rules(fields: MeterFields = BRONZE_FIELDS) -> dict[str, str]:
+def validity_rules(fields: MeterFields = BRONZE_FIELDS) -> dict[str, Column]:
     """The completeness rules, followed by the ranges that a complete trip must lie in."""
-    seconds = f"unix_timestamp({fields.dropoff}) - unix_timestamp({fields.pickup})"
+    seconds = seconds_between(fields.pickup, fields.dropoff)
     return completeness_rules(fields) | {
-        "bad_distance": f"{fields.distance} > 0",
-        "bad_fare": f"{fields.fare} > 0",
-        "bad_duration": f"{seconds} > 0",
-        "too_long": f"{seconds} <= {MAX_TRIP_MINUTES * MINUTE}",
-        "bad_passengers": f"{fields.passengers} IS NOT NULL AND {fields.passengers} > 0",
+        "bad_distance": F.col(fields.distance) > 0,
+        "bad_fare": F.col(fields.fare) > 0,
+        "bad_duration": seconds > 0,
+        "too_long": seconds <= MAX_TRIP_MINUTES * MINUTE,
+        "bad_passengers": F.col(fields.passengers) > 0,
     }
 
 
 def is_complete() -> Column:
     """Whether a typed bronze trip has both times, a distance and a fare."""
-    return F.expr(" AND ".join(completeness_rules().values()))
+    return reduce(and_, completeness_rules().values())
 
 
 def is_valid() -> Column:
-    """Whether a typed bronze trip meets every rule."""
-    return F.expr(" AND ".join(validity_rules().values()))
+    """True for a typed bronze trip that meets every rule, otherwise false or null."""
+    return reduce(and_, validity_rules().values())
 
 
 def is_believable() -> Column:
@@ -67,7 +70,7 @@ def is_believable() -> Column:
 def rejection_reason(fields: MeterFields = BRONZE_FIELDS) -> Column:
     """The first rule that a trip fails, or null for a valid trip."""
     rules = validity_rules(fields)
-    return F.coalesce(*(F.when(~F.expr(rule), reason) for reason, rule in rules.items()))
+    return F.coalesce(*(F.when(~met.eqNullSafe(True), reason) for reason, met in rules.items()))
 
 
 def typed_columns(bronze: DataFrame) -> dict[str, Column]:

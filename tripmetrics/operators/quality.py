@@ -13,6 +13,7 @@ from tripmetrics.functions.clock import HOUR, date_of, seconds_between
 from tripmetrics.functions.columns import as_rows, is_number, stacked
 from tripmetrics.functions.geo import stays_in_city
 from tripmetrics.operators import cleaning
+from tripmetrics.sources.scratch import materialize_with
 
 METERED_NUMBERS = ("trip_distance_km", "fare_amount", "passenger_count")
 
@@ -135,6 +136,24 @@ def daily_health(bronze: DataFrame, quiet_below: float = 0.6) -> DataFrame:
     )
 
 
+def meter_scores(bronze: DataFrame, account: str = "driver_id") -> DataFrame:
+    """Per account, its reports and those that cleaning rejects or that hold absurd readings.
+
+    ``z_score`` is the number of standard deviations by which the account has more such faulty
+    reports than it would at the rate of all accounts. It is null if that rate is 0 or 1.
+    """
+    reports, is_sound = F.col("reports"), cleaning.is_valid() & cleaning.is_believable()
+    accounts, overall = materialize_with(
+        bronze.where(F.isnotnull(account))
+        .groupBy(account)
+        .agg(F.count("*").alias("reports"), (F.count("*") - F.count_if(is_sound)).alias("faulty")),
+        rate=F.sum("faulty") / F.sum(reports),
+    )
+    rate = overall["rate"] or 0.0
+    z_score = F.try_divide(F.col("faulty") - reports * rate, F.sqrt(reports * rate * (1 - rate)))
+    return accounts.withColumns({"faulty_share": F.col("faulty") / reports, "z_score": z_score})
+
+
 def drift(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """How differently each metric is distributed in two sets of cleaned trips.
 

@@ -6,19 +6,21 @@ then the greatest ``record_id``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics import schemas
 from tripmetrics.functions.amounts import rounded_sum
 from tripmetrics.functions.clock import date_of
-from tripmetrics.functions.columns import is_number
-from tripmetrics.operators.cleaning import BRONZE_FIELDS
+from tripmetrics.functions.columns import is_number, stacked
+from tripmetrics.operators.cleaning import BRONZE_FIELDS, to_silver
 
 VERSION_COLUMNS = (*schemas.BRONZE.names, "record_id", "revised_at")
 
 
-def latest_versions(records: DataFrame) -> DataFrame:
+def latest_versions(records: DataFrame, columns: Sequence[str] = VERSION_COLUMNS) -> DataFrame:
     """The current version of each trip, with its ``pickup_date``. Records need a ``trip_id``.
 
     Each task keeps only its own latest version of a trip, so one that is corrected without end
@@ -27,7 +29,7 @@ def latest_versions(records: DataFrame) -> DataFrame:
     return (
         records.where(F.isnotnull("trip_id"))
         .groupBy("trip_id")
-        .agg(F.max_by(F.struct(*VERSION_COLUMNS), _recency()).alias("version"))
+        .agg(F.max_by(F.struct(*columns), _recency()).alias("version"))
         .select("version.*", date_of("version.pickup_datetime").alias("pickup_date"))
     )
 
@@ -80,5 +82,22 @@ def correction_effects(records: DataFrame) -> DataFrame:
     )
 
 
+def restatements(records: DataFrame, closing_days: int = 1) -> DataFrame:
+    """Each date's valid trips and revenue as first closed, beside what they are now.
+
+    A date is closed with the records received by the end of the ``closing_days`` after it.
+    """
+    is_timely = F.datediff(date_of("received_at"), date_of("pickup_datetime")) <= closing_days
+    views = {"closed": records.where(is_timely), "current": records}
+    valid = {view: to_silver(latest_versions(rows, BRONZE_FIELDS)) for view, rows in views.items()}
+    figures = []
+    for view in views:
+        in_view = F.col("view") == view
+        fare = F.when(in_view, F.col("fare_amount")).otherwise(0.0)
+        figures.append(F.count_if(in_view).alias(f"{view}_trips"))
+        figures.append(rounded_sum(fare).alias(f"{view}_fare"))
+    return stacked(valid, "view").groupBy("pickup_date").agg(*figures)
+
+
 def _recency() -> Column:
     return F.struct("revised_at", "record_id")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmetrics.conventions import ROUTE
 from tripmetrics.operators import billing, routes, versions
 from tripmetrics.operators.ingest import RAW_TIME_NAMES
+from tripmetrics.queries import views
 from tripmetrics.queries.tables import REPORT_COLUMNS, SourceTables
 from tripmetrics.queries.views import TOTAL_FARE, WITH_LAYERS, decimal_sum
 
@@ -122,3 +123,22 @@ compared AS (
 SELECT field, count(*) AS corrected_trips, {decimal_sum("first_charge")} AS first_fare,
     {decimal_sum("current_charge")} AS current_fare
 FROM compared WHERE field IS NOT NULL GROUP BY 1"""
+
+
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far late reports and corrections have moved each day's figures since the day after."""
+    return versions.restatements(SourceTables(spark, data_dir).read("trip_updates"))
+
+
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH timely AS (FROM trip_updates WHERE received_at < pickup_datetime::DATE + INTERVAL 2 DAY),
+early AS (
+    SELECT pickup_date, count(*) AS trips, {TOTAL_FARE}
+    FROM ({views.cleaned(views.current_versions("timely"))}) GROUP BY 1),
+late AS (
+    SELECT pickup_date, count(*) AS trips, {TOTAL_FARE}
+    FROM ({views.cleaned(views.current_versions())}) GROUP BY 1)
+SELECT pickup_date,
+    coalesce(early.trips, 0) AS closed_trips, coalesce(early.total_fare, 0) AS closed_fare,
+    coalesce(late.trips, 0) AS current_trips, coalesce(late.total_fare, 0) AS current_fare
+FROM early FULL JOIN late USING (pickup_date)"""

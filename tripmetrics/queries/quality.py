@@ -145,6 +145,23 @@ SELECT pickup_date, reports, (reports - coalesce(trips, 0)) / reports AS rejecte
 FROM daily LEFT JOIN accepted USING (pickup_date)"""
 
 
+def meter_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each account's share of faulty reports against the fleet's, to find meters to inspect."""
+    return quality.meter_scores(SourceTables(spark, data_dir).bronze(), "vendorid")
+
+
+METER_FAULT_SCORES_SQL = f"""{WITH_LAYERS},
+sent AS (SELECT vendorid, count(*) AS reports FROM bronze WHERE vendorid IS NOT NULL GROUP BY 1),
+sound AS (
+    SELECT vendorid, count(*) AS trips FROM silver
+    WHERE trip_distance_km <= 200 AND fare_amount <= 500 GROUP BY 1)
+SELECT vendorid, reports, faulty, faulty / reports AS faulty_share,
+    (faulty_share - rate) / nullif(sqrt(rate * (1 - rate) / reports), 0) AS z_score
+FROM (SELECT *, reports - coalesce(trips, 0) AS faulty,
+        sum(faulty) OVER () / sum(reports) OVER () AS rate
+    FROM sent LEFT JOIN sound USING (vendorid))"""
+
+
 def layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether trips look alike before and after the change of layout, so that periods compare."""
     tables = SourceTables(spark, data_dir)

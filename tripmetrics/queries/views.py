@@ -11,7 +11,7 @@ GOLD_COLUMNS = f"{SILVER_COLUMNS}, pickup_zone, pickup_zone_id, dropoff_zone, dr
 
 def whole_seconds(moment: str) -> str:
     """Seconds since 1970, without the fraction."""
-    return f"(epoch_us({moment}) // 1000000)"
+    return f"(epoch_us(date_trunc('second', {moment})) // 1000000)"
 
 
 def half_up(dividend: str, divisor: str) -> str:
@@ -74,6 +74,14 @@ def cleaned(table: str) -> str:
         AND passenger_count > 0 AND seconds > 0 AND seconds <= 180 * 60"""
 
 
+def current_versions(table: str = "trip_updates") -> str:
+    """The latest record of each trip."""
+    return f"""(
+    SELECT * FROM {table} WHERE trip_id IS NOT NULL
+    QUALIFY row_number()
+        OVER (PARTITION BY trip_id ORDER BY revised_at DESC NULLS LAST, record_id DESC) = 1)"""
+
+
 def zoned(table: str, boxes: str = "zone_boxes") -> str:
     """Trips with the name and id of the best box at each end."""
     ends = [

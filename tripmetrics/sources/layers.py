@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -54,7 +55,9 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     if files.exists(spark, path):
         known = spark.read.schema(rows.schema).parquet(path)
         rows = rows.join(known, list(key), "anti").select(rows.columns)
-    rows.hint("rebalance").write.mode("append").parquet(path)
+    # Under the default attempt number, Hadoop would also commit what a killed append left behind.
+    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+    rows.hint("rebalance").write.mode("append").options(**attempt).parquet(path)
 
 
 def with_position(scan: DataFrame) -> DataFrame:

@@ -48,9 +48,17 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
     return read_lookup(spark, path, schemas.ZONES)
 
 
+def read_locations(spark: SparkSession, path: str) -> DataFrame:
+    """Read a centroid file. One that lists a location twice would double its trips, and fails."""
+    locations = read_lookup(spark, path, schemas.CENTROIDS)
+    if repeated := locations.groupBy("location_id").count().where("count > 1").first():
+        raise ValueError(f"{path} lists location {repeated.location_id} more than once")
+    return locations
+
+
 def read_centroids(spark: SparkSession, path: str | None) -> DataFrame | None:
     """Read the point of each location, or warn and return None if the file is absent."""
     if path is None or not files.exists(spark, path):
         log.warning("centroid file %s is absent: locations get substitute points", path)
         return None
-    return read_lookup(spark, path, schemas.CENTROIDS)
+    return read_locations(spark, path)

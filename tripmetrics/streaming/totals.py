@@ -17,7 +17,7 @@ from tripmetrics.operators.cleaning import to_silver
 from tripmetrics.operators.ingest import adapt
 from tripmetrics.operators.zones import assign_zones, assign_zones_by_location
 from tripmetrics.sources.documents import open_store
-from tripmetrics.sources.lookups import read_lookup, read_zones
+from tripmetrics.sources.lookups import read_locations, read_zones
 from tripmetrics.sources.scratch import materialize
 from tripmetrics.streaming.feed import Feed, fold_into, replacing_by
 
@@ -30,7 +30,7 @@ def keep_hourly_demand(
     """Keep a dated table of trips and revenue per pickup zone and clock hour."""
     trips = assign_zones_by_location(
         to_silver(adapt(feed.read(spark, schemas.RAW_WITH_LOCATIONS))),
-        materialize(read_lookup(spark, centroids, schemas.CENTROIDS)),
+        materialize(read_locations(spark, centroids)),
         read_zones(spark, zones),
         ["pickup"],
     )
