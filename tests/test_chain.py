@@ -177,6 +177,11 @@ def test_only_one_run_is_active_at_a_time(spark, tmp_path):
     assert chain.run_stages(spark, {"step": start_another}, str(tmp_path))["step"].attempts == 1
 
 
+def test_a_run_is_not_resumed_on_another_delivery(spark, finished, tmp_path):
+    with pytest.raises(ValueError, match="was started on"):
+        chain.run_chain(spark, **finished[0] | {"raw": f"{tmp_path}/other"}, resume=True)
+
+
 def test_a_killed_run_can_be_taken_over(spark, tmp_path):
     Journal(spark, str(tmp_path)).record(active=True, attempts={"step": 1}, finished={})
     outcomes = chain.run_stages(spark, {"step": succeed}, str(tmp_path), True, take_over=True)

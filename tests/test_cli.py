@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests import made_up
 from tripmetrics import cli
+from tripmetrics.queries.catalog import all_queries
 from tripmetrics.streaming.accounts import read_sessions
 
 
@@ -53,3 +57,8 @@ def test_a_query_is_shown_or_written(spark, run, city_tables, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/days").count() == 7
     with pytest.raises(ValueError, match="choose from"):
         run(f"query --name demand --data {city_tables}")
+
+
+def test_the_guide_lists_every_query():
+    guide = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", guide, re.MULTILINE) == list(all_queries())

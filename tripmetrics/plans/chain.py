@@ -58,7 +58,7 @@ def run_chain(
     active.
     """
     steps = chain_stages(spark, raw, zones, layers, store, centroids, database)
-    return run_stages(spark, steps, files.join(layers, PROGRESS), resume, take_over)
+    return run_stages(spark, steps, files.join(layers, PROGRESS), resume, take_over, source=raw)
 
 
 def chain_stages(
@@ -89,18 +89,22 @@ def run_stages(
     progress: str,
     resume: bool = False,
     take_over: bool = False,
+    source: str | None = None,
 ) -> dict[str, StageOutcome]:
     """Run stages in order, recording each start and finish in the folder ``progress``.
 
-    A stage that fails is tried once more. If it fails again, the later ones do not run.
+    A stage that fails is tried once more. If it fails again, the later ones do not run. A run can
+    be resumed only for the same ``source``, as its finished stages hold the rows of that one.
     """
     journal = Journal(spark, progress)
     if journal.state.get("active") and not take_over:
         raise ConcurrentRunError(f"a run is active in {progress}; take over only if it is dead")
     if resume and journal.entries:
+        if (started_on := journal.state.get("source")) != source:
+            raise ValueError(f"the run to resume was started on {started_on}, not on {source}")
         journal.record(active=True)
     else:
-        journal.record(active=True, attempts={}, finished={})
+        journal.record(active=True, source=source, attempts={}, finished={})
     try:
         for name, stage in steps.items():
             if name not in journal.state["finished"]:
