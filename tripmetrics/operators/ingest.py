@@ -46,7 +46,7 @@ class RawLayout:
 
     @classmethod
     def of(cls, columns: Sequence[str]) -> RawLayout:
-        """Judge a delivery by its column names."""
+        """Tell a delivery's layout from its column names."""
         if not schemas.absent_columns(columns, ["pickup_longitude"]):
             source, places = "present", schemas.COORDINATES.names
         else:
