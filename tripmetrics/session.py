@@ -5,7 +5,8 @@ Results do not depend on them: every job also accepts a session that the caller
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -44,3 +45,19 @@ def side_session(spark: SparkSession, overrides: Mapping[str, str]) -> SparkSess
     for key, value in {**set_at_run_time, **overrides}.items():
         session.conf.set(key, value)
     return session
+
+
+@contextmanager
+def settings(spark: SparkSession, overrides: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, and then restore the caller's."""
+    before = {key: spark.conf.get(key, None) for key in overrides}
+    for key, value in overrides.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -54,6 +54,12 @@ def rename(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(path)
 
 
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a working folder that this run has named and made itself."""
+    system, location = _resolve(spark, folder)
+    system.delete(location, True)
+
+
 def require_apart(spark: SparkSession, output: str, *others: str | None) -> None:
     """Refuse an output folder whose replacement would destroy, or write into, another path."""
     target = _qualified(spark, output)

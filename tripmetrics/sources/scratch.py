@@ -10,10 +10,20 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tripmetrics.session import settings
 from tripmetrics.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_STEP_SETTINGS = {
+    # A key that holds most rows of a join is split among tasks, even if that costs a shuffle.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Once a step is written, nothing reads its shuffle files again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
@@ -37,10 +47,7 @@ def materialize(frame: DataFrame, into: SparkSession | None = None) -> DataFrame
     Like a checkpoint this cuts the lineage. Unlike one, it leaves the optimizer with the true size
     of the result, on which it bases the joins that follow. ``into`` hands it to another session.
     """
-    spark = frame.sparkSession
-    folder = work_folder(spark, "step")
-    frame.write.parquet(folder)
-    return (into or spark).read.schema(frame.schema).parquet(folder)
+    return _written(frame, work_folder(frame.sparkSession, "step"), into)
 
 
 def materialize_with(
@@ -51,6 +58,44 @@ def materialize_with(
     return materialize(_observed(frame, observation, metrics), into), observation.get
 
 
+class Workspace:
+    """The intermediate tables of one job. Use ``workspace`` to get one."""
+
+    def __init__(self, folder: str):
+        self._folder = folder
+
+    def save(self, frame: DataFrame) -> DataFrame:
+        """Like ``materialize``, but the result can be read only while the workspace is open."""
+        return _written(frame, files.join(self._folder, uuid.uuid4().hex))
+
+    def save_with(self, frame: DataFrame, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Save a frame and take aggregates of its rows in the same pass."""
+        observation = Observation()
+        return self.save(_observed(frame, observation, metrics)), observation.get
+
+
+@contextmanager
+def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
+    """A new folder for the steps of a job, which is removed when the block ends.
+
+    Within the block, adaptive execution splits skewed joins. It can do so only where both sides
+    are shuffled for the join, so save an aggregate before joining it back to its rows. Whatever
+    must outlive the block goes through ``materialize``.
+    """
+    with temporary_folder(spark, label) as folder, settings(spark, _STEP_SETTINGS):
+        yield Workspace(folder)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new path in the shared folder. What is written there is removed when the block ends."""
+    folder = work_folder(spark, label)
+    try:
+        yield folder
+    finally:
+        files.remove_own(spark, folder)
+
+
 def measure(frame: DataFrame, **metrics: Column) -> dict[str, Any]:
     """Aggregates of all rows of a frame, from one pass without a shuffle."""
     observation = Observation()
@@ -72,5 +117,10 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def _written(frame: DataFrame, folder: str, into: SparkSession | None = None) -> DataFrame:
+    frame.write.parquet(folder)
+    return (into or frame.sparkSession).read.schema(frame.schema).parquet(folder)
+
+
 def _observed(frame: DataFrame, observation: Observation, metrics: dict[str, Column]) -> DataFrame:
     return frame.observe(observation, *(metric.alias(name) for name, metric in metrics.items()))
