@@ -1,0 +1,34 @@
+"""Groups of linked rows, for graphs in which one group may hold a large share of all nodes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tripmetrics.sources.scratch import Workspace
+
+
+def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
+    """For each ``node`` of two-column ``links``, the lowest id in its ``component``.
+
+    Those lowest nodes have no row. Every edge points from a node to a lower parent. A pass ties a
+    node's other parents to its lowest one, and lets each edge skip a generation, until only stars
+    are left. Neighbours are never gathered: minima are combined before the shuffle, and joins on
+    the centre of a large star are split.
+    """
+    node, parent, lowest, above = map(F.col, ("node", "parent", "lowest", "above"))
+    ends = links.columns
+    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    edges = edges.where(node != parent)
+    while True:
+        lowest_parents = work.save(edges.groupBy(node).agg(F.min(parent).alias("lowest")))
+        moved = (
+            edges.join(lowest_parents, "node")
+            .join(lowest_parents.toDF("lowest", "above"), "lowest", "left")
+            .groupBy(F.when(parent == lowest, node).otherwise(parent), F.coalesce(above, lowest))
+            .agg(F.bool_or((parent != lowest) | above.isNotNull()))
+            .toDF("node", "parent", "moved")
+        )
+        edges, found = work.save_with(moved, moved=F.count_if("moved"))
+        if not found["moved"]:
+            return edges.select(node, parent.alias("component"))
