@@ -57,6 +57,15 @@ class Lookup:
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def splittable(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate to be joined back to its rows, of which one key may have most.
+
+    Adaptive execution splits a crowded key among tasks only if both sides are shuffled for the
+    join. This merges no partitions, but keeps the planner from reusing those of the aggregate.
+    """
+    return aggregate.coalesce(2**31 - 1)
+
+
 def _total_bytes(frame: DataFrame) -> Column:
     widths = [_bytes_of(F.col(field.name), field.dataType) for field in frame.schema]
     return F.sum(sum(widths, WORD_BYTES))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -54,6 +56,26 @@ def rename(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(path)
 
 
+@contextmanager
+def drafted(spark: SparkSession, folder: str) -> Iterator[str]:
+    """A hidden folder to fill, which becomes the new ``folder`` if the block ends well."""
+    system, location = _resolve(spark, folder)
+    parent = system.makeQualified(location).getParent().toString()
+    draft = join(parent, f".{location.getName()}-{uuid.uuid4().hex}")
+    system.mkdirs(_resolve(spark, draft)[1])
+    try:
+        yield draft
+        rename(spark, draft, folder)
+    finally:
+        remove_own(spark, draft)
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full, escaped URI of a path, for readers that do not know Spark's default file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toUri().toASCIIString()
+
+
 def remove_own(spark: SparkSession, folder: str) -> None:
     """Remove a working folder that this run has named and made itself."""
     system, location = _resolve(spark, folder)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
@@ -78,9 +78,8 @@ class Workspace:
 def workspace(spark: SparkSession, label: str) -> Iterator[Workspace]:
     """A new folder for the steps of a job, which is removed when the block ends.
 
-    Within the block, adaptive execution splits skewed joins. It can do so only where both sides
-    are shuffled for the join, so save an aggregate before joining it back to its rows. Whatever
-    must outlive the block goes through ``materialize``.
+    Within the block, adaptive execution splits skewed joins. Whatever must outlive the block goes
+    through ``materialize``.
     """
     with temporary_folder(spark, label) as folder, settings(spark, _STEP_SETTINGS):
         yield Workspace(folder)
@@ -96,6 +95,20 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         files.remove_own(spark, folder)
 
 
+def relay(spark: SparkSession, label: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``materialize`` for a chain of steps, which releases each result once the next is written."""
+    folders: list[str] = []
+
+    def hand_over(frame: DataFrame) -> DataFrame:
+        folders.append(work_folder(spark, label))
+        written = _written(frame, folders[-1])
+        if len(folders) > 1:
+            files.remove_own(spark, folders.pop(0))
+        return written
+
+    return hand_over
+
+
 def measure(frame: DataFrame, **metrics: Column) -> dict[str, Any]:
     """Aggregates of all rows of a frame, from one pass without a shuffle."""
     observation = Observation()
