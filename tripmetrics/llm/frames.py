@@ -1,6 +1,6 @@
 """The DataFrame steps that the corpus operators share.
 
-Python sees texts in blocks of about a megabyte, so a worker's memory follows the longest single
+Python sees rows in blocks of about a megabyte, so a worker's memory follows the longest single
 text and not the size of a partition. No text is ever cut.
 """
 
@@ -32,19 +32,20 @@ def per_block(function: Callable[..., Columns], *arguments: Any) -> BlockTask:
     return lambda blocks: (function(block, *arguments) for block in blocks)
 
 
-def map_texts(rows: DataFrame, task: BlockTask, columns: str) -> DataFrame:
-    """Turn blocks of rows with a ``text`` into any number of rows with these columns."""
-    schema = to_arrow_schema(T.StructType.fromDDL(columns))
+def map_blocks(rows: DataFrame, task: BlockTask, columns: str | T.StructType) -> DataFrame:
+    """Turn blocks of rows into any number of rows with these columns."""
+    fields = T.StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    schema = to_arrow_schema(fields)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for result in task(_blocks(batches)):
             yield pa.RecordBatch.from_pydict(result, schema)
 
-    return rows.mapInArrow(run, columns)
+    return rows.mapInArrow(run, fields)
 
 
 def annotate(rows: DataFrame, task: BlockTask, columns: str, **inputs: Column) -> DataFrame:
-    """Add the columns that a task computes, row for row, from ``text`` and further ``inputs``.
+    """Add the columns that a task computes, row for row, from the named ``inputs``.
 
     They replace columns of the same names. All other columns stay in the JVM, as they are.
     """
@@ -55,12 +56,8 @@ def annotate(rows: DataFrame, task: BlockTask, columns: str, **inputs: Column) -
         for result in task(_blocks(map(pa.RecordBatch.from_struct_array, batches))):
             yield pa.RecordBatch.from_pydict(result, schema).to_struct_array()
 
-    given = F.struct(
-        F.col("text").cast("string").alias("text"),
-        *(value.alias(name) for name, value in inputs.items()),
-    )
-    computed = F.arrow_udf(run, fields)(given)
-    return rows.drop(*fields.names).select("*", F.inline(F.array(computed)))
+    given = F.struct(*(value.alias(name) for name, value in inputs.items()))
+    return rows.drop(*fields.names).select("*", F.inline(F.array(F.arrow_udf(run, fields)(given))))
 
 
 def attach(rows: DataFrame, table: DataFrame, **keys: Column) -> DataFrame:
@@ -80,9 +77,14 @@ def unused_name(stem: str) -> str:
     return f"{stem}_{uuid.uuid4().hex[:12]}"
 
 
+def text_column() -> Column:
+    """A document's text. A column that holds nothing but nulls may have been stored untyped."""
+    return F.col("text").cast("string")
+
+
 def identified_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of the rows that have an id."""
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    texts = docs.select(F.col("doc_id").cast("long"), text_column())
     return texts.where(F.col("doc_id").isNotNull())
 
 
@@ -91,8 +93,25 @@ def uniform(*keys: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
 
 
+def bounded_sample(rows: DataFrame, max_rows: int, ticket: Column) -> DataFrame:
+    """The ``max_rows`` rows with the lowest ``uniform`` tickets, in that order.
+
+    A filter comes first, so that tasks pass on little more than the sample, however many they are.
+    """
+    share = (1.2 * max_rows + 100) / max(rows.count(), 1)
+    return rows.where(ticket < share).orderBy(ticket).limit(max_rows)
+
+
 def _blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
+        sizes = sum(map(_bytes_per_row, batch.columns))
         for start, end in pairwise(run_offsets(np.cumsum(sizes) // BLOCK_BYTES)):
             yield batch.slice(start, end - start)
+
+
+def _bytes_per_row(column: pa.Array) -> np.ndarray:
+    if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+        return pc.binary_length(column).fill_null(0).to_numpy()
+    if pa.types.is_list(column.type):
+        return 8 * pc.list_value_length(column).fill_null(0).to_numpy()
+    return np.full(len(column), 8)

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tripmetrics.llm.arrays import hash_sequences, offsets_of, run_offsets, spread
 from tripmetrics.llm.components import connected_components
-from tripmetrics.llm.frames import Columns, identified_texts, map_texts, per_block
+from tripmetrics.llm.frames import Columns, identified_texts, map_blocks, per_block
 from tripmetrics.llm.words import Words
 from tripmetrics.sources.scratch import Workspace, materialize, workspace
 
@@ -148,7 +148,7 @@ def _prepare(
     """The set of every document, the sets that may have a partner, and their prefixes."""
     texts = identified_texts(docs)
     with workspace(docs.sparkSession, "screen") as screen:
-        heads = map_texts(texts, per_block(_shingle_sets, rule, True), _SET_COLUMNS)
+        heads = map_blocks(texts, per_block(_shingle_sets, rule, True), _SET_COLUMNS)
         largest = F.max(F.struct("size", "set_name", "spare", "shingles")).alias("largest")
         heads = screen.save(heads.groupBy("doc_id").agg(largest).select("doc_id", "largest.*"))
         firsts = heads.where("size > 0").groupBy("set_name", "spare")
@@ -160,7 +160,7 @@ def _prepare(
         )
         wanted = work.save(_sharing_enough(heads, firsts))
     wanted_texts = texts.join(wanted, "doc_id", "semi")
-    sets = map_texts(wanted_texts, per_block(_shingle_sets, rule, False), _SET_COLUMNS)
+    sets = map_blocks(wanted_texts, per_block(_shingle_sets, rule, False), _SET_COLUMNS)
     sets = sets.join(wanted, ["doc_id", "set_name"], "semi").dropDuplicates(["doc_id", "set_name"])
     sets = work.save(sets.select("doc_id", "size", "shingles"))
     return members, sets, work.save(adaptive_prefixes(sets, rule, work))

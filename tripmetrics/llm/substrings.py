@@ -25,8 +25,9 @@ from tripmetrics.llm.frames import (
     annotate,
     attach,
     identified_texts,
-    map_texts,
+    map_blocks,
     per_block,
+    text_column,
     unused_name,
 )
 from tripmetrics.llm.recompression import window_anchors
@@ -56,7 +57,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
     with workspace(docs.sparkSession, "passages") as work:
         suspects = _stretches_with_shared_anchors(texts, window_words, work)
         owned = (
-            map_texts(
+            map_blocks(
                 texts.join(suspects, "doc_id"),
                 per_block(_name_windows, window_words),
                 "name long, name_check long, doc_id long",
@@ -72,6 +73,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13) -> DataFra
         attach(docs, found, doc_id=F.col("doc_id").cast("long")),
         per_block(_cut, window_words),
         _CUT_COLUMNS,
+        text=text_column(),
         stretches=F.col(findings)["stretches"],
         owned=F.col(findings)["owned"],
     ).drop(findings)
@@ -81,7 +83,7 @@ def _stretches_with_shared_anchors(texts: DataFrame, width: int, work: Workspace
     """Per ``doc_id``, the ``stretches`` of window starts whose anchor another document has too."""
     with workspace(texts.sparkSession, "anchors") as steps:
         columns = "anchor long, doc_id long, start int, windows int"
-        stretches = steps.save(map_texts(texts, per_block(_anchor_stretches, width), columns))
+        stretches = steps.save(map_blocks(texts, per_block(_anchor_stretches, width), columns))
         holders = stretches.groupBy("anchor").agg((F.min("doc_id") < F.max("doc_id")).alias("many"))
         shared = steps.save(holders.where("many").select("anchor"))
         return work.save(

@@ -44,6 +44,12 @@ class Words:
         return sums_between(values, self.offsets)
 
 
+def as_strings(texts: pa.Array) -> list[str]:
+    """The texts in Python. Null is empty, and bytes that are not UTF-8 are replacement characters."""
+    contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return [content.decode(errors="replace") for content in contents]
+
+
 def hash_spans(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes, read eight at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
