@@ -8,13 +8,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmetrics.llm import bpe, warc
+from tripmetrics.llm.embeddings import embedding_near_duplicates
 from tripmetrics.llm.jaccard import jaccard_components
+from tripmetrics.llm.languages import train_language_identifier
+from tripmetrics.llm.mixing import plan_mix
+from tripmetrics.llm.quality_rules import judge_quality
 from tripmetrics.llm.substrings import remove_repeated_passages
+from tripmetrics.llm.weak_labels import train_quality_scorer
 from tripmetrics.llm.words import GAP_PATTERN
 from tripmetrics.sources import files
+from tripmetrics.sources.scratch import materialize, temporary_folder
+
+RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -33,3 +45,69 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     kept_words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), GAP_PATTERN, " "))
     digest = F.sha2(kept_words, 256).alias("kept_sha256")
     return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the embeddings with a cosine of 0.9 or more, and keep one of each group."""
+    return embedding_near_duplicates(read_table(spark, sf_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Archive all pages, and list what a reader of the archives finds for each of them."""
+
+    def page_id(headers: str) -> Column:
+        return F.col(headers)[warc.PAGE_ID_FIELD.lower()].cast("long")
+
+    with temporary_folder(spark, "archives") as folder:
+        warc.write_archives(read_table(spark, sf_dir, "pages"), folder)
+        records = materialize(warc.read_archives(spark, folder, with_payloads=False))
+    return warc.resolve_revisits(records).select(
+        page_id("headers").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page_id("original_headers").alias("refers_to"),
+    )
+
+
+def quality_by_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Judge every document by the base rules and by rules learned from the labelled ones."""
+    documents, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judge_quality(documents, labels).select("doc_id", *counts, "base_failed", "kept", "rule")
+
+
+def quality_by_weak_labels(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score every document with a classifier that has learned from heuristic votes alone."""
+    documents = read_table(spark, sf_dir, "documents")
+    return train_quality_scorer(documents).score(documents).select("doc_id", "score", "kept")
+
+
+def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
+    """The rank file in ``folder``, or else in the folder that ``TOKENIZER_DIR`` names."""
+    return bpe.Vocabulary.load(Path(folder or os.environ["TOKENIZER_DIR"]) / RANK_FILE)
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count each document's tokens, and digest their ids and the bytes that they decode to."""
+    coded = bpe.round_trip(read_table(spark, sf_dir, "documents"), default_vocabulary())
+    return coded.select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Plan a mix of one and a half times the corpus, with sources weighted 5, 2 and 1 in turn."""
+    plan = plan_mix(read_table(spark, sf_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Predict every document's language, with a quarter held out of training to measure it on."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    documents = read_table(spark, sf_dir, "documents").withColumn("held_out", held_out)
+    identified = train_language_identifier(documents.where("NOT held_out")).identify(documents)
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "rejected")
