@@ -30,9 +30,16 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def city_tables() -> str:
+def sample_tables() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def city_tables(sample_tables) -> str:
     """Three months of trips in each layout, about 26,000 and 9,000 of them."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(sample_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -91,6 +91,15 @@ def test_durations_are_predicted_far_better_than_by_the_median(spark, city_table
     assert (found.trip_duration_min - found.predicted_min).abs().mean() <= 0.5 * baseline
 
 
+def test_reported_errors_and_baselines_are_those_worked_by_hand(spark):
+    known = [report(minutes=n, dolocationid=to) for n, to in [(5, 3), (10, 3), (60, 4)]]
+    later = [report(minutes=n, dolocationid=to) for n, to in [(20, 3), (40, 4), (30, 4), (30, 5)]]
+    training, trips = made_up.trips(spark, known), made_up.trips(spark, later)
+    guessed = trips.withColumns({"predicted_min": F.lit(30.0), "predicted_location_id": F.lit(4)})
+    assert duration.evaluate(guessed, training) == {"error": 5, "baseline_error": 20}
+    assert destination.evaluate(guessed, training) == {"hit_rate": 0.5, "baseline_hit_rate": 0.25}
+
+
 @pytest.mark.parametrize("known", [0, 1, 3])
 def test_odd_trips_get_a_duration_however_little_was_learnt(spark, tmp_path, known):
     training = made_up.trips(spark, [report(minutes=n + 5) for n in range(known)], made_up.GPS)
@@ -120,6 +129,37 @@ def test_unseen_locations_get_a_probability_even_if_only_cash_was_seen(spark, tm
     assert [0 <= trip.card_probability <= 0.5 for trip in scored.collect()] == [True, True]
 
 
+def test_origins_with_far_apart_ids_are_learnt_apart(spark, tmp_path):
+    known = [report(pulocationid=1), report(pulocationid=1025, payment_type=2)] * 50
+    payment.train(made_up.trips(spark, known), f"{tmp_path}/model")
+    later = made_up.trips(spark, [report(pulocationid=origin) for origin in (1, 1025, 2049)])
+    scored = payment.predict(later, f"{tmp_path}/model").orderBy("pulocationid")
+    card, cash, unseen = (trip.card_probability for trip in scored.collect())
+    assert card > 0.8 and cash < 0.2 and unseen == pytest.approx(0.5, abs=0.05)
+
+
+def test_a_rare_origin_moves_to_its_own_destination_by_evidence(spark, tmp_path):
+    known = [report(pulocationid=100, dolocationid=to) for to in [4, 4, *range(10, 18)] * 50]
+    for trips in (1, 10, 19, 20):
+        known += [report(pulocationid=trips, dolocationid=200 + trips)] * trips
+    destination.train(made_up.trips(spark, known), f"{tmp_path}/model")
+    later = made_up.trips(spark, [report(pulocationid=origin) for origin in (1, 10, 19, 20)])
+    scored = destination.predict(later, f"{tmp_path}/model").orderBy("pulocationid")
+    assert [trip.predicted_location_id for trip in scored.collect()] == [4, 210, 219, 220]
+
+
+def test_anomaly_scores_change_smoothly_with_the_size_of_a_band(spark, tmp_path):
+    long_trip, scores = report(minutes=30, trip_distance=15.0, fare_amount=30.0), []
+    for alike in (5, 49, 50):
+        training = made_up.trips(spark, [report()] * 1000 + [long_trip] * alike, made_up.GPS)
+        anomalies.train(training, f"{tmp_path}/{alike}")
+        scored = anomalies.score(
+            made_up.trips(spark, [long_trip], made_up.GPS), f"{tmp_path}/{alike}"
+        )
+        scores.append(scored.first().anomaly_score)
+    assert scores[0] > scores[1] > scores[2] > 0.97 * scores[1]
+
+
 def test_destinations_are_hit_more_often_than_by_naming_the_commonest(spark, city_tables):
     earlier = view(city_tables, "routed WHERE pickup_date < '2024-03-11'").dolocationid
     found = predictions.predict_destination(spark, city_tables).toPandas()
@@ -138,7 +178,9 @@ def test_a_destination_depends_on_origin_and_time_with_a_fallback(spark, tmp_pat
     assert [trip.predicted_location_id for trip in scored.collect()] == [2, 3, 4]
 
 
-def test_the_forecast_beats_each_zones_mean(spark, city_tables):
+@pytest.mark.parametrize(("scale", "bound"), [("sf0.01", 1.0), ("sf0.1", 0.9)])
+def test_the_forecast_beats_each_zones_mean(spark, sample_tables, scale, bound):
+    city_tables = str(sample_tables / scale)
     gold = view(city_tables, "gold WHERE pickup_date BETWEEN '2024-01-01' AND '2024-03-31'")
     is_past = gold.pickup_datetime < "2024-03-25"
     means = gold[is_past].pickup_zone.value_counts() / (12 * 168)
@@ -148,7 +190,7 @@ def test_the_forecast_beats_each_zones_mean(spark, city_tables):
     busy = found[found.actual_trips > 0].set_index(["pickup_zone", "hour_start"]).actual_trips
     assert busy.to_dict() == actual.to_dict()
     baseline = ((found.actual_trips - found.pickup_zone.map(means)) ** 2).mean()
-    assert ((found.actual_trips - found.forecast_trips) ** 2).mean() < baseline
+    assert ((found.actual_trips - found.forecast_trips) ** 2).mean() < bound**2 * baseline
 
 
 def test_a_steady_week_is_forecast_as_it_was_whatever_then_happens(spark):
@@ -156,7 +198,12 @@ def test_a_steady_week_is_forecast_as_it_was_whatever_then_happens(spark):
     past = [report(monday - timedelta(weeks=back)) for back in (1, 2, 3, 13)] * 4
     week = forecast.forecast_week(in_one_zone(spark, past + [report(monday)] * 50), "2024-03-25")
     (busy,) = week.where("forecast_trips > 0").collect()
-    assert busy == ("Oeste", made_up.at("2024-03-25 09:00"), 50, pytest.approx(4))
+    assert busy[:4] == ("Oeste", made_up.at("2024-03-25 09:00"), 50, pytest.approx(4))
+    level = 12 / (12 * 168)
+    squares = {"error": 46**2, "baseline_error": (50 - level) ** 2 + 167 * level**2}
+    assert forecast.evaluate(week) == pytest.approx(
+        {n: (s / 168) ** 0.5 for n, s in squares.items()}
+    )
 
 
 def test_stands_lie_at_the_mean_of_their_nearest_pickups(spark, city_tables):

@@ -8,12 +8,14 @@ come from quantiles, so the faults in the training trips do not distort them.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.geo import straight_km
+from tripmetrics.models.settings import load_settings, save_settings
 from tripmetrics.operators.joins import Lookup
 
 # A trip is suspect beyond this many standard deviations.
@@ -24,14 +26,16 @@ _LOW, _HIGH = 0.1, 0.9
 _DEVIATIONS_AWAY = NormalDist().inv_cdf(_HIGH)
 # A strict tariff leaves almost no spread, yet being a few percent off it is no sign of fraud.
 _MIN_DEVIATION = 0.1
-# A length band with fewer values than this is judged by the norms of all trips.
-_MIN_BAND_TRIPS = 50
-# Bands double in length. The first ends at 1 km and the last starts at 32 km.
-_BANDS = (-1, 5)
+# A length band's own norms count as much as those of all trips once it has this many values.
+_BAND_PRIOR_VALUES = 10
+_NORM_FIELDS = ("median", "below", "above")
 
 
-def train(trips: DataFrame, model_path: str) -> None:
-    """Learn the norms from cleaned trips with coordinates and save them under a new path."""
+def train(trips: DataFrame, model_path: str, km_range: Sequence[float] = (0.5, 32.0)) -> None:
+    """Learn the norms from cleaned trips with coordinates and save them under a new path.
+
+    Length bands double in size. Trips beyond ``km_range`` are in the bands of its ends.
+    """
     relations = _relations()
     norms = []
     for name in relations:
@@ -41,11 +45,11 @@ def train(trips: DataFrame, model_path: str) -> None:
             F.greatest(spread / _DEVIATIONS_AWAY, F.lit(_MIN_DEVIATION)).alias(side)
             for side, spread in spreads.items()
         ]
-        norm = F.struct(quantiles[1].alias("median"), *deviations)
-        trusted = (F.count(name) >= _MIN_BAND_TRIPS) | (F.grouping("_band") == 1)
-        norms.append(F.when(trusted, norm).alias(name))
-    examples = trips.withColumns({**relations, "_band": _band()})
+        values = F.count(name).alias("values")
+        norms.append(F.struct(quantiles[1].alias("median"), *deviations, values).alias(name))
+    examples = trips.withColumns({**relations, "_band": _band(km_range)})
     examples.rollup("_band").agg(F.struct(*norms).alias("_norms")).write.parquet(model_path)
+    save_settings(trips.sparkSession, model_path, km_range=km_range)
 
 
 def score(trips: DataFrame, model_path: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -56,10 +60,11 @@ def score(trips: DataFrame, model_path: str, threshold: float = DEFAULT_THRESHOL
     """
     norms = trips.sparkSession.read.parquet(model_path)
     overall = norms.where(F.isnull("_band")).select("_norms").scalar()
-    banded = Lookup.measured(norms).join_to(trips.withColumn("_band", _band()), ["_band"])
+    band = _band(**load_settings(trips.sparkSession, model_path))
+    banded = Lookup.measured(norms).join_to(trips.withColumn("_band", band), ["_band"])
     deviations, signals = {}, []
     for name, value in _relations().items():
-        norm = F.coalesce(f"_norms.{name}", f"_overall.{name}")
+        norm = _blended(F.col(f"_norms.{name}"), F.col(f"_overall.{name}"))
         gap = value - norm["median"]
         deviations[f"_{name}"] = gap / F.when(gap > 0, norm["above"]).otherwise(norm["below"])
         off = F.col(f"_{name}")
@@ -79,6 +84,15 @@ def score(trips: DataFrame, model_path: str, threshold: float = DEFAULT_THRESHOL
     )
 
 
+def _blended(own: Column, overall: Column) -> dict[str, Column]:
+    """A band's norm, drawn the further towards that of all trips the fewer values it rests on."""
+    trust = own["values"] / (own["values"] + _BAND_PRIOR_VALUES)
+    return {
+        name: overall[name] + F.coalesce(trust * (own[name] - overall[name]), F.lit(0.0))
+        for name in _NORM_FIELDS
+    }
+
+
 def _relations() -> dict[str, Column]:
     """Logarithms of ratios. The detour is null without two clearly different points in the city."""
     metered, straight = F.col("trip_distance_km"), straight_km()
@@ -89,6 +103,6 @@ def _relations() -> dict[str, Column]:
     }
 
 
-def _band() -> Column:
-    first, last = map(F.lit, _BANDS)
-    return F.least(F.greatest(F.floor(F.log2("trip_distance_km")), first), last)
+def _band(km_range: Sequence[float]) -> Column:
+    shortest, longest = map(F.lit, km_range)
+    return F.floor(F.log2(F.least(F.greatest("trip_distance_km", shortest), longest)))

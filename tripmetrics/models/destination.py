@@ -1,8 +1,9 @@
 """Predicts at pickup where a trip will end, from its origin and the time of day.
 
 The model is a table of the likeliest destination per origin and time band. Few trips tell little
-about a route's timing, so it is blended with the timing of all trips to the same destination. Rows
-with a null origin hold the city-wide choice, for origins that are rare or were never seen.
+about a route's timing, so it is blended with the timing of all trips to the same destination.
+Likewise every origin starts out with a few trips that go where the whole city's do, and its own
+outweigh those as they grow. Rows with a null origin hold the choice from these few trips alone.
 """
 
 from __future__ import annotations
@@ -13,18 +14,19 @@ from pyspark.sql import functions as F
 from tripmetrics.conventions import ROUTE
 from tripmetrics.operators.joins import Lookup
 from tripmetrics.operators.routes import on_routes
+from tripmetrics.sources.scratch import materialize
 
 _BAND_HOURS = 3
 # A route's own timing counts as much as its destination's once it has this many trips.
 _TIMING_PRIOR_TRIPS = 30
-# An origin gets choices of its own once it has this many trips.
-_MIN_ORIGIN_TRIPS = 20
+# An origin's own trips count as much as the city's habits once it has this many.
+_ORIGIN_PRIOR_TRIPS = 20
 
 
 def train(trips: DataFrame, model_path: str) -> None:
     """Build the table from cleaned trips and save it under a new path."""
     per_band = F.array(*(F.count_if(_band() == band) for band in range(24 // _BAND_HOURS)))
-    routes = (
+    routes = materialize(
         on_routes(trips)
         .groupingSets([list(ROUTE), ["dolocationid"]], *ROUTE)
         .agg(F.count("*").alias("on_route"), per_band.alias("per_band"))
@@ -34,12 +36,14 @@ def train(trips: DataFrame, model_path: str) -> None:
     usual_timing = F.sum("in_band").over(arriving) / F.sum("on_route").over(arriving)
     on_route, prior = F.col("on_route"), _TIMING_PRIOR_TRIPS
     expected = on_route * (F.col("in_band") + prior * usual_timing) / (on_route + prior)
-    likeliest = F.max_by("dolocationid", F.struct("expected", -F.col("dolocationid")))
+    city_wide = F.isnull("pulocationid")
+    all_trips = routes.where(city_wide).agg(F.sum("in_band")).first()[0] or 1
+    city_share = F.max(F.when(city_wide, F.col("in_band"))).over(arriving) / all_trips
+    score = F.when(city_wide, 0).otherwise(expected) + _ORIGIN_PRIOR_TRIPS * city_share
     (
-        routes.withColumn("expected", expected)
+        routes.withColumn("score", score)
         .groupBy("pulocationid", "_band")
-        .agg(likeliest.alias("choice"), F.sum(on_route).alias("trips"))
-        .where(F.isnull("pulocationid") | (F.col("trips") >= _MIN_ORIGIN_TRIPS))
+        .agg(F.max(F.struct("score", (-F.col("dolocationid")).alias("negated_id"))).alias("choice"))
         .write.parquet(model_path)
     )
 
@@ -52,7 +56,8 @@ def predict(trips: DataFrame, model_path: str) -> DataFrame:
     anywhere = table.where(F.isnull("pulocationid")).select("_band", F.col("choice").alias("_any"))
     scored = own.join_to(trips.withColumn("_band", _band()), ["pulocationid", "_band"])
     scored = Lookup(anywhere, choices.max_bytes).join_to(scored, ["_band"])
-    return scored.select(*trips.columns, F.coalesce("_own", "_any").alias("predicted_location_id"))
+    likeliest = -F.greatest("_own", "_any")["negated_id"]
+    return scored.select(*trips.columns, likeliest.alias("predicted_location_id"))
 
 
 def evaluate(predicted: DataFrame, training: DataFrame) -> dict[str, float | None]:

@@ -7,6 +7,7 @@ stretch a trip by a factor. It is solved from the normal equations, after one pa
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
@@ -16,29 +17,33 @@ from tripmetrics.conventions import CITY_LATITUDES, CITY_LONGITUDES, MAX_TRIP_MI
 from tripmetrics.functions import geo
 from tripmetrics.functions.clock import is_weekend
 from tripmetrics.models.features import Category, Features
+from tripmetrics.models.settings import load_settings, save_settings
 
 # What is predicted when there has been nothing to learn from.
 _UNTRAINED_MINUTES = 15
-# Distances outside this range are treated as its ends.
-_KM_RANGE = (0.1, 100.0)
 # The city is divided into this many districts per axis.
 _DISTRICTS = 6
 # Trips are summarised in bins of this width in the logarithm of their distance.
 _BIN_WIDTH = 0.5
 
 
-def train(trips: DataFrame, model_path: str) -> None:
-    """Fit the model to cleaned trips and save it under a new path."""
-    features = _features()
+def train(trips: DataFrame, model_path: str, km_range: Sequence[float] = (0.1, 100.0)) -> None:
+    """Fit the model to cleaned trips and save it under a new path.
+
+    Distances beyond ``km_range`` count as its ends, so that faulty meters do not bend the curve.
+    """
+    features = _features(km_range)
     bins = [F.rint(features.numbers[name] / _BIN_WIDTH) for name in ("log_km", "overrun")]
     label, prior = F.log("trip_duration_min"), math.log(_UNTRAINED_MINUTES)
     regression = LinearRegression(solver="normal", weightCol="weight", regParam=1e-3)
     regression.fit(features.examples(trips, label, bins, [prior])).save(model_path)
+    save_settings(trips.sparkSession, model_path, km_range=km_range)
 
 
 def predict(trips: DataFrame, model_path: str) -> DataFrame:
     """Add ``predicted_min`` from a saved model, also for trips with bad or missing points."""
-    minutes = F.exp(_features().score(LinearRegressionModel.load(model_path)))
+    features = _features(**load_settings(trips.sparkSession, model_path))
+    minutes = F.exp(features.score(LinearRegressionModel.load(model_path)))
     return trips.withColumn("predicted_min", F.least(minutes, F.lit(float(MAX_TRIP_MINUTES))))
 
 
@@ -53,8 +58,8 @@ def evaluate(predicted: DataFrame, training: DataFrame) -> dict[str, float | Non
     return errors.first().asDict()
 
 
-def _features() -> Features:
-    shortest, longest = map(F.lit, _KM_RANGE)
+def _features(km_range: Sequence[float]) -> Features:
+    shortest, longest = map(F.lit, km_range)
     log_km = F.log(F.least(F.greatest("trip_distance_km", shortest), longest))
     # A meter that shows several times the straight line is more often faulty than right.
     overrun = F.greatest(log_km - F.log(3 * F.nullif(geo.straight_km(), F.lit(0)) + 1), F.lit(0.0))

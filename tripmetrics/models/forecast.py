@@ -23,6 +23,7 @@ def forecast_week(trips: DataFrame, first_date: str, history_weeks: int = 12) ->
 
     Only the ``history_weeks`` before that date are learnt from, and only zones with trips in them
     are forecast. A history that starts later is averaged over the weeks it does reach into.
+    ``baseline_trips`` is the zone's mean over all hours of the ``history_weeks``, empty ones too.
     """
     start, pickup = clock.wall_clock(first_date), F.col("pickup_datetime")
     week = clock.seconds_interval(clock.WEEK)
@@ -64,16 +65,15 @@ def forecast_week(trips: DataFrame, first_date: str, history_weeks: int = 12) ->
     )
     seen, expected = (F.sum(name).over(alike) + _PRIOR_TRIPS for name in ("past", "expected"))
     forecast = F.col("expected") / F.col("weeks") * seen / expected
-    return hours.select(
-        "pickup_zone", "hour_start", "actual_trips", forecast.alias("forecast_trips")
-    )
+    baseline = F.col("zone_trips") / (history_weeks * HOURS_PER_WEEK)
+    guesses = (forecast.alias("forecast_trips"), baseline.alias("baseline_trips"))
+    return hours.select("pickup_zone", "hour_start", "actual_trips", *guesses)
 
 
 def evaluate(forecast: DataFrame) -> dict[str, float | None]:
-    """The root mean squared error, beside that of each zone's volume spread evenly over a week."""
-    level = F.avg("forecast_trips").over(Window.partitionBy("pickup_zone"))
+    """The root mean squared error of the forecast, beside that of the baseline."""
     errors = [
         F.sqrt(F.avg((F.col("actual_trips") - F.col(guess)) ** 2)).alias(name)
-        for name, guess in {"error": "forecast_trips", "baseline_error": "level"}.items()
+        for name, guess in {"error": "forecast_trips", "baseline_error": "baseline_trips"}.items()
     ]
-    return forecast.withColumn("level", level).agg(*errors).first().asDict()
+    return forecast.agg(*errors).first().asDict()

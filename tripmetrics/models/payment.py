@@ -6,22 +6,23 @@ summary whose size does not grow with the trips.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.conventions import CARD, CASH
 from tripmetrics.functions.clock import is_weekend
 from tripmetrics.models.features import Category, Features
-from tripmetrics.sources.scratch import materialize_with
+from tripmetrics.models.settings import load_settings, save_settings
+from tripmetrics.operators.joins import Lookup
+from tripmetrics.sources import files
+from tripmetrics.sources.scratch import materialize, materialize_with
 
 # Precision of the normal prior on each coefficient. It tempers locations with few trips.
 _PRIOR_PRECISION = 3.0
-# Locations whose ids differ by a multiple of this share a coefficient.
-_ORIGIN_SLOTS = 1024
-# Parties of this size and larger count as one kind.
-_LARGE_PARTY = 7
 
 
 def card_or_cash(trips: DataFrame) -> DataFrame:
@@ -30,11 +31,27 @@ def card_or_cash(trips: DataFrame) -> DataFrame:
     return trips.where(payment.isin(CARD, CASH)).withColumn("paid_by_card", payment == CARD)
 
 
-def train(trips: DataFrame, model_path: str) -> None:
-    """Fit the model to the cleaned trips paid by card or cash, and save it under a new path."""
-    features, label = _features(), F.col("paid_by_card").cast("double")
+def train(
+    trips: DataFrame,
+    model_path: str,
+    fare_range: Sequence[float] = (1.0, 200.0),
+    large_party: int = 7,
+) -> None:
+    """Fit the model to the cleaned trips paid by card or cash, and save it under a new path.
+
+    Every origin that occurs gets a coefficient, and unseen ones share one with the null origin.
+    Fares beyond ``fare_range`` count as its ends, and parties from ``large_party`` up as one size.
+    """
+    trips, label = card_or_cash(trips), F.col("paid_by_card").cast("double")
+    slot = F.row_number().over(Window.orderBy("pulocationid")) - 1
+    origins = materialize(
+        trips.select("pulocationid").dropna().distinct().withColumn("_origin", slot)
+    )
+    settings = {"origins": origins.count(), "fare_range": fare_range, "large_party": large_party}
+    features = _features(**settings)
     bins = [label, *features.numbers.values()]
-    examples = features.examples(card_or_cash(trips), label, bins, prior_labels=[0.0, 1.0])
+    indexed = Lookup.measured(origins).join_to(trips, ["pulocationid"])
+    examples = features.examples(indexed, label, bins, prior_labels=[0.0, 1.0])
     regression = LogisticRegression(
         weightCol="weight",
         regParam=_PRIOR_PRECISION / examples.agg(F.sum("weight")).first()[0],
@@ -42,12 +59,17 @@ def train(trips: DataFrame, model_path: str) -> None:
         tol=1e-4,
     )
     regression.fit(examples).save(model_path)
+    origins.write.parquet(files.join(model_path, "origins"))
+    save_settings(trips.sparkSession, model_path, **settings)
 
 
 def predict(trips: DataFrame, model_path: str) -> DataFrame:
     """Add ``card_probability`` from a saved model, also for null and unseen locations."""
-    log_odds = _features().score(LogisticRegressionModel.load(model_path))
-    return trips.withColumn("card_probability", 1 / (1 + F.exp(-log_odds)))
+    spark, model = trips.sparkSession, LogisticRegressionModel.load(model_path)
+    log_odds = _features(**load_settings(spark, model_path)).score(model)
+    origins = Lookup.measured(spark.read.parquet(files.join(model_path, "origins")))
+    probability = (1 / (1 + F.exp(-log_odds))).alias("card_probability")
+    return origins.join_to(trips, ["pulocationid"]).select(*trips.columns, probability)
 
 
 def evaluate(predicted: DataFrame) -> dict[str, float | None]:
@@ -61,15 +83,16 @@ def evaluate(predicted: DataFrame) -> dict[str, float | None]:
     return {"area_under_roc": evaluator.evaluate(counts) if found["classes"] == 2 else None}
 
 
-def _features() -> Features:
+def _features(origins: int, fare_range: Sequence[float], large_party: int) -> Features:
     """The tip is left out, as only card trips record one."""
-    log_fare = F.log(F.least(F.greatest("fare_amount", F.lit(1.0)), F.lit(200.0)))
+    lowest, highest = map(F.lit, fare_range)
+    log_fare = F.log(F.least(F.greatest("fare_amount", lowest), highest))
     return Features(
         numbers={"log_fare": F.rint(log_fare * 4) / 4},
         categories={
-            "party": Category(F.least("passenger_count", F.lit(_LARGE_PARTY)) - 1, _LARGE_PARTY),
+            "party": Category(F.least("passenger_count", F.lit(large_party)) - 1, large_party),
             "weekend": Category(is_weekend(), 2),
             "time_band": Category(F.floor(F.col("hour_of_day") / 6), 4),
-            "origin": Category(F.pmod("pulocationid", F.lit(_ORIGIN_SLOTS)), _ORIGIN_SLOTS),
+            "origin": Category(F.col("_origin"), max(origins, 1)),
         },
     )

@@ -57,8 +57,9 @@ def predict_destination(
     model = work_folder(spark, "destination-model")
     destination.train(earlier, model)
     predicted = destination.predict(later, model)
+    predicted = materialize(predicted.select(*REPORT_COLUMNS, *ROUTE, "predicted_location_id"))
     log.info("destination model %s: %s", model, destination.evaluate(predicted, earlier))
-    return predicted.select(*REPORT_COLUMNS, *ROUTE, "predicted_location_id")
+    return predicted
 
 
 def forecast_zone_demand(
@@ -68,7 +69,7 @@ def forecast_zone_demand(
     trips = SourceTables(spark, data_dir).trips("pickup")
     week = materialize(forecast.forecast_week(trips, from_date))
     log.info("demand forecast from %s: %s", from_date, forecast.evaluate(week))
-    return week
+    return week.drop("baseline_trips")
 
 
 def cluster_pickup_points(spark: SparkSession, data_dir: str) -> DataFrame:
