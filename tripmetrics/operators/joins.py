@@ -13,7 +13,10 @@ from tripmetrics.functions.columns import ColumnLike, each_below
 from tripmetrics.sources.scratch import materialize_with, measure
 
 MAX_BROADCAST_BYTES = 64 * 2**20
-SALTS = 32
+
+# A crowded key gets a salt for every so many shuffle partitions. Too few salts would collide.
+PARTITIONS_PER_SALT = 4
+MIN_SALTS = 32
 
 # What Spark's row format spends on a row's header and on each field.
 WORD_BYTES = 8
@@ -42,16 +45,18 @@ class Lookup:
         return Lookup(self.frame.select(*columns), self.max_bytes)
 
     def join_to(
-        self, rows: DataFrame, on: Sequence[str], how: str = "left", salts: int = SALTS
+        self, rows: DataFrame, on: Sequence[str], how: str = "left", salts: int | None = None
     ) -> DataFrame:
         """Join ``rows`` to this table: inner, left, semi or anti.
 
-        A small table is broadcast and ``rows`` stay where they are. A larger one is copied once
-        per salt, so that the rows of a crowded key are shared among that many tasks. One salt is
-        enough where no key repeats in ``rows``.
+        A small table is broadcast and ``rows`` stay where they are. A larger one is copied once per
+        salt, so that the rows of a crowded key are shared among that many tasks. By default they
+        follow the width of the shuffle. One is enough where no key repeats in ``rows``.
         """
         if self.max_bytes <= MAX_BROADCAST_BYTES:
             return rows.join(F.broadcast(self.frame), list(on), how)
+        width = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = salts or max(MIN_SALTS, width // PARTITIONS_PER_SALT)
         salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), salts))
         copies = self.frame.withColumn("_salt", each_below(salts))
         return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -15,12 +15,9 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmetrics.functions.columns import as_rows
 from tripmetrics.operators.graphs import ready_for_loop
 from tripmetrics.sources.scratch import cached, materialize, materialize_with
 
-# The extra node that every jump of the walk passes through. No real node may have its id.
-_HUB = -(2**63)
 _STEPS_PER_PASS = 8
 _PASSES_BLENDED = 4
 
@@ -31,14 +28,17 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     With probability ``damping`` the walk follows an edge, chosen by its ``weight``. Otherwise, and
     always where no edge starts, it jumps to any node. The loop ends when a whole pass moves no more
     than ``tolerance`` of the total.
+
+    Jumps bring every node the same mass. Fixing that at 1, and scaling the visits to shares only at
+    the end, gives the same ranks without any key or sum that all nodes would have to meet in.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     moves = ready_for_loop(_walk_moves(materialize(edges), damping))
-    history = moves.where(F.col("source") == _HUB).selectExpr(
-        "target AS node", "array(chance) AS ranks", "array(0D) AS changes"
+    history = moves.where("chance = 0").selectExpr(
+        "target AS node", "array(1D) AS ranks", "array(0D) AS changes"
     )
-    is_real, rank, changes = F.col("node") != _HUB, F.col("ranks")[0], F.col("changes")
+    rank, changes = F.col("ranks")[0], F.col("changes")
     blend, depth, max_depth, moved = [1.0], 0, _PASSES_BLENDED, math.inf
     # Kept partitioned by source, so that a step shuffles only the summed ranks and not the edges.
     with cached(moves.repartition("source")) as moves:
@@ -48,16 +48,16 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
             history, found = materialize_with(
                 _after_pass(moves, history, blend),
                 moved=F.sum(F.abs(changes[0])),
-                on_nodes=F.sum(F.when(is_real, rank)),
+                total=F.sum(rank),
                 products=F.array(*products),
             )
-            if not found["on_nodes"] or found["moved"] <= tolerance:
+            if not found["total"] or found["moved"] <= tolerance * found["total"]:
                 break
             if found["moved"] > damping * moved:
                 # Blending has stopped helping, whereas plain repetition is certain to converge.
                 max_depth = 1
             blend, moved = _best_blend(np.reshape(found["products"], (depth, -1))), found["moved"]
-    shares = history.where(is_real).select("node", (rank / found["on_nodes"]).alias("rank"))
+    shares = history.select("node", (rank / found["total"]).alias("rank"))
     return materialize(shares, edges.sparkSession)
 
 
@@ -65,7 +65,7 @@ def _after_pass(moves: DataFrame, history: DataFrame, blend: Sequence[float]) ->
     """Walk on from a blend of each node's ``ranks``. These and ``changes`` run latest first."""
     blended = sum(F.col("ranks")[age] * share for age, share in enumerate(blend))
     start = history.withColumn("start", blended)
-    walked, arriving = start.select("node", "start"), F.sum(F.col("rank") * F.col("chance"))
+    walked, arriving = start.select("node", "start"), 1 + F.sum(F.col("rank") * F.col("chance"))
     for _ in range(_STEPS_PER_PASS):
         sent = moves.join(walked.toDF("source", "rank").hint("shuffle_hash"), "source")
         walked = sent.groupBy("target").agg(arriving)
@@ -87,23 +87,8 @@ def _best_blend(products: np.ndarray) -> list[float]:
 
 
 def _walk_moves(edges: DataFrame, damping: float) -> DataFrame:
-    """The walk's moves and the ``chance`` of each, with jumps routed through the hub.
-
-    That takes two moves per node instead of one per pair, and leaves the proportions between real
-    nodes as they are. The hub keeps half of what it holds, so that the walk cannot oscillate.
-    """
+    """The ``chance`` of each edge, and per node a move of chance 0 that keeps it in the sums."""
     leaving = F.sum("weight").over(Window.partitionBy("source"))
     follow = edges.select("source", "target", (damping * F.col("weight") / leaving).alias("chance"))
-    sightings = [
-        {"node": F.col("source"), "jumps": 1 - damping},
-        {"node": F.col("target"), "jumps": 1.0},
-    ]
-    nodes = edges.select(as_rows(sightings)).groupBy("node").agg(F.min("jumps").alias("jumps"))
-    share = 0.5 / max(nodes.count(), 1)
-    jumps = [
-        {"source": F.col("node"), "target": _HUB, "chance": F.col("jumps")},
-        {"source": _HUB, "target": F.col("node"), "chance": share},
-        {"source": _HUB, "target": _HUB, "chance": share},
-    ]
-    by_move = nodes.select(as_rows(jumps)).groupBy("source", "target")
-    return follow.unionByName(by_move.agg(F.sum("chance").alias("chance")))
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    return follow.where("chance > 0").union(nodes.selectExpr("node", "node AS target", "0D"))
