@@ -3,37 +3,38 @@
 from __future__ import annotations
 
 import itertools
+from pathlib import Path
 
 import pytest
 
 from tests import made_up
 from tests.made_up import report, update, write_csv, write_parquet
+from tests.stops import stop_after
 from tripmetrics import schemas
 from tripmetrics.plans import corrections, history
-from tripmetrics.sources.dated_table import DatedTable
-from tripmetrics.sources.journal import Journal
+from tripmetrics.sources import partitions
 
 
 def trips_per_date(spark, path: str) -> dict[str, int]:
-    counts = DatedTable(spark, path).read().groupBy("pickup_date").count()
+    counts = spark.read.parquet(path).groupBy("pickup_date").count()
     return {str(day): count for day, count in counts.collect()}
 
 
-def stop(*_arguments, **_changes):
-    raise InterruptedError
+def data_files(table: str, partition: str = "*=*") -> set[Path]:
+    return set(Path(table).glob(f"{partition}/**/*.parquet"))
 
 
-def test_a_delivery_is_loaded_once_even_if_its_first_run_stopped(spark, tmp_path, monkeypatch):
+def test_a_delivery_is_loaded_once_even_if_its_first_run_stopped(spark, tmp_path):
     silver = f"{tmp_path}/silver"
     first = write_parquet(tmp_path / "a", [report(), report(fare_amount=0.0)])
     late = write_parquet(tmp_path / "b", [report(), report("2024-01-02")])
     history.load_delivery(spark, first, silver, "first")
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Journal, "record", stop)
+    with stop_after(partitions, "append_rows"):
         history.load_delivery(spark, late, silver, "late")
-    assert trips_per_date(spark, silver) == {"2024-01-01": 1}
+    # As if the stop had come before the last of its files was moved into place.
+    data_files(silver, "*-02").pop().unlink()
 
-    assert history.load_delivery(spark, late, silver, "late").rows_out == 2
+    assert history.load_delivery(spark, late, silver, "late").rows_out == 1
     assert history.load_delivery(spark, late, silver, "late").details["skipped"]
     assert trips_per_date(spark, silver) == {"2024-01-01": 2, "2024-01-02": 1}
 
@@ -42,17 +43,41 @@ def test_a_backfill_replaces_its_dates_and_no_others(spark, tmp_path):
     silver = f"{tmp_path}/silver"
     days = [report(f"2024-01-0{day} 23:59:59.5") for day in (1, 2, 3, 4)]
     history.load_delivery(spark, write_parquet(tmp_path / "first", days), silver, "first")
-    before = DatedTable(spark, silver).writes
+    outside = data_files(silver, "*-0[14]")
     complete = write_parquet(tmp_path / "complete", [days[0], days[2], days[3]] * 2)
     for _ in range(2):
         history.backfill(spark, complete, silver, "2024-01-02", "2024-01-03")
         assert trips_per_date(spark, silver) == {"2024-01-01": 1, "2024-01-03": 2, "2024-01-04": 1}
-    after = DatedTable(spark, silver).writes
-    assert all(after[day] == before[day] for day in ("2024-01-01", "2024-01-04"))
+    assert data_files(silver, "*-0[14]") == outside
     with pytest.raises(ValueError, match="lies after"):
         history.backfill(spark, complete, silver, "2024-01-03", "2024-01-02")
 
 
+def test_a_delivery_that_a_backfill_has_seen_is_not_doubled(spark, tmp_path):
+    silver = f"{tmp_path}/silver"
+    first = write_parquet(tmp_path / "raw" / "a", [report()])
+    history.load_delivery(spark, first, silver, "first")
+    late = write_parquet(tmp_path / "raw" / "c", [report(), report("2024-01-02")])
+    history.backfill(spark, f"{tmp_path}/raw", silver, "2024-01-01", "2024-01-01")
+    history.load_delivery(spark, late, silver, "late")
+    history.load_delivery(spark, write_parquet(tmp_path / "raw" / "d", [report()]), silver, "last")
+    assert trips_per_date(spark, silver) == {"2024-01-01": 3, "2024-01-02": 1}
+
+
+def test_compacting_merges_only_scattered_dates_and_only_once(spark, tmp_path):
+    silver = f"{tmp_path}/silver"
+    for name, extra in {"a": [report("2024-01-02")], "b": [], "c": [], "d": []}.items():
+        history.load_delivery(
+            spark, write_parquet(tmp_path / name, [report()] * 5 + extra), silver, name
+        )
+    rows, untouched = sorted(spark.read.parquet(silver).collect()), data_files(silver, "*-02")
+    assert history.compact(spark, silver, rows_per_file=10).rows_out == 20
+    merged = data_files(silver)
+    assert untouched < merged and len(merged) <= 3
+    assert history.compact(spark, silver, rows_per_file=10).rows_out == 0
+    assert (data_files(silver), sorted(spark.read.parquet(silver).collect())) == (merged, rows)
+
+
 def test_rezoning_changes_only_zones_and_only_the_months_it_must(spark, tmp_path):
     gold = f"{tmp_path}/gold"
     near = {"longitude": -74.13, "latitude": 40.72}
@@ -63,16 +88,16 @@ def test_rezoning_changes_only_zones_and_only_the_months_it_must(spark, tmp_path
     ]
     raw = write_parquet(tmp_path / "raw", rows, made_up.GPS)
     history.build_gold_history(spark, [raw], write_csv(tmp_path / "old.csv", made_up.ZONES), gold)
-    before = DatedTable(spark, gold)
+    before = spark.read.parquet(gold).select(schemas.SILVER.names).collect()
+    january = data_files(gold, "*=2024-01-01")
     wider = [zone | {"min_longitude": zone["min_longitude"] - 0.02} for zone in made_up.ZONES]
 
     moves = history.rezone(spark, gold, write_csv(tmp_path / "new.csv", wider))
-    after = DatedTable(spark, gold)
+    after = spark.read.parquet(gold)
     assert moves.collect() == [("Oeste", "Aeropuerto", 1, 10.0)]
-    assert after.read(["2024-03-01"]).first().dropoff_zone == "Aeropuerto"
-    assert after.writes["2024-01-01"] == before.writes["2024-01-01"]
-    old, new = (table.read().select(schemas.SILVER.names).collect() for table in (before, after))
-    assert sorted(new) == sorted(old)
+    assert after.where("pickup_month = '2024-03-01'").first().dropoff_zone == "Aeropuerto"
+    assert data_files(gold, "*=2024-01-01") == january
+    assert sorted(after.select(schemas.SILVER.names).collect()) == sorted(before)
 
 
 BATCHES = [
@@ -88,12 +113,26 @@ def test_the_latest_version_wins_in_any_order_of_batches(spark, tmp_path, either
     for run, number in enumerate(order):
         batch = write_parquet(tmp_path / f"batch-{run}", BATCHES[number], schemas.TRIP_UPDATES)
         last = corrections.upsert(spark, batch, trips, quarantine)
-    current = DatedTable(spark, trips).read().select("trip_id", "record_id")
+    current = spark.read.parquet(trips).select("trip_id", "record_id")
     assert sorted(current.collect()) == [("A", 8), ("a", 4), ("b", 5)]
     assert last.rows_out == 0
     assert [row.record_id for row in spark.read.parquet(quarantine).collect()] == [3]
 
 
+def test_a_stopped_merge_is_completed_by_the_next_and_rewrites_only_its_piece(spark, tmp_path):
+    def merge(*records) -> int:
+        batch = made_up.frame(spark, records, schemas.TRIP_UPDATES)
+        return corrections.merge_versions(batch, str(tmp_path), pieces=4)
+
+    merge(*(update(n, f"t{n}", None) for n in range(40)))
+    before = data_files(tmp_path)
+    with stop_after(partitions, "replace_partitions"):
+        merge(update(50, "t0", "2024-01-02", pickup="2024-01-09"))
+    assert (len(before), len(before - data_files(tmp_path))) == (4, 1)
+    assert merge(update(51, "t0", "2024-01-03", pickup="2024-01-10")) == 1
+    assert trips_per_date(spark, str(tmp_path)) == {"2024-01-01": 39, "2024-01-10": 1}
+
+
 def test_revenue_follows_corrections_and_emptied_rows_vanish(spark, tmp_path):
     numbers = itertools.count()
 
@@ -107,7 +146,7 @@ def test_revenue_follows_corrections_and_emptied_rows_vanish(spark, tmp_path):
     voided = update(5, "t2", "2024-02-01", pickup="2024-01-02", fare_amount=0.0)
     assert apply(moved, voided) == 3
     assert apply(moved, voided) == 0
-    revenue = DatedTable(spark, f"{tmp_path}/revenue").read().orderBy("pickup_date")
+    revenue = partitions.read_partitions(spark, f"{tmp_path}/revenue").orderBy("pickup_date")
     assert [(str(day), *rest) for day, *rest in revenue.collect()] == [
         ("2024-01-03", "tarjeta", 1, 10.0),
         ("2024-01-05", None, 1, 10.0),

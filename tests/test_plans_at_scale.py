@@ -5,16 +5,19 @@ from __future__ import annotations
 import contextlib
 import io
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.conventions import ENDS
-from tripmetrics.operators import joins
+from tripmetrics.operators import joins, quality, versions
 from tripmetrics.operators.percentiles import exact_percentiles
+from tripmetrics.plans import corrections
 from tripmetrics.queries.catalog import all_queries
 from tripmetrics.queries.tables import SourceTables
+from tripmetrics.session import side_session
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
@@ -72,11 +75,34 @@ def test_percentiles_in_bands_read_their_rows_once(spark, city_tables):
         "drop_repeated_trips",
         "double_booked_accounts",
         "congestion_by_zone_hour",
-        "feed_health_by_day",
+        "empty_running_by_zone",
     ],
 )
 def test_trips_are_scanned_once_and_combined_before_their_first_shuffle(spark, city_tables, name):
-    plan = executed_plan(all_queries()[name](spark, city_tables))
+    assert_one_combined_scan(executed_plan(all_queries()[name](spark, city_tables)))
+
+
+def test_the_health_report_works_on_one_summary_of_the_trips(spark, city_tables):
+    with mock.patch.object(quality, "materialize", wraps=quality.materialize) as summarise:
+        health = all_queries()["feed_health_by_day"](spark, city_tables)
+    (call,) = summarise.call_args_list
+    assert_one_combined_scan(executed_plan(*call.args) + executed_plan(health))
+
+
+def test_a_merge_too_large_to_broadcast_shuffles_only_its_batch(spark, city_tables, tmp_path):
+    session = side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    records = SourceTables(session, city_tables).read("trip_updates")
+    corrections.merge_versions(records.where("received_at < '2024-01-05'"), str(tmp_path))
+    offered = versions.latest_versions(records).withColumn("piece", F.lit(0))
+    with corrections.open_index(session, str(tmp_path)) as index:
+        place = ["pickup_date", "piece"]
+        plan = executed_plan(versions.superseding_versions(offered, session.table(index), place))
+    _, join, down_to_index = plan[: plan.index(index)].rpartition("ShuffledHashJoin")
+    assert join and "Bucketed: true" in plan
+    assert "Exchange" not in down_to_index and "Sort" not in down_to_index
+
+
+def assert_one_combined_scan(plan: str) -> None:
     assert not any(operator in plan for operator in FORBIDDEN)
     (scan,) = re.finditer(r"FileScan parquet \[[^\]]*fare_amount", plan)
     first_shuffle = plan[: scan.start()].rsplit("Exchange hashpartitioning", 1)[1]

@@ -1,14 +1,15 @@
-"""Lookup files, document stores, dated tables and the shared folder."""
+"""Lookup files, document stores, partitioned tables and the shared folder."""
 
 from __future__ import annotations
 
 import json
+import time
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
-from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql import functions as F
@@ -16,11 +17,17 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tripmetrics import schemas
 from tripmetrics.session import side_session
-from tripmetrics.sources import lookups, scratch
-from tripmetrics.sources.dated_table import NO_DATE, DatedTable, dates_in
+from tripmetrics.sources import documents, files, lookups, partitions, scratch
 from tripmetrics.sources.documents import open_store
 from tripmetrics.sources.journal import ConcurrentRunError, Journal
-from tripmetrics.sources.layers import IncompleteOutputError, append_new, read_layer
+from tripmetrics.sources.layers import (
+    IncompleteOutputError,
+    append_new,
+    read_layer,
+    read_raw,
+    write_in_source_order,
+    write_layer,
+)
 
 FIRST, SECOND = date(2024, 1, 1), date(2024, 1, 2)
 
@@ -29,8 +36,14 @@ def dated(spark, *rows):
     return spark.createDataFrame(list(rows), "day date, value int")
 
 
-def values(table: DatedTable, dates=None) -> list[int]:
-    return sorted(row.value for row in table.read(dates).collect())
+def values(spark, path) -> list[int]:
+    """What a reader finds that knows nothing of this library."""
+    return sorted(row.value for row in spark.read.parquet(str(path)).collect())
+
+
+def failing(rows):
+    is_first = F.col("value") == 1
+    return rows.withColumn("value", F.when(is_first, 1).otherwise(F.raise_error("disk full")))
 
 
 def test_a_zone_file_is_read_by_its_header(spark, tmp_path):
@@ -67,6 +80,28 @@ def test_the_output_of_an_unfinished_write_is_not_read(spark, tmp_path):
         read_layer(spark, str(tmp_path))
 
 
+def test_what_an_aborted_write_leaves_is_not_read(spark, tmp_path):
+    write_layer(spark.range(0, 4, 1, 4), f"{tmp_path}/whole")
+    (tmp_path / "aborted").mkdir()
+    for part in [None, next((tmp_path / "whole").glob("part-*"))]:
+        if part:
+            (tmp_path / "aborted" / part.name).write_bytes(part.read_bytes())
+        with pytest.raises(IncompleteOutputError):
+            read_layer(spark, f"{tmp_path}/aborted", if_empty=spark.range(1).schema)
+
+
+def test_files_are_written_in_the_order_of_their_source(spark, tmp_path):
+    for name, numbers in {"a": range(3), "b": range(3, 2000), "c": range(2000, 2100)}.items():
+        made_up.write_parquet(
+            tmp_path / "raw" / name, [made_up.report(vendorid=n) for n in numbers]
+        )
+    even = read_raw(spark, f"{tmp_path}/raw").where("vendorid % 2 = 0")
+    assert write_in_source_order(even, f"{tmp_path}/even") == 1050
+    in_name_order = pq.read_table(sorted((tmp_path / "even").glob("*.parquet")))
+    assert in_name_order["vendorid"].to_pylist() == list(range(0, 2100, 2))
+    assert read_layer(spark, f"{tmp_path}/even").schema == made_up.RAW
+
+
 def test_an_append_does_not_adopt_what_a_killed_one_left_behind(spark, tmp_path):
     rows = [made_up.report(vendorid=number) for number in (1, 2)]
     made_up.write_parquet(tmp_path / "_temporary" / "0" / "task_0" / "part-0.parquet", rows)
@@ -77,7 +112,7 @@ def test_an_append_does_not_adopt_what_a_killed_one_left_behind(spark, tmp_path)
 
 def test_documents_hold_every_column_and_an_id_that_follows_the_key(spark, tmp_path):
     def stored() -> list[dict]:
-        parts = (tmp_path / "city" / "days").glob("*.json")
+        parts = (tmp_path / "city" / "collection=days").glob("*.json")
         return [json.loads(line) for part in parts for line in part.read_text().splitlines()]
 
     store = open_store(spark, str(tmp_path), "city")
@@ -91,15 +126,30 @@ def test_documents_hold_every_column_and_an_id_that_follows_the_key(spark, tmp_p
 
 @pytest.mark.parametrize("name", ["absent", "corrupt"])
 def test_an_unreadable_collection_is_reported_and_loads_as_empty(spark, tmp_path, caplog, name):
-    (tmp_path / "city" / "corrupt").mkdir(parents=True)
+    (tmp_path / "city" / "collection=corrupt").mkdir(parents=True)
     # Made up for the test: a document that breaks off.
-    (tmp_path / "city" / "corrupt" / "part.json").write_text('{"value": 1}\n{"value": ')
+    (tmp_path / "city" / "collection=corrupt" / "part.json").write_text('{"value": 1}\n{"value": ')
     schema = dated(spark).schema
-    documents = open_store(spark, str(tmp_path), "city").read_or_empty(name, schema)
-    assert (documents.schema, documents.count()) == (schema, 0)
+    shown = open_store(spark, str(tmp_path), "city").read_or_empty(name, schema)
+    assert (shown.schema, shown.count()) == (schema, 0)
     assert f"collection {name} is unreadable" in caplog.text
 
 
+def test_a_failed_publication_keeps_the_old_documents(spark, tmp_path):
+    store, rows = open_store(spark, str(tmp_path)), dated(spark, (FIRST, 1), (SECOND, 2))
+    store.replace("days", rows, ["day"])
+    with pytest.raises(Exception, match="disk full"):
+        store.replace("days", failing(rows), ["day"])
+    assert sorted(store.read("days", rows.schema).collect()) == rows.collect()
+
+
+def test_a_store_that_does_not_answer_is_given_up(spark, tmp_path, monkeypatch, caplog):
+    monkeypatch.setattr(documents, "TIMEOUT_SECONDS", 0.1)
+    monkeypatch.setattr(files, "exists", lambda *_: time.sleep(30))
+    assert open_store(spark, str(tmp_path)).read_or_empty("days", dated(spark).schema).isEmpty()
+    assert "TimeoutError" in caplog.text
+
+
 def test_a_connection_string_selects_the_mongodb_connector(spark):
     rows = dated(spark, (FIRST, 1))
     # The address is made up for the test, and nothing connects to it.
@@ -109,7 +159,8 @@ def test_a_connection_string_selects_the_mongodb_connector(spark):
         mock.patch.object(DataFrameReader, "load", return_value=rows),
     ):
         assert open_store(spark, address, "city").replace("days", rows, ["day"]) == 1
-    options = {"connection.uri": address, "database": "city", "collection": "days"}
+    limited = f"{address}/?serverSelectionTimeoutMS=3000&connectTimeoutMS=3000"
+    options = {"connection.uri": limited, "database": "city", "collection": "days"}
     save.assert_called_once_with(format="mongodb", mode="overwrite", **options)
 
 
@@ -123,56 +174,44 @@ def test_a_journal_finds_its_latest_entry_and_refuses_a_stale_writer(spark, tmp_
 
 
 def test_dates_are_added_to_replaced_and_emptied(spark, tmp_path):
-    table = DatedTable(spark, str(tmp_path))
-    rows = dated(spark, (FIRST, 1), (SECOND, 2), (None, 3))
-    assert table.write(rows, "day") == 3
-    assert dates_in(rows, "day") == set(table.writes) == {"2024-01-01", "2024-01-02", NO_DATE}
-    table.write(dated(spark, (FIRST, 4)), "day")
-    assert values(table, ["2024-01-01"]) == [1, 4]
-    earlier = table.read()
-    table.write(dated(spark, (FIRST, 5)), "day", replacing=["2024-01-01", "2024-01-02"])
-    assert values(DatedTable(spark, str(tmp_path))) == [3, 5]
-    assert earlier.count() == 4
-
-
-def test_a_failed_write_leaves_a_dated_table_as_it_was(spark, tmp_path):
-    table = DatedTable(spark, str(tmp_path))
-    table.write(dated(spark, (FIRST, 1)), "day", batch=0)
-    failing = table.read().withColumn("value", F.raise_error(F.lit("disk full")).cast("int"))
+    table, rows = str(tmp_path), dated(spark, (FIRST, 1), (SECOND, 2), (None, 3))
+    assert partitions.append_rows(rows, table, ["day"]) == 3
+    assert partitions.partitions_in(rows, ["day"]) == {day.name for day in tmp_path.glob("day=*")}
+    partitions.append_rows(dated(spark, (FIRST, 4)), table, ["day"])
+    first = partitions.read_partitions(spark, table, ["day=2024-01-01", "day=1999-01-01"])
+    assert sorted(first.collect()) == [(FIRST, 1), (FIRST, 4)]
+    for value in (5, 6):
+        replacing = ["day=2024-01-01", "day=2024-01-02"]
+        partitions.replace_partitions(dated(spark, (FIRST, value)), table, ["day"], replacing)
+        assert values(spark, table) == [3, value]
+
+
+def test_a_failed_write_leaves_a_table_as_it_was(spark, tmp_path):
+    table = str(tmp_path)
+    partitions.write_table(dated(spark, (FIRST, 1), (SECOND, 2)), table, ["day"])
+    stored = partitions.read_partitions(spark, table)
     with pytest.raises(Exception, match="disk full"):
-        table.write(failing, "day", replacing=table.writes, batch=1)
+        partitions.replace_partitions(failing(stored), table, ["day"], ["day=2024-01-02"])
     with pytest.raises(ValueError, match="value:string"):
-        table.write(table.read().withColumn("value", F.lit("text")), "day")
-    reopened = DatedTable(spark, str(tmp_path))
-    assert (values(reopened), reopened.notes) == ([1], {"batch": 0})
-
-
-def test_a_following_table_catches_up_on_just_the_changed_dates(spark, tmp_path):
-    def doubled(rows):
-        return rows.withColumn("value", F.col("value") * 2)
-
-    source, derived = (DatedTable(spark, f"{tmp_path}/{name}") for name in ("source", "derived"))
-    source.write(dated(spark, (FIRST, 1), (SECOND, 2), (None, 3)), "day")
-    derived.follow(source, doubled)
-    source.write(dated(spark), "day", replacing=["2024-01-01"])
-    source.write(dated(spark, (SECOND, 4)), "day")
-    assert derived.follow(source, doubled) == {"2024-01-01", "2024-01-02"}
-    assert derived.follow(source, doubled) == set()
-    assert values(derived) == [4, 6, 8]
-
-
-def test_compacting_merges_scattered_dates_and_frees_their_old_folders(spark, tmp_path):
-    table = DatedTable(spark, str(tmp_path))
-    table.write(dated(spark, (FIRST, 1), (SECOND, 2)), "day", batch=0)
-    table.write(dated(spark, (FIRST, 3)), "day", batch=1)
-    assert table.unused_folders() == []
-    assert (table.compact(max_writes=1), table.compact(max_writes=1)) == (2, 0)
-    assert (values(table), table.notes) == ([1, 2, 3], {"batch": 1})
-
-    unused = {part for folder in table.unused_folders() for part in Path(folder).rglob("*.parquet")}
-    used = {Path(urlparse(file).path) for file in table.read().inputFiles()}
-    assert unused == set(tmp_path.rglob("*.parquet")) - used
-    assert len(unused) == 2
+        partitions.append_rows(stored.withColumn("value", F.lit("text")), table, ["day"])
+    assert values(spark, table) == [1, 2]
+
+
+def test_a_kill_in_the_middle_of_a_swap_loses_no_partition(spark, tmp_path):
+    partitions.write_table(dated(spark, (FIRST, 1)), str(tmp_path), ["day"])
+    staged = dated(spark, (FIRST, 10), (SECOND, 20))
+    staged.write.partitionBy("day").parquet(f"{tmp_path}/.spark-staging-killed")
+    stored = partitions.read_partitions(spark, str(tmp_path))
+    assert sorted(stored.collect()) == [(FIRST, 1), (SECOND, 20)]
+
+
+def test_a_workspace_releases_its_tables_and_restores_the_settings(spark):
+    session = side_session(spark, {"spark.sql.adaptive.enabled": "false"})
+    with scratch.workspace(session, "test") as work:
+        step = work.save(session.range(1))
+        result, step_file = scratch.materialize(step), step.inputFiles()[0]
+    assert result.count() == 1 and not files.exists(session, step_file)
+    assert session.conf.get("spark.sql.adaptive.enabled") == "false"
 
 
 def test_a_side_session_inherits_settings_and_keeps_its_own_to_itself(spark):

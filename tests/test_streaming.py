@@ -5,17 +5,18 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests import made_up
 from tests.made_up import at, report, update
+from tests.stops import stop_after
 from tripmetrics import schemas
 from tripmetrics.operators.aggregates import SUITE
 from tripmetrics.operators.quality import delivery_delays
-from tripmetrics.sources.dated_table import DatedTable
+from tripmetrics.session import side_session
+from tripmetrics.sources import partitions
 from tripmetrics.sources.documents import open_store
-from tripmetrics.sources.journal import Journal
 from tripmetrics.streaming import accounts, totals, trips
 from tripmetrics.streaming.feed import Feed
 
@@ -40,19 +41,25 @@ class Stream:
 
     def run_with_a_stop(self, job, *paths: str) -> None:
         """Stop right after a batch's first table is written, so that the batch comes again."""
-        record = Journal.record
-
-        def record_and_stop(journal, **changes):
-            record(journal, **changes)
-            raise RuntimeError("power cut")
-
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(Journal, "record", record_and_stop)
+        with stop_after(partitions, "replace_partitions"):
             self.run(job, *paths)
         self.run(job, *paths)
 
+    def run_with_a_lost_commit(self, job, *paths: str) -> None:
+        """Forget that the last batch has ended, as a stop right after its output would."""
+        self.run(job, *paths)
+        commits = Path(self.output, "_checkpoint", "commits")
+        last = max(int(entry.name) for entry in commits.glob("[0-9]*"))
+        for entry in (f"{last}", f".{last}.crc"):
+            (commits / entry).unlink()
+        self.run(job, *paths)
+
+    def rows_on_disk(self) -> int:
+        """Counted in the files themselves, whatever the stream's log says about them."""
+        return sum(pq.read_metadata(part).num_rows for part in Path(self.output).glob("*.parquet"))
+
     def table(self, *columns: str) -> list[tuple]:
-        return sorted(DatedTable(self.spark, self.output).read().select(*columns).collect())
+        return sorted(self.spark.read.parquet(self.output).select(*columns).collect())
 
 
 @pytest.fixture
@@ -118,7 +125,9 @@ def test_a_zone_that_leaves_the_top_ten_leaves_no_document(spark, stream, tmp_pa
 
     def ranking() -> list[str]:
         stream.run(totals.keep_top_zones_published, *paths)
-        documents = collections.read_or_empty("top_zones_origin", SUITE["top_zones_origin"].schema)
+        documents = collections.read_if_published(
+            "top_zones_origin", SUITE["top_zones_origin"].schema
+        )
         return [document.pickup_zone for document in documents.collect()]
 
     stream.land([report(fare_amount=0.0)], made_up.GPS)
@@ -134,8 +143,8 @@ def test_a_redelivered_record_counts_once(spark, stream):
     records.append(update(4, None, None, dropoff_datetime=None))
     for landing in (records[:2] * 2, records):
         stream.land(landing, schemas.TRIP_UPDATES)
-        stream.run_with_a_stop(trips.drop_redeliveries, stream.output)
-    (day,) = delivery_delays(DatedTable(spark, stream.output).read()).collect()
+        stream.run_with_a_lost_commit(trips.drop_redeliveries, stream.output)
+    (day,) = delivery_delays(spark.read.parquet(stream.output)).collect()
     assert day[1:] == (4, 1, 1, 1, 170 * 60)
 
 
@@ -167,7 +176,7 @@ def test_a_late_trip_bridges_two_sessions_across_midnight(spark, stream):
     assert sessions() == [("22:30", 4), ("01:30", 1)]
 
 
-def test_a_refund_raises_one_alert_whichever_side_comes_first(spark, stream, either_join):
+def test_a_refund_raises_one_alert_whichever_side_comes_first(spark, stream):
     def alerts() -> list[tuple]:
         raised = spark.read.parquet(stream.output)
         return sorted(raised.drop("pickup_datetime", "dropoff_datetime").collect())
@@ -179,7 +188,28 @@ def test_a_refund_raises_one_alert_whichever_side_comes_first(spark, stream, eit
     stream.run(accounts.alert_on_refunds, stream.output)
     assert alerts() == []
     stream.land(second * 2)
-    stream.run_with_a_stop(accounts.alert_on_refunds, stream.output)
+    stream.run_with_a_lost_commit(accounts.alert_on_refunds, stream.output)
     stream.land(first + second)
     stream.run(accounts.alert_on_refunds, stream.output)
     assert alerts() == [(7, 10.0, 10.0, True), (8, 10.0, 5.0, False)]
+
+
+@pytest.fixture
+def narrow_stream(spark, tmp_path) -> Stream:
+    return Stream(side_session(spark, {"spark.sql.shuffle.partitions": "1"}), tmp_path)
+
+
+def test_after_many_batches_each_record_is_on_disk_once(narrow_stream):
+    for batch in range(40):
+        records = [update(n, "a", None) for n in (0, batch // 2, batch)]
+        narrow_stream.land(records, schemas.TRIP_UPDATES)
+    narrow_stream.run(trips.drop_redeliveries, narrow_stream.output)
+    assert narrow_stream.rows_on_disk() == 40
+
+
+def test_after_many_batches_each_alert_is_on_disk_once(narrow_stream):
+    for batch in range(40):
+        refunds = [report(vendorid=n, fare_amount=-10.0) for n in (0, 39 - batch)]
+        narrow_stream.land([report(vendorid=batch), *refunds])
+    narrow_stream.run(accounts.alert_on_refunds, narrow_stream.output)
+    assert narrow_stream.rows_on_disk() == 40

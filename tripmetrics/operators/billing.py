@@ -10,7 +10,6 @@ from tripmetrics.functions.amounts import rounded_sum
 from tripmetrics.functions.clock import date_of
 from tripmetrics.functions.columns import is_number
 from tripmetrics.operators.aggregates import figures, merged_totals, trip_totals
-from tripmetrics.operators.cleaning import is_believable
 from tripmetrics.operators.joins import Lookup
 
 TIMES = ("pickup_datetime", "dropoff_datetime")
@@ -62,26 +61,16 @@ def net_revenue(bronze: DataFrame, account: str = "driver_id") -> DataFrame:
     )
 
 
-def distinct_refunds(movements: DataFrame, account: str = "driver_id") -> DataFrame:
-    """Each refund once, with its size as the positive ``refunded_fare``."""
-    fare = F.col("fare_amount")
-    refunds = movements.where(fare < 0).select(account, *TIMES, (-fare).alias("refunded_fare"))
-    return refunds.distinct()
-
+def refund_matches(movements: DataFrame, account: str = "driver_id") -> DataFrame:
+    """Pair refunds with the charges of the same trip that are at least as large, also in a stream.
 
-def refund_matches(
-    movements: DataFrame, refunds: DataFrame, account: str = "driver_id"
-) -> DataFrame:
-    """Pair distinct refunds with the charges of the same trip that are at least as large.
-
-    Refunds are rare, so the charges are narrowed to refunded trips where they lie. Their copies are
-    dropped before they meet the refunds, so each pair is formed once.
+    Copies are dropped on both sides before they meet, so each pair is formed once.
     """
     trip, charged, refunded = [account, *TIMES], F.col("charged_fare"), F.col("refunded_fare")
-    wanted = Lookup.measured(refunds)
-    charges = movements.select(*trip, F.col("fare_amount").alias("charged_fare")).where(charged > 0)
-    charges = wanted.join_to(charges, trip, "semi").distinct()
-    pairs = wanted.join_to(charges, trip, "inner").where(refunded <= charged)
+    fare = F.col("fare_amount")
+    charges = movements.where(fare > 0).select(*trip, fare.alias("charged_fare")).distinct()
+    refunds = movements.where(fare < 0).select(*trip, (-fare).alias("refunded_fare")).distinct()
+    pairs = charges.join(refunds, trip).where(refunded <= charged)
     return pairs.withColumn("is_full", charged == refunded)
 
 
@@ -107,10 +96,9 @@ def card_tips(trips: DataFrame) -> DataFrame:
     """Tips per pickup zone, in all and as a share of the fares. Trips need ``tip_amount``.
 
     The meter never sees a cash tip, so only card trips with a recorded tip, zero included, count.
-    Meter faults are left out.
     """
     tip = F.col("tip_amount")
-    counted = (F.col("payment_type") == CARD) & is_number(tip) & (tip >= 0) & is_believable()
+    counted = (F.col("payment_type") == CARD) & is_number(tip) & (tip >= 0)
     return (
         trips.where(counted)
         .groupBy("pickup_zone")

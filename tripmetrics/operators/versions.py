@@ -8,13 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmetrics import schemas
 from tripmetrics.functions.amounts import rounded_sum
 from tripmetrics.functions.clock import date_of
-from tripmetrics.functions.columns import is_number, stacked
+from tripmetrics.functions.columns import is_number
 from tripmetrics.operators.cleaning import BRONZE_FIELDS, to_silver
 
 VERSION_COLUMNS = (*schemas.BRONZE.names, "record_id", "revised_at")
@@ -34,20 +34,19 @@ def latest_versions(records: DataFrame, columns: Sequence[str] = VERSION_COLUMNS
     )
 
 
-def superseding_versions(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``offered`` versions that are new, or newer than the ``stored`` one of their trip.
+def superseding_versions(offered: DataFrame, index: DataFrame, place: Sequence[str]) -> DataFrame:
+    """The ``offered`` versions that are new, or newer than their trip's ``index`` entries.
 
-    ``former_date`` is the date under which the trip is stored, or its own date for a new trip.
-    Only the key columns of ``stored`` are read.
+    ``former`` holds the ``place`` columns under which the trip is stored, or its own for a new one.
+    A bucketed index is streamed past the batch, and is neither shuffled nor sorted.
     """
-    known = stored.select("trip_id", F.struct(_recency().alias("recency"), "pickup_date"))
-    known = known.toDF("trip_id", "stored")
-    is_new = F.isnull("stored")
-    former_date = F.when(is_new, F.col("pickup_date")).otherwise(F.col("stored.pickup_date"))
+    entry = F.struct(_recency().alias("recency"), F.struct(*place).alias("place"))
+    known = index.join(offered.select("trip_id").hint("shuffle_hash"), "trip_id")
+    known = known.groupBy("trip_id").agg(F.max(entry).alias("stored"))
     return (
         offered.join(known, "trip_id", "left")
-        .where(is_new | (_recency() > F.col("stored.recency")))
-        .select(*offered.columns, former_date.alias("former_date"))
+        .where(F.isnull("stored") | (_recency() > F.col("stored.recency")))
+        .select(*offered.columns, F.coalesce("stored.place", F.struct(*place)).alias("former"))
     )
 
 
@@ -85,18 +84,28 @@ def correction_effects(records: DataFrame) -> DataFrame:
 def restatements(records: DataFrame, closing_days: int = 1) -> DataFrame:
     """Each date's valid trips and revenue as first closed, beside what they are now.
 
-    A date is closed with the records received by the end of the ``closing_days`` after it.
+    A date is closed with the versions that were current at the end of the ``closing_days`` after
+    it. A trip that is moved later counts as closed under its old date, and as current under its new
+    one. Only a trip's latest version of each day is kept, so the calendar bounds its history.
     """
-    is_timely = F.datediff(date_of("received_at"), date_of("pickup_datetime")) <= closing_days
-    views = {"closed": records.where(is_timely), "current": records}
-    valid = {view: to_silver(latest_versions(rows, BRONZE_FIELDS)) for view, rows in views.items()}
+    received, by_receipt = F.col("received"), Window.partitionBy("trip_id").orderBy("received")
+    version = F.struct(_recency().alias("recency"), *BRONZE_FIELDS)
+    standing = (
+        records.where(F.isnotnull("trip_id"))
+        .groupBy("trip_id", date_of("received_at").alias("received"))
+        .agg(F.max(version).alias("version"))
+        .withColumn("version", F.max("version").over(by_receipt))
+        .select("version.*", received, F.lead(received).over(by_receipt).alias("until"))
+    )
+    closing, is_current = F.date_add("pickup_date", closing_days), F.isnull("until")
+    was_closed = (received <= closing) & (is_current | (closing < F.col("until")))
     figures = []
-    for view in views:
-        in_view = F.col("view") == view
-        fare = F.when(in_view, F.col("fare_amount")).otherwise(0.0)
-        figures.append(F.count_if(in_view).alias(f"{view}_trips"))
+    for view, counted in {"closed": was_closed, "current": is_current}.items():
+        fare = F.when(counted, F.col("fare_amount")).otherwise(0.0)
+        figures.append(F.count_if(counted).alias(f"{view}_trips"))
         figures.append(rounded_sum(fare).alias(f"{view}_fare"))
-    return stacked(valid, "view").groupBy("pickup_date").agg(*figures)
+    valid = to_silver(standing).withColumn("pickup_date", date_of("pickup_datetime"))
+    return valid.where(was_closed | is_current).groupBy("pickup_date").agg(*figures)
 
 
 def _recency() -> Column:

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tripmetrics import schemas
 from tripmetrics.conventions import ENDS, LOCATION_COLUMNS, UNKNOWN_ZONE
-from tripmetrics.functions.amounts import rounded_sum
 from tripmetrics.functions.geo import each_end, is_known, point
 from tripmetrics.operators.joins import Lookup
 from tripmetrics.operators.tiles import AXES, Tiling, box_problem, sound_boxes, spread_by_bounds
@@ -49,16 +48,6 @@ def to_gold(silver: DataFrame, zones: DataFrame) -> DataFrame:
     return gold.select([name for name in schemas.GOLD.names if name in gold.columns])
 
 
-def zone_moves(gold: DataFrame, revised: ZoneIndex) -> DataFrame:
-    """Trips and revenue whose pickup zone has another name under revised zones."""
-    return (
-        revised.with_zone(gold, point("pickup"), "new_zone")
-        .where(F.col("pickup_zone") != F.col("new_zone"))
-        .groupBy(F.col("pickup_zone").alias("old_zone"), "new_zone")
-        .agg(F.count("*").alias("trips"), rounded_sum("fare_amount").alias("total_fare"))
-    )
-
-
 def match_outcomes(trips: DataFrame, zones: DataFrame) -> DataFrame:
     """Count how trip ends found their zone, or why they found none.
 

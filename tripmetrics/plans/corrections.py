@@ -1,7 +1,16 @@
-"""Keeps one current row per trip as corrections arrive, and a revenue table in step with it."""
+"""Keeps one current row per trip as corrections arrive, and a revenue table in step with it.
+
+The trips are Parquet, partitioned by ``pickup_date`` and ``piece``. A correction can move a trip to
+any date, so a narrow index beside them, bucketed by trip id, says where each trip lies and how
+recent it is. A merge shuffles only its batch to that index, and rewrites only the pieces it hits.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,66 +20,131 @@ from tripmetrics.operators.aggregates import figures, trip_totals
 from tripmetrics.operators.cleaning import to_silver
 from tripmetrics.operators.joins import Lookup
 from tripmetrics.plans.report import JobReport, report
-from tripmetrics.sources.dated_table import DatedTable, dates_in
-from tripmetrics.sources.layers import append_new
-from tripmetrics.sources.scratch import cached
-
-
-def merge_versions(table: DatedTable, records: DataFrame) -> int:
+from tripmetrics.sources import files, partitions
+from tripmetrics.sources.layers import append_new, write_layer
+
+_BY = ("pickup_date", "piece")
+_INDEX_COLUMNS = {
+    "trip_id": "string",
+    "revised_at": "timestamp_ntz",
+    "record_id": "bigint",
+    "pickup_date": "date",
+    "piece": "int",
+}
+
+
+def merge_versions(
+    records: DataFrame,
+    table: str,
+    pieces: int = 1,
+    present: Callable[[DataFrame], DataFrame] = lambda current: current,
+    on_change: Callable[[set[str]], None] = lambda dates: None,
+) -> int:
     """Insert new trips and replace corrected ones. Return how many trips changed.
 
-    Only the pickup dates that gain or lose a version are rewritten. Records that are no newer than
-    what is stored change nothing, so batches may be repeated or come in any order.
+    Changed trips are dealt over so many ``pieces`` of their date; choose about one per million
+    daily trips, and raise it at any time. ``present`` turns versions into stored rows and may leave
+    some out. ``on_change`` is told the date partitions that were rewritten.
+
+    Records that are no newer than what is stored change nothing, so batches may be repeated or come
+    in any order. The changes are staged first, and if a merge stops, the next one completes it.
+    """
+    spark, staged = records.sparkSession, files.join(table, "_staged")
+    applied = files.join(staged, "_APPLIED")
+    with open_index(spark, table) as index:
+
+        def apply_staged() -> None:
+            changes = spark.read.parquet(files.join(staged, "*.parquet"))
+            rewritten = _rewrite_pieces(changes, present(changes.drop("former")), table)
+            on_change({name.partition("/")[0] for name in rewritten})
+            changes.select(*_INDEX_COLUMNS).repartition("trip_id").write.insertInto(index)
+            files.create_text(spark, applied, "")
+
+        if files.exists(spark, files.join(staged, "_SUCCESS")) and not files.exists(spark, applied):
+            apply_staged()
+        piece = F.pmod(F.xxhash64("trip_id"), pieces).cast("int")
+        offered = versions.latest_versions(records).withColumn("piece", piece)
+        changed = write_layer(
+            versions.superseding_versions(offered, spark.table(index), _BY), staged
+        )
+        apply_staged()
+    return changed
+
+
+@contextmanager
+def open_index(spark: SparkSession, table: str) -> Iterator[str]:
+    """Name a table's index in the catalog, from which alone Spark learns that files are bucketed.
+
+    A new index gets as many buckets as the session has shuffle partitions.
     """
-    offered = versions.latest_versions(records)
-    if not table.exists:
-        return table.write(offered, "pickup_date")
-    with cached(offered):
-        offered_ids = Lookup.measured(offered.select("trip_id"))
-        stored = offered_ids.join_to(table.read(), ["trip_id"], "semi", salts=1)
-        with cached(versions.superseding_versions(offered, stored)) as changes:
-            if dates := dates_in(changes, F.explode(F.array("pickup_date", "former_date"))):
-                changed_ids = Lookup(changes.select("trip_id"), offered_ids.max_bytes)
-                kept = changed_ids.join_to(table.read(dates), ["trip_id"], "anti", salts=1)
-                table.write(kept.unionByName(changes.drop("former_date")), "pickup_date", dates)
-            return changes.count()
-
-
-def upsert(spark: SparkSession, updates: str, trips: str, quarantine: str) -> JobReport:
+    name, note = f"trip_index_{uuid.uuid4().hex}", files.join(table, "_index", "buckets.txt")
+    if not files.exists(spark, note):
+        files.create_text(spark, note, spark.conf.get("spark.sql.shuffle.partitions"))
+    columns = ", ".join(f"{column} {kind}" for column, kind in _INDEX_COLUMNS.items())
+    spark.sql(
+        f"CREATE TABLE {name} ({columns}) USING parquet CLUSTERED BY (trip_id) "
+        f"INTO {int(files.read_text(spark, note))} BUCKETS LOCATION {{folder}}",
+        folder=files.make_folder(spark, files.join(table, "_index", "entries")),
+    )
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
+def upsert(
+    spark: SparkSession, updates: str, trips: str, quarantine: str, pieces: int = 1
+) -> JobReport:
     """Merge a batch of trip reports into the table of current trips.
 
-    Records without a trip id go to the ``quarantine`` folder, once each.
+    Records without a trip id go to the ``quarantine`` folder, once each. A date is kept in so many
+    ``pieces``, of which a correction rewrites one; about one per million daily trips is right.
     """
-    return upsert_records(spark.read.parquet(updates), trips, quarantine)
+    return upsert_records(spark.read.parquet(updates), trips, quarantine, pieces)
 
 
-def upsert_records(records: DataFrame, trips: str, quarantine: str) -> JobReport:
+def upsert_records(records: DataFrame, trips: str, quarantine: str, pieces: int = 1) -> JobReport:
     """The same as ``upsert``, for trip reports from any source."""
     schemas.require_columns("the batch", records.columns, versions.VERSION_COLUMNS)
     unidentified = records.where(F.isnull("trip_id")).dropDuplicates(["record_id"])
     append_new(unidentified, quarantine, ["record_id"])
-    changed = merge_versions(DatedTable(records.sparkSession, trips), records)
-    return report("upsert", records.count(), changed)
+    return report("upsert", records.count(), merge_versions(records, trips, pieces))
 
 
-def refresh_revenue(spark: SparkSession, updates: str, trips: str, revenue: str) -> JobReport:
+def refresh_revenue(
+    spark: SparkSession, updates: str, trips: str, revenue: str, pieces: int = 1
+) -> JobReport:
     """Merge a batch of trip reports, then recompute daily revenue for the dates that changed.
 
     A date is recomputed from its current trips, so what a superseded version had contributed is
     gone, and so is a row that no trip is left in.
     """
-    return refresh_revenue_with(spark.read.parquet(updates), trips, revenue)
+    return refresh_revenue_with(spark.read.parquet(updates), trips, revenue, pieces)
 
 
-def refresh_revenue_with(records: DataFrame, trips: str, revenue: str) -> JobReport:
+def refresh_revenue_with(
+    records: DataFrame, trips: str, revenue: str, pieces: int = 1
+) -> JobReport:
     """The same as ``refresh_revenue``, for trip reports from any source."""
     schemas.require_columns("the batch", records.columns, versions.VERSION_COLUMNS)
-    current = DatedTable(records.sparkSession, trips)
-    changed = merge_versions(current, records)
-    dates = DatedTable(records.sparkSession, revenue).follow(current, _daily_revenue)
-    return report("refresh_revenue", records.count(), changed, refreshed_dates=len(dates))
-
-
-def _daily_revenue(current: DataFrame) -> DataFrame:
-    keys = ("pickup_date", "payment_type")
-    return trip_totals(to_silver(current), *keys).select(*keys, *figures("trips", "total_fare"))
+    keys, refreshed = ("pickup_date", "payment_type"), set()
+
+    def refresh(dates: set[str]) -> None:
+        current = to_silver(partitions.read_partitions(records.sparkSession, trips, dates))
+        daily = trip_totals(current, *keys).select(*keys, *figures("trips", "total_fare"))
+        partitions.replace_partitions(partitions.grouped(daily, keys[:1]), revenue, keys[:1], dates)
+        refreshed.update(dates)
+
+    changed = merge_versions(records, trips, pieces, on_change=refresh)
+    return report("refresh_revenue", records.count(), changed, refreshed_dates=len(refreshed))
+
+
+def _rewrite_pieces(changes: DataFrame, rows: DataFrame, table: str) -> set[str]:
+    """Put ``rows`` in the place of the changed trips, and return the partitions that this hits."""
+    hit = partitions.partitions_in(changes.select(F.inline(F.array(F.struct(*_BY), "former"))), _BY)
+    changed_ids = Lookup.measured(changes.select("trip_id"))
+    kept = changed_ids.join_to(
+        partitions.stored_beside(rows, table, hit), ["trip_id"], "anti", salts=1
+    )
+    partitions.replace_partitions(partitions.grouped(rows.unionByName(kept), _BY), table, _BY, hit)
+    return hit

@@ -1,11 +1,9 @@
-"""Silver and gold histories that are kept by date and changed a few dates at a time.
-
-Read them with ``DatedTable(spark, path).read()``.
-"""
+"""Silver and gold histories: Parquet by date or month, changed a few partitions at a time."""
 
 from __future__ import annotations
 
 import datetime
+import hashlib
 from collections.abc import Sequence
 from functools import reduce
 
@@ -15,15 +13,21 @@ from pyspark.sql import functions as F
 from tripmetrics.conventions import ENDS
 from tripmetrics.functions.amounts import rounded_sum
 from tripmetrics.functions.clock import date_of, month_of, wall_clock
+from tripmetrics.operators.aggregates import figures, merged_totals, trip_totals
 from tripmetrics.operators.cleaning import to_silver
 from tripmetrics.operators.ingest import RawLayout, to_bronze
+from tripmetrics.operators.joins import Lookup
 from tripmetrics.operators.zone_index import ZoneIndex
-from tripmetrics.operators.zones import assign_zones, zone_moves
+from tripmetrics.operators.zones import assign_zones
 from tripmetrics.plans.report import JobReport, report
 from tripmetrics.plans.stages import centroids_for
-from tripmetrics.sources.dated_table import MAX_WRITES_PER_DATE, DatedTable, dates_in
+from tripmetrics.sources import files, partitions
 from tripmetrics.sources.layers import read_raw
 from tripmetrics.sources.lookups import read_zones
+from tripmetrics.sources.partitions import partitions_in, read_partitions, replace_partitions
+from tripmetrics.sources.scratch import materialize
+
+BY_DATE, BY_MONTH = ["pickup_date"], ["pickup_month"]
 
 
 def load_delivery(
@@ -31,8 +35,8 @@ def load_delivery(
 ) -> JobReport:
     """Add a raw delivery to the silver history, unless one of that name is already in it.
 
-    Nothing already loaded is read or rewritten. The rows and the record of the delivery appear
-    together, so a run that was stopped can simply be repeated.
+    Nothing already loaded is rewritten. A trip's id says which row of which file it is, and so rows
+    are skipped that a stopped run, or a backfill from the same files, has stored already.
     """
     return load_reports(read_raw(spark, raw), silver, name, centroids)
 
@@ -40,13 +44,22 @@ def load_delivery(
 def load_reports(
     reports: DataFrame, silver: str, name: str, centroids: str | None = None
 ) -> JobReport:
-    """The same as ``load_delivery``, for raw trips from any source."""
-    table = DatedTable(reports.sparkSession, silver)
-    loaded = table.notes.get("deliveries", [])
-    if name in loaded:
+    """The same as ``load_delivery``, for any rows of ``sources.layers.read_raw``."""
+    spark = reports.sparkSession
+    record = files.join(silver, "_deliveries", hashlib.sha256(name.encode()).hexdigest())
+    if files.exists(spark, f"{record}.loaded"):
         return report("load_delivery", 0, 0, delivery=name, skipped=True)
     trips = _dated_silver(reports, centroids, name)
-    written = table.write(trips, "pickup_date", deliveries=[*loaded, name])
+    if files.exists(spark, f"{record}.started"):
+        overlapping = partitions_in(trips, BY_DATE)
+    else:
+        files.create_text(spark, f"{record}.started", name)
+        rebuilt = {path.rpartition("/")[2] for path in files.matching(spark, silver, "_rebuilt/*")}
+        overlapping = rebuilt and rebuilt & partitions_in(trips, BY_DATE)
+    if overlapping:
+        trips = trips.join(partitions.stored_beside(trips, silver, overlapping), "trip_id", "anti")
+    written = partitions.append_rows(partitions.grouped(trips, BY_DATE), silver, BY_DATE)
+    files.rename(spark, f"{record}.started", f"{record}.loaded")
     return report("load_delivery", reports.count(), written, delivery=name, skipped=False)
 
 
@@ -60,17 +73,21 @@ def backfill(
 ) -> JobReport:
     """Rebuild a range of pickup dates, both included, of the silver history from raw trips.
 
-    ``raw`` must hold every trip of those dates. Other dates keep their files as they are.
+    ``raw`` must hold every trip of those dates. Other dates keep their files as they are. If some
+    of its files are yet to be loaded as a delivery, load them from this same place.
     """
     first, last = map(datetime.date.fromisoformat, (first_date, last_date))
     if first > last:
         raise ValueError(f"the first date {first} lies after the last date {last}")
     *dates, beyond = (str(first + datetime.timedelta(n)) for n in range((last - first).days + 2))
-    pickup = F.col("pickup_datetime")
+    pickup, rebuilt = F.col("pickup_datetime"), [f"pickup_date={date}" for date in dates]
     reports = read_raw(spark, raw)
     trips = _dated_silver(reports, centroids, f"backfill {first} {last}")
-    in_range = trips.where((pickup >= wall_clock(dates[0])) & (pickup < wall_clock(beyond)))
-    written = DatedTable(spark, silver).write(in_range, "pickup_date", replacing=dates)
+    trips = trips.where((pickup >= wall_clock(dates[0])) & (pickup < wall_clock(beyond)))
+    for mark in (files.join(silver, "_rebuilt", name) for name in rebuilt):
+        if not files.exists(spark, mark):
+            files.create_text(spark, mark, "")
+    written = replace_partitions(partitions.grouped(trips, BY_DATE), silver, BY_DATE, rebuilt)
     return report("backfill", reports.count(), written, dates=len(dates))
 
 
@@ -79,11 +96,13 @@ def daily_totals(spark: SparkSession, silver: str) -> DataFrame:
 
     The result is of the history as it is now, also if it is evaluated after a later change.
     """
-    by_date = DatedTable(spark, silver).read().groupBy("pickup_date")
-    return by_date.agg(
-        F.count("*").alias("trips"),
-        rounded_sum("fare_amount").alias("total_fare"),
-        F.count_distinct("delivery").cast("int").alias("deliveries"),
+    by_date = read_partitions(spark, silver).groupBy("pickup_date")
+    return materialize(
+        by_date.agg(
+            F.count("*").alias("trips"),
+            rounded_sum("fare_amount").alias("total_fare"),
+            F.count_distinct("delivery").cast("int").alias("deliveries"),
+        )
     )
 
 
@@ -101,6 +120,7 @@ def build_gold_history(
 
     ``has_own_points`` tells the trips that came with coordinates from those that were looked up.
     """
+    files.require_apart(spark, gold, *raw, zones, centroids)
     inputs = [read_raw(spark, path) for path in raw]
     parts = []
     for reports in inputs:
@@ -110,41 +130,62 @@ def build_gold_history(
     bronze = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
     trips = assign_zones(to_silver(bronze), read_zones(spark, zones))
     trips = trips.withColumn("pickup_month", month_of("pickup_datetime"))
-    table = DatedTable(spark, gold)
     # Raw files are in order of arrival, so a task meets few months and no shuffle is needed.
-    written = table.write(trips, "pickup_month", replacing=table.writes, regroup=False)
+    written = partitions.write_table(trips, gold, BY_MONTH)
     return report("build_gold_history", sum(reports.count() for reports in inputs), written)
 
 
 def rezone(spark: SparkSession, gold: str, zones: str) -> DataFrame:
     """Apply a revised zone file to the gold history, and return what moved between pickup zones.
 
-    A first pass over points and zones alone finds the months in which any trip end changes. Only
-    those are rewritten.
+    One pass over points, zones and fares finds both the moves and the months in which any trip end
+    changes. Only those months are rewritten.
     """
-    table = DatedTable(spark, gold)
-    before, revised = table.read(), ZoneIndex.of(read_zones(spark, zones))
+    revised = ZoneIndex.of(read_zones(spark, zones))
     placement = F.struct(*(f"{end}_{name}" for end in ENDS for name in ("zone", "zone_id")))
     changed = (
-        revised.assign(before.withColumn("_before", placement))
-        .groupBy("pickup_month")
-        .agg(F.bool_or(F.col("_before") != placement).alias("has_changed"))
-        .where("has_changed")
+        revised.assign(read_partitions(spark, gold).withColumn("_before", placement))
+        .withColumn("has_changed", F.col("_before") != placement)
+        .withColumns({"old_zone": F.col("_before.pickup_zone"), "new_zone": F.col("pickup_zone")})
+    )
+    totals = materialize(trip_totals(changed, *BY_MONTH, "has_changed", "old_zone", "new_zone"))
+    if months := partitions_in(totals.where("has_changed"), BY_MONTH):
+        replace_partitions(revised.assign(read_partitions(spark, gold, months)), gold, BY_MONTH)
+    moves = totals.where("old_zone != new_zone").groupBy("old_zone", "new_zone")
+    return moves.agg(*merged_totals()).select(
+        "old_zone", "new_zone", *figures("trips", "total_fare")
     )
-    if months := dates_in(changed, "pickup_month"):
-        table.write(revised.assign(table.read(months)), "pickup_month", months, regroup=False)
-    return zone_moves(before, revised)
-
-
-def compact(spark: SparkSession, table: str, max_writes: int = MAX_WRITES_PER_DATE) -> JobReport:
-    """Merge the small files of those dates of a dated table that many loads have added to."""
-    rows = DatedTable(spark, table).compact(max_writes)
-    return report("compact", rows, rows)
 
 
-def unused_folders(spark: SparkSession, table: str) -> list[str]:
-    """List the folders that a dated table no longer uses. Nothing is deleted."""
-    return DatedTable(spark, table).unused_folders()
+def file_counts(spark: SparkSession, silver: str) -> DataFrame:
+    """Count the rows and the data files that each date of the silver history has now."""
+    rows = read_partitions(spark, silver).groupBy(*BY_DATE).agg(F.count("*").alias("rows"))
+    listed = spark.read.format("binaryFile").load(silver, recursiveFileLookup=True)
+    date = F.regexp_extract("path", "pickup_date=([^/]+)/[^/]+$", 1).try_cast("date")
+    counts = listed.groupBy(date.alias("pickup_date")).agg(F.count("*").alias("files"))
+    return materialize(rows.join(counts, BY_DATE))
+
+
+def compact(spark: SparkSession, silver: str, rows_per_file: int = 500_000) -> JobReport:
+    """Merge the small files of the silver history, in the dates that have more than they need."""
+    needed = F.ceil(F.col("rows") / rows_per_file)
+    scattered = file_counts(spark, silver).where(F.col("files") > needed)
+    dates, rows = partitions_in(scattered, BY_DATE), 0
+    if dates:
+        wanted = Lookup.measured(scattered.select(*BY_DATE, needed.alias("_files")))
+        trips = wanted.join_to(read_partitions(spark, silver, dates), BY_DATE, "inner")
+        tasks = scattered.agg(F.sum(needed)).first()[0]
+        trips = trips.repartition(tasks, *BY_DATE, F.pmod(F.xxhash64("trip_id"), F.col("_files")))
+        rows = replace_partitions(trips.drop("_files"), silver, BY_DATE)
+    return report("compact", rows, rows, dates=len(dates))
+
+
+def compaction_effect(spark: SparkSession, silver: str) -> DataFrame:
+    """Compact the silver history, and give each date's totals and its files before and after."""
+    before = file_counts(spark, silver).select(*BY_DATE, F.col("files").alias("files_before"))
+    compact(spark, silver)
+    after = file_counts(spark, silver).select(*BY_DATE, F.col("files").alias("files_after"))
+    return daily_totals(spark, silver).join(before, BY_DATE).join(after, BY_DATE)
 
 
 def _dated_silver(reports: DataFrame, centroids: str | None, delivery: str) -> DataFrame:

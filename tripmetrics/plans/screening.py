@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
-from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +16,8 @@ from tripmetrics.operators.zones import with_problems
 from tripmetrics.plans.report import JobReport, report
 from tripmetrics.plans.stages import ingest_reports
 from tripmetrics.sources import files
-from tripmetrics.sources.layers import POSITION, read_layer, read_raw, write_layer
+from tripmetrics.sources.layers import read_layer, read_raw, write_in_source_order, write_layer
 from tripmetrics.sources.lookups import read_zones
-from tripmetrics.sources.scratch import cached
 
 log = logging.getLogger(__name__)
 
@@ -69,10 +67,7 @@ def sample(
     rows = reports.count()
     size = sampling.sample_size(rows, fraction)
     drawn = reports if size == rows else sampling.exact_sample(reports, size, seed)
-    # Sorting passes over its input twice, which should be the sample and not all raw files.
-    with cached(drawn) if size < rows else nullcontext():
-        in_order = drawn.orderBy(f"{POSITION}.file_path", f"{POSITION}.row_index")
-        return report("sample", rows, write_layer(in_order.drop(POSITION), output))
+    return report("sample", rows, write_in_source_order(drawn, output))
 
 
 def quarantine(spark: SparkSession, raw: str, accepted: str, rejected: str) -> JobReport:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import secrets
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -26,6 +28,25 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths below ``folder`` that match a glob pattern, the latest changed first."""
+    system, location = _resolve(spark, join(re.sub(r"([*?\[\]{}\\])", r"\\\1", folder), pattern))
+    found = sorted(system.globStatus(location) or [], key=lambda item: -item.getModificationTime())
+    return [status.getPath().toString() for status in found]
+
+
+def make_folder(spark: SparkSession, folder: str) -> str:
+    """Make sure that a folder is there, and return its full path."""
+    system, location = _resolve(spark, folder)
+    system.mkdirs(location)
+    return system.makeQualified(location).toString()
+
+
+def fresh_attempt() -> dict[str, int]:
+    """Options for an append, without which Hadoop also commits what a killed one left behind."""
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     system, location = _resolve(spark, path)
@@ -61,8 +82,7 @@ def drafted(spark: SparkSession, folder: str) -> Iterator[str]:
     """A hidden folder to fill, which becomes the new ``folder`` if the block ends well."""
     system, location = _resolve(spark, folder)
     parent = system.makeQualified(location).getParent().toString()
-    draft = join(parent, f".{location.getName()}-{uuid.uuid4().hex}")
-    system.mkdirs(_resolve(spark, draft)[1])
+    draft = make_folder(spark, join(parent, f".{location.getName()}-{uuid.uuid4().hex}"))
     try:
         yield draft
         rename(spark, draft, folder)

@@ -2,29 +2,43 @@
 
 from __future__ import annotations
 
-import secrets
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripmetrics.session import settings
 from tripmetrics.sources import files
 
 # Name of the struct column that says where in which file a row was read.
 POSITION = "source_position"
 
+_MARKERS = ("_SUCCESS", "_spark_metadata")
+_SPARK_OUTPUT = re.compile(r"part-(\d{5,})-")
+
 
 class IncompleteOutputError(RuntimeError):
     """A folder is being written, or the job that wrote it stopped before it had finished."""
 
 
 def require_complete(spark: SparkSession, path: str) -> None:
-    """Fail unless ``path`` is there and free of the traces of an unfinished write."""
+    """Fail unless ``path`` is there and whoever wrote it has finished.
+
+    Spark leaves a marker when it has, and a stream keeps a log of its finished files. Without
+    either, only a single file or files that another program has named pass.
+    """
     if not files.exists(spark, path):
         raise FileNotFoundError(path)
-    if files.exists(spark, files.join(path, "_temporary")):
-        raise IncompleteOutputError(f"{path} holds the output of an unfinished write")
+    if not files.exists(spark, files.join(path, "_temporary")):
+        if any(files.exists(spark, files.join(path, marker)) for marker in _MARKERS):
+            return
+        names = [name for name in files.child_names(spark, path) if not name.startswith(("_", "."))]
+        is_file = len(names) == 1 and str(path).endswith(names[0])
+        if is_file or (names and not any(map(_SPARK_OUTPUT.match, names))):
+            return
+    raise IncompleteOutputError(f"{path} holds the output of an unfinished write")
 
 
 def read_layer(spark: SparkSession, path: str, if_empty: T.StructType | None = None) -> DataFrame:
@@ -46,6 +60,33 @@ def write_layer(rows: DataFrame, path: str, file_format: str = "parquet", **opti
     return written.get["rows"]
 
 
+def write_in_source_order(rows: DataFrame, path: str) -> int:
+    """Like ``write_layer`` for a filter of ``read_raw``, with files named in input order.
+
+    Nothing is sorted or shuffled. Each task reads one split of one file and so keeps its order, but
+    Spark numbers tasks by size. Their files are therefore renamed before the folder is marked
+    whole.
+    """
+    spark = rows.sparkSession
+    one_split_each = {
+        "spark.sql.files.openCostInBytes": spark.conf.get("spark.sql.files.maxPartitionBytes")
+    }
+    with settings(spark, one_split_each):
+        first_rows = rows.groupBy(F.spark_partition_id(), f"{POSITION}.file_path")
+        first_rows = first_rows.agg(F.min(f"{POSITION}.row_index")).collect()
+        unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+        written = write_layer(rows.drop(POSITION), path, **unmarked)
+    places = {
+        row[0]: place for place, row in enumerate(sorted(first_rows, key=lambda row: row[1:]))
+    }
+    for name in files.child_names(spark, path):
+        if (task := _SPARK_OUTPUT.match(name)) and int(task[1]) in places:
+            in_order = f"part-{places[int(task[1])]:09d}-{name[task.end() :]}"
+            files.rename(spark, files.join(path, name), files.join(path, in_order))
+    files.create_text(spark, files.join(path, "_SUCCESS"), "")
+    return written
+
+
 def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     """Append the rows whose ``key`` is not in the folder yet, so that repeating this is harmless.
 
@@ -55,9 +96,7 @@ def append_new(rows: DataFrame, path: str, key: Sequence[str]) -> None:
     if files.exists(spark, path):
         known = spark.read.schema(rows.schema).parquet(path)
         rows = rows.join(known, list(key), "anti").select(rows.columns)
-    # Under the default attempt number, Hadoop would also commit what a killed append left behind.
-    attempt = {"mapreduce.job.application.attempt.id": secrets.randbits(31)}
-    rows.hint("rebalance").write.mode("append").options(**attempt).parquet(path)
+    rows.hint("rebalance").write.options(**files.fresh_attempt()).parquet(path, "append")
 
 
 def with_position(scan: DataFrame) -> DataFrame:

@@ -96,7 +96,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
 
 
 def relay(spark: SparkSession, label: str) -> Callable[[DataFrame], DataFrame]:
-    """A ``materialize`` for a chain of steps, which releases each result once the next is written."""
+    """A ``materialize`` for a chain, which releases each result once the next is written."""
     folders: list[str] = []
 
     def hand_over(frame: DataFrame) -> DataFrame:

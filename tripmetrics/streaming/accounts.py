@@ -9,15 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmetrics import schemas
 from tripmetrics.functions import clock
 from tripmetrics.operators.aggregates import figures
-from tripmetrics.operators.billing import distinct_refunds, money_movements, refund_matches
+from tripmetrics.operators.billing import money_movements, refund_matches
 from tripmetrics.operators.cleaning import to_silver
 from tripmetrics.operators.ingest import adapt
 from tripmetrics.operators.shifts import merge_spans, pickup_spans
-from tripmetrics.sources import files
-from tripmetrics.sources.dated_table import DatedTable
-from tripmetrics.sources.layers import append_new
-from tripmetrics.sources.scratch import cached
-from tripmetrics.streaming.feed import Feed, fold_into, has_batch
+from tripmetrics.sources.partitions import read_partitions
+from tripmetrics.streaming.feed import Feed, fold_into
 
 ACCOUNT = "vendorid"
 
@@ -29,16 +26,20 @@ def keep_sessions(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery
     """Keep each account's spells of continuous work. Read them with ``read_sessions``.
 
     Spells are stored per date. A batch's pickups are merged with the stored spells of their dates,
-    so a late trip extends one or bridges two, and no other date is touched.
+    so a late trip extends one or bridges two, and no other date is touched. A date's rows carry the
+    number of its last ``batch``, so that none is counted twice.
     """
 
-    def bridge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        gap = clock.seconds_interval(SESSION_GAP_SECONDS)
-        return merge_spans(stored.unionByName(arrived), [ACCOUNT, "pickup_date"], gap)
-
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = pickup_spans(batch, ACCOUNT, SESSION_GAP_SECONDS)
-        fold_into(table, "pickup_date", bridge)(arrived, number)
+        def bridge(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+            done = stored.where(F.col("batch") >= number).select("pickup_date").distinct()
+            spans = stored.unionByName(arrived.join(done, "pickup_date", "anti"))
+            gap = clock.seconds_interval(SESSION_GAP_SECONDS)
+            return merge_spans(spans, [ACCOUNT, "pickup_date"], gap).withColumn("batch", stamp)
+
+        stamp = F.lit(number).cast("long")
+        arrived = pickup_spans(batch, ACCOUNT, SESSION_GAP_SECONDS).withColumn("batch", stamp)
+        fold_into(arrived, table, "pickup_date", bridge)
 
     trips = to_silver(adapt(feed.read(spark, schemas.RAW_WITH_LOCATIONS)))
     pickups = trips.select(ACCOUNT, "pickup_datetime", "fare_amount")
@@ -48,7 +49,7 @@ def keep_sessions(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery
 def read_sessions(spark: SparkSession, table: str) -> DataFrame:
     """All sessions so far, open ones included, with spells joined across midnight."""
     gap = clock.seconds_interval(SESSION_GAP_SECONDS)
-    return merge_spans(DatedTable(spark, table).read(), [ACCOUNT], gap).select(
+    return merge_spans(read_partitions(spark, table), [ACCOUNT], gap).select(
         ACCOUNT,
         F.col("start").alias("first_pickup"),
         F.col("stop").alias("last_pickup"),
@@ -59,20 +60,8 @@ def read_sessions(spark: SparkSession, table: str) -> DataFrame:
 def alert_on_refunds(spark: SparkSession, feed: Feed, alerts: str) -> StreamingQuery:
     """Append one alert to a Parquet folder once a refund and its charge have both arrived.
 
-    The charges and refunds seen so far are kept in a ledger beside the alerts. The two sides of a
-    match share their pickup time, so a batch consults only its own dates.
+    The charges and refunds seen so far are in the state store, keyed by their trip. A batch looks
+    up only its own rows there, and never reads the alerts.
     """
-
-    def apply(batch: DataFrame, number: int) -> None:
-        ledger = DatedTable(spark, files.join(alerts, "_ledger"))
-        if not has_batch(ledger, number):
-            ledger.write(batch, "pickup_date", batch=number)
-        same_dates = ledger.read(ledger.latest_dates)
-        with cached(distinct_refunds(same_dates, ACCOUNT)) as refunds:
-            matches = refund_matches(same_dates, refunds, ACCOUNT)
-            append_new(matches, alerts, matches.columns)
-        ledger.compact()
-
     movements = money_movements(adapt(feed.read(spark, schemas.RAW_WITH_LOCATIONS)), ACCOUNT)
-    dated = movements.withColumn("pickup_date", clock.date_of("pickup_datetime"))
-    return feed.for_each_batch(dated, alerts, apply)
+    return feed.append_to(refund_matches(movements, ACCOUNT), alerts)

@@ -2,8 +2,9 @@
 
 No job sets a watermark. Reports arrive weeks late and some clocks are wrong by decades, so a single
 row from the future would make a watermark drop everything after it. Aggregates keep state per zone
-or window, which the calendar bounds. What grows with the trips is kept in dated tables, where a
-batch touches only its own dates.
+or window, which the calendar bounds. What grows with the trips is kept in Spark's state store,
+where a batch touches only its own keys, or in partitioned tables, where it touches only its own
+dates.
 
 A job keeps its checkpoint inside its output folder. Starting it again on the same folders resumes
 where it stopped.
@@ -18,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tripmetrics.sources import files
-from tripmetrics.sources.dated_table import DatedTable, dates_in
+from tripmetrics.sources import files, partitions
 from tripmetrics.sources.layers import with_position
 from tripmetrics.sources.scratch import cached
 
@@ -78,23 +78,15 @@ class Feed:
         return writer.option("checkpointLocation", files.join(output, "_checkpoint")).start()
 
 
-def has_batch(table: DatedTable, number: int) -> bool:
-    """Whether a batch was written to the table before the stream stopped."""
-    return table.notes.get("batch", -1) >= number
-
-
 def fold_into(
-    path: str, by: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> BatchHandler:
-    """A handler that replaces a batch's dates with ``combine(stored rows, batch)``, once."""
+    batch: DataFrame, table: str, by: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
+) -> None:
+    """Replace a batch's partitions with ``combine(stored rows, batch)``.
 
-    def apply(batch: DataFrame, number: int) -> None:
-        table, dates = DatedTable(batch.sparkSession, path), dates_in(batch, by)
-        if not has_batch(table, number):
-            stored = table.read(dates) if table.exists else batch.where("false")
-            table.write(combine(stored, batch), by, replacing=dates, batch=number)
-
-    return apply
+    After a stop the batch comes again, so ``combine`` must leave alone what already has it.
+    """
+    stored = partitions.stored_beside(batch, table, partitions.partitions_in(batch, [by]))
+    partitions.replace_partitions(partitions.grouped(combine(stored, batch), [by]), table, [by])
 
 
 def replacing_by(key: Sequence[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:

@@ -27,7 +27,7 @@ TOP_ZONE_COLLECTIONS = ("top_zones_origin", "top_zones_destination")
 def keep_hourly_demand(
     spark: SparkSession, feed: Feed, centroids: str, zones: str, table: str
 ) -> StreamingQuery:
-    """Keep a dated table of trips and revenue per pickup zone and clock hour."""
+    """Keep a table of trips and revenue per pickup zone and clock hour."""
     trips = assign_zones_by_location(
         to_silver(adapt(feed.read(spark, schemas.RAW_WITH_LOCATIONS))),
         materialize(read_locations(spark, centroids)),
@@ -45,7 +45,7 @@ def keep_sliding_revenue(
     length: str = "60 minutes",
     step: str = "15 minutes",
 ) -> StreamingQuery:
-    """Keep a dated table of revenue per payment type, over sliding windows of dropoff time."""
+    """Keep a table of revenue per payment type, over sliding windows of dropoff time."""
     trips = to_silver(adapt(feed.read(spark, schemas.RAW_WITH_LOCATIONS)))
     totals = trip_totals(trips, F.window("dropoff_datetime", length, step), "payment_type")
     return _keep_windows(feed, totals, ["window_start", "payment_type"], table)
@@ -82,7 +82,7 @@ def keep_top_zones_published(
 
 def read_top_zones(spark: SparkSession, store: str, database: str = DEFAULT_DATABASE) -> DataFrame:
     """The documents of both top-ten collections as one table."""
-    read = open_store(spark, store, database).read_or_empty
+    read = open_store(spark, store, database).read_if_published
     published = {
         name: read(name, SUITE[name].schema).withColumnRenamed(*SUITE[name].keys, "zone_name")
         for name in TOP_ZONE_COLLECTIONS
@@ -95,4 +95,6 @@ def _keep_windows(feed: Feed, totals: DataFrame, key: Sequence[str], table: str)
     rows = totals.withColumn(key[0], F.col("window.start")).select(
         *key, *figures("trips", "total_fare"), month_of(key[0]).alias("month")
     )
-    return feed.for_each_change(rows, table, fold_into(table, "month", replacing_by(key)))
+    return feed.for_each_change(
+        rows, table, lambda changed, _number: fold_into(changed, table, "month", replacing_by(key))
+    )

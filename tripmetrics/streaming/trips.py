@@ -6,14 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tripmetrics import schemas
-from tripmetrics.functions.clock import date_of
 from tripmetrics.operators.cleaning import to_silver
 from tripmetrics.operators.ingest import to_bronze
 from tripmetrics.operators.zone_index import ZoneIndex
 from tripmetrics.operators.zones import to_gold
 from tripmetrics.plans.corrections import merge_versions
-from tripmetrics.sources import files
-from tripmetrics.sources.dated_table import DatedTable, dates_in
 from tripmetrics.sources.layers import POSITION
 from tripmetrics.sources.lookups import read_centroids, read_zones
 from tripmetrics.sources.scratch import materialize
@@ -34,37 +31,27 @@ def enrich_arrivals(
 
 
 def drop_redeliveries(spark: SparkSession, feed: Feed, records: str) -> StreamingQuery:
-    """Append each trip report once to a dated table, however far apart its copies arrive.
+    """Append each trip report once to a Parquet folder, however far apart its copies arrive.
 
-    Copies of a record carry the same time of receipt, so a batch is compared only with the stored
-    ids of its own dates. No state grows with the stream, and a flood of copies is combined before
-    the shuffle.
+    The ids seen so far are in the state store, so a batch reads and rewrites no stored record.
     """
-
-    def apply(batch: DataFrame, _number: int) -> None:
-        table, unseen = DatedTable(spark, records), batch.dropDuplicates(["record_id"])
-        if table.exists:
-            unseen = unseen.join(table.read(dates_in(batch, "received_date")), "record_id", "anti")
-        table.write(unseen.select(batch.columns), "received_date")
-        table.compact()
-
     arriving = feed.read(spark, schemas.TRIP_UPDATES).drop(POSITION)
-    dated = arriving.withColumn("received_date", date_of("received_at"))
-    return feed.for_each_batch(dated, records, apply)
+    return feed.append_to(arriving.dropDuplicates(["record_id"]), records)
 
 
-def keep_gold_current(spark: SparkSession, feed: Feed, zones: str, gold: str) -> StreamingQuery:
-    """Keep a dated table of the trips whose current version is valid, with their zones.
+def keep_gold_current(
+    spark: SparkSession, feed: Feed, zones: str, gold: str, pieces: int = 1
+) -> StreamingQuery:
+    """Keep a table of the trips whose current version is valid, with their zones.
 
-    The current version of every trip, valid or not, is kept beside it. That is what stops a late,
-    older version from reviving a trip that a correction has voided.
+    The table's index remembers how recent every trip is, valid or not. That is what stops a late,
+    older version from reviving a trip that a correction has voided. A date is kept in so many
+    ``pieces``, of which a correction rewrites one.
     """
-    index = ZoneIndex.of(read_zones(spark, zones))
+    boxes = ZoneIndex.of(read_zones(spark, zones))
 
     def apply(batch: DataFrame, _number: int) -> None:
-        current = DatedTable(spark, files.join(gold, "versions"))
-        merge_versions(current, batch)
-        DatedTable(spark, gold).follow(current, lambda trips: index.assign(to_silver(trips)))
+        merge_versions(batch, gold, pieces, lambda changed: boxes.assign(to_silver(changed)))
 
     arriving = feed.read(spark, schemas.TRIP_UPDATES).drop(POSITION)
     return feed.for_each_batch(arriving, gold, apply)
