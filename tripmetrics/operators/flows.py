@@ -9,8 +9,8 @@ from tripmetrics.conventions import AIRPORT_PRIORITY, ENDS, ROUTE
 from tripmetrics.functions import amounts, clock, geo
 from tripmetrics.functions.columns import as_rows
 from tripmetrics.operators.aggregates import figures, trip_totals
-from tripmetrics.operators.cleaning import is_believable
 from tripmetrics.operators.communities import modular_communities
+from tripmetrics.operators.percentiles import exact_percentiles
 from tripmetrics.operators.walks import page_rank
 from tripmetrics.operators.zones import assign_zones_by_location
 from tripmetrics.sources.scratch import materialize_with
@@ -81,20 +81,17 @@ def airport_comparison(trips: DataFrame, centroids: DataFrame, zones: DataFrame)
     return kinds.select("trip_kind", *shown, *ratios)
 
 
-def congestion(trips: DataFrame, min_trips: int = 10) -> DataFrame:
-    """Mean speed per pickup zone and hour of the day, against the zone's fastest hour.
+def congestion(trips: DataFrame) -> DataFrame:
+    """Median speed per pickup zone and hour of the day, against the zone's fastest hour.
 
-    ``slowdown`` says how many times longer a kilometre takes than in that hour, which must have
-    ``min_trips`` to count. Meter faults are left out.
+    ``slowdown`` says how many times longer a kilometre takes than in that hour. Every trip counts,
+    as a faulty meter hardly moves a median. Speeds are rounded up to a tenth of a km/h.
     """
-    speed, same_zone = F.col("speed_kmh"), Window.partitionBy("pickup_zone")
-    fastest = F.max(F.when(F.col("trips") >= min_trips, speed)).over(same_zone)
-    hours = F.sum(clock.duration_seconds()) / clock.HOUR
-    return (
-        trips.where(is_believable())
-        .groupBy("pickup_zone", "hour_of_day")
-        .agg(F.count("*").alias("trips"), (F.sum("trip_distance_km") / hours).alias("speed_kmh"))
-        .withColumn("slowdown", F.try_divide(fastest, speed))
+    tenths = F.ceil(F.col("trip_distance_km") * (10 * clock.HOUR) / clock.duration_seconds())
+    speeds, speed = trips.withColumn("speed", tenths / 10), F.col("speed_kmh")
+    hourly = exact_percentiles(speeds, ["pickup_zone", "hour_of_day"], "speed", {"speed_kmh": 50})
+    return hourly.withColumn(
+        "slowdown", F.max(speed).over(Window.partitionBy("pickup_zone")) / speed
     )
 
 

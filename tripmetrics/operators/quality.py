@@ -13,7 +13,7 @@ from tripmetrics.functions.clock import HOUR, date_of, seconds_between
 from tripmetrics.functions.columns import as_rows, is_number, stacked
 from tripmetrics.functions.geo import stays_in_city
 from tripmetrics.operators import cleaning
-from tripmetrics.sources.scratch import materialize_with
+from tripmetrics.sources.scratch import materialize, materialize_with
 
 METERED_NUMBERS = ("trip_distance_km", "fare_amount", "passenger_count")
 
@@ -116,23 +116,53 @@ def delivery_delays(records: DataFrame, late_after_seconds: int = 2 * HOUR) -> D
     )
 
 
-def daily_health(bronze: DataFrame, quiet_below: float = 0.6) -> DataFrame:
+def daily_health(
+    bronze: DataFrame,
+    quiet_below: float = 0.6,
+    working_from: float = 0.1,
+    weeks_around: int = 4,
+    max_outage_days: int = 90,
+) -> DataFrame:
     """Per pickup date, the reports, the share that cleaning rejects and the share without a place.
 
-    A report is unplaced unless both of its ends lie in the city. ``usual_reports`` is the median
-    over the dates of the same weekday, and a date with less than ``quiet_below`` of it is marked:
-    an outage, a holiday or a wrong clock. Reports without a pickup time have a null date.
+    A report is unplaced unless both of its ends lie in the city. A date is a working one if it has
+    ``working_from`` of the reports of the date on which the median report falls, so wrong clocks do
+    not count however many dates they touch. Dates between two working ones that are at most
+    ``max_outage_days`` apart have a row even without a report.
+
+    ``usual_reports`` is the median of the working dates on the same weekday, up to ``weeks_around``
+    before and after. A date ``is_quiet`` below ``quiet_below`` of that: an outage or a holiday. It
+    ``is_stray`` if it has no such neighbours and is not between working dates, as is the null date.
     """
-    reports, same_weekday = F.count("*"), Window.partitionBy(F.weekday("pickup_date"))
+    day, count = F.col("pickup_date"), F.count("*")
+    daily = materialize(
+        bronze.groupBy(date_of("pickup_datetime").alias("pickup_date")).agg(
+            count.alias("reports"),
+            (1 - F.count_if(cleaning.is_valid()) / count).alias("rejected_share"),
+            (1 - F.count_if(stays_in_city()) / count).alias("unplaced_share"),
+        )
+    )
+    dated, reports, usual = daily.where(day.isNotNull()), F.col("reports"), F.col("usual_reports")
+    typical = dated.agg(F.percentile(reports, 0.5, frequency=reports)).first()[0] or 0
+    working = dated.where(reports >= working_from * typical)
+    calendar = (
+        working.withColumn("next", F.lead(day).over(Window.orderBy(day)))
+        .where(F.datediff("next", day) <= max_outage_days)
+        .select(F.explode(F.sequence(day, "next")).alias("pickup_date"), F.lit(True).alias("due"))
+        .distinct()
+    )
+    weeks = [F.date_add(day, 7 * n) for n in range(-weeks_around, weeks_around + 1) if n]
+    norms = working.withColumn("pickup_date", F.explode(F.array(*weeks))).groupBy(day)
+    is_stray = F.isnull("due") & usual.isNull()
     return (
-        bronze.groupBy(date_of("pickup_datetime").alias("pickup_date"))
-        .agg(
-            reports.alias("reports"),
-            (1 - F.count_if(cleaning.is_valid()) / reports).alias("rejected_share"),
-            (1 - F.count_if(stays_in_city()) / reports).alias("unplaced_share"),
+        daily.join(calendar, "pickup_date", "full")
+        .join(norms.agg(F.median(reports).alias("usual_reports")), "pickup_date", "left")
+        .fillna({"reports": 0})
+        .withColumn(
+            "is_quiet", ~is_stray & (reports < quiet_below * F.coalesce(usual, F.lit(typical)))
         )
-        .withColumn("usual_reports", F.percentile("reports", 0.5).over(same_weekday))
-        .withColumn("is_quiet", F.col("reports") < quiet_below * F.col("usual_reports"))
+        .withColumn("is_stray", is_stray)
+        .drop("due")
     )
 
 

@@ -96,7 +96,6 @@ SELECT pickup_zone, count(*) AS card_trips, count(*) FILTER (tip_amount > 0) AS
     {decimal_sum("tip_amount")} AS total_tips, sum(tip_amount) / sum(fare_amount) AS tip_rate
 FROM gold
 WHERE payment_type = 'tarjeta' AND tip_amount >= 0 AND NOT isnan(tip_amount)
-    AND trip_distance_km <= 200 AND fare_amount <= 500
 GROUP BY 1"""
 
 
@@ -131,10 +130,15 @@ def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REVENUE_RESTATEMENTS_SQL = f"""
-WITH timely AS (FROM trip_updates WHERE received_at < pickup_datetime::DATE + INTERVAL 2 DAY),
+WITH closings AS (SELECT DISTINCT trip_id, pickup_datetime::DATE AS closing FROM trip_updates),
+as_closed AS (
+    SELECT * FROM trip_updates JOIN closings USING (trip_id)
+    WHERE received_at < closing + INTERVAL 2 DAY
+    QUALIFY row_number() OVER (
+        PARTITION BY trip_id, closing ORDER BY revised_at DESC NULLS LAST, record_id DESC) = 1),
 early AS (
     SELECT pickup_date, count(*) AS trips, {TOTAL_FARE}
-    FROM ({views.cleaned(views.current_versions("timely"))}) GROUP BY 1),
+    FROM ({views.cleaned("as_closed")}) WHERE pickup_date = closing GROUP BY 1),
 late AS (
     SELECT pickup_date, count(*) AS trips, {TOTAL_FARE}
     FROM ({views.cleaned(views.current_versions())}) GROUP BY 1)

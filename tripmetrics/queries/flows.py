@@ -87,16 +87,15 @@ FROM (SELECT pulocationid, dolocationid, hour_of_day // 6 AS time_band, count(*)
 
 
 def congestion_by_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where and when traffic is slow: mean speed per zone and hour, against the zone's best."""
+    """Where and when traffic is slow: median speed per zone and hour, against the zone's best."""
     return flows.congestion(SourceTables(spark, data_dir).trips("pickup"))
 
 
 CONGESTION_BY_ZONE_HOUR_SQL = f"""{WITH_LAYERS}
-SELECT *,
-    max(speed_kmh) FILTER (trips >= 10) OVER (PARTITION BY pickup_zone) / speed_kmh AS slowdown
+SELECT *, max(speed_kmh) OVER (PARTITION BY pickup_zone) / speed_kmh AS slowdown
 FROM (SELECT pickup_zone, hour_of_day, count(*) AS trips,
-        3600 * sum(trip_distance_km) / sum(seconds) AS speed_kmh
-    FROM gold WHERE trip_distance_km <= 200 AND fare_amount <= 500 GROUP BY 1, 2)"""
+        quantile_disc(ceil(trip_distance_km * 36000 / seconds) / 10, 0.5) AS speed_kmh
+    FROM gold GROUP BY 1, 2)"""
 
 
 def fastest_connections(spark: SparkSession, data_dir: str) -> DataFrame:

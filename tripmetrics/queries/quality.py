@@ -137,12 +137,27 @@ daily AS (
     SELECT pickup_datetime::DATE AS pickup_date, count(*) AS reports,
         count(*) FILTER ({in_city("pickup")} AND {in_city("dropoff")}) AS placed
     FROM bronze GROUP BY 1),
-accepted AS (SELECT pickup_date, count(*) AS trips FROM silver GROUP BY 1)
-SELECT pickup_date, reports, (reports - coalesce(trips, 0)) / reports AS rejected_share,
-    (reports - placed) / reports AS unplaced_share,
-    median(reports) OVER (PARTITION BY isodow(pickup_date)) AS usual_reports,
-    reports < 0.6 * usual_reports AS is_quiet
-FROM daily LEFT JOIN accepted USING (pickup_date)"""
+accepted AS (SELECT pickup_date, count(*) AS trips FROM silver GROUP BY 1),
+typical AS (
+    SELECT median(reports) AS level FROM bronze JOIN daily ON pickup_date = pickup_datetime::DATE),
+working AS (
+    SELECT pickup_date AS worked, reports AS seen, lead(worked) OVER (ORDER BY worked) AS resumed
+    FROM daily WHERE pickup_date IS NOT NULL AND reports >= 0.1::DOUBLE * (FROM typical)),
+calendar AS (
+    SELECT DISTINCT unnest(generate_series(worked, resumed, INTERVAL 1 DAY))::DATE AS pickup_date,
+        true AS due
+    FROM working WHERE resumed - worked <= 90),
+days AS (
+    SELECT *, (SELECT median(seen) FROM working WHERE abs(worked - pickup_date) IN (7, 14, 21, 28))
+        AS usual_reports
+    FROM (FROM daily FULL JOIN calendar USING (pickup_date)) LEFT JOIN accepted USING (pickup_date))
+SELECT pickup_date, coalesce(reports, 0) AS reports,
+    (reports - coalesce(trips, 0)) / reports AS rejected_share,
+    (reports - placed) / reports AS unplaced_share, usual_reports,
+    (due IS NOT NULL OR usual_reports IS NOT NULL)
+        AND coalesce(reports, 0) < 0.6 * coalesce(usual_reports, (FROM typical)) AS is_quiet,
+    due IS NULL AND usual_reports IS NULL AS is_stray
+FROM days"""
 
 
 def meter_fault_scores(spark: SparkSession, data_dir: str) -> DataFrame:
