@@ -34,4 +34,4 @@ LOCATION_COLUMNS = {"pickup": "pulocationid", "dropoff": "dolocationid"}
 ROUTE = tuple(LOCATION_COLUMNS.values())
 
 # The database that collections are published to unless another is named.
-DEFAULT_DATABASE = "mobility"
+DEFAULT_DATABASE = "tripmetrics"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
@@ -58,7 +59,22 @@ def run_chain(
     active.
     """
     steps = chain_stages(spark, raw, zones, layers, store, centroids, database)
-    return run_stages(spark, steps, files.join(layers, PROGRESS), resume, take_over, source=raw)
+    setup = chain_setup(raw, zones, layers, store, centroids, database)
+    return run_stages(spark, steps, files.join(layers, PROGRESS), resume, take_over, setup)
+
+
+def chain_setup(
+    raw: str,
+    zones: str,
+    layers: str,
+    store: str,
+    centroids: str | None = None,
+    database: str = DEFAULT_DATABASE,
+) -> dict[str, str | None]:
+    """What a resumed run must share with the first. A store's address may hold a password."""
+    digest = f"sha256:{hashlib.sha256(store.encode()).hexdigest()[:16]}"
+    inputs = {"raw": raw, "zones": zones, "centroids": centroids}
+    return {**inputs, "layers": layers, "store": digest, "database": database}
 
 
 def chain_stages(
@@ -89,22 +105,23 @@ def run_stages(
     progress: str,
     resume: bool = False,
     take_over: bool = False,
-    source: str | None = None,
+    setup: Mapping[str, str | None] | None = None,
 ) -> dict[str, StageOutcome]:
     """Run stages in order, recording each start and finish in the folder ``progress``.
 
     A stage that fails is tried once more. If it fails again, the later ones do not run. A run can
-    be resumed only for the same ``source``, as its finished stages hold the rows of that one.
+    be resumed only with the same ``setup``, on which its finished stages were built.
     """
     journal = Journal(spark, progress)
     if journal.state.get("active") and not take_over:
         raise ConcurrentRunError(f"a run is active in {progress}; take over only if it is dead")
     if resume and journal.entries:
-        if (started_on := journal.state.get("source")) != source:
-            raise ValueError(f"the run to resume was started on {started_on}, not on {source}")
+        for name, value in (setup or {}).items():
+            if (before := journal.state.get("setup", {}).get(name)) != value:
+                raise ValueError(f"the run to resume was started on {name} {before}, not {value}")
         journal.record(active=True)
     else:
-        journal.record(active=True, source=source, attempts={}, finished={})
+        journal.record(active=True, setup=setup or {}, attempts={}, finished={})
     try:
         for name, stage in steps.items():
             if name not in journal.state["finished"]:

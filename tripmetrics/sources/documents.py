@@ -5,19 +5,25 @@ from __future__ import annotations
 import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from contextlib import suppress
+from threading import Thread
+from urllib.parse import urlsplit
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmetrics.conventions import DEFAULT_DATABASE
 from tripmetrics.sources import files
-from tripmetrics.sources.layers import IncompleteOutputError, require_complete, write_layer
+from tripmetrics.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# How long a reader waits for a store that does not answer.
+TIMEOUT_SECONDS = 3
+
 # Keep null fields and microseconds, both of which Spark's JSON writer drops by default.
 _JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -48,16 +54,25 @@ class DocumentStore(ABC):
         log.info("stored %d documents in %s.%s", stored, self._database, name)
         return stored
 
+    def read_if_published(self, name: str, schema: T.StructType) -> DataFrame:
+        """Like ``read``, but a collection that was never published is empty."""
+        return self.read(name, schema)
+
     def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
-        """Read a collection for display: one that cannot be read is reported and shown empty."""
+        """Copy a collection for display. One that cannot be read is reported and empty."""
         try:
-            documents = self.read(name, schema)
-            documents.write.format("noop").mode("overwrite").save()
-            return documents
-        except (OSError, IncompleteOutputError, PySparkException, Py4JJavaError) as error:
+            self._require_reachable()
+            return materialize(self.read(name, schema))
+        except (OSError, PySparkException, Py4JJavaError) as error:
             log.error("collection %s is unreadable (%s)", name, type(error).__name__)
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self._spark.range(0).select(nulls)
+            return self._no_documents(schema)
+
+    def _no_documents(self, schema: T.StructType) -> DataFrame:
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+        return self._spark.range(0).select(nulls)
+
+    def _require_reachable(self) -> None:
+        """Raise ``TimeoutError`` for a store whose own client would wait too long."""
 
     @abstractmethod
     def read(self, name: str, schema: T.StructType) -> DataFrame:
@@ -69,18 +84,46 @@ class DocumentStore(ABC):
 
 
 class JsonStore(DocumentStore):
-    """Collections as folders of JSON lines: ``<location>/<database>/<collection>``."""
+    """Collections as folders of JSON lines: ``<location>/<database>/collection=<name>``.
+
+    As partitions of their database, Spark writes them aside and swaps them in when they are whole.
+    A publication that fails so leaves the old documents in service.
+    """
 
     def read(self, name: str, schema: T.StructType) -> DataFrame:
-        require_complete(self._spark, self._folder(name))
+        if not files.exists(self._spark, self._folder(name)):
+            raise FileNotFoundError(self._folder(name))
         reader = self._spark.read.schema(schema).options(mode="FAILFAST", **_JSON_OPTIONS)
         return reader.json(self._folder(name))
 
+    def read_if_published(self, name: str, schema: T.StructType) -> DataFrame:
+        try:
+            return self.read(name, schema)
+        except FileNotFoundError:
+            return self._no_documents(schema)
+
     def _write(self, name: str, documents: DataFrame) -> int:
-        return write_layer(documents, self._folder(name), "json", **_JSON_OPTIONS)
+        written = Observation()
+        named = documents.withColumn("collection", F.lit(name))
+        counted = named.observe(written, F.count("*").alias("rows"))
+        writer = counted.write.partitionBy("collection").mode("overwrite")
+        writer = writer.options(partitionOverwriteMode="dynamic", **_JSON_OPTIONS)
+        writer.json(files.join(self._location, self._database))
+        return written.get["rows"]
+
+    def _require_reachable(self) -> None:
+        def ask() -> None:
+            with suppress(Py4JJavaError):
+                files.exists(self._spark, self._location)
+
+        probe = Thread(target=ask, daemon=True)
+        probe.start()
+        probe.join(TIMEOUT_SECONDS)
+        if probe.is_alive():
+            raise TimeoutError(f"no answer from the store in {TIMEOUT_SECONDS} seconds")
 
     def _folder(self, name: str) -> str:
-        return files.join(self._location, self._database, name)
+        return files.join(self._location, self._database, f"collection={name}")
 
 
 class MongoStore(DocumentStore):
@@ -94,7 +137,15 @@ class MongoStore(DocumentStore):
         return self.read(name, documents.select("_id").schema).count()
 
     def _options(self, name: str) -> dict[str, str]:
-        return {"connection.uri": self._location, "database": self._database, "collection": name}
+        address = urlsplit(self._location)
+        limits = [
+            f"{setting}={1000 * TIMEOUT_SECONDS}"
+            for setting in ("serverSelectionTimeoutMS", "connectTimeoutMS")
+            if setting.lower() not in address.query.lower()
+        ]
+        query = "&".join(filter(None, [address.query, *limits]))
+        uri = f"{address.scheme}://{address.netloc}{address.path or '/'}?{query}"
+        return {"connection.uri": uri, "database": self._database, "collection": name}
 
 
 def open_store(
