@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import json
+import logging
 from collections import Counter
 from pathlib import Path
 
@@ -13,10 +13,11 @@ from tests import made_up
 from tests.made_up import report
 from tripmetrics.operators.aggregates import SUITE
 from tripmetrics.operators.dashboard import headline_figures
-from tripmetrics.plans import chain, serving, stages
+from tripmetrics.plans import chain, inspection, serving, stages
 from tripmetrics.plans.report import JobReport
 from tripmetrics.sources.documents import open_store
 from tripmetrics.sources.journal import ConcurrentRunError, Journal
+from tripmetrics.sources.layers import IncompleteOutputError
 
 REPORTS = [
     report(),
@@ -92,9 +93,9 @@ def test_empty_and_missing_tables_leave_their_collections_alone(spark, finished,
     written, store = f"{finished[0]['layers']}/{chain.AGGREGATES}", f"{tmp_path}/store"
     stages.publish(spark, written, store)
     later = tmp_path / "later"
-    for name, kept in {"demand_by_hour": "hour_of_day = 3", "demand_by_day": "false"}.items():
+    emptied = dict.fromkeys(["demand_by_day", "revenue_by_zone"], "false")
+    for name, kept in {"demand_by_hour": "hour_of_day = 3", **emptied}.items():
         spark.read.parquet(f"{written}/{name}").where(kept).write.parquet(str(later / name))
-    (later / "revenue_by_zone").mkdir()
 
     statuses = stages.publish(spark, str(later), store).details
     assert Counter(outcome["status"] for outcome in statuses.values()) == {
@@ -108,6 +109,11 @@ def test_empty_and_missing_tables_leave_their_collections_alone(spark, finished,
     assert shapes["demand_by_day"] == ("table", 0, 5)
     assert shapes["top_zones_origin"] == ("collection", 3, 3)
 
+    (later / "top_zones_origin").mkdir()
+    for job in (stages.publish, serving.aggregate_shapes):
+        with pytest.raises(IncompleteOutputError):
+            job(spark, str(later), store)
+
 
 def test_the_collections_alone_give_the_same_headlines_as_the_trips(spark, finished, tmp_path):
     paths, _ = finished
@@ -124,10 +130,34 @@ def test_reconciling_finds_a_collection_that_lags_behind_gold(spark, finished, t
     outdated = by_payment.of(spark.read.parquet(gold).where("fare_amount > 5"))
     open_store(spark, store).replace("revenue_by_payment_type", outdated, by_payment.keys)
     found = serving.reconcile(spark, gold, store).collect()
-    assert sorted((name, problem, json.loads(text)["trips"]) for name, problem, text in found) == [
-        ("revenue_by_payment_type", "missing", 3),
-        ("revenue_by_payment_type", "stale", 2),
-    ]
+    assert found == [("revenue_by_payment_type", "tarjeta", "stale", 2, 3, 20.01, 25.01)]
+
+
+def test_a_damaged_collection_fails_checks_but_not_the_dashboard(spark, finished, tmp_path, caplog):
+    layers, store = finished[0]["layers"], f"{tmp_path}/store"
+    stages.publish(spark, f"{layers}/{chain.AGGREGATES}", store)
+    # Made up for the test: a document that breaks off.
+    (next(Path(store).rglob("collection=demand_by_day")) / "more.json").write_text('{"trips": ')
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        serving.reconcile(spark, f"{layers}/{chain.GOLD}", store).collect()
+
+    markers = made_up.write_csv(tmp_path / "map.csv", [{"zone_name": "Oeste", "lon": 1, "lat": 2}])
+    with caplog.at_level(logging.INFO, "tripmetrics"):
+        served = serving.serve_dashboard(spark, markers, store)
+    figures = {(figure, label): value for figure, label, value in served.collect()}
+    charts = {figure for figure, _ in figures}
+    assert charts == {"peak_hour", "share", "radius", "revenue", "duration"}
+    assert (figures["peak_hour", "12"], figures["radius", "Oeste"]) == (3, 40)
+    assert "demand_by_day is unreadable" in caplog.text and "'total_revenue': 75.01" in caplog.text
+    assert not any(layers in path for path in served.inputFiles())
+
+
+def test_a_layer_is_described_as_it_is_stored(spark, finished):
+    bronze = f"{finished[0]['layers']}/{chain.BRONZE}"
+    columns = {row[0]: row[1:] for row in inspection.inspect_layer(spark, bronze, 4).collect()}
+    assert list(columns) == spark.read.parquet(bronze).columns
+    assert columns["fare_amount"] == (10, "double", 5, ["10.0", "10.01", "50.0", "5.0"])
+    assert columns["pickup_latitude"][3] == ["40.65", "40.65", "40.72", None]
 
 
 def test_publishing_needs_the_folder_of_the_aggregates(spark, tmp_path):
@@ -177,9 +207,10 @@ def test_only_one_run_is_active_at_a_time(spark, tmp_path):
     assert chain.run_stages(spark, {"step": start_another}, str(tmp_path))["step"].attempts == 1
 
 
-def test_a_run_is_not_resumed_on_another_delivery(spark, finished, tmp_path):
-    with pytest.raises(ValueError, match="was started on"):
-        chain.run_chain(spark, **finished[0] | {"raw": f"{tmp_path}/other"}, resume=True)
+@pytest.mark.parametrize("name", ["raw", "zones", "centroids", "store", "database"])
+def test_a_run_is_not_resumed_on_other_inputs_or_outputs(spark, finished, name):
+    with pytest.raises(ValueError, match=f"was started on {name}"):
+        chain.run_chain(spark, **finished[0] | {name: "other"}, resume=True)
 
 
 def test_a_killed_run_can_be_taken_over(spark, tmp_path):

@@ -27,6 +27,13 @@ def test_every_command_explains_itself(command, capsys):
     assert f"tripmetrics {command}" in capsys.readouterr().out
 
 
+def test_the_store_can_come_from_the_environment(monkeypatch):
+    monkeypatch.setenv("TRIPMETRICS_STORE", "/stores/live")
+    monkeypatch.setenv("TRIPMETRICS_DATABASE", "city")
+    parsed = cli.build_parser().parse_args(["dashboard", "--markers", "map.csv"])
+    assert (parsed.store, parsed.database) == ("/stores/live", "city")
+
+
 def test_a_batch_job_prints_its_report(run, tmp_path, capsys):
     raw = made_up.write_parquet(tmp_path / "raw", [made_up.report()] * 10)
     run(f"sample --raw {raw} --output {tmp_path}/sample --fraction 0.3")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import os
 import pprint
 import typing
 from collections.abc import Callable, Sequence
@@ -12,7 +13,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmetrics.plans import chain, corrections, history, learning, screening, serving, stages
+from tripmetrics.plans import (
+    chain,
+    corrections,
+    history,
+    inspection,
+    learning,
+    screening,
+    serving,
+    stages,
+)
 from tripmetrics.plans.report import JobReport, report
 from tripmetrics.queries.catalog import all_queries
 from tripmetrics.session import get_session
@@ -24,6 +34,9 @@ from tripmetrics.streaming.feed import Feed
 _ROWS_SHOWN = 50
 _WIDEST_VALUE = 120
 
+# Options that the environment may give, which keeps a store's password off the command line.
+_VARIABLES = {"store": "TRIPMETRICS_STORE", "database": "TRIPMETRICS_DATABASE"}
+
 
 def run_query(
     spark: SparkSession, name: str, data: str, output: str | None = None
@@ -51,9 +64,12 @@ COMMANDS: dict[str, Callable] = {
     "sample": screening.sample,
     "quarantine": screening.quarantine,
     "review-zones": screening.review_zones,
+    "inspect": inspection.inspect_layer,
+    "compare-gold": inspection.compare_gold,
     "aggregate-shapes": serving.aggregate_shapes,
     "collection-totals": serving.collection_totals,
     "overview": serving.overview,
+    "dashboard": serving.serve_dashboard,
     "reconcile": serving.reconcile,
     "publish-location-days": serving.publish_location_days,
     "load-delivery": history.load_delivery,
@@ -62,7 +78,6 @@ COMMANDS: dict[str, Callable] = {
     "gold-history": history.build_gold_history,
     "rezone": history.rezone,
     "compact": history.compact,
-    "unused-folders": history.unused_folders,
     "upsert": corrections.upsert,
     "refresh-revenue": corrections.refresh_revenue,
     "train": learning.train,
@@ -118,6 +133,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter,
         command.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch)
         command.add_argument("--poll-interval", help="keep running, as in '1 minute'")
         command.add_argument("--schema", help="the files' columns as DDL, if not the usual ones")
+    elif value := os.environ.get(_VARIABLES.get(parameter.name, "")):
+        command.add_argument(option, default=value, help=f"default: ${_VARIABLES[parameter.name]}")
     elif kind is bool:
         command.add_argument(option, action="store_true")
     elif parameter.default is parameter.empty:

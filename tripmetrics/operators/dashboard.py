@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.amounts import rounded_sum
 from tripmetrics.functions.clock import MINUTE, date_of, is_weekend
 from tripmetrics.functions.columns import as_rows, stacked
-from tripmetrics.operators.aggregates import figure, figures, merged_totals, trip_totals
+from tripmetrics.operators.aggregates import SUITE, figure, figures, merged_totals, trip_totals
 from tripmetrics.operators.joins import Lookup
 
 # Radius in pixels of a map marker without trips, and of the busiest zone's marker.
@@ -60,6 +60,34 @@ def published_headlines(aggregates: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def published_figures(
+    aggregates: Mapping[str, DataFrame], markers: DataFrame, places: int = 10
+) -> DataFrame:
+    """Every chart of the dashboard from the aggregates: ``figure``, ``label``, ``value``."""
+
+    def chart(rows: DataFrame, label: Column | str, value: str) -> DataFrame:
+        named = rows.select(label, value).toDF("label", "value")
+        return named.select(F.col("label").cast("string"), F.col("value").cast("double"))
+
+    def highest(name: str, value: str, count: int) -> DataFrame:
+        (key,) = SUITE[name].keys
+        return chart(aggregates[name].orderBy(F.desc(value), key).limit(count), key, value)
+
+    split = weekend_split(aggregates["demand_by_day"]).where("trips > 0")
+    shares = revenue_shares(aggregates["revenue_by_payment_type"])
+    drawn = map_layer(aggregates["revenue_by_zone"], markers)
+    charts = {
+        "split": chart(split, F.when(F.col("is_weekend"), "weekend").otherwise("weekday"), "trips"),
+        "peak_hour": highest("demand_by_hour", "trips", 1),
+        "peak_day": highest("demand_by_day", "trips", 1),
+        "share": chart(shares, "payment_type", "revenue_share"),
+        "radius": chart(drawn, "pickup_zone", "radius_px"),
+        "revenue": highest("revenue_by_zone", "total_fare", places),
+        "duration": highest("avg_duration_by_zone", "avg_duration_min", places),
+    }
+    return stacked(charts, "figure")
+
+
 def weekend_split(demand_by_day: DataFrame) -> DataFrame:
     """Always two rows: the trips on working days and those at weekends."""
     flags = {"working": False, "weekend": True}

@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmetrics.conventions import MAX_TRIP_MINUTES
-from tripmetrics.functions import amounts, clock
+from tripmetrics.conventions import ENDS, MAX_TRIP_MINUTES
+from tripmetrics.functions import amounts, clock, geo
 
 
 def merge_spans(
@@ -82,25 +82,37 @@ def double_bookings(trips: DataFrame, account: str = "driver_id") -> DataFrame:
 def waits(trips: DataFrame, account: str = "driver_id", max_minutes: int = 240) -> DataFrame:
     """One row per wait between a dropoff and the account's next pickup, with its ``dolocationid``.
 
-    Trips are ordered by pickup, dropoff and destination. Of those that start in the same second
-    only the last can be followed by a wait. Trips early in a week are also shown to the week
-    before, where they end its last wait.
+    Trips are ordered by pickup, dropoff and destination.
     """
-    longest = max_minutes * clock.MINUTE
     order = F.struct(
         "pickup_datetime", "dropoff_datetime", F.isnull("dolocationid"), "dolocationid"
     )
-    start = F.col("start")
-    look_back = longest + MAX_TRIP_MINUTES * clock.MINUTE
-    next_start = F.lead(start).over(Window.partitionBy(account, "week").orderBy("start"))
-    return (
-        trips.where(F.isnotnull(account))
-        .groupBy(clock.epoch_seconds("pickup_datetime").alias("start"), account)
-        .agg(F.max(order).alias("trip"))
-        .withColumn("week", _each_week(start - look_back, start))
-        .withColumn("wait_seconds", next_start - clock.epoch_seconds("trip.dropoff_datetime"))
-        .where((F.col("week") == _week_of(start)) & F.col("wait_seconds").between(0, longest))
-        .select(account, "trip.dropoff_datetime", "trip.dolocationid", "wait_seconds")
+    gaps = _gaps(trips, order, account, max_minutes)
+    return gaps.select(account, "trip.dropoff_datetime", "trip.dolocationid", "wait_seconds")
+
+
+def empty_runs(trips: DataFrame, account: str = "driver_id", max_minutes: int = 240) -> DataFrame:
+    """One row per way from a dropoff point to the account's next pickup, with its ``empty_km``.
+
+    Both points must lie in the city. A trip with another point still keeps its place in the order,
+    which is by pickup, dropoff and then the points, unknown ones last.
+    """
+    stop = clock.epoch_seconds("dropoff_datetime")
+    order = [clock.from_epoch_seconds(stop).alias("dropoff_datetime")]
+    for end in ENDS:
+        place = F.when(geo.in_city(geo.point(end)), F.struct(*geo.point(end)))
+        order += [place.isNull().alias(f"no_{end}"), place.alias(end)]
+    runs = _gaps(trips, F.struct(*order), account, max_minutes)
+    runs = runs.select("trip.dropoff.*", "next.pickup.*").dropna()
+    return runs.withColumn("empty_km", geo.great_circle_km(*map(geo.point, ENDS)))
+
+
+def empty_distances(zoned_runs: DataFrame) -> DataFrame:
+    """The number of empty runs from each dropoff zone, and their total and mean length."""
+    return zoned_runs.groupBy("dropoff_zone").agg(
+        F.count("*").alias("empty_runs"),
+        F.sum("empty_km").alias("empty_km"),
+        F.avg("empty_km").alias("avg_empty_km"),
     )
 
 
@@ -130,6 +142,27 @@ def pickup_spans(trips: DataFrame, account: str, gap_seconds: int) -> DataFrame:
     )
 
 
+def _gaps(trips: DataFrame, order: Column, account: str, max_minutes: int) -> DataFrame:
+    """Each ``trip``, the account's ``next`` one and the ``wait_seconds`` between, as in ``order``.
+
+    Of the trips that start in the same second, only the last can be followed by a wait, and only
+    the first can end one. Trips early in a week are also shown to the week before, to end its last
+    wait.
+    """
+    longest, start = max_minutes * clock.MINUTE, F.col("start")
+    look_back = longest + MAX_TRIP_MINUTES * clock.MINUTE
+    in_order = Window.partitionBy(account, "week").orderBy(start)
+    wait = F.lead(start).over(in_order) - clock.epoch_seconds("trip.dropoff_datetime")
+    return (
+        trips.where(F.isnotnull(account))
+        .groupBy(clock.epoch_seconds("pickup_datetime").alias("start"), account)
+        .agg(F.max(order).alias("trip"), F.min(order).alias("first"))
+        .withColumn("week", _each_week(start - look_back, start))
+        .withColumns({"wait_seconds": wait, "next": F.lead("first").over(in_order)})
+        .where((F.col("week") == _week_of(start)) & F.col("wait_seconds").between(0, longest))
+    )
+
+
 def _weekly_spans(trips: DataFrame, account: str) -> DataFrame:
     """One span per account and second of pickup, with the ``occupied_seconds`` that it adds.
 

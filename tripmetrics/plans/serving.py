@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,15 +14,22 @@ from tripmetrics.conventions import DEFAULT_DATABASE
 from tripmetrics.functions.columns import stacked
 from tripmetrics.operators.aggregates import SUITE, aggregate_suite
 from tripmetrics.operators.cleaning import to_silver
-from tripmetrics.operators.dashboard import location_day_documents, published_headlines
+from tripmetrics.operators.dashboard import (
+    location_day_documents,
+    published_figures,
+    published_headlines,
+)
 from tripmetrics.operators.ingest import adapt
 from tripmetrics.plans.report import JobReport, report
 from tripmetrics.plans.stages import for_each_aggregate
 from tripmetrics.sources import files
 from tripmetrics.sources.documents import open_store
 from tripmetrics.sources.layers import read_layer
+from tripmetrics.sources.lookups import read_markers
 from tripmetrics.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 LOCATION_DAYS = "location_days"
 LOCATION_DAYS_SCHEMA = schemas.schema_of(
     pulocationid=schemas.LONG,
@@ -57,8 +65,8 @@ def load_aggregates(
 def load_collections(
     spark: SparkSession, store: str, database: str = DEFAULT_DATABASE
 ) -> dict[str, DataFrame]:
-    """Every aggregate as it is published. One that cannot be read is reported and empty."""
-    read = open_store(spark, store, database).read_or_empty
+    """Every aggregate as it is published. One that never was is empty; a damaged one fails."""
+    read = open_store(spark, store, database).read_if_published
     return for_each_aggregate(spark, lambda name: read(name, SUITE[name].schema))
 
 
@@ -97,27 +105,68 @@ def overview(
     return published_headlines({name: aggregate.rows for name, aggregate in loaded.items()})
 
 
+def serve_dashboard(
+    spark: SparkSession, markers: str, store: str, database: str = DEFAULT_DATABASE
+) -> DataFrame:
+    """Give the dashboard's figures from the published collections and a CSV file of map markers.
+
+    No trip is read. The headlines are logged. So is a collection that is empty, unreadable or not
+    reached within three seconds, and only its figures are left out.
+    """
+    collections = open_store(spark, store, database)
+
+    def load(name: str) -> DataFrame:
+        documents = collections.read_or_empty(name, SUITE[name].schema)
+        if documents.isEmpty():
+            log.warning("collection %s gives no documents: its figures are left out", name)
+        return documents
+
+    published = for_each_aggregate(spark, load)
+    log.info("headlines: %s", published_headlines(published).first().asDict())
+    return published_figures(published, read_markers(spark, markers))
+
+
 def reconcile(
     spark: SparkSession, gold: str, store: str, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
     """List the documents in which the published collections differ from the gold layer.
 
     Publishing leaves a collection alone when its table is empty or missing, so one can go stale
-    unnoticed. A document is 'missing' if only gold gives it, and 'stale' if it is only stored.
+    unnoticed. A document is 'missing' if only gold gives it, 'extra' if it is only published, and
+    'stale' if any field differs. An absent collection counts as empty, and a damaged one fails.
     """
     current = aggregate_suite(read_layer(spark, gold))
+
+    def keyed(name: str, rows: DataFrame) -> DataFrame:
+        fare = F.col("total_fare") if "total_fare" in rows.columns else F.lit(None).cast("double")
+        content = F.to_json(F.struct(*SUITE[name].schema.names)).alias("content")
+        return rows.select(
+            F.col(*SUITE[name].keys).cast("string").alias("group_key"),
+            F.struct("trips", fare.alias("fare"), content).alias("document"),
+        )
+
     both_sides = {
-        name: stacked({"missing": current[name], "stale": stored}, "problem").select(
-            "problem", F.to_json(F.struct(*stored.columns)).alias("document")
+        name: stacked(
+            {"published": keyed(name, stored), "gold": keyed(name, current[name])}, "side"
         )
         for name, stored in load_collections(spark, store, database).items()
     }
+    published, wanted = (
+        F.max(F.when(F.col("side") == side, F.col("document"))) for side in ("published", "gold")
+    )
+    is_stale = (published != wanted) | (F.count("*") > 2)
+    difference = F.when(published.isNull(), "missing").when(wanted.isNull(), "extra")
     return (
         stacked(both_sides, "collection_name")
-        .groupBy("collection_name", "document")
-        .agg(F.collect_set("problem").alias("problems"))
-        .where(F.size("problems") == 1)
-        .select("collection_name", F.get("problems", 0).alias("problem"), "document")
+        .groupBy("collection_name", "group_key")
+        .agg(
+            difference.when(is_stale, "stale").alias("difference"),
+            published["trips"].alias("published_trips"),
+            wanted["trips"].alias("gold_trips"),
+            published["fare"].alias("published_fare"),
+            wanted["fare"].alias("gold_fare"),
+        )
+        .where(F.isnotnull("difference"))
     )
 
 
@@ -126,7 +175,6 @@ def publish_location_days(
 ) -> JobReport:
     """Publish one document per pickup location and day, from raw trips with location ids."""
     reports = spark.read.parquet(raw)
-    # Computed first, so that the collection is out of service only while it is copied.
     documents = materialize(location_day_documents(to_silver(adapt(reports))))
     collections = open_store(spark, store, database)
     stored = collections.replace(LOCATION_DAYS, documents, ["pulocationid", "pickup_date"])

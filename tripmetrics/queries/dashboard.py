@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmetrics.conventions import ENDS
 from tripmetrics.operators import dashboard
-from tripmetrics.operators.aggregates import SUITE
-from tripmetrics.plans import serving
+from tripmetrics.operators.aggregates import SUITE, aggregate_suite
+from tripmetrics.plans import serving, stages
 from tripmetrics.queries.tables import SourceTables
 from tripmetrics.queries.views import AVG_DURATION, AVG_FARE, TOTAL_FARE, WITH_LAYERS
 from tripmetrics.sources.documents import open_store
@@ -94,10 +95,28 @@ def publish_location_day_documents(spark: SparkSession, data_dir: str) -> DataFr
     store = work_folder(spark, "store")
     serving.publish_location_days(spark, SourceTables(spark, data_dir).path("raw_trips"), store)
     collections = open_store(spark, store)
-    return collections.read_or_empty(serving.LOCATION_DAYS, serving.LOCATION_DAYS_SCHEMA)
+    return collections.read(serving.LOCATION_DAYS, serving.LOCATION_DAYS_SCHEMA)
 
 
 PUBLISH_LOCATION_DAY_DOCUMENTS_SQL = f"""{WITH_LAYERS}
 SELECT pulocationid, pickup_date, count(*) AS trips, {TOTAL_FARE},
     [{", ".join(f"count(*) FILTER (hour_of_day = {hour})" for hour in range(24))}] AS trips_by_hour
 FROM silver GROUP BY 1, 2"""
+
+
+def serve_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the aggregates, and serve every chart of the dashboard from the collections alone."""
+    tables, store = SourceTables(spark, data_dir), work_folder(spark, "store")
+    suite, replace = aggregate_suite(tables.trips(*ENDS)), open_store(spark, store).replace
+    stages.for_each_aggregate(spark, lambda name: replace(name, suite[name], SUITE[name].keys))
+    return serving.serve_dashboard(spark, tables.as_csv("zone_markers"), store)
+
+
+SERVE_DASHBOARD_SQL = f"""
+SELECT 'split' AS figure, if(is_weekend, 'weekend', 'weekday') AS label, trips::DOUBLE AS value
+FROM ({WEEKDAY_WEEKEND_SPLIT_SQL}) WHERE trips > 0
+UNION ALL
+SELECT 'peak_' || period_kind, period_number::VARCHAR, trips FROM ({PEAK_HOUR_AND_DAY_SQL})
+UNION ALL SELECT 'share', payment_type, revenue_share FROM ({REVENUE_SHARE_BY_PAYMENT_SQL})
+UNION ALL SELECT 'radius', pickup_zone, radius_px FROM ({ZONE_MAP_LAYER_SQL})
+UNION ALL SELECT board, pickup_zone, score FROM ({ZONE_LEADERBOARDS_SQL})"""

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmetrics.operators import demand, routes, shifts
+from tripmetrics.operators.zones import assign_zones
 from tripmetrics.queries.tables import SourceTables
-from tripmetrics.queries.views import TOTAL_FARE, WITH_LAYERS, whole_seconds
+from tripmetrics.queries.views import (
+    TOTAL_FARE,
+    WITH_LAYERS,
+    great_circle_km,
+    in_city,
+    whole_seconds,
+)
 
 
 def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,3 +105,30 @@ FROM (SELECT dropoff_zone,
         - {whole_seconds("dropoff_datetime")} AS gap
     FROM gold WHERE vendorid IS NOT NULL)
 WHERE gap BETWEEN 0 AND 240 * 60 GROUP BY 1"""
+
+
+def empty_running_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far cabs drive without a passenger after a dropoff in each zone, as the crow flies."""
+    tables = SourceTables(spark, data_dir)
+    runs = shifts.empty_runs(tables.gps_trips(), "vendorid")
+    return shifts.empty_distances(assign_zones(runs, tables.read("zone_boxes"), ["dropoff"]))
+
+
+EMPTY_RUNNING_BY_ZONE_SQL = f"""{WITH_LAYERS},
+placed AS (
+    SELECT vendorid, dropoff_zone, {whole_seconds("pickup_datetime")} AS start,
+        {whole_seconds("dropoff_datetime")} AS stop,
+        if({in_city("pickup")}, pickup_longitude, NULL) AS a_longitude,
+        if({in_city("pickup")}, pickup_latitude, NULL) AS a_latitude,
+        if({in_city("dropoff")}, dropoff_longitude, NULL) AS b_longitude,
+        if({in_city("dropoff")}, dropoff_latitude, NULL) AS b_latitude
+    FROM gps_gold WHERE vendorid IS NOT NULL),
+followed AS (
+    SELECT *, lead(start) OVER cab - stop AS wait,
+        lead(a_longitude) OVER cab AS next_longitude, lead(a_latitude) OVER cab AS next_latitude
+    FROM placed
+    WINDOW cab AS (PARTITION BY vendorid
+        ORDER BY start, stop, a_longitude, a_latitude, b_longitude, b_latitude))
+SELECT dropoff_zone, count(*) AS empty_runs, sum(km) AS empty_km, avg(km) AS avg_empty_km
+FROM (SELECT *, {great_circle_km("b_", "next_")} AS km FROM followed)
+WHERE km IS NOT NULL AND wait BETWEEN 0 AND 240 * 60 GROUP BY 1"""

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from tripmetrics.functions.amounts import rounded_sum
 from tripmetrics.functions.columns import stacked
 from tripmetrics.operators.aggregates import SUITE
-from tripmetrics.plans import history, screening, stages
+from tripmetrics.plans import history, inspection, screening, stages
 from tripmetrics.plans.chain import run_chain
 from tripmetrics.queries import views
 from tripmetrics.queries.business import REVENUE_BY_ZONE_SQL
 from tripmetrics.queries.tables import SourceTables
 from tripmetrics.queries.views import WITH_LAYERS
 from tripmetrics.sources import files
-from tripmetrics.sources.dated_table import DatedTable
 from tripmetrics.sources.documents import open_store
 from tripmetrics.sources.layers import read_layer
+from tripmetrics.sources.partitions import read_partitions
 from tripmetrics.sources.scratch import work_folder
 
 
@@ -33,7 +33,7 @@ def run_full_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         centroids=tables.as_csv("location_centroids"),
     )
     revenue = SUITE["revenue_by_zone"]
-    published = open_store(spark, store).read_or_empty("revenue_by_zone", revenue.schema)
+    published = open_store(spark, store).read("revenue_by_zone", revenue.schema)
     return revenue.ordered(published)
 
 
@@ -129,7 +129,7 @@ def combine_raw_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
         gold,
         tables.as_csv("location_centroids"),
     )
-    by_month = DatedTable(spark, gold).read().groupBy("pickup_month", "pickup_zone")
+    by_month = read_partitions(spark, gold).groupBy("pickup_month", "pickup_zone")
     return by_month.agg(
         F.count("*").alias("trips"),
         rounded_sum("fare_amount").alias("total_fare"),
@@ -152,6 +152,16 @@ def sample_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_layer(spark, output)
 
 
+def inspect_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns, types, row count and first five rows of the stored bronze, silver and gold."""
+    tables, gold = SourceTables(spark, data_dir), work_folder(spark, "gold")
+    bronze = _bronze(tables, "raw_trips")
+    layers = {"bronze": bronze, "silver": _silver(spark, bronze), "gold": gold}
+    stages.enrich(spark, layers["silver"], tables.as_csv("zone_boxes"), gold)
+    described = {name: inspection.inspect_layer(spark, path) for name, path in layers.items()}
+    return stacked(described, "layer")
+
+
 def _bronze(tables: SourceTables, table: str) -> str:
     bronze = work_folder(tables.spark, "bronze")
     stages.ingest(tables.spark, tables.path(table), bronze, _centroids(tables, table))

@@ -48,6 +48,11 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
     return read_lookup(spark, path, schemas.ZONES)
 
 
+def read_markers(spark: SparkSession, path: str) -> DataFrame:
+    """Read a marker file: the point at which the map draws each zone."""
+    return read_lookup(spark, path, schemas.MARKERS)
+
+
 def read_locations(spark: SparkSession, path: str) -> DataFrame:
     """Read a centroid file. One that lists a location twice would double its trips, and fails."""
     locations = read_lookup(spark, path, schemas.CENTROIDS)
