@@ -53,7 +53,7 @@ def test_components_are_those_of_all_pairs(spark, texts):
     assert sorted(map(tuple, found)) == [(n, len(own), lowest[n]) for n, own in enumerate(sets)]
 
 
-@pytest.mark.parametrize("rule", [JaccardRule(), JaccardRule(40, 3, 12, verify_cost=50.0)])
+@pytest.mark.parametrize("rule", [JaccardRule(), JaccardRule(40, 3, 12)])
 def test_no_link_between_different_sets_is_lost(spark, texts, rule):
     sets = [shingles_of(text, rule.shingle_words) for text in texts]
     links, members = jaccard_pairs(corpus.table(spark, texts), rule)
@@ -69,23 +69,25 @@ def test_a_prefix_grows_only_while_its_next_shingles_are_cheap(spark):
     rows += [(n, 40, list(range(50, 61)) + common) for n in (2, 3)]
     rows += [(n, 29, common) for n in range(4, 200)]
     sets = spark.createDataFrame(rows, "doc_id long, size long, shingles array<long>")
-    with workspace(spark, "test") as work:
-        prefixes = jaccard.adaptive_prefixes(sets, JaccardRule(), work)
-        matches = dict(prefixes.select("doc_id", "matches").distinct().collect())
+    matches = dict(jaccard.adaptive_prefixes(sets, JaccardRule())["doc_id", "matches"].collect())
     assert matches[0] > 1 and matches[2] == 1
 
 
-def test_a_crowd_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
+def test_a_crowd_of_near_copies_and_its_outliers_are_not_expanded_into_pairs(spark, monkeypatch):
     base, pairs_met, verified = corpus.prose(random.Random(2), 100), [], jaccard._verified
 
-    def counting(matches, *arguments):
-        pairs_met.append(matches.select("doc_id", "other_id").distinct().count())
-        return verified(matches, *arguments)
+    def counting(pairs, *arguments):
+        pairs_met.append(pairs.count())
+        return verified(pairs, *arguments)
 
     monkeypatch.setattr(jaccard, "_verified", counting)
-    crowd = corpus.table(spark, [" ".join([*base, f"own{n}"]) for n in range(1000)])
-    assert {row.component_id for row in jaccard_components(crowd).collect()} == {0}
-    assert sum(pairs_met) <= 1000
+    members = [[*base, f"own{n}"] for n in range(1000)]
+    # Twins that link with each other, and miss the crowd by two shingles.
+    tails = [[f"twin{n // 2}-{place}" for place in range(14)] + [f"odd{n}"] for n in range(100)]
+    crowd = [" ".join(words) for words in members + [base[:86] + tail for tail in tails]]
+    found = jaccard_components(corpus.table(spark, crowd)).collect()
+    assert {row.component_id for row in found} == {0, *range(1000, 1100, 2)}
+    assert sum(pairs_met) <= len(crowd)
 
 
 def test_missing_and_repeated_ids_and_clashing_columns(spark):

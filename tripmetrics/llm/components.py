@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmetrics.operators.joins import splittable
 from tripmetrics.sources.scratch import Workspace
 
 
@@ -21,7 +22,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     edges = edges.where(node != parent)
     while True:
-        lowest_parents = work.save(edges.groupBy(node).agg(F.min(parent).alias("lowest")))
+        lowest_parents = splittable(edges.groupBy(node).agg(F.min(parent).alias("lowest")))
         moved = (
             edges.join(lowest_parents, "node")
             .join(lowest_parents.toDF("lowest", "above"), "lowest", "left")

@@ -1,15 +1,16 @@
 """An exact Jaccard self-join on word shingles, by adaptive multi-match prefixes.
 
 Put all shingles in one order. If two sets must share ``o`` shingles to be similar, the first
-``m`` that they share lie within the first ``size - o + m`` of each. A longer prefix costs more
-look-ups but lets fewer pairs through to verification, and each document picks the ``m`` that it
+``m`` that they share lie within the first ``size - o + m`` of each. A longer prefix costs more to
+compare but lets fewer pairs through to verification, and each document picks the ``m`` that it
 expects to be cheapest (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
 
 1. Documents with equal sets are represented by the one with the lowest id.
 2. Prefixes in hash order, which need no counts, rule out the sets that share too little with the
    whole corpus to have any partner. That loses no link, and spares most sets the next step.
 3. The shingles of the other sets are counted and put rarest first, and each set picks its ``m``.
-4. Pairs that share ``m`` prefix shingles are verified on their whole sets.
+4. Two sets meet on a shingle that comes early enough in both to be the first that they share. If
+   their lengthened prefixes have ``m`` shingles in common, their whole sets are verified.
 
 Shingles are 64-bit hashes of words with A-Z in lower case. A text with too few words for a shingle
 has its whole word sequence as the only one. A null or blank text has none and links with nothing.
@@ -32,6 +33,7 @@ from tripmetrics.llm.arrays import hash_sequences, offsets_of, run_offsets, spre
 from tripmetrics.llm.components import connected_components
 from tripmetrics.llm.frames import Columns, identified_texts, map_blocks, per_block
 from tripmetrics.llm.words import Words
+from tripmetrics.operators.joins import splittable
 from tripmetrics.sources.scratch import Workspace, materialize, workspace
 
 # The screen lengthens a prefix by one shingle for every so many in the set.
@@ -44,15 +46,12 @@ _SET_COLUMNS = "doc_id long, size long, set_name binary, shingles array<long>, s
 class JaccardRule:
     """Two documents link when they share at least ``percent`` of their joint shingles.
 
-    The other two settings affect only the cost. ``max_matches`` is the most prefix matches that a
-    document may ask for. ``verify_cost`` is the work of verifying a pair, per shingle and in units
-    of one prefix match.
+    ``max_matches`` is the most prefix matches that a document may ask for, and affects only cost.
     """
 
     percent: int = 75
     shingle_words: int = 5
     max_matches: int = 8
-    verify_cost: float = 0.05
 
     def __post_init__(self):
         if not 0 < self.percent <= 100 or min(self.shingle_words, self.max_matches) < 1:
@@ -62,9 +61,9 @@ class JaccardRule:
         """How many shingles a set shares at least with any partner."""
         return F.ceil(size * self.percent / 100)
 
-    def suffices(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Whether two sets of these sizes link if they share ``overlap`` shingles."""
-        return 100 * overlap >= self.percent * (size + other_size - overlap)
+    def needed_overlap(self, size: Column, other_size: Column) -> Column:
+        """How many shingles two sets of these sizes must share to link."""
+        return F.ceil((size + other_size) * self.percent / (100 + self.percent))
 
 
 def jaccard_components(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
@@ -76,14 +75,12 @@ def jaccard_components(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> Da
     """
     with workspace(docs.sparkSession, "jaccard") as work:
         members, sets, prefixes = _prepare(docs, rule, work)
-        near_leaders = _probes(prefixes).join(work.save(_leaders(prefixes)), "shingle")
-        links = work.save(_verified(near_leaders, sets, rule))
+        links = work.save(_verified(_pairs_with_leaders(prefixes, rule), prefixes, sets))
         components = connected_components(links.select("doc_id", "other_id"), work)
 
-        labels = components.withColumnRenamed("node", "doc_id")
-        labelled = prefixes.join(labels, "doc_id", "left")
-        labelled = work.save(labelled.withColumn("component", F.coalesce("component", "doc_id")))
-        bridges = _verified(_matches_across_components(labelled, rule, work), sets, rule)
+        labelled = prefixes.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+        labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
+        bridges = _verified(_pairs_across_components(labelled, rule), prefixes, sets)
         bridges, found = work.save_with(bridges.select("doc_id", "other_id"), links=F.count("*"))
         if found["links"]:
             components = connected_components(components.union(bridges), work)
@@ -105,41 +102,42 @@ def jaccard_pairs(
     with workspace(docs.sparkSession, "jaccard") as work:
         members, sets, prefixes = _prepare(docs, rule, work)
         apart = prefixes.withColumn("component", F.col("doc_id"))
-        links = _verified(_matches_across_components(apart, rule, work), sets, rule)
+        links = _verified(_pairs_across_components(apart, rule), prefixes, sets)
         return materialize(links), materialize(members)
 
 
-def adaptive_prefixes(sets: DataFrame, rule: JaccardRule, work: Workspace) -> DataFrame:
-    """The shingles of each set's longest prefix, and the number of ``matches`` that it asks for.
+def adaptive_prefixes(sets: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Each set's longest ``prefix``, rarest first, and the number of ``matches`` that it asks for.
 
-    A shingle that only one set has matches nothing and gets no row; ``shared`` counts the others.
-    ``remaining`` counts the shingles from this one to the end of the order, and ``depth`` is the
-    lowest number of matches whose prefix includes it.
+    A shingle that only one set has matches nothing and is left out; ``shared`` counts the others.
     """
     size, remaining, depth = F.col("size"), F.col("remaining"), F.col("depth")
     postings = sets.select("doc_id", size, F.explode("shingles").alias("shingle"))
     rivals = postings.groupBy("shingle").agg((F.count("*") - 1).alias("rivals"))
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("rivals"), "shingle")
-    whole_set = Window.partitionBy("doc_id")
-    longest = (
-        postings.join(work.save(rivals.where("rivals > 0")), "shingle")
-        .withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
-        .withColumn("depth", F.greatest(rule.least_overlap(size) - remaining + 1, F.lit(1)))
-        .where(depth <= rule.max_matches)
-    )
+
+    def look_ups(matches: int) -> Column:
+        return F.sum(F.when(depth <= matches, F.col("rivals").cast("double")))
 
     def option(matches: int) -> Column:
-        """A candidate takes ``matches`` of the look-ups, which bounds how many there can be."""
-        look_ups = F.sum(F.when(depth <= matches, F.col("rivals"))).over(whole_set)
-        cost = look_ups * (1 + rule.verify_cost * size / matches)
+        """Every candidate costs a prefix. One that passes costs a set, and uses up its matches."""
+        passing = F.least(look_ups(1), look_ups(matches) / matches)
+        cost = look_ups(1) * F.count_if(depth <= matches) + passing * size
         priced = F.struct(cost.alias("cost"), F.lit(matches).alias("matches"))
         return F.when(rule.least_overlap(size) >= matches, priced)
 
     cheapest = F.array_min(F.array(*map(option, range(1, rule.max_matches + 1))))
-    chosen = longest.withColumns(
-        {"matches": cheapest["matches"], "shared": F.max(remaining).over(whole_set)}
+    rarest_first = F.sort_array(F.collect_list(F.struct(remaining, "shingle")), asc=False)
+    return (
+        postings.join(splittable(rivals.where("rivals > 0")), "shingle")
+        .withColumn("remaining", F.row_number().over(commonest_first))
+        .withColumn("depth", rule.least_overlap(size) - remaining + 1)
+        .where(depth <= rule.max_matches)
+        .groupBy("doc_id", size)
+        .agg(F.max(remaining), cheapest["matches"], rarest_first["shingle"])
+        .toDF("doc_id", "size", "shared", "matches", "prefix")
+        .where(F.col("shared") >= rule.least_overlap(size))
     )
-    return chosen.where(F.col("shared") >= rule.least_overlap(size)).drop("rivals")
 
 
 def _prepare(
@@ -152,7 +150,7 @@ def _prepare(
         largest = F.max(F.struct("size", "set_name", "spare", "shingles")).alias("largest")
         heads = screen.save(heads.groupBy("doc_id").agg(largest).select("doc_id", "largest.*"))
         firsts = heads.where("size > 0").groupBy("set_name", "spare")
-        firsts = screen.save(firsts.agg(F.min("doc_id").alias("set_id")))
+        firsts = splittable(firsts.agg(F.min("doc_id").alias("set_id")))
         members = work.save(
             heads.join(firsts, "set_name", "left")
             .select("doc_id", "size", F.coalesce("set_id", "doc_id"))
@@ -163,7 +161,7 @@ def _prepare(
     sets = map_blocks(wanted_texts, per_block(_shingle_sets, rule, False), _SET_COLUMNS)
     sets = sets.join(wanted, ["doc_id", "set_name"], "semi").dropDuplicates(["doc_id", "set_name"])
     sets = work.save(sets.select("doc_id", "size", "shingles"))
-    return members, sets, work.save(adaptive_prefixes(sets, rule, work))
+    return members, sets, work.save(adaptive_prefixes(sets, rule))
 
 
 def _shingle_sets(block: pa.RecordBatch, rule: JaccardRule, heads_only: bool) -> Columns:
@@ -210,69 +208,73 @@ def _sharing_enough(heads: DataFrame, firsts: DataFrame) -> DataFrame:
     return kept.select(F.col("set_id").alias("doc_id"), "set_name")
 
 
-def _probes(prefixes: DataFrame) -> DataFrame:
-    """The prefix that each set has chosen."""
-    return prefixes.where(F.col("depth") <= F.col("matches"))
-
+def _probes(prefixes: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Each ``shingle`` that can be a first match, and the most that the overlap is then."""
+    placed = prefixes.select("*", F.posexplode("prefix").alias("place", "shingle")).drop("prefix")
+    probes = placed.withColumn("remaining", F.col("shared") - F.col("place"))
+    return probes.where(F.col("remaining") >= rule.least_overlap(F.col("size")))
 
-def _as_other() -> list[Column]:
-    facts = [F.col(name).alias(f"other_{name}") for name in ("size", "remaining", "shared")]
-    return [F.col("doc_id").alias("other_id"), *facts]
 
+def _pairs_with_leaders(prefixes: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Pair sets with each shingle's holder that has least of its own, a group's likely centre."""
+    probes, own_share = _probes(prefixes, rule), 1 - F.col("shared") / F.col("size")
+    leader = F.min(F.struct(own_share, "doc_id", "size", "remaining")).alias("other")
+    leaders = splittable(probes.groupBy("shingle").agg(leader))
+    return _with_room(probes.join(leaders, "shingle"), rule)
 
-def _leaders(prefixes: DataFrame) -> DataFrame:
-    """Per shingle, the set with least of its own, which is the likeliest centre of a group."""
-    own_share = 1 - F.col("shared") / F.col("size")
-    leader = F.min_by(F.struct(*_as_other()), F.struct(own_share, "doc_id")).alias("leader")
-    return prefixes.groupBy("shingle").agg(leader).select("shingle", "leader.*")
 
-
-def _matches_across_components(
-    prefixes: DataFrame, rule: JaccardRule, work: Workspace
-) -> DataFrame:
-    """Prefix shingles that a set shares with a smaller set of another component.
+def _pairs_across_components(prefixes: DataFrame, rule: JaccardRule) -> DataFrame:
+    """Pair each set with the smaller sets of other components that may have a first match with it.
 
     A probe first meets one summary per shingle and component, and goes on to the members only of
     those foreign components in which sizes and positions leave room for a link.
     """
-    size, shared, remaining = F.col("size"), F.col("shared"), F.col("remaining")
-    best_overlap = F.least(remaining + rule.max_matches - 1, shared)
-    indexed = prefixes.where(rule.suffices(best_overlap, size, size)).select(
-        "shingle",
-        F.col("component").alias("other_component"),
-        (best_overlap * (100 + rule.percent) / rule.percent - size).alias("largest_partner"),
-        *_as_other(),
+    size, remaining = F.col("size"), F.col("remaining")
+    probes, keys = _probes(prefixes, rule), ["shingle", "other_component"]
+    indexed = (
+        probes.where(remaining >= rule.needed_overlap(size, size))
+        .select("shingle", "component", F.struct("doc_id", size, remaining))
+        .toDF(*keys, "other")
     )
-    summaries = indexed.groupBy("shingle", "other_component").agg(
-        F.min("other_size").alias("smallest"), F.max("largest_partner").alias("largest")
+    summaries = indexed.groupBy(*keys).agg(
+        F.min("other.size").alias("smallest"), F.max("other.remaining").alias("most_remaining")
     )
-    own_overlap = F.least(remaining + F.col("matches") - 1, shared)
-    return (
-        _probes(prefixes)
-        .join(work.save(summaries), "shingle")
-        .where(F.col("component") != F.col("other_component"))
-        .where(size.between(F.col("smallest"), F.col("largest")))
-        .where(rule.suffices(own_overlap, size, F.col("smallest")))
-        .join(indexed, ["shingle", "other_component"])
-        .where("other_size < size OR (other_size = size AND other_id < doc_id)")
+    return _with_room(
+        probes.join(splittable(summaries), "shingle")
+        .where("component != other_component AND size >= smallest")
+        .where(F.least(remaining, "most_remaining") >= rule.needed_overlap(size, F.col("smallest")))
+        .join(indexed, keys)
+        .where("other.size < size OR (other.size = size AND other.doc_id < doc_id)"),
+        rule,
     )
 
 
-def _verified(matches: DataFrame, sets: DataFrame, rule: JaccardRule) -> DataFrame:
-    """The pairs that have as many prefix matches as they need, and whose whole sets link."""
-    size, other_size, overlap = F.col("size"), F.col("other_size"), F.col("overlap")
-    from_here = F.least("remaining", "other_remaining") + F.col("matches") - 1
-    candidates = (
-        matches.where(F.col("doc_id") != F.col("other_id"))
-        .where(rule.suffices(F.least(from_here, "shared", "other_shared"), size, other_size))
-        .groupBy("doc_id", "other_id", "matches")
-        .count()
-        .where(F.col("count") >= F.col("matches"))
+def _with_room(meetings: DataFrame, rule: JaccardRule) -> DataFrame:
+    """The distinct pairs that meet on a shingle after which enough others remain in both."""
+    needed = rule.needed_overlap(F.col("size"), F.col("other.size"))
+    return (
+        meetings.where("doc_id != other.doc_id")
+        .where(F.least("remaining", "other.remaining") >= needed)
+        .select("doc_id", F.col("other.doc_id").alias("other_id"), needed.alias("needed"))
+        .distinct()
     )
+
+
+def _verified(pairs: DataFrame, prefixes: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs that have as many prefix matches as they ask for, and whose whole sets link."""
+    others = prefixes.select("doc_id", "shared", "prefix")
+    others = others.toDF("other_id", "other_shared", "other_prefix")
+    lengthened = [
+        F.slice(f"{side}prefix", 1, F.col(f"{side}shared") - F.col("needed") + F.col("matches"))
+        for side in ("", "other_")
+    ]
     return (
-        candidates.join(sets, "doc_id")
+        pairs.join(prefixes.drop("size"), "doc_id")
+        .join(others, "other_id")
+        .where(F.size(F.array_intersect(*lengthened)) >= F.col("matches"))
+        .join(sets, "doc_id")
         .join(sets.toDF("other_id", "other_size", "other_shingles"), "other_id")
-        .withColumn("overlap", F.size(F.array_intersect("shingles", "other_shingles")).cast("long"))
-        .where(rule.suffices(overlap, size, other_size))
-        .select("doc_id", "other_id", (overlap / (size + other_size - overlap)).alias("jaccard"))
+        .withColumn("overlap", F.size(F.array_intersect("shingles", "other_shingles")))
+        .where("overlap >= needed")
+        .selectExpr("doc_id", "other_id", "overlap / (size + other_size - overlap) AS jaccard")
     )
