@@ -32,7 +32,9 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, mon
     monkeypatch.setattr(bpe, "CACHE_BYTES", 0)
     rng = random.Random(1)
     alphabet = "aaeeinnst  \n\t\r'.,!-0123éß語😀\x00\x1c\x1f\x85\xa0 　́²"
-    texts = [*corpus.ODD_TEXTS, "It's <|endoftext|>, they'll say  \n\n  2024!", "=" * 255, "=" * 257]
+    texts = [
+        *corpus.ODD_TEXTS, "It's <|endoftext|>, they'll say  \n\n  2024!", "=" * 255, "=" * 257
+    ]
     texts += ["".join(rng.choices(alphabet, k=rng.randrange(200))) for _ in range(300)]
     texts += ["".join(rng.choices("etaoin", k=length)) for length in (256, 257, 20_000)]
     texts.append(" ".join(corpus.prose(rng, 200_000)))

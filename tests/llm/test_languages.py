@@ -27,23 +27,28 @@ SCHEMA = "doc_id long, text string, lang string"
 
 
 def speak(rng, lang, words):
-    return " ".join("".join(rng.choices(SYLLABLES[lang], k=rng.randint(1, 4))) for _ in range(words))
+    lengths = (rng.randint(1, 4) for _ in range(words))
+    return " ".join("".join(rng.choices(SYLLABLES[lang], k=length)) for length in lengths)
 
 
 def labelled(seed, languages, each):
     rng = random.Random(seed)
-    return [(n, speak(rng, lang, rng.randint(8, 80)), lang) for n in range(each) for lang in languages]
+    return [
+        (n, speak(rng, lang, rng.randint(8, 80)), lang) for n in range(each) for lang in languages
+    ]
 
 
 @pytest.fixture(scope="module")
 def identifier(spark):
-    rows = labelled(1, ["aa", "bb", "cc"], 100) + [(0, None, "dd"), (0, "123", "ee"), (0, "x", None)]
+    rows = labelled(1, ["aa", "bb", "cc"], 100)
+    rows += [(0, None, "dd"), (0, "123", "ee"), (0, "x", None)]
     return train_language_identifier(spark.createDataFrame(rows, SCHEMA))
 
 
 def test_unseen_texts_are_identified_and_an_unseen_language_is_rejected(spark, identifier):
     assert list(identifier.models) == ["aa", "bb", "cc"]
-    for row in identifier.identify(spark.createDataFrame(labelled(2, SYLLABLES, 50), SCHEMA)).collect():
+    unseen = spark.createDataFrame(labelled(2, SYLLABLES, 50), SCHEMA)
+    for row in identifier.identify(unseen).collect():
         if row.lang == "unseen":
             assert row.rejected and 0 <= row.score < 0.5 and row.lang_pred in identifier.models
         else:
@@ -54,7 +59,9 @@ def test_odd_texts_repeated_rows_and_clashing_columns(spark, identifier):
     rng = random.Random(3)
     changes_language = f"{speak(rng, 'aa', 2000)} {speak(rng, 'bb', 200_000)}"
     texts = 2 * [*corpus.ODD_TEXTS, "12 ²½ !? 😀", changes_language]
-    docs = corpus.with_clashing(corpus.rows_table(spark, [(None, t) for t in texts]), "score", "lang")
+    docs = corpus.with_clashing(
+        corpus.rows_table(spark, [(None, t) for t in texts]), "score", "lang"
+    )
     found = identifier.identify(docs).collect()
     assert [row.text for row in found] == texts and found[-1].lang_pred == "bb"
     for row in found:

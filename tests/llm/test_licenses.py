@@ -36,7 +36,12 @@ TREE = [
     ("tie/t.py", CODE, "MIT", "tie/LICENSE-1"),
     ("null/LICENSE", None, UNRECOGNISED, None),
     ("long.txt", "some words\n" * 100_000 + "Licensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", None),
-    ("g", "This work is licensed under the GNU General Public License, version 3.", "GPL-3.0", None),
+    (
+        "g",
+        "This work is licensed under the GNU General Public License, version 3.",
+        "GPL-3.0",
+        None,
+    ),
     ("closed.txt", HOLDER, RESERVED, None),
     ("loose.txt", CODE, None, None),
     (None, "Licensed under the ISC License.", "ISC", None),
@@ -48,9 +53,8 @@ def test_own_notices_and_the_nearest_licence_file(spark):
     tree = spark.createDataFrame([(*row[:2], n) for n, row in enumerate(TREE)], f"{SCHEMA}, n int")
     scanned = scan_licenses(corpus.with_clashing(tree, "license", "folder", "match", "text_hash"))
     found = sorted(scanned.collect(), key=lambda row: row.n)
-    assert [(row.path, row.license, row.license_path if row.inherited else None) for row in found] == [
-        (path, name, origin) for path, _, name, origin in TREE
-    ]
+    found = [(row.path, row.license, row.license_path if row.inherited else None) for row in found]
+    assert found == [(path, name, origin) for path, _, name, origin in TREE]
     assert {(row.folder, row.match, row.text_hash) for row in found} == {("mine",) * 3}
 
 

@@ -31,7 +31,9 @@ def test_the_excess_of_full_sources_is_shared_by_weight(spark):
 def test_a_deep_tree_meets_targets_keeps_the_odds_and_is_repeatable(spark, monkeypatch):
     monkeypatch.setattr(mixing, "FAN_IN", 8)
     rng = random.Random(1)
-    docs = documents(spark, {"hot": rng.choices([1, 7, 60], k=6000), "cold": [3, 9] * 50, "out": [5]})
+    docs = documents(
+        spark, {"hot": rng.choices([1, 7, 60], k=6000), "cold": [3, 9] * 50, "out": [5]}
+    )
     recipe = Recipe({"hot": 1000, "cold": 1}, budget=1.3)
     plan = plan_mix(docs, recipe).toPandas().set_index("doc_id").sort_index()
     for _, own in plan.groupby("source"):

@@ -29,7 +29,9 @@ def base_counts(text):
     lines = [line for line in (text or "").split("\n") if corpus.words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     times = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if times[window] > 1 for step in range(3)}
+    repeated = {
+        n + step for n, window in enumerate(windows) if times[window] > 1 for step in range(3)
+    }
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -65,7 +67,9 @@ def test_rules_from_noisy_labels_hold_on_unlabelled_texts(spark):
 def test_a_conjunction_and_a_second_rule_are_recovered(spark):
     grid = [(x, y) for x in range(40) for y in range(40)]
     poor = [(x > 19 and y <= 14) or x <= 2 for x, y in grid]
-    points = spark.createDataFrame([(n, *point) for n, point in enumerate(grid)], ["doc_id", "x", "y"])
+    points = spark.createDataFrame(
+        [(n, *point) for n, point in enumerate(grid)], ["doc_id", "x", "y"]
+    )
     labels = spark.createDataFrame([(n, int(not bad)) for n, bad in enumerate(poor)], LABELS)
     rules = learn_rules(points, labels, features=["x", "y"])
     assert sorted(map(len, rules.rules)) == [1, 2]
@@ -104,7 +108,8 @@ def test_the_scorer_holds_on_unseen_and_odd_texts(spark):
     scored = scorer.score(docs).collect()
     assert [row.text for row in scored] == training
     for row in scored:
-        assert 0 < row.score < 1 if corpus.words_of(row.text) else (row.score, row.kept) == (0, False)
+        has_words = corpus.words_of(row.text)
+        assert 0 < row.score < 1 if has_words else (row.score, row.kept) == (0, False)
 
 
 def test_a_scorer_without_examples_is_undecided(spark):

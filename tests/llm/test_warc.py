@@ -42,11 +42,13 @@ def test_pages_come_back_exactly(spark, tmp_path, min_bytes):
     for page_id, _, html in pages:
         row, payload = by_page[page_id], (html or "").encode()
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        assert (row.payload, row.payload_bytes, row.payload_digest) == (payload, len(payload), digest)
+        assert row.payload == payload
+        assert (row.payload_bytes, row.payload_digest) == (len(payload), digest)
         if firsts.setdefault(payload, page_id) == page_id or len(payload) < min_bytes:
             assert (row.record_type, row.refers_to) == ("response", None)
         else:
-            assert (row.record_type, row.refers_to) == ("revisit", by_page[firsts[payload]].record_id)
+            assert row.record_type == "revisit"
+            assert row.refers_to == by_page[firsts[payload]].record_id
     with pytest.raises(FileExistsError):
         write_archives(table, str(folder))
 

@@ -63,12 +63,13 @@ def embedding_near_duplicates(
     rows = rows.dropna(subset="vec_id").groupBy("vec_id").agg(F.max("vector").alias("vector"))
     with workspace(embeddings.sparkSession, "embeddings") as work:
         rows = work.save(rows)
-        distinct = rows.dropna().groupBy("vector")
-        distinct = work.save(distinct.agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+        distinct = rows.dropna().groupBy("vector").agg(F.min("vec_id"), F.count("*"))
+        distinct = work.save(distinct.toDF("vector", "vec_id", "copies"))
         findings = work.save(_compare_in_cells(distinct, threshold, index, work))
         components = connected_components(findings.select("vec_id", "lowest"), work)
+        links = findings.groupBy("vec_id").agg(F.sum("links").alias("links"))
         originals = (
-            distinct.join(findings.groupBy("vec_id").agg(F.sum("links").alias("links")), "vec_id", "left")
+            distinct.join(links, "vec_id", "left")
             .join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
             .withColumnRenamed("vec_id", "original")
         )
@@ -96,12 +97,12 @@ def _compare_in_cells(
     def compare(block: pa.Table) -> pa.Table:
         return _compare(block, threshold)
 
-    blocks = _block_pairs(placed, index.block_rows)
-    return blocks.groupBy("cell", "length", "host_block", "visitor_block").applyInArrow(compare, _FINDINGS)
+    keys = ("cell", "length", "host_block", "visitor_block")
+    return _block_pairs(placed, index.block_rows).groupBy(*keys).applyInArrow(compare, _FINDINGS)
 
 
 def _block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Every host once per block of its cell's visitors, and every visitor once per block of hosts."""
+    """Each host once per block of its cell's visitors, and each visitor once per block of hosts."""
     visits = placed.select("*", F.posexplode("cells").alias("rank", "cell"))
     loads = visits.groupBy("cell").agg(
         F.ceil(F.count_if(F.col("rank") == 0) / block_rows).alias("host_block"),

@@ -168,7 +168,9 @@ def _count_in_block(block: pa.RecordBatch, order: int) -> pa.Table:
 def _added_up(tables: list[pa.Table]) -> Columns:
     keys = ["lang", "set_aside", "gram"]
     sums = pa.concat_tables(tables).group_by(keys, use_threads=False).aggregate([("count", "sum")])
-    return {**{key: sums[key].combine_chunks() for key in keys}, "count": sums["count_sum"].to_numpy()}
+    return {
+        **{key: sums[key].combine_chunks() for key in keys}, "count": sums["count_sum"].to_numpy()
+    }
 
 
 def _discount(kinds_by_count: dict[int, int]) -> float:
@@ -197,9 +199,13 @@ def _as_arrays(entries: pa.Table) -> CharacterModel:
     by_hash = np.argsort(grams)
     contexts, context_of = np.unique(contexts[by_hash], return_inverse=True)
     backoff = 1 - np.bincount(context_of, mass[by_hash])
-    return CharacterModel(grams[by_hash], mass[by_hash], contexts, backoff.clip(np.finfo(float).eps))
+    return CharacterModel(
+        grams[by_hash], mass[by_hash], contexts, backoff.clip(np.finfo(float).eps)
+    )
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float) -> np.ndarray:
+def _look_up(
+    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, missing: float
+) -> np.ndarray:
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[places] == wanted, values[places], missing)

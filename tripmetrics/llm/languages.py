@@ -45,10 +45,11 @@ class LanguageIdentifier:
         is its probability among the known languages, lowered by a bad fit and halved at the point
         of rejection. These replace columns of the same names, and all rows and other columns stay.
 
-        A text that is null or has no letter is ``und`` with score 0, and is rejected. If no language
-        was learned, the other texts are ``und`` too, but there is no ground to reject them.
+        A text that is null or has no letter is ``und`` with score 0, and is rejected. If no
+        language was learned, the other texts are ``und`` too, but there is no ground to reject
+        them.
         """
-        return annotate(docs, per_block(_identify, *vars(self).values()), _COLUMNS, text=text_column())
+        return annotate(docs, per_block(_identify, self), _COLUMNS, text=text_column())
 
 
 def train_language_identifier(
@@ -79,7 +80,9 @@ def train_language_identifier(
     return LanguageIdentifier(order, models, typical_bits, max(excess, min_excess))
 
 
-def _calibrate(trials: DataFrame, accepted: float, work: Workspace) -> tuple[dict[str, float], float]:
+def _calibrate(
+    trials: DataFrame, accepted: float, work: Workspace
+) -> tuple[dict[str, float], float]:
     """Each language's median bits, and the excess within which the ``accepted`` share stays.
 
     Rounding turns the exact percentiles into small histograms.
@@ -99,21 +102,16 @@ def _excess(bits, typical_bits, characters):
     return (bits - typical_bits) * (characters / (characters + _STEADY_CHARACTERS)) ** 0.5
 
 
-def _identify(
-    block: pa.RecordBatch,
-    order: int,
-    models: dict[str, CharacterModel],
-    typical_bits: dict[str, float],
-    max_excess: float,
-) -> Columns:
-    characters = Characters(block["text"], order)
-    counts, languages = characters.counts, list(models) or [UNDETERMINED]
+def _identify(block: pa.RecordBatch, identifier: LanguageIdentifier) -> Columns:
+    characters = Characters(block["text"], identifier.order)
+    models, typical_bits = list(identifier.models.values()), identifier.typical_bits
+    counts, languages = characters.counts, list(identifier.models) or [UNDETERMINED]
     judged = (counts > 0) & bool(models)
-    bits = cross_entropies(characters, list(models.values())) if models else np.zeros((len(block), 1))
+    bits = cross_entropies(characters, models) if models else np.zeros((len(block), 1))
     best, fewest = bits.argmin(axis=1), bits.min(axis=1)
     probability = 1 / np.exp2((fewest[:, None] - bits) * counts[:, None]).sum(axis=1)
     typical = np.array([typical_bits.get(lang, np.nan) for lang in languages])[best]
-    misfit = np.fmax(_excess(fewest, typical, counts), 0) / max_excess
+    misfit = np.fmax(_excess(fewest, typical, counts), 0) / identifier.max_excess
     return {
         "lang_pred": np.where(judged, np.array(languages, object)[best], UNDETERMINED),
         "score": judged * probability * np.exp2(-(misfit**2)),

@@ -32,7 +32,8 @@ def _gnu(name: str, version: str) -> tuple[str, ...]:
         of the GNU {name} as published by the Free Software Foundation, either version {version} of
         the License, or (at your option) any later version. This program is distributed in the hope
         that it will be useful, but without any warranty; without even the implied warranty of
-        merchantability or fitness for a particular purpose. See the GNU {name} for more details.""",
+        merchantability or fitness for a particular purpose. See the GNU {name} for more
+        details.""",
     )
 
 

@@ -21,7 +21,9 @@ from tripmetrics.sources.scratch import Workspace, materialize, workspace
 # What a licence file that matches no template grants. It still hides the licences above it.
 UNRECOGNISED = "NOASSERTION"
 
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*|\.lesser)?(\.(md|txt|rst))?$"
+_LICENSE_FILE = (
+    r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*|\.lesser)?(\.(md|txt|rst))?$"
+)
 _CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|hereby granted|redistribut"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _HOLDER = r"(?m)copyright +(\(c\)|©|\d{4}).*?(?=all rights reserved|\. |licen[cs]ed |$)"
@@ -51,7 +53,9 @@ def scan_licenses(
         governing = materialize(_governing_licenses(files, stated))
     own, above = unused_name("own"), unused_name("above")
     found = tree.withColumn("text", text_hash)
-    found = attach(found, stated.withColumnRenamed("match", own), path=path, text_hash=F.col("text"))
+    found = attach(
+        found, stated.withColumnRenamed("match", own), path=path, text_hash=F.col("text")
+    )
     found = attach(found, governing.withColumnRenamed("match", above), folder=_folder(path))
     match = F.coalesce(own, above)
     columns = {name: match[name] for name in ("license", "license_path", "similarity")}
@@ -66,7 +70,8 @@ def _stated_licenses(
     file_key = ["path", "text_hash"]
     relevant = files.where(F.col("text").rlike(_CUE) | _is_license_file())
     notices = work.save(relevant.select(*file_key, F.explode_outer(_notices()).alias("wording")))
-    scores = splittable(_similarities(notices.select("wording").distinct(), templates, min_similarity))
+    wordings = notices.select("wording").distinct()
+    scores = splittable(_similarities(wordings, templates, min_similarity))
     matched = notices.withColumn("notice", F.xxhash64("wording")).join(scores, "notice", "left")
     match = F.struct(
         F.coalesce("license", F.lit(UNRECOGNISED)).alias("license"),
@@ -148,8 +153,8 @@ def _similarities(
 
 def _preference(match: Column) -> Column:
     """Orders matches, the best first."""
-    name = match["license"]
-    criteria = (name == UNRECOGNISED, name == RESERVED, -match["similarity"], name, match["license_path"])
+    name, path = match["license"], match["license_path"]
+    criteria = (name == UNRECOGNISED, name == RESERVED, -match["similarity"], name, path)
     return F.struct(*(value.alias(f"criterion_{n}") for n, value in enumerate(criteria)))
 
 

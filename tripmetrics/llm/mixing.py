@@ -95,7 +95,9 @@ def _decided_units(docs: DataFrame, recipe: Recipe) -> DataFrame:
         units = units.withColumn("rate", rate)
 
         winners = _rounded_up(units, found["leaves"] or 1, recipe.seed, work)
-        units = attach(units, winners.withColumn("extra", F.lit(1)), **{key: F.col(key) for key in keys})
+        units = attach(
+            units, winners.withColumn("extra", F.lit(1)), **{key: F.col(key) for key in keys}
+        )
         copies = (F.floor("rate") + F.coalesce("extra", F.lit(0))).alias("copies")
         return materialize(units.select(*keys, size, "source_size", "target", copies, "rows"))
 
@@ -120,13 +122,16 @@ def _targets(units: DataFrame, recipe: Recipe) -> DataFrame:
         sources.withColumn("weight", _weight(recipe.weights).cast("double"))
         .withColumn("level", F.try_divide(words_left + room, weight_left + weight))
         .withColumn("level", F.coalesce(F.max("level").over(everything), F.lit(0.0)))
-        .select("source", "source_size", "leaves", F.least(room, weight * F.col("level")).alias("target"))
+        .withColumn("target", F.least(room, weight * F.col("level")))
+        .select("source", "source_size", "leaves", "target")
     )
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     if isinstance(weights, Mapping):
-        named = [F.when(F.col("source").eqNullSafe(name), weight) for name, weight in weights.items()]
+        named = [
+            F.when(F.col("source").eqNullSafe(name), weight) for name, weight in weights.items()
+        ]
         return F.coalesce(*named, F.lit(0))
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     return F.lit(list(map(float, weights)))[place % len(weights)]
@@ -146,19 +151,23 @@ def _rounded_up(units: DataFrame, nodes: int, seed: int, work: Workspace) -> Dat
     for level in count():
         field = F.sort_array(F.collect_list("contender")).alias("field")
         played = undecided.groupBy("source", "node").agg(field)
-        played = work.save(played.select("source", "node", _play(F.col("field"), level).alias("end")))
+        played = work.save(
+            played.select("source", "node", _play(F.col("field"), level).alias("end"))
+        )
         winners.append(played.select("source", F.inline("end.winners")))
         undecided = played.selectExpr("source", f"node DIV {FAN_IN} AS node", "end.contender")
         if nodes == 1:
             break
         nodes = -(-nodes // FAN_IN)
-    last = undecided.where("2 * contender.mass >= contender.room").select("source", "contender.unit.*")
-    return reduce(DataFrame.unionByName, winners, last)
+    last = undecided.where("2 * contender.mass >= contender.room")
+    return reduce(DataFrame.unionByName, winners, last.select("source", "contender.unit.*"))
 
 
 def _contender(ticket: Column, unit: Column, room: Column, mass: Column) -> Column:
     """An undecided unit that holds ``mass`` of the ``room`` words that another copy would add."""
-    return F.struct(ticket.alias("ticket"), unit.alias("unit"), room.alias("room"), mass.alias("mass"))
+    return F.struct(
+        ticket.alias("ticket"), unit.alias("unit"), room.alias("room"), mass.alias("mass")
+    )
 
 
 def _play(field: Column, level: int) -> Column:
@@ -178,10 +187,10 @@ def _duel(level: int, state: Column, challenger: Column) -> Column:
     def favouring(lucky: Column, other: Column) -> Column:
         is_full = pool >= lucky["room"]
         survivor = F.when(is_full, other.withField("mass", pool - lucky["room"]))
+        survivor = survivor.otherwise(lucky.withField("mass", pool))
         won = F.when(is_full, F.array_append(winners, lucky["unit"])).otherwise(winners)
-        return F.struct(
-            survivor.otherwise(lucky.withField("mass", pool)).alias("contender"), won.alias("winners")
-        )
+        return F.struct(survivor.alias("contender"), won.alias("winners"))
 
     holder_is_lucky = draw * (most - least) < holder["mass"] - least
-    return F.when(holder_is_lucky, favouring(holder, challenger)).otherwise(favouring(challenger, holder))
+    outcome = F.when(holder_is_lucky, favouring(holder, challenger))
+    return outcome.otherwise(favouring(challenger, holder))

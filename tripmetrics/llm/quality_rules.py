@@ -40,7 +40,7 @@ class Condition(NamedTuple):
 
 @dataclass(frozen=True)
 class DecisionList:
-    """Rules in order. A document that meets all conditions of one is poor, and any other is kept."""
+    """Rules in order. A document that meets all conditions of one is poor; any other is kept."""
 
     rules: tuple[tuple[Condition, ...], ...]
 
@@ -67,11 +67,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000
     like any other. Other columns are ignored, and an empty table gives an empty result.
     """
     statistics = materialize(text_statistics(docs).select("doc_id", *COUNTS))
-    return apply_rules(statistics, learn_rules(statistics.where(~base_failed()), labels, max_examples))
+    rules = learn_rules(statistics.where(~base_failed()), labels, max_examples)
+    return apply_rules(statistics, rules)
 
 
 def apply_rules(statistics: DataFrame, rules: DecisionList) -> DataFrame:
-    """Add ``base_failed``, the first learned ``rule`` that is met, and whether a row is ``kept``."""
+    """Add ``base_failed``, the first learned ``rule`` that is met, and the verdict ``kept``."""
     judged = statistics.withColumns({"base_failed": base_failed(), "rule": F.expr(rules.sql())})
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
@@ -121,7 +122,9 @@ def _grown(examples: dict[str, np.ndarray], poor: np.ndarray, met: np.ndarray) -
     """Add the condition with the highest gain until no good example is covered."""
     rule = []
     while (met & ~poor).any():
-        offers = [_best_threshold(name, values[met], poor[met]) for name, values in examples.items()]
+        offers = [
+            _best_threshold(name, values[met], poor[met]) for name, values in examples.items()
+        ]
         gain, _, condition = max(offers, key=lambda offer: offer[:2])
         if gain <= 0:
             break

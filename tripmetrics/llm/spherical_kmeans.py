@@ -19,7 +19,7 @@ _COSINES_AT_ONCE = 2**22
 
 
 def fit_centroids(sample: DataFrame, cells: int, dimensions: int, iterations: int) -> np.ndarray:
-    """Lloyd's iterations on a column ``vector``. Tasks sum per cell, and only sums are collected."""
+    """Lloyd's iterations on a column ``vector``. Only the sums per cell are collected."""
     seeds = bounded_sample(sample, cells, uniform(F.lit("seed"), "vector")).toArrow()
     centroids = unit_rows(seeds["vector"].combine_chunks(), dimensions).astype(np.float32)
     for _ in range(iterations):

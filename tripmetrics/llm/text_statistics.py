@@ -69,7 +69,9 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def in_repeated_windows(words: Words) -> np.ndarray:
     """Which words lie in a three-word window that their text has more than once."""
     starts = words.window_starts(_REPEAT_WINDOW)
-    codes, _ = factorize(hash_sequences(words.hashes, starts, _REPEAT_WINDOW) ^ mix(words.row[starts]))
+    codes, _ = factorize(
+        hash_sequences(words.hashes, starts, _REPEAT_WINDOW) ^ mix(words.row[starts])
+    )
     repeated = starts[np.bincount(codes)[codes] > 1]
     return covered(len(words.row), repeated, repeated + _REPEAT_WINDOW)
 

@@ -35,7 +35,9 @@ PAGE_ID_FIELD = "WARC-Page-ID"
 
 # The profile that ISO 28500 defines for a revisit of an unchanged payload.
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 # The dictionary is trained on the opening bytes of a sample. Fewer pages do not repay having one.
 _DICTIONARY_BYTES = 64 * 2**10
@@ -67,8 +69,8 @@ def read_archives(
 
     A row has the ``archive`` and ``offset`` of its frame, ``record_id``, ``record_type``, ``url``,
     ``refers_to``, all ``headers``, and the ``payload`` that it stores, with ``payload_bytes`` and a
-    base32 SHA-1 ``payload_digest``. Damage fails the job. With ``report_damage`` it gives a row with
-    an ``error`` instead: reading goes on after a bad record, but a bad frame ends its file.
+    base32 SHA-1 ``payload_digest``. Damage fails the job. With ``report_damage`` it gives a row
+    with an ``error`` instead: reading goes on after a bad record, but a bad frame ends its file.
     """
     reader = spark.read.options(pathGlobFilter=f"*{SUFFIX}", recursiveFileLookup=True)
     archives = reader.format("binaryFile").load(folder).select("_metadata.file_path")
@@ -92,7 +94,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     revisits, stored = records.where(is_revisit).drop(*carried), records.where(~is_revisit)
     originals = stored.select("record_id", "headers", *carried)
     originals = originals.toDF("refers_to", "original_headers", *carried)
-    return stored.unionByName(revisits.join(originals, "refers_to", "left"), allowMissingColumns=True)
+    return stored.unionByName(
+        revisits.join(originals, "refers_to", "left"), allowMissingColumns=True
+    )
 
 
 def write_archives(
@@ -109,8 +113,8 @@ def write_archives(
     response, and the others revisit it. ``folder`` must be new, and appears when it is complete.
 
     Null html is an empty payload, and a page without a URL gets a URN from its id. Rows without an
-    id are left out. Rows that share one are one page, the longest, with ties settled by content. Other columns
-    are ignored, and an empty table gives a folder without archives.
+    id are left out. Rows that share one are one page, the longest, with ties settled by content.
+    Other columns are ignored, and an empty table gives a folder without archives.
     """
     spark = pages.sparkSession
     if files.exists(spark, folder):
@@ -144,7 +148,7 @@ def _identity() -> Column:
 
 
 def _responses_by_page(rows: DataFrame, min_bytes: int, work: Workspace) -> tuple[DataFrame, int]:
-    """Per ``page_id``, its payload's ``identity`` and ``response_id``; and the bytes of them all."""
+    """Per ``page_id``, its payload's ``identity`` and ``response_id``; and their total bytes."""
     payloads = rows.select("page_id", _identity().alias("identity"))
     payloads = payloads.groupBy("page_id").agg(F.max("identity").alias("identity"))
     payloads, found = work.save_with(payloads, size=F.sum("identity.size"))

@@ -45,7 +45,9 @@ def sha1_base32(content: bytes) -> str:
 
 def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
     """A whole record, with its length and its block's digest."""
-    fields = {**headers, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
+    fields = {
+        **headers, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)
+    }
     head = "\r\n".join(["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items())])
     return b"".join([head.encode(), BLANK_LINE, block, BLANK_LINE])
 

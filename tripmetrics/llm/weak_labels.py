@@ -54,7 +54,9 @@ LABELLERS = (
     Labeller("stuttering", False, "stutter_share > 0.2"),
     Labeller("no_sentences", False, "n_words >= 50 AND sentences_per_word < 0.01"),
     Labeller("plain_and_varied", True, "letter_share > 0.92 AND repeat_share < 0.2"),
-    Labeller("calm", True, "n_words > 0 AND n_symbols + n_exclamations + n_stutters < n_words / 20"),
+    Labeller(
+        "calm", True, "n_words > 0 AND n_symbols + n_exclamations + n_stutters < n_words / 20"
+    ),
     Labeller(
         "prose_rhythm",
         True,
@@ -179,7 +181,9 @@ def _with_ratios(docs: DataFrame) -> DataFrame:
     return text_statistics(docs).withColumns({name: F.expr(sql) for name, sql in RATIOS.items()})
 
 
-def _fit(sample: DataFrame, slots: int, regularization: float, work: Workspace) -> tuple[np.ndarray, float]:
+def _fit(
+    sample: DataFrame, slots: int, regularization: float, work: Workspace
+) -> tuple[np.ndarray, float]:
     """A soft label is a good and a poor example, weighted by their probabilities."""
     examples = map_blocks(sample, per_block(_as_examples, slots), _EXAMPLE_COLUMNS)
     examples, found = work.save_with(examples, rows=F.count("*"))

@@ -45,7 +45,7 @@ class Words:
 
 
 def as_strings(texts: pa.Array) -> list[str]:
-    """The texts in Python. Null is empty, and bytes that are not UTF-8 are replacement characters."""
+    """The texts in Python. Null is empty, and bytes that are not UTF-8 are replaced."""
     contents = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
     return [content.decode(errors="replace") for content in contents]
 
