@@ -46,7 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
         F.octet_length("text").desc(), *DOCUMENT_COLUMNS[1:]
     )
     kept = docs.select(DOCUMENT_COLUMNS).join(firsts, "doc_id", "semi")
-    return kept.withColumn("rank", F.row_number().over(longest_first)).where("rank = 1").drop("rank")
+    ranked = kept.withColumn("rank", F.row_number().over(longest_first))
+    return ranked.where("rank = 1").drop("rank")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``token_ids``, none for a null text. Fail if they decode to another text."""
+    """Give every row its ``token_ids``, none for a null text. Fail unless they decode to it."""
     encoded = encode(docs.select(DOCUMENT_COLUMNS), default_vocabulary(), verify=True)
     return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids")
 
