@@ -9,6 +9,7 @@
 from __future__ import annotations
 
 import os
+import string
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ from tripmetrics.llm.mixing import plan_mix
 from tripmetrics.llm.quality_rules import judge_quality
 from tripmetrics.llm.substrings import remove_repeated_passages
 from tripmetrics.llm.weak_labels import train_quality_scorer
-from tripmetrics.llm.words import GAP_PATTERN
+from tripmetrics.llm.words import GAP_PATTERN, WORD_PATTERN
 from tripmetrics.sources import files
 from tripmetrics.sources.scratch import materialize, temporary_folder
 
@@ -39,6 +40,29 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return jaccard_components(read_table(spark, sf_dir, "documents"))
 
 
+NEAR_DUPLICATE_GROUPS_SQL = f"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{string.ascii_uppercase}', '{string.ascii_lowercase}'),
+        '{WORD_PATTERN}') AS words
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id,
+        unnest([array_to_string(words[n + 1:n + 5], ' ')
+            FOR n IN range(greatest(len(words) - 4, 1))]) AS shingle
+    FROM split WHERE len(words) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS MATERIALIZED (
+    SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
+    GROUP BY 1, 2, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS one FROM documents
+    UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+SELECT doc_id, (SELECT count(*) FROM shingles WHERE doc_id = reached.doc_id) AS n_shingles,
+    min(one) AS component_id
+FROM reached GROUP BY doc_id"""
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the words of each document that repeat an earlier one, and digest the rest."""
     cut = remove_repeated_passages(read_table(spark, sf_dir, "documents"))
@@ -47,6 +71,25 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
+REPEATED_PASSAGES_SQL = f"""
+WITH words AS (
+    SELECT doc_id, unnest(found) AS word, generate_subscripts(found, 1) AS place
+    FROM (SELECT doc_id, regexp_extract_all(text, '{WORD_PATTERN}') AS found FROM documents)),
+windows AS (
+    SELECT *, list(word) OVER (PARTITION BY doc_id ORDER BY place
+        ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS sequence
+    FROM words),
+judged AS (
+    SELECT doc_id, word,
+        bool_or(is_repeat) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed,
+        place
+    FROM (SELECT *, len(sequence) = 13 AND min(doc_id) OVER (PARTITION BY sequence) < doc_id
+        AS is_repeat FROM windows))
+SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
+    sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN judged USING (doc_id) GROUP BY 1"""
+
+
 def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group the embeddings with a cosine of 0.9 or more, and keep one of each group."""
     return embedding_near_duplicates(read_table(spark, sf_dir, "embeddings"))
