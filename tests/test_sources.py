@@ -197,12 +197,15 @@ def test_a_failed_write_leaves_a_table_as_it_was(spark, tmp_path):
     assert values(spark, table) == [1, 2]
 
 
-def test_a_kill_in_the_middle_of_a_swap_loses_no_partition(spark, tmp_path):
-    partitions.write_table(dated(spark, (FIRST, 1)), str(tmp_path), ["day"])
-    staged = dated(spark, (FIRST, 10), (SECOND, 20))
-    staged.write.partitionBy("day").parquet(f"{tmp_path}/.spark-staging-killed")
-    stored = partitions.read_partitions(spark, str(tmp_path))
-    assert sorted(stored.collect()) == [(FIRST, 1), (SECOND, 20)]
+@pytest.mark.parametrize("by", [["day"], ["day", "piece"]])
+def test_a_kill_in_the_middle_of_a_swap_loses_no_partition(spark, tmp_path, by):
+    partitions.write_table(
+        dated(spark, (FIRST, 1)).withColumn("piece", F.lit(0)), str(tmp_path), by
+    )
+    staged = dated(spark, (FIRST, 10), (FIRST, 11), (SECOND, 20)).selectExpr("*", "value % 2 piece")
+    staged.write.partitionBy(by).parquet(f"{tmp_path}/.spark-staging-killed")
+    partitions.finish_killed_overwrite(spark, str(tmp_path))
+    assert values(spark, tmp_path) == ([1, 11, 20] if "piece" in by else [1, 20])
 
 
 def test_a_workspace_releases_its_tables_and_restores_the_settings(spark):

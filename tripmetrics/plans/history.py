@@ -141,6 +141,7 @@ def rezone(spark: SparkSession, gold: str, zones: str) -> DataFrame:
     One pass over points, zones and fares finds both the moves and the months in which any trip end
     changes. Only those months are rewritten.
     """
+    partitions.finish_killed_overwrite(spark, gold)
     revised = ZoneIndex.of(read_zones(spark, zones))
     placement = F.struct(*(f"{end}_{name}" for end in ENDS for name in ("zone", "zone_id")))
     changed = (
@@ -168,6 +169,7 @@ def file_counts(spark: SparkSession, silver: str) -> DataFrame:
 
 def compact(spark: SparkSession, silver: str, rows_per_file: int = 500_000) -> JobReport:
     """Merge the small files of the silver history, in the dates that have more than they need."""
+    partitions.finish_killed_overwrite(spark, silver)
     needed = F.ceil(F.col("rows") / rows_per_file)
     scattered = file_counts(spark, silver).where(F.col("files") > needed)
     dates, rows = partitions_in(scattered, BY_DATE), 0

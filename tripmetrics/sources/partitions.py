@@ -7,12 +7,14 @@ as in ``pickup_date=2024-01-01``. One job may write to a table at a time.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import Any
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripmetrics.functions.columns import ColumnLike, column
+from tripmetrics.session import settings
 from tripmetrics.sources import files
 
 # Spark's folder name for a null.
@@ -21,6 +23,9 @@ _NULL = "__HIVE_DEFAULT_PARTITION__"
 # A table without rows has no file to take its columns from, so they are noted beside the data.
 _COLUMNS = "_columns.ddl"
 
+# A small batch spends its time on creating files, so it should not be merged into a single task.
+_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+
 
 def partition_of(**values: ColumnLike) -> Column:
     """The partition for these values, which are dates or whole numbers, of its columns."""
@@ -50,7 +55,6 @@ def read_partitions(spark: SparkSession, path: str, only: Iterable[str] | None =
     """The rows of a table, or ``only`` those of some partitions, without listing the others."""
     if not table_exists(spark, path):
         raise FileNotFoundError(f"nothing has been written to {path}")
-    _finish_killed_overwrite(spark, path)
     schema = _stored_columns(spark, path)
     folders = [path] if only is None else [files.join(path, name) for name in sorted(only)]
     present = [folder for folder in folders if files.exists(spark, folder)]
@@ -60,24 +64,22 @@ def read_partitions(spark: SparkSession, path: str, only: Iterable[str] | None =
 def stored_beside(rows: DataFrame, path: str, only: Iterable[str]) -> DataFrame:
     """Some partitions of the table that ``rows`` are meant for, which need not exist yet."""
     spark = rows.sparkSession
+    finish_killed_overwrite(spark, path)
     return read_partitions(spark, path, only) if table_exists(spark, path) else rows.where("false")
 
 
 def write_table(rows: DataFrame, path: str, by: Sequence[str]) -> int:
     """Replace a whole table, and return its number of rows."""
-    writer, written = _writer(rows, by)
-    writer.options(partitionOverwriteMode="static").parquet(path, "overwrite")
+    written = _write(rows, path, by, "overwrite", partitionOverwriteMode="static")
     _require_columns(rows, path)
-    return written.get["rows"]
+    return written["rows"]
 
 
 def append_rows(rows: DataFrame, path: str, by: Sequence[str]) -> int:
     """Add rows to a table, and return their number."""
     _require_columns(rows, path)
-    _finish_killed_overwrite(rows.sparkSession, path)
-    writer, written = _writer(rows, by)
-    writer.options(**files.fresh_attempt()).parquet(path, "append")
-    return written.get["rows"]
+    finish_killed_overwrite(rows.sparkSession, path)
+    return _write(rows, path, by, "append", **files.fresh_attempt())["rows"]
 
 
 def replace_partitions(
@@ -90,24 +92,38 @@ def replace_partitions(
     by one, so a job that is killed there leaves each either old or new, and has to be repeated.
     """
     _require_columns(rows, path)
-    writer, written = _writer(rows, by, F.collect_set(_own_partition(by)).alias("filled"))
-    writer.options(partitionOverwriteMode="dynamic").parquet(path, "overwrite")
-    for name in sorted(set(replacing) - set(written.get["filled"])):
+    filled = F.collect_set(_own_partition(by)).alias("filled")
+    written = _write(rows, path, by, "overwrite", filled, partitionOverwriteMode="dynamic")
+    for name in sorted(set(replacing) - set(written["filled"])):
         if files.exists(rows.sparkSession, folder := files.join(path, name)):
             rows.where("false").drop(*by).write.parquet(folder, "overwrite")
-    return written.get["rows"]
+    return written["rows"]
+
+
+def finish_killed_overwrite(spark: SparkSession, path: str) -> None:
+    """Put in place a finished partition whose predecessor Spark had removed when it was killed.
+
+    A job that derives a table's new rows from its old ones must call this before it reads them.
+    """
+    for marker in files.matching(spark, path, ".spark-staging-*/_SUCCESS"):
+        staging = marker.removesuffix("_SUCCESS")
+        for staged in sorted(files.matching(spark, staging, "{*=*,*=*/*=*}")):
+            if not files.exists(spark, target := files.join(path, staged.removeprefix(staging))):
+                files.rename(spark, staged, target)
 
 
 def _own_partition(by: Sequence[str]) -> Column:
     return partition_of(**{name: name for name in by})
 
 
-def _writer(
-    rows: DataFrame, by: Sequence[str], *metrics: Column
-) -> tuple[DataFrameWriter, Observation]:
+def _write(
+    rows: DataFrame, path: str, by: Sequence[str], mode: str, *metrics: Column, **options: Any
+) -> dict[str, Any]:
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"), *metrics)
-    return counted.write.partitionBy(*by), written
+    with settings(rows.sparkSession, _WRITE_SETTINGS):
+        counted.write.partitionBy(*by).options(**options).parquet(path, mode)
+    return written.get
 
 
 def _stored_columns(spark: SparkSession, path: str) -> T.StructType:
@@ -122,12 +138,3 @@ def _require_columns(rows: DataFrame, path: str) -> None:
     differing ^= {field.simpleString() for field in rows.schema}
     if differing:
         raise ValueError(f"the rows do not fit {path}: {sorted(differing)}")
-
-
-def _finish_killed_overwrite(spark: SparkSession, path: str) -> None:
-    """Put in place a finished partition whose predecessor Spark had removed when it was killed."""
-    for marker in files.matching(spark, path, ".spark-staging-*/_SUCCESS"):
-        staging = marker.removesuffix("_SUCCESS")
-        for staged in sorted(files.matching(spark, staging, "{*=*,*=*/*=*}")):
-            if not files.exists(spark, target := files.join(path, staged.removeprefix(staging))):
-                files.rename(spark, staged, target)

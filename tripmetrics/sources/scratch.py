@@ -59,7 +59,7 @@ def materialize_with(
 
 
 class Workspace:
-    """The intermediate tables of one job. Use ``workspace`` to get one."""
+    """The intermediate tables of one job, in a ``temporary_folder``."""
 
     def __init__(self, folder: str):
         self._folder = folder
