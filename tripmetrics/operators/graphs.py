@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripmetrics.functions.columns import as_rows
 from tripmetrics.operators.joins import WORD_BYTES, Lookup
 from tripmetrics.session import side_session
-from tripmetrics.sources.scratch import materialize, materialize_with
+from tripmetrics.sources.scratch import Workspace, materialize, materialize_with, temporary_folder
 
 # A path's length is its cost in these units plus its legs, so that one number orders by both.
 _COST_UNIT = 2**24
@@ -48,26 +48,32 @@ def connected_components(edges: DataFrame) -> DataFrame:
     MapReduce and Beyond" (2014), which shorten even a long chain in a logarithmic number of passes.
     A component's nodes end up in one window, so this is for graphs that a map grid bounds.
     """
+    links = ready_for_loop(edges.select("source", "target"))
+    with temporary_folder(edges.sparkSession, "components") as folder:
+        while True:
+            links, found = Workspace(folder).save_with(_stars(links), moved=F.count_if("moved"))
+            if not found["moved"]:
+                components = links.drop("moved").toDF("node", "component")
+                return materialize(components, edges.sparkSession)
+
+
+def _stars(links: DataFrame) -> DataFrame:
+    """The links after a large-star and a small-star step, and whether each has ``moved``."""
     source, target, lowest = F.col("source"), F.col("target"), F.col("lowest")
     lowest_around = F.least(F.min(target).over(Window.partitionBy(source)), source)
-    links = ready_for_loop(edges.select(source, target))
-    while True:
-        large = (
-            both_directions(links)
-            .withColumn("lowest", lowest_around)
-            .where(target > source)
-            .select(target, lowest, lowest != source)
-            .toDF("source", "target", "moved")
-        )
-        small = (
-            large.withColumn("lowest", lowest_around)
-            .groupBy(F.when(target == lowest, source).otherwise(target), lowest)
-            .agg(F.bool_or(F.col("moved") | (target != lowest)))
-            .toDF("source", "target", "moved")
-        )
-        links, found = materialize_with(small, moved=F.count_if("moved"))
-        if not found["moved"]:
-            return materialize(links.drop("moved").toDF("node", "component"), edges.sparkSession)
+    large = (
+        both_directions(links)
+        .withColumn("lowest", lowest_around)
+        .where(target > source)
+        .select(target, lowest, lowest != source)
+        .toDF("source", "target", "moved")
+    )
+    return (
+        large.withColumn("lowest", lowest_around)
+        .groupBy(F.when(target == lowest, source).otherwise(target), lowest)
+        .agg(F.bool_or(F.col("moved") | (target != lowest)))
+        .toDF("source", "target", "moved")
+    )
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.operators.graphs import ready_for_loop
-from tripmetrics.sources.scratch import cached, materialize, materialize_with
+from tripmetrics.sources.scratch import Workspace, cached, materialize, temporary_folder
 
 _STEPS_PER_PASS = 8
 _PASSES_BLENDED = 4
@@ -41,11 +41,12 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
     rank, changes = F.col("ranks")[0], F.col("changes")
     blend, depth, max_depth, moved = [1.0], 0, _PASSES_BLENDED, math.inf
     # Kept partitioned by source, so that a step shuffles only the summed ranks and not the edges.
-    with cached(moves.repartition("source")) as moves:
+    moves = moves.repartition("source")
+    with cached(moves), temporary_folder(edges.sparkSession, "walk") as folder:
         while True:
             depth = min(depth + 1, max_depth)
             products = [F.sum(changes[i] * changes[j]) for i in range(depth) for j in range(depth)]
-            history, found = materialize_with(
+            history, found = Workspace(folder).save_with(
                 _after_pass(moves, history, blend),
                 moved=F.sum(F.abs(changes[0])),
                 total=F.sum(rank),
@@ -57,8 +58,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10)
                 # Blending has stopped helping, whereas plain repetition is certain to converge.
                 max_depth = 1
             blend, moved = _best_blend(np.reshape(found["products"], (depth, -1))), found["moved"]
-    shares = history.select("node", (rank / found["total"]).alias("rank"))
-    return materialize(shares, edges.sparkSession)
+        shares = history.select("node", (rank / found["total"]).alias("rank"))
+        return materialize(shares, edges.sparkSession)
 
 
 def _after_pass(moves: DataFrame, history: DataFrame, blend: Sequence[float]) -> DataFrame:
