@@ -3,7 +3,8 @@
 A pattern splits a text into words. Each word that a task has not met yet becomes one row per
 byte. The rows join the merge table, every word contracts its leftmost pair of lowest rank, and
 that repeats until no pair is left. Decoding is an ordered aggregation of the tokens' bytes.
-Nothing is shuffled, and the ids are those of the tiktoken library without special tokens.
+Nothing is shuffled, and the ids are those of the tiktoken library without special tokens. Only
+around letters and digits too new for that library's Unicode tables can the words differ.
 """
 
 from __future__ import annotations
@@ -112,9 +113,9 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, verify: bool = False) -> DataFrame:
     """Add the ``token_ids`` of each whole text, and their number ``n_tokens``.
 
-    A null or empty text has no tokens. Every row is encoded on its own, so repeated rows stay, and
-    so do all other columns but those with the names of the new ones. With ``verify``, the ids are
-    decoded again, and the job fails unless that gives the text.
+    A null or empty text has no tokens, and an empty table stays empty. Every row is encoded on its
+    own, so repeated rows stay, and so do all other columns but those with the names of the new
+    ones. With ``verify``, the ids are decoded again, and the job fails unless that gives the text.
     """
     task = _task(vocabulary, partial(_encoded, verify=verify))
     return annotate(docs, task, "n_tokens long, token_ids array<int>", text=text_column())

@@ -47,7 +47,7 @@ class LanguageIdentifier:
 
         A text that is null or has no letter is ``und`` with score 0, and is rejected. If no
         language was learned, the other texts are ``und`` too, but there is no ground to reject
-        them.
+        them. An empty table stays empty.
         """
         return annotate(docs, per_block(_identify, self), _COLUMNS, text=text_column())
 

@@ -72,7 +72,7 @@ def judge_quality(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000
 
 
 def apply_rules(statistics: DataFrame, rules: DecisionList) -> DataFrame:
-    """Add ``base_failed``, the first learned ``rule`` that is met, and the verdict ``kept``."""
+    """Add ``base_failed``, the first learned ``rule`` that is met, and the outcome ``kept``."""
     judged = statistics.withColumns({"base_failed": base_failed(), "rule": F.expr(rules.sql())})
     return judged.withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
 
@@ -92,10 +92,10 @@ def learn_rules(
     at the first rule that is right on less than ``min_precision`` of what it covers, or covers less
     than ``min_support`` of the sample. Without both good and poor examples there is no rule.
     """
-    verdicts = labels.groupBy("doc_id").agg((F.avg("quality") < 0.5).alias("poor")).dropna()
+    majorities = labels.groupBy("doc_id").agg((F.avg("quality") < 0.5).alias("poor")).dropna()
     values = [F.coalesce(F.expr(feature).cast("double"), F.lit(0.0)) for feature in features]
     rows = statistics.select("doc_id", F.array(*values).alias("values")).distinct()
-    rows = rows.join(verdicts, "doc_id")
+    rows = rows.join(majorities, "doc_id")
     sample = bounded_sample(rows, max_examples, uniform("doc_id", "values")).toArrow()
     matrix = sample["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(features))
     examples, poor = dict(zip(features, matrix.T)), sample["poor"].to_numpy()
