@@ -30,7 +30,7 @@ def documents() -> list[tuple]:
         COPY: texts[0],
         NEAR_COPY: f"{texts[1]} kakakakaka",
         QUOTING: f"tototototo\n{passage} mimimimimi",
-        EXCERPT: passage,
+        EXCERPT: " ".join(texts[5].split()[:60]),
         LONG: speak(rng, "aa", 50_000),
         None: speak(rng, "aa", 150),
     }
