@@ -76,21 +76,22 @@ def window_anchors(words: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
 
     It is the interior pair of the latest round, with the highest hash among several, and so equal
     windows have equal anchors. The hash takes in the words of the reach, which keeps common word
-    pairs apart. Neighbouring windows mostly share an anchor. A window without an interior pair,
-    as within a run, is its own anchor.
+    pairs apart. A pair counts only if it reaches over two thirds of a window at most, so that
+    neighbouring windows can share it. A window without one, as within a run, is its own anchor.
     """
     word_sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words)])
     best = np.zeros(len(words), np.uint64)
-    symbols = Symbols.of_words(words)
+    symbols, longest_reach = Symbols.of_words(words), min(width, max(4, 2 * width // 3))
     for level in count(1):
         symbols, pairs = name_pairs(name_runs(symbols), level)
         hashes = mix(pairs.names + word_sums[pairs.reach_end] - word_sums[pairs.reach_start])
         ranked = hashes >> _ROUND_BITS | np.uint64(level) << (64 - _ROUND_BITS)
         first_window = np.maximum(pairs.reach_end - width, 0)
-        pair, step = spread(np.maximum(pairs.reach_start - first_window + 1, 0))
+        is_short = pairs.reach_end - pairs.reach_start <= longest_reach
+        pair, step = spread(np.where(is_short, pairs.reach_start - first_window + 1, 0))
         np.maximum.at(best, first_window[pair] + step, ranked[pair])
         # A pair of the next round is decided by at least four of these symbols.
-        if not np.any(symbols.reach_end[3:] - symbols.reach_start[:-3] <= width):
+        if not np.any(symbols.reach_end[3:] - symbols.reach_start[:-3] <= longest_reach):
             break
     anchors = best[starts]
     bare = anchors == 0
