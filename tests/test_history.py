@@ -133,6 +133,18 @@ def test_a_stopped_merge_is_completed_by_the_next_and_rewrites_only_its_piece(sp
     assert trips_per_date(spark, str(tmp_path)) == {"2024-01-01": 39, "2024-01-10": 1}
 
 
+def test_a_new_revenue_table_takes_in_the_trips_that_were_there_before(spark, tmp_path):
+    first, second = (
+        made_up.frame(
+            spark, [update(n, f"t{n}", None, pickup=f"2024-01-0{n}")], schemas.TRIP_UPDATES
+        )
+        for n in (1, 2)
+    )
+    corrections.merge_versions(first, f"{tmp_path}/trips")
+    corrections.refresh_revenue_with(second, f"{tmp_path}/trips", f"{tmp_path}/revenue")
+    assert trips_per_date(spark, f"{tmp_path}/revenue") == {"2024-01-01": 1, "2024-01-02": 1}
+
+
 def test_revenue_follows_corrections_and_emptied_rows_vanish(spark, tmp_path):
     numbers = itertools.count()
 

@@ -117,7 +117,8 @@ def refresh_revenue(
     """Merge a batch of trip reports, then recompute daily revenue for the dates that changed.
 
     A date is recomputed from its current trips, so what a superseded version had contributed is
-    gone, and so is a row that no trip is left in.
+    gone, and so is a row that no trip is left in. A new revenue table starts from all stored trips.
+    From then on, every batch for these trips has to go through this job.
     """
     return refresh_revenue_with(spark.read.parquet(updates), trips, revenue, pieces)
 
@@ -127,12 +128,19 @@ def refresh_revenue_with(
 ) -> JobReport:
     """The same as ``refresh_revenue``, for trip reports from any source."""
     schemas.require_columns("the batch", records.columns, versions.VERSION_COLUMNS)
-    keys, refreshed = ("pickup_date", "payment_type"), set()
+    spark, by, refreshed = records.sparkSession, ["pickup_date"], set()
+
+    def daily(dates: set[str] | None) -> DataFrame:
+        current = to_silver(partitions.read_partitions(spark, trips, dates))
+        totals = trip_totals(current, *by, "payment_type")
+        shown = totals.select(*by, "payment_type", *figures("trips", "total_fare"))
+        return partitions.grouped(shown, by)
 
     def refresh(dates: set[str]) -> None:
-        current = to_silver(partitions.read_partitions(records.sparkSession, trips, dates))
-        daily = trip_totals(current, *keys).select(*keys, *figures("trips", "total_fare"))
-        partitions.replace_partitions(partitions.grouped(daily, keys[:1]), revenue, keys[:1], dates)
+        if partitions.table_exists(spark, revenue):
+            partitions.replace_partitions(daily(dates), revenue, by, dates)
+        else:
+            partitions.write_table(daily(None), revenue, by)
         refreshed.update(dates)
 
     changed = merge_versions(records, trips, pieces, on_change=refresh)

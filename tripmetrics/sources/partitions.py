@@ -1,7 +1,8 @@
 """Ordinary partitioned Parquet folders, read and replaced a few partitions at a time.
 
-Any Parquet reader sees exactly a table's rows. A partition is named by its folder below the table,
-as in ``pickup_date=2024-01-01``. One job may write to a table at a time.
+A reader that skips names with a leading underscore or dot, as Spark and Arrow do, sees exactly a
+table's rows. A partition is named by its folder below the table, as in ``pickup_date=2024-01-01``.
+One job may write to a table at a time.
 """
 
 from __future__ import annotations
