@@ -95,7 +95,7 @@ def publish_location_day_documents(spark: SparkSession, data_dir: str) -> DataFr
     store = work_folder(spark, "store")
     serving.publish_location_days(spark, SourceTables(spark, data_dir).path("raw_trips"), store)
     collections = open_store(spark, store)
-    return collections.read(serving.LOCATION_DAYS, serving.LOCATION_DAYS_SCHEMA)
+    return collections.read_if_published(serving.LOCATION_DAYS, serving.LOCATION_DAYS_SCHEMA)
 
 
 PUBLISH_LOCATION_DAY_DOCUMENTS_SQL = f"""{WITH_LAYERS}

@@ -33,7 +33,7 @@ def run_full_chain(spark: SparkSession, data_dir: str) -> DataFrame:
         centroids=tables.as_csv("location_centroids"),
     )
     revenue = SUITE["revenue_by_zone"]
-    published = open_store(spark, store).read("revenue_by_zone", revenue.schema)
+    published = open_store(spark, store).read_if_published("revenue_by_zone", revenue.schema)
     return revenue.ordered(published)
 
 
