@@ -7,6 +7,7 @@ import math
 import numpy as np
 
 from tests.llm import corpus
+from tripmetrics.llm import embeddings
 from tripmetrics.llm.embeddings import CellIndex, embedding_near_duplicates
 
 SCHEMA = "vec_id long, embedding array<double>"
@@ -21,7 +22,8 @@ def deduplicated(spark, vectors, index):
     return sorted(map(tuple, embedding_near_duplicates(rows, index=index).collect()))
 
 
-def test_with_every_cell_visited_and_small_blocks_the_result_is_exact(spark):
+def test_with_every_cell_visited_and_small_blocks_the_result_is_exact(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "TILE_ROWS", 20)
     rng = np.random.default_rng(1)
     scattered = rng.normal(size=(300, 7))
     crowd = scattered[0] + 0.05 * rng.normal(size=(150, 7))
@@ -29,7 +31,7 @@ def test_with_every_cell_visited_and_small_blocks_the_result_is_exact(spark):
     linked = (unit(vectors) @ unit(vectors).T >= 0.9) & ~np.eye(len(vectors), dtype=bool)
     lowest = corpus.lowest_reachable(range(len(vectors)), np.argwhere(linked).tolist())
     wanted = [(n, links, lowest[n], lowest[n] == n) for n, links in enumerate(linked.sum(axis=1))]
-    assert deduplicated(spark, vectors, CellIndex(cell_size=100, block_rows=50)) == wanted
+    assert deduplicated(spark, vectors, CellIndex(cell_size=100, block_values=50 * 7)) == wanted
 
 
 def test_recall_on_pairs_that_barely_reach_the_threshold(spark):

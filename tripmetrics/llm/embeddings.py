@@ -2,13 +2,15 @@
 
 A vector lives in its nearest cell and also visits the next nearest, which finds the pairs that a
 cell border separates. Equal vectors are compared once. A crowded cell is cut into blocks of hosts
-and of visitors, and each pair of blocks is one matrix product in a task of its own. It returns
-link counts and a spanning forest, so the pairs of a large group are never listed.
+and of visitors, and each pair of blocks is multiplied, tile by tile, in a task of its own. That
+returns link counts and a spanning forest, so the pairs of a large group are never listed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,9 @@ from tripmetrics.sources.scratch import Workspace, materialize, workspace
 
 _FINDINGS = "vec_id long, links long, lowest long"
 
+# The vectors on each side of one matrix product.
+TILE_ROWS = 1024
+
 
 @dataclass(frozen=True)
 class CellIndex:
@@ -31,13 +36,13 @@ class CellIndex:
     There is a cell per ``cell_size`` distinct vectors, as long as the centroids have at most
     ``max_centroid_values`` numbers; beyond that, cells grow. They are fitted in ``iterations``
     passes on about ``sample_per_cell`` vectors each, and then every vector is placed. More
-    ``probes``, the cells that a vector visits, find more of the pairs. A block has about
-    ``block_rows`` vectors.
+    ``probes``, the cells that a vector visits, find more of the pairs. The vectors of a block have
+    about ``block_values`` numbers, which bounds a task's memory; smaller blocks are copied more.
     """
 
     cell_size: int = 256
     probes: int = 8
-    block_rows: int = 1024
+    block_values: int = 2**22
     iterations: int = 4
     sample_per_cell: int = 64
     max_centroid_values: int = 2**23
@@ -56,7 +61,8 @@ def embedding_near_duplicates(
     share one are one vector, the greatest usable. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    vector = F.col("embedding").cast("array<double>")
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
     finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     usable = F.when(finite & F.exists(vector, lambda x: x != 0), vector)
     rows = embeddings.select(F.col("vec_id").cast("long"), usable.alias("vector"))
@@ -98,7 +104,8 @@ def _compare_in_cells(
         return _compare(block, threshold)
 
     keys = ("cell", "length", "host_block", "visitor_block")
-    return _block_pairs(placed, index.block_rows).groupBy(*keys).applyInArrow(compare, _FINDINGS)
+    blocks = _block_pairs(placed, max(1, index.block_values // dimensions))
+    return blocks.groupBy(*keys).applyInArrow(compare, _FINDINGS)
 
 
 def _block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:
@@ -122,29 +129,38 @@ def _block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:
 
 def _compare(block: pa.Table, threshold: float) -> pa.Table:
     ids, copies = block["vec_id"].to_numpy(), block["copies"].to_numpy()
-    units = unit_rows(block["vector"].combine_chunks(), block["length"][0].as_py())
     cells = pc.list_flatten(block["cells"]).to_numpy().reshape(len(block), -1)
-    is_host = block["hosts"].to_numpy()
-    hosts, visitors = np.flatnonzero(is_host), np.flatnonzero(~is_host)
-    host, visitor = np.nonzero(units[hosts] @ units[visitors].T >= threshold)
-    host, visitor = hosts[host], visitors[visitor]
+    nodes, node_of = np.unique(ids, return_inverse=True)
+    links, lowest = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for host, visitor in _close_rows(block, threshold):
+        # Two vectors that visit each other's cell meet twice, and count where the lower id hosts.
+        mutual = (cells[host] == cells[visitor, :1]).any(axis=1)
+        counted = ~mutual | (ids[host] < ids[visitor])
+        host, visitor = host[counted], visitor[counted]
+        np.add.at(links, node_of[host], copies[visitor])
+        np.add.at(links, node_of[visitor], copies[host])
+        _join_groups(lowest, node_of[host], node_of[visitor])
+    return pa.table({"vec_id": nodes, "links": links, "lowest": nodes[lowest]}).filter(links > 0)
+
+
+def _close_rows(block: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Tile by tile, the rows of the hosts and the visitors whose cosine reaches the threshold."""
+    vectors, length = block["vector"].combine_chunks(), block["length"][0].as_py()
+
+    def tiles(chosen: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for rows in np.split(np.flatnonzero(chosen), range(TILE_ROWS, chosen.sum(), TILE_ROWS)):
+            yield rows, unit_rows(vectors.take(rows), length)
 
-    # Two vectors that visit each other's cell meet twice, and count where the lower id is the host.
-    mutual = (cells[host] == cells[visitor, :1]).any(axis=1)
-    counted = ~mutual | (ids[host] < ids[visitor])
-    host, visitor = host[counted], visitor[counted]
-
-    nodes, ends = np.unique(ids[np.concatenate([host, visitor])], return_inverse=True)
-    links = np.bincount(ends, copies[np.concatenate([visitor, host])]).astype(np.int64)
-    lowest = nodes[_lowest_reachable(len(nodes), *ends.reshape(2, -1))]
-    return pa.table({"vec_id": nodes, "links": links, "lowest": lowest})
+    is_host = block["hosts"].to_numpy()
+    for (hosts, host_units), (visitors, visitor_units) in product(tiles(is_host), tiles(~is_host)):
+        host, visitor = np.nonzero(host_units @ visitor_units.T >= threshold)
+        yield hosts[host], visitors[visitor]
 
 
-def _lowest_reachable(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    lowest = np.arange(size)
+def _join_groups(lowest: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Update the lowest node of each node's group for these links."""
     while (apart := lowest[left] != lowest[right]).any():
         left, right = lowest[left[apart]], lowest[right[apart]]
         np.minimum.at(lowest, np.maximum(left, right), np.minimum(left, right))
         while ((above := lowest[lowest]) != lowest).any():
-            lowest = above
-    return lowest
+            lowest[:] = above
