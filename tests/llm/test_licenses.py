@@ -53,8 +53,8 @@ def test_own_notices_and_the_nearest_licence_file(spark):
     tree = spark.createDataFrame([(*row[:2], n) for n, row in enumerate(TREE)], f"{SCHEMA}, n int")
     scanned = scan_licenses(corpus.with_clashing(tree, "license", "folder", "match", "text_hash"))
     found = sorted(scanned.collect(), key=lambda row: row.n)
-    found = [(row.path, row.license, row.license_path if row.inherited else None) for row in found]
-    assert found == [(path, name, origin) for path, _, name, origin in TREE]
+    given = [(row.path, row.license, row.license_path if row.inherited else None) for row in found]
+    assert given == [(path, name, origin) for path, _, name, origin in TREE]
     assert {(row.folder, row.match, row.text_hash) for row in found} == {("mine",) * 3}
 
 
