@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import sys
 
 import numpy as np
 import pytest
@@ -47,6 +48,18 @@ def test_ids_are_those_of_tiktoken_and_decode_to_the_text(spark, vocabulary, mon
         assert (row.n_tokens, row.decoded) == (len(ids), (row.text or "").encode())
 
 
+def test_every_code_point_splits_words_as_in_tiktoken(spark):
+    # A character merges with the letter, digit or sign before it only if they are in one word.
+    pairs = [bytes([first, second]) for first in b"a1!" for second in range(256)]
+    telling = bpe.Vocabulary(SINGLE_BYTES | {pair: 256 + n for n, pair in enumerate(pairs)})
+    characters = [chr(n) for n in range(sys.maxunicode + 1) if not 0xD800 <= n < 0xE000]
+    probes = [f"a{character}1{character}!{character}\n" for character in characters]
+    texts = ["".join(probes[first : first + 4096]) for first in range(0, len(probes), 4096)]
+    counts = bpe.encode(corpus.table(spark, texts), telling).select("doc_id", "n_tokens")
+    encode = encoder_of(telling)
+    assert dict(counts.collect()) == {n: len(encode(text)) for n, text in enumerate(texts)}
+
+
 def test_a_merge_may_make_a_pair_of_lower_rank(spark):
     rng = random.Random(2)
     tokens = sorted({bytes(rng.choices(b"ab", k=rng.randint(2, 5))) for _ in range(40)})

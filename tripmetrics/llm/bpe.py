@@ -3,14 +3,14 @@
 A pattern splits a text into words. Each word that a task has not met yet becomes one row per
 byte. The rows join the merge table, every word contracts its leftmost pair of lowest rank, and
 that repeats until no pair is left. Decoding is an ordered aggregation of the tokens' bytes.
-Nothing is shuffled, and the ids are those of the tiktoken library without special tokens. Only
-around letters and digits too new for that library's Unicode tables can the words differ.
+Nothing is shuffled, and the ids are those of the tiktoken library without special tokens.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
+import sys
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -43,6 +43,9 @@ _CACHE_ENTRY_BYTES = 130
 
 _ID_TYPE = np.dtype("<i4")
 
+# A code point that no version of Unicode will ever assign.
+_UNASSIGNED = 0xFFFF
+
 # A row is the token on the bytes from ``start`` to ``stop``, and knows the token before it. So one
 # join ranks all pairs, and the winning row alone tells its word's other rows how they change. Its
 # rank and its three byte positions, ten bits each, are packed into one number to minimise.
@@ -140,12 +143,46 @@ def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return annotate(docs, _task(vocabulary, _encoded_and_decoded), columns, text=text_column())
 
 
+class _Splitter:
+    """Splits texts by a pattern, with the letters and digits of tiktoken's Unicode version.
+
+    The ``regex`` package knows newer ones too, so the pattern is shown those as unassigned.
+    """
+
+    def __init__(self, pattern: str):
+        self._pattern, self._is_newer = regex.compile(pattern), _newer_letters_and_digits()
+
+    def words(self, text: str) -> list[str]:
+        """The matches of the pattern."""
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        is_newer = self._is_newer[points]
+        if not is_newer.any():
+            return self._pattern.findall(text)
+        shown = np.where(is_newer, _UNASSIGNED, points).astype("<u4").tobytes().decode("utf-32-le")
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(shown)]
+
+
+def _newer_letters_and_digits() -> np.ndarray:
+    """A flag per code point, taken from Arrow's tables, which are of Unicode 16 like tiktoken's."""
+    everything = "".join(map(chr, range(sys.maxunicode + 1)))
+    known = pa.array(regex.findall(r"[\p{L}\p{N}]", everything))
+    newer = known.filter(pc.invert(pc.utf8_is_alnum(known)))
+    flags = np.zeros(len(everything), bool)
+    flags[list(map(ord, newer.to_pylist()))] = True
+    return flags
+
+
 class _Codec:
     """One task's tables in DuckDB, and the words that it has encoded so far."""
 
-    def __init__(self, db: duckdb.DuckDBPyConnection, vocabulary: Vocabulary, merges: pa.Table):
-        self._db, self._ranks = db, vocabulary.ranks
-        self._split = regex.compile(vocabulary.pattern).findall
+    def __init__(
+        self,
+        db: duckdb.DuckDBPyConnection,
+        ranks: dict[bytes, int],
+        merges: pa.Table,
+        splitter: _Splitter,
+    ):
+        self._db, self._ranks, self._split = db, ranks, splitter.words
         self._byte_tokens = np.array([self._ranks[bytes([n])] for n in range(256)], np.int32)
         self._known: dict[str, bytes] = {}
         self._known_bytes = 0
@@ -208,11 +245,11 @@ class _Codec:
 
 
 def _task(vocabulary: Vocabulary, step: Callable[[_Codec, pa.RecordBatch], Columns]) -> BlockTask:
-    merges = vocabulary.merge_table()
+    merges, splitter = vocabulary.merge_table(), _Splitter(vocabulary.pattern)
 
     def run(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         with duckdb.connect(config={"threads": 1, "temp_directory": ""}) as db:
-            codec = _Codec(db, vocabulary, merges)
+            codec = _Codec(db, vocabulary.ranks, merges, splitter)
             yield from (step(codec, block) for block in blocks)
 
     return run
