@@ -9,6 +9,7 @@ import pytest
 from tests.llm import corpus
 from tripmetrics.llm import mixing
 from tripmetrics.llm.mixing import Recipe, mix, plan_mix
+from tripmetrics.session import settings
 
 SCHEMA = "doc_id long, text string, source string"
 
@@ -28,6 +29,20 @@ def test_the_excess_of_full_sources_is_shared_by_weight(spark):
     assert plan.taken.sum().to_dict() == {name: round(words) for name, words in wanted.items()}
 
 
+def test_many_sources_in_many_tasks_get_the_targets_of_plain_resharing(spark):
+    rng = random.Random(2)
+    names = [*sorted({"".join(rng.choices("aZé\uffee😀", k=5)) for _ in range(400)}), None]
+    sizes = {name: rng.choice([0, 1, 4, 30, 90, 400]) for name in names}
+    weights = {name: (5, 2, 1)[place % 3] for place, name in enumerate(names)}
+    wanted, left = {}, 1.5 * sum(sizes.values())
+    for name in sorted(names, key=lambda name: sizes[name] / weights[name]):
+        wanted[name] = min(2 * sizes[name], left / sum(weights.values()) * weights.pop(name))
+        left -= wanted[name]
+    docs = documents(spark, {name: [size] for name, size in sizes.items()})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert dict(plan_mix(docs).select("source", "target").collect()) == pytest.approx(wanted)
+
+
 def test_a_deep_tree_meets_targets_keeps_the_odds_and_is_repeatable(spark, monkeypatch):
     monkeypatch.setattr(mixing, "FAN_IN", 8)
     rng = random.Random(1)

@@ -15,11 +15,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count
+from itertools import accumulate, count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tripmetrics.functions.columns import constant_array
 from tripmetrics.llm.frames import attach, text_column, uniform
 from tripmetrics.llm.words import WORD_PATTERN
 from tripmetrics.sources.scratch import Workspace, materialize, workspace
@@ -89,7 +90,7 @@ def _decided_units(docs: DataFrame, recipe: Recipe) -> DataFrame:
     sized = docs.select(*(key.alias(name) for name, key in keys.items()), words.alias("size"))
     with workspace(docs.sparkSession, "mix") as work:
         units = work.save(sized.groupBy(*keys, size).agg(F.count("*").alias("rows")))
-        sources, found = work.save_with(_targets(units, recipe), leaves=F.max("leaves"))
+        sources, found = work.save_with(_targets(units, recipe, work), leaves=F.max("leaves"))
         rate = F.when(size > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
         units = units.join(sources.withColumnRenamed("source", "name"), F.expr("source <=> name"))
         units = units.withColumn("rate", rate)
@@ -102,39 +103,58 @@ def _decided_units(docs: DataFrame, recipe: Recipe) -> DataFrame:
         return materialize(units.select(*keys, size, "source_size", "target", copies, "rows"))
 
 
-def _targets(units: DataFrame, recipe: Recipe) -> DataFrame:
+def _targets(units: DataFrame, recipe: Recipe, work: Workspace) -> DataFrame:
     """Per ``source``: ``source_size``, ``target`` and the ``leaves`` of its tree.
 
-    Sources fill up in the order of their room per weight. For each number of full ones, the rest
-    of the budget sets a level of words per weight, and the highest of those levels is the true one.
+    Sources stay distributed, so there may be as many as there are hosts on the web.
     """
     sources = units.groupBy("source").agg(
         F.sum(F.col("size") * F.col("rows")).alias("source_size"),
         F.ceil(F.count("*") / FAN_IN).alias("leaves"),
     )
-    weight = F.col("weight")
+    sources, weight = work.save(_weighted(sources, recipe.weights, work)), F.col("weight")
     room = F.when(weight > 0, recipe.max_repeats * F.col("source_size")).otherwise(0)
-    filling = Window.orderBy(F.try_divide(room, weight), "source")
-    everything = filling.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    words_left = recipe.budget * F.sum("source_size").over(everything) - F.sum(room).over(filling)
-    weight_left = F.sum(weight).over(everything) - F.sum(weight).over(filling)
-    return (
-        sources.withColumn("weight", _weight(recipe.weights).cast("double"))
-        .withColumn("level", F.try_divide(words_left + room, weight_left + weight))
-        .withColumn("level", F.coalesce(F.max("level").over(everything), F.lit(0.0)))
-        .withColumn("target", F.least(room, weight * F.col("level")))
-        .select("source", "source_size", "leaves", "target")
-    )
+    target = F.least(room, weight * _words_per_weight(sources, room, recipe.budget))
+    return sources.select("source", "source_size", "leaves", target.alias("target"))
 
 
-def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
+def _weighted(
+    sources: DataFrame, weights: Mapping[str | None, float] | Sequence[float], work: Workspace
+) -> DataFrame:
     if isinstance(weights, Mapping):
         named = [
             F.when(F.col("source").eqNullSafe(name), weight) for name, weight in weights.items()
         ]
-        return F.coalesce(*named, F.lit(0))
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
-    return F.lit(list(map(float, weights)))[place % len(weights)]
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+    dealt = F.lit(list(map(float, weights)))[F.col("place") % len(weights)]
+    return _numbered(sources, work).withColumn("weight", dealt)
+
+
+def _numbered(sources: DataFrame, work: Workspace) -> DataFrame:
+    """Add each source's ``place`` in code point order. A task numbers one range of the names."""
+    order = F.asc_nulls_last("source")
+    ranged = work.save(sources.repartitionByRange(order).withColumn("part", F.spark_partition_id()))
+    sizes = dict(ranged.groupBy("part").count().collect())
+    starts = accumulate((sizes.get(part, 0) for part in range(max(sizes, default=0))), initial=0)
+    within = F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
+    return ranged.withColumn("place", F.get(constant_array(list(starts), "long"), "part") + within)
+
+
+def _words_per_weight(sources: DataFrame, room: Column, budget: float) -> float:
+    """The level at which the sources use up the budget, each taking no more than its ``room``.
+
+    A pass shares what the full sources leave among the others, until that fills no further one.
+    Weights are added as decimals, so that the order of the rows cannot change the last digit.
+    """
+    weight, level = F.col("weight"), 0.0
+    while True:
+        is_full = room <= weight * level
+        words_left = budget * F.sum("source_size") - F.sum(F.when(is_full, room).otherwise(0))
+        weight_left = F.sum(F.when(~is_full, weight.cast("decimal(38, 18)"))).cast("double")
+        (raised,) = sources.agg(F.try_divide(words_left, weight_left)).first()
+        if raised is None or raised <= level:
+            return level
+        level = raised
 
 
 def _rounded_up(units: DataFrame, nodes: int, seed: int, work: Workspace) -> DataFrame:
