@@ -13,6 +13,7 @@ from tripmetrics.operators import graphs, walks
 from tripmetrics.operators.communities import modular_communities
 from tripmetrics.queries import flows
 from tripmetrics.queries.views import WITH_LAYERS, in_city
+from tripmetrics.sources.scratch import workspace
 
 
 def edge_frame(spark, edges, value: str = "weight"):
@@ -70,9 +71,11 @@ def assert_well_grouped(edges, found, seeds: dict, slack: float) -> None:
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = random.Random(5).sample(range(100, 400), 300)
     edges = [*itertools.pairwise(chain), *((leaf, 50) for leaf in range(10, 50)), (2, 1), (7, 7)]
-    found = graphs.connected_components(edge_frame(spark, [(*edge, 1) for edge in edges]))
+    links = spark.createDataFrame(edges, "source long, target long")
     expected = {2: 1} | dict.fromkeys(range(11, 51), 10) | dict.fromkeys(range(101, 400), 100)
-    assert sorted(found.collect()) == sorted(expected.items())
+    with workspace(spark, "components") as work:
+        found = graphs.connected_components(links, work).collect()
+    assert sorted(found) == sorted(expected.items())
 
 
 def test_shortest_paths_prefer_fewer_legs_and_have_no_length_limit(spark):

@@ -6,13 +6,13 @@ costs at most one pass, and the figure that ends the loop is observed while that
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.columns import as_rows
-from tripmetrics.operators.joins import WORD_BYTES, Lookup
+from tripmetrics.operators.joins import WORD_BYTES, Lookup, splittable
 from tripmetrics.session import side_session
-from tripmetrics.sources.scratch import Workspace, materialize, materialize_with, temporary_folder
+from tripmetrics.sources.scratch import Workspace, materialize_with
 
 # A path's length is its cost in these units plus its legs, so that one number orders by both.
 _COST_UNIT = 2**24
@@ -41,39 +41,30 @@ def both_directions(edges: DataFrame, *carried: str) -> DataFrame:
     return edges.select(as_rows(ways), *carried)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node``, the lowest id in its ``component``. Those lowest nodes have no row.
+def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
+    """For each ``node`` of two-column ``links``, the lowest id in its ``component``.
 
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014), which shorten even a long chain in a logarithmic number of passes.
-    A component's nodes end up in one window, so this is for graphs that a map grid bounds.
+    Those lowest nodes have no row. Every edge points from a node to a lower parent. A pass ties a
+    node's other parents to its lowest one, and lets each edge skip a generation, until only stars
+    are left. Neighbours are never gathered: minima are combined before the shuffle, and joins on
+    the centre of a large star are split.
     """
-    links = ready_for_loop(edges.select("source", "target"))
-    with temporary_folder(edges.sparkSession, "components") as folder:
-        while True:
-            links, found = Workspace(folder).save_with(_stars(links), moved=F.count_if("moved"))
-            if not found["moved"]:
-                components = links.drop("moved").toDF("node", "component")
-                return materialize(components, edges.sparkSession)
-
-
-def _stars(links: DataFrame) -> DataFrame:
-    """The links after a large-star and a small-star step, and whether each has ``moved``."""
-    source, target, lowest = F.col("source"), F.col("target"), F.col("lowest")
-    lowest_around = F.least(F.min(target).over(Window.partitionBy(source)), source)
-    large = (
-        both_directions(links)
-        .withColumn("lowest", lowest_around)
-        .where(target > source)
-        .select(target, lowest, lowest != source)
-        .toDF("source", "target", "moved")
-    )
-    return (
-        large.withColumn("lowest", lowest_around)
-        .groupBy(F.when(target == lowest, source).otherwise(target), lowest)
-        .agg(F.bool_or(F.col("moved") | (target != lowest)))
-        .toDF("source", "target", "moved")
-    )
+    node, parent, lowest, above = map(F.col, ("node", "parent", "lowest", "above"))
+    ends = links.columns
+    edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+    edges = edges.where(node != parent)
+    while True:
+        lowest_parents = splittable(edges.groupBy(node).agg(F.min(parent).alias("lowest")))
+        moved = (
+            edges.join(lowest_parents, "node")
+            .join(lowest_parents.toDF("lowest", "above"), "lowest", "left")
+            .groupBy(F.when(parent == lowest, node).otherwise(parent), F.coalesce(above, lowest))
+            .agg(F.bool_or((parent != lowest) | above.isNotNull()))
+            .toDF("node", "parent", "moved")
+        )
+        edges, found = work.save_with(moved, moved=F.count_if("moved"))
+        if not found["moved"]:
+            return edges.select(node, parent.alias("component"))
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

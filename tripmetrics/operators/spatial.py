@@ -14,7 +14,7 @@ from tripmetrics.functions.columns import each_below
 from tripmetrics.operators.aggregates import figures, merged_totals, trip_totals
 from tripmetrics.operators.graphs import connected_components
 from tripmetrics.operators.joins import Lookup
-from tripmetrics.sources.scratch import materialize
+from tripmetrics.sources.scratch import materialize, workspace
 
 _CITY = (CITY_LONGITUDES, CITY_LATITUDES)
 
@@ -143,8 +143,9 @@ def hotspots(trips: DataFrame, cells_per_degree: int = 512) -> DataFrame:
     around = [geo.cell_id(F.col("cell_x") + x, F.col("cell_y") + y) for x, y in _NEIGHBOUR_STEPS]
     reach = dense.select(F.col("node").alias("source"), F.explode(F.array(*around)).alias("target"))
     touching = reach.join(dense.select(F.col("node").alias("target")), "target", "semi")
-    members = dense.join(connected_components(touching), "node", "left")
-    members = members.withColumn("component", F.coalesce("component", "node"))
+    with workspace(trips.sparkSession, "hotspots") as work:
+        members = dense.join(connected_components(touching, work), "node", "left")
+        members = materialize(members.withColumn("component", F.coalesce("component", "node")))
     totals = members.groupBy("component").agg(
         F.count("*").alias("hotspot_cells"), F.sum("trips").alias("hotspot_trips")
     )
