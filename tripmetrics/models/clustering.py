@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmetrics.functions import geo
@@ -28,12 +29,22 @@ _CELLS_PER_DEGREE = 1024
 _STAND_TOLERANCE_KM = 0.05
 _SEED = 42
 
+_STAND_COLUMNS = "stand_id int, longitude double, latitude double, trips long, squared_km double"
+
+
+class _Cluster(NamedTuple):
+    """A centre, how many points are nearest to it, and the sum of their squared distances."""
+
+    centre: Centre
+    points: int
+    squared: float
+
 
 def propose_stands(trips: DataFrame, stands: int = 20) -> DataFrame:
     """Stands that minimise the summed squared distance to the pickups in the city.
 
     The many passes of the search run on a grid summary of bounded size. The trips themselves are
-    read again only to confirm that each stand lies at the mean of its pickups, and to count them.
+    read again only to confirm that each stand lies at the mean of its pickups, which counts them.
     """
     pickup = geo.point("pickup")
     points = trips.where(geo.in_city(pickup)).select(*pickup, F.array(*pickup).alias("point"))
@@ -50,20 +61,12 @@ def propose_stands(trips: DataFrame, stands: int = 20) -> DataFrame:
         centres = [tuple((kilometres / KM_PER_DEGREE).tolist()) for kilometres in found]
 
     points = points.withColumn("weight", F.lit(1))
-    centres = _settle(points, centres, stands, KM_PER_DEGREE, _STAND_TOLERANCE_KM)
-    position = F.get(constant_array(centres, "array<double>"), "cluster")
-    return (
-        _assigned(points, centres, KM_PER_DEGREE)
-        .groupBy("cluster")
-        .agg(F.count("*").alias("trips"), F.sum("squared").alias("squared_km"))
-        .select(
-            (F.col("cluster") + 1).alias("stand_id"),
-            position[0].alias("longitude"),
-            position[1].alias("latitude"),
-            "trips",
-            "squared_km",
-        )
-    )
+    clusters = _settle(points, centres, stands, KM_PER_DEGREE, _STAND_TOLERANCE_KM)
+    rows = [
+        (number, *cluster.centre, cluster.points, cluster.squared)
+        for number, cluster in enumerate(clusters, start=1)
+    ]
+    return trips.sparkSession.createDataFrame(rows, _STAND_COLUMNS)
 
 
 def location_rhythms(trips: DataFrame, rhythms: int = 3, min_trips: int = 30) -> DataFrame:
@@ -80,12 +83,15 @@ def location_rhythms(trips: DataFrame, rhythms: int = 3, min_trips: int = 30) ->
         .where(F.col("weight") >= min_trips)
         .select("pulocationid", "weight", shares.alias("point"))
     )
-    scales = (1.0,) * 24
-    centres = _settle(profiles, [(1 / 24,) * 24], rhythms, scales, tolerance=1e-12)
-    return _assigned(profiles, centres, scales).select(
+    scales, flat = (1.0,) * 24, [(1 / 24,) * 24]
+    clusters = _settle(profiles, flat, rhythms, scales, tolerance=1e-12)
+    assigned = _assigned(profiles, [cluster.centre for cluster in clusters] or flat, scales)
+    # One row per rhythm.
+    names = F.broadcast(assigned.groupBy("cluster").agg(F.min("pulocationid").alias("rhythm_id")))
+    return assigned.join(names, "cluster").select(
         "pulocationid",
         F.col("weight").alias("trips"),
-        F.min("pulocationid").over(Window.partitionBy("cluster")).alias("rhythm_id"),
+        "rhythm_id",
         F.sqrt("squared").alias("centre_distance"),
     )
 
@@ -124,7 +130,7 @@ def _settle(
     wanted: int,
     scales: Sequence[float],
     tolerance: float,
-) -> list[Centre]:
+) -> list[_Cluster]:
     """Move the centres until each has points and lies within ``tolerance`` of their mean.
 
     While there are fewer than ``wanted``, the worst-served point, by weight and distance, becomes
@@ -135,13 +141,14 @@ def _settle(
         F.array(*(F.expr(f"{function}(point[{axis}])") for axis in axes)).alias(function)
         for function in ("avg", "min", "max")
     ]
+    summaries += [F.count("*").alias("points"), F.sum("squared").alias("squared")]
     worst_served = F.max(F.struct(F.col("weight") * F.col("squared"), "point"))
     while True:
         centres = sorted(centres)
         assigned = _assigned(points, centres, scales)
         clusters = assigned.groupBy("cluster").agg(*summaries).collect()
         if not clusters:
-            return centres
+            return []
         # The mean of equal points can miss them in the last digit, so it is held to their range.
         means = [tuple(map(min, map(max, row.avg, row.min), row.max)) for row in clusters]
         divisible = [row.cluster for row in clusters if row.min != row.max]
@@ -152,7 +159,9 @@ def _settle(
             _distance(mean, centres[row.cluster], scales) <= tolerance
             for mean, row in zip(means, clusters)
         ):
-            return centres
+            return [
+                _Cluster(centres[row.cluster], row.points, row.squared) for row in sorted(clusters)
+            ]
         centres = means
 
 
