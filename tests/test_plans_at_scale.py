@@ -89,6 +89,15 @@ def test_the_health_report_works_on_one_summary_of_the_trips(spark, city_tables)
     assert_one_combined_scan(executed_plan(*call.args) + executed_plan(health))
 
 
+def test_the_stage_audit_counts_every_step_in_one_narrow_scan(spark, city_tables):
+    with mock.patch.object(quality, "measure", wraps=quality.measure) as count:
+        audit = all_queries()["stage_audit"](spark, city_tables)
+    (call,) = count.call_args_list
+    plan = executed_plan(*call.args) + executed_plan(audit)
+    (columns,) = re.findall(r"FileScan parquet \[([^\]]*fare_amount[^\]]*)", plan)
+    assert "tip_amount" not in columns and "ShuffleQueryStage" not in plan
+
+
 def test_a_merge_too_large_to_broadcast_shuffles_only_its_batch(spark, city_tables, tmp_path):
     session = side_session(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"})
     records = SourceTables(session, city_tables).read("trip_updates")

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tripmetrics.functions.clock import HOUR, date_of, seconds_between
 from tripmetrics.functions.columns import as_rows, is_number, stacked
 from tripmetrics.functions.geo import stays_in_city
 from tripmetrics.operators import cleaning
-from tripmetrics.sources.scratch import materialize, materialize_with
+from tripmetrics.sources.scratch import materialize, materialize_with, measure
 
 METERED_NUMBERS = ("trip_distance_km", "fare_amount", "passenger_count")
 
@@ -81,27 +81,32 @@ def conversion_losses(text_trips: DataFrame) -> DataFrame:
     return text_trips.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def row_accounts(bronze: DataFrame, gold: DataFrame) -> DataFrame:
-    """How many rows enter, leave and are removed at each step from bronze to gold."""
-    counts = cleaning.enforce_types(bronze).agg(
+def row_accounts(bronze: DataFrame, enrich: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """How many rows enter, leave and are removed at each step from bronze to gold.
+
+    ``enrich`` turns silver into gold. Rows are counted as they flow through the steps, in one pass.
+    """
+    seen = Observation()
+    typed = cleaning.enforce_types(bronze).observe(
+        seen,
         F.count("*").alias("ingest"),
         F.count_if(cleaning.is_complete()).alias("drop_nulls"),
         F.count_if(cleaning.is_valid()).alias("drop_outliers"),
     )
-    counts = counts.withColumn("enrich", gold.agg(F.count("*")).scalar())
-    stages = counts.columns
-    return counts.select(
-        as_rows(
-            {
-                "stage": stage,
-                "stage_order": order,
-                "rows_in": F.col(before),
-                "rows_removed": F.col(before) - F.col(stage),
-                "rows_out": F.col(stage),
-            }
-            for order, (before, stage) in enumerate(zip([stages[0], *stages], stages), start=1)
-        )
-    )
+    enriched = measure(enrich(cleaning.to_silver(typed)).select(), enrich=F.count("*"))
+    leaving = seen.get | enriched
+    entering = dict(zip(leaving, [leaving["ingest"], *leaving.values()]))
+    accounts = [
+        {
+            "stage": stage,
+            "stage_order": order,
+            "rows_in": F.lit(entering[stage]).cast("long"),
+            "rows_removed": F.lit(entering[stage] - rows).cast("long"),
+            "rows_out": F.lit(rows).cast("long"),
+        }
+        for order, (stage, rows) in enumerate(leaving.items(), start=1)
+    ]
+    return bronze.sparkSession.range(1).select(as_rows(accounts))
 
 
 def delivery_delays(records: DataFrame, late_after_seconds: int = 2 * HOUR) -> DataFrame:

@@ -68,7 +68,7 @@ WHERE trip_distance <= 0 OR fare_amount <= 0 OR passenger_count <= 0"""
 def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that enter, leave and are removed at each step from raw to gold."""
     tables = SourceTables(spark, data_dir)
-    return quality.row_accounts(tables.bronze(), tables.trips(*ENDS))
+    return quality.row_accounts(tables.bronze(), lambda silver: tables.with_zones(silver, *ENDS))
 
 
 STAGE_AUDIT_SQL = f"""{WITH_LAYERS},
