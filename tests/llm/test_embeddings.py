@@ -8,7 +8,7 @@ import numpy as np
 
 from tests.llm import corpus
 from tripmetrics.llm import embeddings
-from tripmetrics.llm.embeddings import CellIndex, embedding_near_duplicates
+from tripmetrics.llm.embeddings import CellIndex, embedding_near_duplicates, link_recall
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -45,6 +45,16 @@ def test_recall_on_pairs_that_barely_reach_the_threshold(spark):
     assert links.max() == 1 and links[:2500].mean() >= 0.95 and not links[2500:].any()
 
 
+def test_the_measured_recall_shows_what_a_poor_index_misses(spark):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(400, 6))[rng.integers(400, size=600)]
+    rows = spark.createDataFrame([*enumerate(vectors.tolist()), (600, None)], SCHEMA)
+    found = embedding_near_duplicates(rows, index=CellIndex(cell_size=8, probes=1))
+    true_links = (unit(vectors)[::20] @ unit(vectors).T >= 0.9).sum() - len(vectors[::20])
+    found_links = sum(row.n_links for row in found.collect() if row.vec_id % 20 == 0)
+    assert link_recall(rows, found, block_values=25 * 6) == found_links / true_links < 0.9
+
+
 def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
     unusable = 2 * [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [1.0, -math.inf]]
     rows = list(enumerate(unusable, start=10)) + [(None, [1.0, 1.0]), (1, None)]
@@ -56,4 +66,6 @@ def test_odd_vectors_repeated_rows_and_clashing_columns(spark):
 
 
 def test_empty_table(spark):
-    assert embedding_near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+    nothing = spark.createDataFrame([], SCHEMA)
+    found = embedding_near_duplicates(nothing)
+    assert found.collect() == [] and link_recall(nothing, found) == 1

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import pytest
 
 from tests.llm import corpus
 from tripmetrics.llm import jaccard
-from tripmetrics.llm.components import connected_components
 from tripmetrics.llm.jaccard import JaccardRule, jaccard_components, jaccard_pairs
-from tripmetrics.sources.scratch import workspace
 
 
 def shingles_of(text, width):
@@ -100,10 +98,3 @@ def test_missing_and_repeated_ids_and_clashing_columns(spark):
 
 def test_empty_table(spark):
     assert jaccard_components(corpus.table(spark, [])).collect() == []
-
-
-def test_a_long_chain_becomes_one_component(spark):
-    nodes = random.Random(3).sample(range(300), 300)
-    links = spark.createDataFrame(list(pairwise(nodes)), "a long, b long")
-    with workspace(spark, "test") as work:
-        assert dict(connected_components(links, work).collect()) == dict.fromkeys(range(1, 300), 0)

@@ -15,12 +15,12 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tripmetrics.llm.components import connected_components
 from tripmetrics.llm.frames import uniform
 from tripmetrics.llm.spherical_kmeans import fit_centroids, unit_rows, with_nearest_cells
+from tripmetrics.operators.graphs import connected_components
 from tripmetrics.sources.scratch import Workspace, materialize, workspace
 
 _FINDINGS = "vec_id long, links long, lowest long"
@@ -61,14 +61,8 @@ def embedding_near_duplicates(
     share one are one vector, the greatest usable. Other columns are ignored, and an empty table
     gives an empty result.
     """
-    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
-    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
-    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
-    usable = F.when(finite & F.exists(vector, lambda x: x != 0), vector)
-    rows = embeddings.select(F.col("vec_id").cast("long"), usable.alias("vector"))
-    rows = rows.dropna(subset="vec_id").groupBy("vec_id").agg(F.max("vector").alias("vector"))
     with workspace(embeddings.sparkSession, "embeddings") as work:
-        rows = work.save(rows)
+        rows = work.save(_vectors(embeddings))
         distinct = rows.dropna().groupBy("vector").agg(F.min("vec_id"), F.count("*"))
         distinct = work.save(distinct.toDF("vector", "vec_id", "copies"))
         findings = work.save(_compare_in_cells(distinct, threshold, index, work))
@@ -87,6 +81,44 @@ def embedding_near_duplicates(
         return materialize(placed.withColumn("kept", F.expr("vec_id = component_id")))
 
 
+def link_recall(
+    embeddings: DataFrame,
+    found: DataFrame,
+    threshold: float = 0.9,
+    query_step: int = 20,
+    block_values: int = CellIndex.block_values,
+) -> float:
+    """The share of true links that a result of ``embedding_near_duplicates`` has ``found``.
+
+    Every vector whose id is divisible by ``query_step`` is compared with all others, in blocks.
+    That work is quadratic, so raise the step with the table. If the share is too low, raise the
+    index's ``probes``. Where those vectors have no link to find, it is 1.
+    """
+    is_query = F.col("vec_id") % query_step == 0
+
+    def count_links(block: pa.Table) -> pa.Table:
+        ids, close = block["vec_id"].to_numpy(), _close_rows(block, threshold)
+        return pa.table({"links": [(ids[query] != ids[other]).sum() for query, other in close]})
+
+    with workspace(embeddings.sparkSession, "recall") as work:
+        rows, seen = work.save_with(_vectors(embeddings).dropna(), length=F.max(F.size("vector")))
+        one_cell = rows.withColumns({"cell": F.lit(0), "at_home": is_query})
+        blocks = _block_pairs(one_cell, max(1, block_values // (seen["length"] or 1)))
+        (true_links,) = blocks.applyInArrow(count_links, "links long").agg(F.sum("links")).first()
+    (found_links,) = found.where(is_query).agg(F.sum("n_links")).first()
+    return (found_links or 0) / true_links if true_links else 1.0
+
+
+def _vectors(embeddings: DataFrame) -> DataFrame:
+    """The ``vector`` of each ``vec_id``, or null if it has no usable one."""
+    is_single = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    finite = F.forall(vector, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
+    usable = F.when(finite & F.exists(vector, lambda x: x != 0), vector)
+    rows = embeddings.select(F.col("vec_id").cast("long"), usable.alias("vector"))
+    return rows.dropna(subset="vec_id").groupBy("vec_id").agg(F.max("vector").alias("vector"))
+
+
 def _compare_in_cells(
     distinct: DataFrame, threshold: float, index: CellIndex, work: Workspace
 ) -> DataFrame:
@@ -103,16 +135,16 @@ def _compare_in_cells(
     def compare(block: pa.Table) -> pa.Table:
         return _compare(block, threshold)
 
-    keys = ("cell", "length", "host_block", "visitor_block")
-    blocks = _block_pairs(placed, max(1, index.block_values // dimensions))
-    return blocks.groupBy(*keys).applyInArrow(compare, _FINDINGS)
+    visits = placed.select("*", F.posexplode("cells").alias("rank", "cell"))
+    visits = visits.withColumn("at_home", F.col("rank") == 0).drop("rank")
+    blocks = _block_pairs(visits, max(1, index.block_values // dimensions))
+    return blocks.applyInArrow(compare, _FINDINGS)
 
 
-def _block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Each host once per block of its cell's visitors, and each visitor once per block of hosts."""
-    visits = placed.select("*", F.posexplode("cells").alias("rank", "cell"))
+def _block_pairs(visits: DataFrame, block_rows: int) -> GroupedData:
+    """Pair each block of a ``cell``'s hosts, which are ``at_home``, with each of its visitors."""
     loads = visits.groupBy("cell").agg(
-        F.ceil(F.count_if(F.col("rank") == 0) / block_rows).alias("host_block"),
+        F.ceil(F.count_if("at_home") / block_rows).alias("host_block"),
         F.ceil(F.count("*") / block_rows).alias("visitor_block"),
     )
     # One row per cell, of which the size of the centroids bounds the number.
@@ -122,9 +154,10 @@ def _block_pairs(placed: DataFrame, block_rows: int) -> DataFrame:
         rows = rows.withColumns({own: F.pmod(F.xxhash64("cell", "vec_id"), own), "hosts": hosts})
         return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
-    hosts = side(visits.where("rank = 0"), "host_block", "visitor_block", F.lit(True))
+    hosts = side(visits.where("at_home"), "host_block", "visitor_block", F.lit(True))
     visitors = side(visits, "visitor_block", "host_block", F.lit(False))
-    return hosts.union(visitors).withColumn("length", F.size("vector"))
+    both = hosts.union(visitors).withColumn("length", F.size("vector"))
+    return both.groupBy("cell", "length", "host_block", "visitor_block")
 
 
 def _compare(block: pa.Table, threshold: float) -> pa.Table:
