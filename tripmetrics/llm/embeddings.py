@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from itertools import product
 
 import numpy as np
@@ -28,6 +29,9 @@ _FINDINGS = "vec_id long, links long, lowest long"
 # The vectors on each side of one matrix product.
 TILE_ROWS = 1024
 
+# Cells are compared in waves, so that a shuffle holds about this many copies of each vector.
+_VISITS_PER_WAVE = 2
+
 
 @dataclass(frozen=True)
 class CellIndex:
@@ -62,18 +66,17 @@ def embedding_near_duplicates(
     gives an empty result.
     """
     with workspace(embeddings.sparkSession, "embeddings") as work:
-        rows = work.save(_vectors(embeddings))
-        distinct = rows.dropna().groupBy("vector").agg(F.min("vec_id"), F.count("*"))
-        distinct = work.save(distinct.toDF("vector", "vec_id", "copies"))
-        findings = work.save(_compare_in_cells(distinct, threshold, index, work))
+        members, distinct, dimensions = _prepare(embeddings, index, work)
+        findings = _compare_in_cells(distinct, dimensions, threshold, index, work)
         components = connected_components(findings.select("vec_id", "lowest"), work)
         links = findings.groupBy("vec_id").agg(F.sum("links").alias("links"))
         originals = (
-            distinct.join(links, "vec_id", "left")
+            distinct.select("vec_id", "copies", _vector_name())
+            .join(links, "vec_id", "left")
             .join(components.withColumnRenamed("node", "vec_id"), "vec_id", "left")
             .withColumnRenamed("vec_id", "original")
         )
-        placed = rows.join(originals, "vector", "left").selectExpr(
+        placed = members.join(originals, "name", "left").selectExpr(
             "vec_id",
             "coalesce(copies - 1, 0) + coalesce(links, 0) AS n_links",
             "coalesce(component, original, vec_id) AS component_id",
@@ -119,45 +122,74 @@ def _vectors(embeddings: DataFrame) -> DataFrame:
     return rows.dropna(subset="vec_id").groupBy("vec_id").agg(F.max("vector").alias("vector"))
 
 
+def _vector_name() -> Column:
+    """A 128-bit hash that stands for a ``vector`` in joins."""
+    halves = (F.xxhash64(F.lit(seed), "vector") for seed in range(2))
+    return F.when(F.isnotnull("vector"), F.struct(*halves)).alias("name")
+
+
+def _prepare(
+    embeddings: DataFrame, index: CellIndex, work: Workspace
+) -> tuple[DataFrame, DataFrame, int]:
+    """The ``name`` of each id's vector, the distinct vectors with ``cells``, and their length."""
+    with workspace(embeddings.sparkSession, "vectors") as steps:
+        rows = steps.save(_vectors(embeddings))
+        members = work.save(rows.select("vec_id", _vector_name()))
+        distinct = rows.dropna().groupBy("vector").agg(F.min("vec_id"), F.count("*"))
+        distinct = steps.save(distinct.toDF("vector", "vec_id", "copies"))
+        total, dimensions = distinct.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
+        if not total:
+            return members, work.save(distinct.withColumn("cells", F.lit([0]))), 1
+        cells = max(1, min(total // index.cell_size, index.max_centroid_values // dimensions))
+        sampled = uniform("vec_id") < (cells * index.sample_per_cell + 100) / total
+        sample = steps.save(distinct.where(sampled).select("vector"))
+        centroids = fit_centroids(sample, cells, dimensions, index.iterations)
+        return members, work.save(with_nearest_cells(distinct, centroids, index.probes)), dimensions
+
+
 def _compare_in_cells(
-    distinct: DataFrame, threshold: float, index: CellIndex, work: Workspace
+    distinct: DataFrame, dimensions: int, threshold: float, index: CellIndex, work: Workspace
 ) -> DataFrame:
     """Per block and linked ``vec_id``, its ``links`` and the ``lowest`` id that they lead to."""
-    total, dimensions = distinct.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
-    if not total:
-        return distinct.selectExpr("vec_id", "copies AS links", "vec_id AS lowest")
-    cells = max(1, min(total // index.cell_size, index.max_centroid_values // dimensions))
-    sampled = uniform("vec_id") < (cells * index.sample_per_cell + 100) / total
-    sample = work.save(distinct.where(sampled).select("vector"))
-    centroids = fit_centroids(sample, cells, dimensions, index.iterations)
-    placed = work.save(with_nearest_cells(distinct, centroids, index.probes))
 
     def compare(block: pa.Table) -> pa.Table:
         return _compare(block, threshold)
 
-    visits = placed.select("*", F.posexplode("cells").alias("rank", "cell"))
+    visits = distinct.select("*", F.posexplode("cells").alias("rank", "cell"))
     visits = visits.withColumn("at_home", F.col("rank") == 0).drop("rank")
-    blocks = _block_pairs(visits, max(1, index.block_values // dimensions))
-    return blocks.applyInArrow(compare, _FINDINGS)
+    waves = -(-index.probes // _VISITS_PER_WAVE)
+    block_rows, findings = max(1, index.block_values // dimensions), []
+    for wave in range(waves):
+        blocks = _block_pairs(visits.where(F.col("cell") % waves == wave), block_rows)
+        findings.append(work.save(blocks.applyInArrow(compare, _FINDINGS)))
+    return reduce(DataFrame.union, findings)
 
 
 def _block_pairs(visits: DataFrame, block_rows: int) -> GroupedData:
-    """Pair each block of a ``cell``'s hosts, which are ``at_home``, with each of its visitors."""
+    """Pair each block of a ``cell``'s hosts, which are ``at_home``, with each of its visitors.
+
+    A vector is sent once to each pair in which it ``hosts``, ``visits`` or does both.
+    """
     loads = visits.groupBy("cell").agg(
-        F.ceil(F.count_if("at_home") / block_rows).alias("host_block"),
-        F.ceil(F.count("*") / block_rows).alias("visitor_block"),
+        F.ceil(F.count_if("at_home") / block_rows).alias("host_blocks"),
+        F.ceil(F.count("*") / block_rows).alias("visitor_blocks"),
     )
     # One row per cell, of which the size of the centroids bounds the number.
-    visits = visits.join(F.broadcast(loads.where("host_block > 0")), "cell")
-
-    def side(rows: DataFrame, own: str, other: str, hosts: Column) -> DataFrame:
-        rows = rows.withColumns({own: F.pmod(F.xxhash64("cell", "vec_id"), own), "hosts": hosts})
-        return rows.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-
-    hosts = side(visits.where("at_home"), "host_block", "visitor_block", F.lit(True))
-    visitors = side(visits, "visitor_block", "host_block", F.lit(False))
-    both = hosts.union(visitors).withColumn("length", F.size("vector"))
-    return both.groupBy("cell", "length", "host_block", "visitor_block")
+    visits = visits.join(F.broadcast(loads.where("host_blocks > 0")), "cell")
+
+    # Pairs are numbered row by row in a grid of host blocks by visitor blocks.
+    height, width, pair = F.col("host_blocks"), F.col("visitor_blocks"), F.col("pair")
+    row, column = map(partial(F.pmod, F.xxhash64("cell", "vec_id")), (height, width))
+    as_visitor = F.sequence(column, height * width - 1, width)
+    as_host = F.sequence(row * width, row * width + width - 1)
+    pairs = F.when(F.col("at_home"), F.array_union(as_visitor, as_host)).otherwise(as_visitor)
+    roles = {
+        "hosts": F.col("at_home") & (F.floor(pair / width) == row),
+        "visits": pair % width == column,
+        "length": F.size("vector"),
+    }
+    sent = visits.withColumn("pair", F.explode(pairs)).withColumns(roles)
+    return sent.drop("at_home", "host_blocks", "visitor_blocks").groupBy("cell", "length", "pair")
 
 
 def _compare(block: pa.Table, threshold: float) -> pa.Table:
@@ -184,8 +216,8 @@ def _close_rows(block: pa.Table, threshold: float) -> Iterator[tuple[np.ndarray,
         for rows in np.split(np.flatnonzero(chosen), range(TILE_ROWS, chosen.sum(), TILE_ROWS)):
             yield rows, unit_rows(vectors.take(rows), length)
 
-    is_host = block["hosts"].to_numpy()
-    for (hosts, host_units), (visitors, visitor_units) in product(tiles(is_host), tiles(~is_host)):
+    sides = (tiles(block[role].to_numpy()) for role in ("hosts", "visits"))
+    for (hosts, host_units), (visitors, visitor_units) in product(*sides):
         host, visitor = np.nonzero(host_units @ visitor_units.T >= threshold)
         yield hosts[host], visitors[visitor]
 
