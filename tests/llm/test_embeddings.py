@@ -45,6 +45,17 @@ def test_recall_on_pairs_that_barely_reach_the_threshold(spark):
     assert links.max() == 1 and links[:2500].mean() >= 0.95 and not links[2500:].any()
 
 
+def test_a_crowd_with_a_third_of_the_rows_keeps_all_of_its_links(spark):
+    rng = np.random.default_rng(4)
+    vectors = unit(rng.normal(size=(18_000, 64)))
+    vectors[:6000] = vectors[-1] + vectors[:6000] / 7
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    found = embedding_near_duplicates(rows)
+    assert link_recall(rows, found) == 1
+    crowd = found.where("vec_id < 6000").select("n_links", "component_id").distinct()
+    assert crowd.collect() == [(6000, 0)]
+
+
 def test_the_measured_recall_shows_what_a_poor_index_misses(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(400, 6))[rng.integers(400, size=600)]

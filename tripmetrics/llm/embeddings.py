@@ -1,9 +1,10 @@
 """Near-duplicate embeddings, compared only within k-means cells (Abbas et al., "SemDeDup", 2023).
 
 A vector lives in its nearest cell and also visits the next nearest, which finds the pairs that a
-cell border separates. Equal vectors are compared once. A crowded cell is cut into blocks of hosts
-and of visitors, and each pair of blocks is multiplied, tile by tile, in a task of its own. That
-returns link counts and a spanning forest, so the pairs of a large group are never listed.
+cell border separates. Equal vectors are compared once. Centroids that are near copies themselves
+share a cell, so a crowd stays together however large it is. A crowded cell is cut into blocks of
+hosts and of visitors, and each pair of blocks is multiplied, tile by tile, in a task of its own.
+That returns link counts and a spanning forest, so the pairs of a large group are never listed.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tripmetrics.llm.frames import uniform
-from tripmetrics.llm.spherical_kmeans import fit_centroids, unit_rows, with_nearest_cells
+from tripmetrics.llm.spherical_kmeans import Cells, fit_centroids, unit_rows, with_nearest_cells
 from tripmetrics.operators.graphs import connected_components
 from tripmetrics.sources.scratch import Workspace, materialize, workspace
 
@@ -66,7 +67,7 @@ def embedding_near_duplicates(
     gives an empty result.
     """
     with workspace(embeddings.sparkSession, "embeddings") as work:
-        members, distinct, dimensions = _prepare(embeddings, index, work)
+        members, distinct, dimensions = _prepare(embeddings, threshold, index, work)
         findings = _compare_in_cells(distinct, dimensions, threshold, index, work)
         components = connected_components(findings.select("vec_id", "lowest"), work)
         links = findings.groupBy("vec_id").agg(F.sum("links").alias("links"))
@@ -129,7 +130,7 @@ def _vector_name() -> Column:
 
 
 def _prepare(
-    embeddings: DataFrame, index: CellIndex, work: Workspace
+    embeddings: DataFrame, threshold: float, index: CellIndex, work: Workspace
 ) -> tuple[DataFrame, DataFrame, int]:
     """The ``name`` of each id's vector, the distinct vectors with ``cells``, and their length."""
     with workspace(embeddings.sparkSession, "vectors") as steps:
@@ -144,7 +145,19 @@ def _prepare(
         sampled = uniform("vec_id") < (cells * index.sample_per_cell + 100) / total
         sample = steps.save(distinct.where(sampled).select("vector"))
         centroids = fit_centroids(sample, cells, dimensions, index.iterations)
-        return members, work.save(with_nearest_cells(distinct, centroids, index.probes)), dimensions
+        merged = _merge_crowds(centroids, threshold)
+        return members, work.save(with_nearest_cells(distinct, merged, index.probes)), dimensions
+
+
+def _merge_crowds(centroids: np.ndarray, threshold: float) -> Cells:
+    """One cell for each group of centroids that cosines of at least ``threshold`` connect."""
+    lowest = np.arange(len(centroids))
+    for top, left in combinations_with_replacement(range(0, len(centroids), TILE_ROWS), 2):
+        cosines = centroids[top : top + TILE_ROWS] @ centroids[left : left + TILE_ROWS].T
+        if (close := cosines >= threshold).any():
+            rows, columns = np.nonzero(close)
+            _join_groups(lowest, top + rows, left + columns)
+    return Cells(centroids, lowest)
 
 
 def _compare_in_cells(
@@ -195,11 +208,16 @@ def _block_pairs(visits: DataFrame, block_rows: int) -> GroupedData:
 def _compare(block: pa.Table, threshold: float) -> pa.Table:
     ids, copies = block["vec_id"].to_numpy(), block["copies"].to_numpy()
     cells = pc.list_flatten(block["cells"]).to_numpy().reshape(len(block), -1)
+    homes = cells[:, 0].copy()
     nodes, node_of = np.unique(ids, return_inverse=True)
     links, lowest = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
     for host, visitor in _close_rows(block, threshold):
         # Two vectors that visit each other's cell meet twice, and count where the lower id hosts.
-        mutual = (cells[host] == cells[visitor, :1]).any(axis=1)
+        mutual = homes[host] == homes[visitor]
+        away = np.flatnonzero(~mutual)
+        away_host, away_home = host[away], homes[visitor[away]]
+        for visited in cells.T[1:]:
+            mutual[away[visited[away_host] == away_home]] = True
         counted = ~mutual | (ids[host] < ids[visitor])
         host, visitor = host[counted], visitor[counted]
         np.add.at(links, node_of[host], copies[visitor])

@@ -18,6 +18,31 @@ from tripmetrics.llm.frames import Columns, annotate, bounded_sample, map_blocks
 _COSINES_AT_ONCE = 2**22
 
 
+class Cells:
+    """Centroids with the same label form one cell, which is as near as the nearest of them."""
+
+    def __init__(self, centroids: np.ndarray, labels: np.ndarray):
+        shared = np.bincount(labels)[labels] > 1
+        by_label = np.flatnonzero(shared)[np.argsort(labels[shared], kind="stable")]
+        self._single, self._shared = centroids[~shared], centroids[by_label]
+        _, self._starts = np.unique(labels[by_label], return_index=True)
+        self.dimensions = centroids.shape[1]
+
+    def __len__(self) -> int:
+        return len(self._single) + len(self._starts)
+
+    def cosines(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        """For some of the vectors at a time, a row with the cosine to each cell."""
+        step = max(1, _COSINES_AT_ONCE // (len(self._single) + len(self._shared)))
+        for first in range(0, len(units), step):
+            rows = units[first : first + step].astype(np.float32)
+            cosines = rows @ self._single.T
+            if len(self._shared):
+                nearest = np.maximum.reduceat(rows @ self._shared.T, self._starts, axis=1)
+                cosines = np.hstack([cosines, nearest])
+            yield cosines
+
+
 def fit_centroids(sample: DataFrame, cells: int, dimensions: int, iterations: int) -> np.ndarray:
     """Lloyd's iterations on a column ``vector``. Only the sums per cell are collected."""
     seeds = bounded_sample(sample, cells, uniform(F.lit("seed"), "vector")).toArrow()
@@ -36,9 +61,9 @@ def fit_centroids(sample: DataFrame, cells: int, dimensions: int, iterations: in
     return centroids
 
 
-def with_nearest_cells(rows: DataFrame, centroids: np.ndarray, count: int) -> DataFrame:
+def with_nearest_cells(rows: DataFrame, cells: Cells, count: int) -> DataFrame:
     """Add the ``count`` nearest ``cells`` of each ``vector``, the nearest first."""
-    task = per_block(_cell_lists, centroids, min(count, len(centroids)))
+    task = per_block(_cell_lists, cells, min(count, len(cells)))
     return annotate(rows, task, "cells array<int>", vector=F.col("vector"))
 
 
@@ -58,25 +83,24 @@ def _normalized(matrix: np.ndarray) -> np.ndarray:
     return matrix / np.where(norms > 0, norms, 1)
 
 
-def _nearest(units: np.ndarray, centroids: np.ndarray, count: int) -> np.ndarray:
-    step, nearest = max(1, _COSINES_AT_ONCE // len(centroids)), []
-    for first in range(0, len(units), step):
-        distances = -units[first : first + step].astype(np.float32) @ centroids.T
+def _nearest(units: np.ndarray, cells: Cells, count: int) -> np.ndarray:
+    nearest = []
+    for distances in map(np.negative, cells.cosines(units)):
         closest = np.argpartition(distances, count - 1, axis=1)[:, :count]
         order = np.take_along_axis(distances, closest, axis=1).argsort(axis=1, kind="stable")
         nearest.append(np.take_along_axis(closest, order, axis=1))
     return np.concatenate(nearest)
 
 
-def _cell_lists(block: pa.RecordBatch, centroids: np.ndarray, count: int) -> Columns:
-    cells = _nearest(unit_rows(block["vector"], centroids.shape[1]), centroids, count)
-    return {"cells": as_lists(cells.ravel(), np.full(len(block), count))}
+def _cell_lists(block: pa.RecordBatch, cells: Cells, count: int) -> Columns:
+    nearest = _nearest(unit_rows(block["vector"], cells.dimensions), cells, count)
+    return {"cells": as_lists(nearest.ravel(), np.full(len(block), count))}
 
 
 def _sum_by_cell(centroids: np.ndarray, blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    sums = np.zeros(centroids.shape)
+    sums, separate = np.zeros(centroids.shape), Cells(centroids, np.arange(len(centroids)))
     for block in blocks:
         units = unit_rows(block["vector"], centroids.shape[1])
-        np.add.at(sums, _nearest(units, centroids, 1)[:, 0], units)
+        np.add.at(sums, _nearest(units, separate, 1)[:, 0], units)
     cells = np.flatnonzero(sums.any(axis=1))
     yield {"cell": cells, "sum": list(sums[cells])}
