@@ -9,6 +9,7 @@ import numpy as np
 from tests.llm import corpus
 from tripmetrics.llm import embeddings
 from tripmetrics.llm.embeddings import CellIndex, embedding_near_duplicates, link_recall
+from tripmetrics.llm.spherical_kmeans import Cells
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -45,6 +46,26 @@ def test_recall_on_pairs_that_barely_reach_the_threshold(spark):
     assert links.max() == 1 and links[:2500].mean() >= 0.95 and not links[2500:].any()
 
 
+def test_probes_rise_where_many_cell_borders_part_the_pairs(spark):
+    rng = np.random.default_rng(5)
+    firsts, aside = unit(rng.normal(size=(2000, 64))), rng.normal(size=(2000, 64))
+    aside = unit(aside - (aside * firsts).sum(axis=1, keepdims=True) * firsts)
+    vectors = np.vstack([firsts, 0.801 * firsts + math.sqrt(1 - 0.801**2) * aside])
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), SCHEMA)
+    found = embedding_near_duplicates(rows, 0.8, CellIndex(cell_size=32, iterations=0))
+    assert found.where("NOT kept").count() / len(firsts) >= 0.98
+
+
+def test_probes_grow_with_the_cells():
+    rng = np.random.default_rng(6)
+    trials, centroids = (unit(rng.normal(size=(n, 64))) for n in (2000, 12_000))
+    few, many = (
+        embeddings._probes_for_recall(Cells(centroids[:n], np.arange(n)), trials, 0.9, 0.99)
+        for n in (200, 12_000)
+    )
+    assert 2 * few < many < 100
+
+
 def test_a_crowd_with_a_third_of_the_rows_keeps_all_of_its_links(spark):
     rng = np.random.default_rng(4)
     vectors = unit(rng.normal(size=(18_000, 64)))

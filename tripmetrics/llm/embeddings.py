@@ -20,8 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tripmetrics.llm.frames import uniform
-from tripmetrics.llm.spherical_kmeans import Cells, fit_centroids, unit_rows, with_nearest_cells
+from tripmetrics.llm.frames import bounded_sample, uniform
+from tripmetrics.llm.spherical_kmeans import (
+    Cells,
+    fit_centroids,
+    normalized,
+    unit_rows,
+    with_nearest_cells,
+)
 from tripmetrics.operators.graphs import connected_components
 from tripmetrics.sources.scratch import Workspace, materialize, workspace
 
@@ -33,6 +39,10 @@ TILE_ROWS = 1024
 # Cells are compared in waves, so that a shuffle holds about this many copies of each vector.
 _VISITS_PER_WAVE = 2
 
+# The probes are set on so many trial pairs. Few probes cost little, so they never go below a floor.
+_TRIAL_PAIRS = 4096
+_MIN_PROBES = 8
+
 
 @dataclass(frozen=True)
 class CellIndex:
@@ -40,17 +50,20 @@ class CellIndex:
 
     There is a cell per ``cell_size`` distinct vectors, as long as the centroids have at most
     ``max_centroid_values`` numbers; beyond that, cells grow. They are fitted in ``iterations``
-    passes on about ``sample_per_cell`` vectors each, and then every vector is placed. More
-    ``probes``, the cells that a vector visits, find more of the pairs. The vectors of a block have
-    about ``block_values`` numbers, which bounds a task's memory; smaller blocks are copied more.
+    passes on about ``sample_per_cell`` vectors each, and then every vector is placed. A vector
+    visits as many cells as it takes to find the share ``recall`` of the hardest pairs, those right
+    at the threshold. That number grows with the cells, unless ``probes`` fixes it. The vectors of a
+    block have about ``block_values`` numbers, which bounds a task's memory; smaller blocks are
+    copied more.
     """
 
     cell_size: int = 256
-    probes: int = 8
+    probes: int | None = None
     block_values: int = 2**22
     iterations: int = 4
     sample_per_cell: int = 64
     max_centroid_values: int = 2**23
+    recall: float = 0.99
 
 
 def embedding_near_duplicates(
@@ -67,8 +80,8 @@ def embedding_near_duplicates(
     gives an empty result.
     """
     with workspace(embeddings.sparkSession, "embeddings") as work:
-        members, distinct, dimensions = _prepare(embeddings, threshold, index, work)
-        findings = _compare_in_cells(distinct, dimensions, threshold, index, work)
+        members, distinct, dimensions, probes = _prepare(embeddings, threshold, index, work)
+        findings = _compare_in_cells(distinct, dimensions, probes, threshold, index, work)
         components = connected_components(findings.select("vec_id", "lowest"), work)
         links = findings.groupBy("vec_id").agg(F.sum("links").alias("links"))
         originals = (
@@ -96,7 +109,7 @@ def link_recall(
 
     Every vector whose id is divisible by ``query_step`` is compared with all others, in blocks.
     That work is quadratic, so raise the step with the table. If the share is too low, raise the
-    index's ``probes``. Where those vectors have no link to find, it is 1.
+    index's ``recall``. Where those vectors have no link to find, it is 1.
     """
     is_query = F.col("vec_id") % query_step == 0
 
@@ -131,8 +144,8 @@ def _vector_name() -> Column:
 
 def _prepare(
     embeddings: DataFrame, threshold: float, index: CellIndex, work: Workspace
-) -> tuple[DataFrame, DataFrame, int]:
-    """The ``name`` of each id's vector, the distinct vectors with ``cells``, and their length."""
+) -> tuple[DataFrame, DataFrame, int, int]:
+    """Each id's vector ``name``, the distinct vectors with ``cells``, their length and probes."""
     with workspace(embeddings.sparkSession, "vectors") as steps:
         rows = steps.save(_vectors(embeddings))
         members = work.save(rows.select("vec_id", _vector_name()))
@@ -140,13 +153,41 @@ def _prepare(
         distinct = steps.save(distinct.toDF("vector", "vec_id", "copies"))
         total, dimensions = distinct.agg(F.count("*"), F.mode(F.size("vector"), True)).first()
         if not total:
-            return members, work.save(distinct.withColumn("cells", F.lit([0]))), 1
+            return members, work.save(distinct.withColumn("cells", F.lit([0]))), 1, 1
         cells = max(1, min(total // index.cell_size, index.max_centroid_values // dimensions))
         sampled = uniform("vec_id") < (cells * index.sample_per_cell + 100) / total
         sample = steps.save(distinct.where(sampled).select("vector"))
         centroids = fit_centroids(sample, cells, dimensions, index.iterations)
         merged = _merge_crowds(centroids, threshold)
-        return members, work.save(with_nearest_cells(distinct, merged, index.probes)), dimensions
+        if (probes := index.probes) is None:
+            trials = bounded_sample(distinct, _TRIAL_PAIRS, uniform(F.lit("trial"), "vec_id"))
+            units = unit_rows(trials.toArrow()["vector"].combine_chunks(), dimensions)
+            probes = max(_MIN_PROBES, _probes_for_recall(merged, units, threshold, index.recall))
+        probes = min(probes, len(merged))
+        return members, work.save(with_nearest_cells(distinct, merged, probes)), dimensions, probes
+
+
+def _probes_for_recall(cells: Cells, units: np.ndarray, threshold: float, recall: float) -> int:
+    """The fewest probes with which the share ``recall`` of pairs at the threshold meet.
+
+    Each vector gets a partner by turning it towards another, so that pairs differ along the axes
+    that the data do. The pairs of a merged cell count as those of one centroid, or a crowd's easy
+    pairs would hide what the others lose.
+    """
+    if recall >= 1:
+        return len(cells)
+    others, angle = np.roll(units, 1, axis=0), np.arccos(np.clip(threshold, -1, 1))
+    aside = normalized(others - (others * units).sum(axis=1, keepdims=True) * units)
+    partners = np.cos(angle) * units + np.sin(angle) * aside
+
+    def nearer_than_host(visitor: np.ndarray, host: np.ndarray) -> np.ndarray:
+        return (visitor > np.take_along_axis(visitor, host.argmax(axis=1)[:, None], 1)).sum(axis=1)
+
+    pairs_by_rank = np.zeros(len(cells))
+    for one, other in zip(cells.cosines(units), cells.cosines(partners)):
+        rank = np.minimum(nearer_than_host(one, other), nearer_than_host(other, one))
+        np.add.at(pairs_by_rank, rank, 1 / cells.sizes[one.argmax(axis=1)])
+    return 1 + int(np.searchsorted(pairs_by_rank.cumsum(), recall * pairs_by_rank.sum()))
 
 
 def _merge_crowds(centroids: np.ndarray, threshold: float) -> Cells:
@@ -161,7 +202,12 @@ def _merge_crowds(centroids: np.ndarray, threshold: float) -> Cells:
 
 
 def _compare_in_cells(
-    distinct: DataFrame, dimensions: int, threshold: float, index: CellIndex, work: Workspace
+    distinct: DataFrame,
+    dimensions: int,
+    probes: int,
+    threshold: float,
+    index: CellIndex,
+    work: Workspace,
 ) -> DataFrame:
     """Per block and linked ``vec_id``, its ``links`` and the ``lowest`` id that they lead to."""
 
@@ -170,7 +216,7 @@ def _compare_in_cells(
 
     visits = distinct.select("*", F.posexplode("cells").alias("rank", "cell"))
     visits = visits.withColumn("at_home", F.col("rank") == 0).drop("rank")
-    waves = -(-index.probes // _VISITS_PER_WAVE)
+    waves = -(-probes // _VISITS_PER_WAVE)
     block_rows, findings = max(1, index.block_values // dimensions), []
     for wave in range(waves):
         blocks = _block_pairs(visits.where(F.col("cell") % waves == wave), block_rows)

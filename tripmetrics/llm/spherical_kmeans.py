@@ -19,17 +19,21 @@ _COSINES_AT_ONCE = 2**22
 
 
 class Cells:
-    """Centroids with the same label form one cell, which is as near as the nearest of them."""
+    """Centroids with the same label form one cell, which is as near as the nearest of them.
+
+    ``sizes`` has the number of centroids in each cell.
+    """
 
     def __init__(self, centroids: np.ndarray, labels: np.ndarray):
         shared = np.bincount(labels)[labels] > 1
         by_label = np.flatnonzero(shared)[np.argsort(labels[shared], kind="stable")]
         self._single, self._shared = centroids[~shared], centroids[by_label]
-        _, self._starts = np.unique(labels[by_label], return_index=True)
+        _, self._starts, sizes = np.unique(labels[by_label], return_index=True, return_counts=True)
+        self.sizes = np.concatenate([np.ones(len(self._single), np.int64), sizes])
         self.dimensions = centroids.shape[1]
 
     def __len__(self) -> int:
-        return len(self._single) + len(self._starts)
+        return len(self.sizes)
 
     def cosines(self, units: np.ndarray) -> Iterator[np.ndarray]:
         """For some of the vectors at a time, a row with the cosine to each cell."""
@@ -57,7 +61,7 @@ def fit_centroids(sample: DataFrame, cells: int, dimensions: int, iterations: in
         )
         centroids = centroids.copy()
         centroids[totals["cell"].to_numpy(), totals["axis"].to_numpy()] = totals["sum"].to_numpy()
-        centroids = _normalized(centroids)
+        centroids = normalized(centroids)
     return centroids
 
 
@@ -75,10 +79,11 @@ def unit_rows(vectors: pa.ListArray, dimensions: int) -> np.ndarray:
     matrix[row[fits], axis[fits]] = vectors.flatten().to_numpy()[fits]
     # Scaling by a power of two is exact, and keeps the squares from overflowing or vanishing.
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
-    return _normalized(np.ldexp(matrix, -exponents))
+    return normalized(np.ldexp(matrix, -exponents))
 
 
-def _normalized(matrix: np.ndarray) -> np.ndarray:
+def normalized(matrix: np.ndarray) -> np.ndarray:
+    """The rows at length 1. A row of zeros stays as it is."""
     norms = np.linalg.norm(matrix, axis=1, keepdims=True)
     return matrix / np.where(norms > 0, norms, 1)
 
