@@ -55,6 +55,15 @@ def test_unseen_texts_are_identified_and_an_unseen_language_is_rejected(spark, i
             assert not row.rejected and 0.5 < row.score <= 1 and row.lang_pred == row.lang
 
 
+def test_with_enough_texts_the_calibration_alone_decides(spark):
+    docs = spark.createDataFrame(labelled(4, ["aa"], 5000), SCHEMA)
+    trained = train_language_identifier(docs, calibration_share=0.5)
+    rng = random.Random(5)
+    texts = [speak(rng, "aa", 100), f"{speak(rng, 'aa', 97)} {speak(rng, 'unseen', 3)}"]
+    found = trained.identify(corpus.table(spark, texts)).collect()
+    assert [row.rejected for row in found] == [False, True] and trained.max_excess < 0.5
+
+
 def test_odd_texts_repeated_rows_and_clashing_columns(spark, identifier):
     rng = random.Random(3)
     changes_language = f"{speak(rng, 'aa', 2000)} {speak(rng, 'bb', 200_000)}"

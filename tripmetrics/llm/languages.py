@@ -63,9 +63,10 @@ def train_language_identifier(
     """Learn from every whole ``text`` that has a ``lang``. Repeated rows count each time.
 
     ``calibration_share`` of the texts, together with their copies, set the tolerated excess so that
-    ``false_rejections`` of them exceed it. It is at least ``min_excess`` bits, as a small corpus
-    says little about rare texts. The final models then learn from those texts as well, and hold at
-    most ``max_grams`` n-grams of up to ``order`` characters.
+    ``false_rejections`` of them exceed it. A small corpus says little about rare texts, so a lower
+    value is drawn towards ``min_excess`` bits: less with each distinct text, and not at all from
+    ``1 / false_rejections`` of them on. The final models then learn from those texts as well, and
+    hold at most ``max_grams`` n-grams of up to ``order`` characters.
     """
     if order < 2:
         raise ValueError("smoothing needs an order of at least 2")
@@ -76,14 +77,14 @@ def train_language_identifier(
         models = kneser_ney.estimate(counts, order, max_grams, work)
         blind = kneser_ney.estimate(counts.where("NOT set_aside"), order, max_grams, work)
         trials = LanguageIdentifier(order, blind).identify(labelled.where("set_aside"))
-        typical_bits, excess = _calibrate(trials, 1 - false_rejections, work)
-    return LanguageIdentifier(order, models, typical_bits, max(excess, min_excess))
+        typical_bits, excess = _calibrate(trials, false_rejections, min_excess, work)
+    return LanguageIdentifier(order, models, typical_bits, excess)
 
 
 def _calibrate(
-    trials: DataFrame, accepted: float, work: Workspace
+    trials: DataFrame, false_rejections: float, min_excess: float, work: Workspace
 ) -> tuple[dict[str, float], float]:
-    """Each language's median bits, and the excess within which the ``accepted`` share stays.
+    """Each language's median bits, and the excess over them that is tolerated.
 
     Rounding turns the exact percentiles into small histograms.
     """
@@ -94,7 +95,13 @@ def _calibrate(
         return {}, math.inf
     typical = F.create_map(*(F.lit(item) for entry in typical_bits.items() for item in entry))
     excess = _excess(F.col("bits"), typical[F.col("lang")], F.col("n_scored"))
-    return typical_bits, fits.agg(F.percentile(F.round(excess, 2), accepted)).first()[0]
+    calibrated, texts = fits.agg(
+        F.percentile(F.round(excess, 2), 1 - false_rejections),
+        F.count_distinct(F.round("bits", 6), "n_scored"),
+    ).first()
+    doubt = max(0, 1 - texts * false_rejections)
+    # Scores divide by the result, so it is at least one step of the rounding.
+    return typical_bits, max(calibrated + doubt * max(0, min_excess - calibrated), 0.01)
 
 
 def _excess(bits, typical_bits, characters):
