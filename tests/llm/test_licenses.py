@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 from itertools import pairwise
 from textwrap import indent
@@ -58,6 +59,22 @@ def test_own_notices_and_the_nearest_licence_file(spark):
     assert {(row.folder, row.match, row.text_hash) for row in found} == {("mine",) * 3}
 
 
+def test_a_header_keeps_its_paragraphs_that_do_not_speak_of_rights(spark):
+    def header(name, owner):
+        wording = " ".join(TEMPLATES[name][-1].split())
+        wording = re.sub("the copyright holders?", owner, wording)
+        spaced = re.sub(r" (?=\d\. |This software is)", "\n\n", wording)
+        return indent(f"{HOLDER}\n{spaced}", "# ", lambda line: True)
+
+    rows = [
+        (name, header(name, "Example Inc.") + rest)
+        for name in ("BSD-2-Clause", "BSD-3-Clause")
+        for rest in (CODE, 50 * CODE + "\nprint(license)")
+    ]
+    found = scan_licenses(spark.createDataFrame(rows, SCHEMA)).select("path", "license").collect()
+    assert sorted(map(tuple, found)) == [(name, name) for name, _ in rows]
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = {"one": ["licensed to use and to share"], "two": ["licensed to keep"]}
     known = [*sum(templates.values(), []), *(f"spdx license identifier {n}" for n in templates)]

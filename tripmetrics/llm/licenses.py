@@ -25,6 +25,8 @@ _LICENSE_FILE = (
     r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*|\.lesser)?(\.(md|txt|rst))?$"
 )
 _CUE = r"(?i)licen[cs]|copyright|rights reserved|public domain|hereby granted|redistribut"
+# The closing clauses of a header, which make no notice on their own.
+_CLAUSE = rf"{_CUE}|endorse|warrant"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _HOLDER = r"(?m)copyright +(\(c\)|©|\d{4}).*?(?=all rights reserved|\. |licen[cs]ed |$)"
 _TOKEN = r"\d+\.\d+|[\p{L}\p{N}]+"
@@ -69,7 +71,7 @@ def _stated_licenses(
     """The best ``match`` of each file that has one, and of every licence file."""
     file_key = ["path", "text_hash"]
     relevant = files.where(F.col("text").rlike(_CUE) | _is_license_file())
-    notices = work.save(relevant.select(*file_key, F.explode_outer(_notices()).alias("wording")))
+    notices = work.save(_notices(relevant, *file_key))
     wordings = notices.select("wording").distinct()
     scores = splittable(_similarities(wordings, templates, min_similarity))
     matched = notices.withColumn("notice", F.xxhash64("wording")).join(scores, "notice", "left")
@@ -86,19 +88,27 @@ def _is_license_file() -> Column:
     return F.col("path").rlike(_LICENSE_FILE)
 
 
-def _notices() -> Column:
-    """The lines and paragraphs that speak of rights, wherever they stand, and those all together.
+def _notices(files: DataFrame, *keys: str) -> DataFrame:
+    """The ``wording`` of the lines and paragraphs that speak of rights, and of those all together.
 
-    A licence file counts as a whole too. One-line statements and long headers so both meet a
-    template of their own size.
+    The header counts too, from its first clause to its last with all that lies between, and again
+    as its clauses alone, in case they stand far apart. So does a licence file as a whole. One-line
+    statements and long headers so both meet a template of their own size.
     """
-    text = F.col("text")
+    text, parts, places = F.col("text"), F.col("parts"), F.col("places")
+    clause_places = F.transform(parts, lambda part, place: F.when(part.rlike(_CLAUSE), place))
+    split = files.withColumn("parts", F.split(text, _PARAGRAPH_BREAK))
+    split = split.withColumn("places", F.array_compact(clause_places))
     lines, paragraphs = (
-        F.filter(F.split(text, separator), lambda part: part.rlike(_CUE))
-        for separator in ("\n", _PARAGRAPH_BREAK)
+        F.filter(pieces, lambda piece: piece.rlike(_CUE)) for pieces in (F.split(text, "\n"), parts)
     )
-    whole = F.when(_is_license_file(), text).otherwise(F.array_join(paragraphs, "\n"))
-    return F.array_distinct(F.concat(lines, paragraphs, F.array(whole)))
+    first, last = F.array_min(places), F.array_max(places)
+    header = F.slice(parts, first + 1, last - first + 1)
+    clauses = F.transform(places, lambda place: parts[place])
+    joined = (F.array_join(pieces, "\n") for pieces in (paragraphs, header, clauses))
+    wholes = F.array_compact(F.array(*joined, F.when(_is_license_file(), text)))
+    wordings = F.array_distinct(F.concat(lines, paragraphs, wholes))
+    return split.select(*keys, F.explode_outer(wordings).alias("wording"))
 
 
 def _term_frequencies(wordings: DataFrame, *keys: Column | str) -> DataFrame:
