@@ -6,7 +6,8 @@ import math
 import re
 from collections import Counter
 from itertools import pairwise
-from textwrap import indent
+from pathlib import Path
+from textwrap import fill, indent
 
 import pytest
 
@@ -75,6 +76,21 @@ def test_a_header_keeps_its_paragraphs_that_do_not_speak_of_rights(spark):
     assert sorted(map(tuple, found)) == [(name, name) for name, _ in rows]
 
 
+def test_whole_licence_files_are_recognised_when_edited_and_wrapped_anew(spark):
+    folder = Path(__file__).parents[2] / "tripmetrics" / "llm" / "license_texts"
+    texts = {file.stem: file.read_text(encoding="utf-8") for file in folder.glob("*.txt")}
+    # Made up for the test: near relatives under another title, and edits to all of the texts.
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("29 June", "19 November")
+    texts["AGPL-3.0"] = re.sub("(?i)GNU General", "GNU Affero General", texts["AGPL-3.0"])
+    texts["CC-BY-NC-4.0"] = texts["CC-BY-SA-4.0"].replace("ShareAlike", "NonCommercial")
+    rows = [(f"{name}/x.py", CODE) for name in texts]
+    for name, text in texts.items():
+        wrapped = (fill(" ".join(part.split()), 60) for part in text.split("\n\n"))
+        rows.append((f"{name}/LICENSE", "\n\n".join([HOLDER, *wrapped, "Ask us for other terms."])))
+    found = scan_licenses(spark.createDataFrame(rows, SCHEMA)).select("path", "license").collect()
+    assert dict(found) == {path: path.split("/")[0] for path, _ in rows}
+
+
 def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     templates = {"one": ["licensed to use and to share"], "two": ["licensed to keep"]}
     known = [*sum(templates.values(), []), *(f"spdx license identifier {n}" for n in templates)]

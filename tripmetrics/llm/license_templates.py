@@ -1,9 +1,13 @@
 """Wordings by which common licences are recognised, under their SPDX identifiers.
 
-Each licence has the short statements that people write, and its standard header or the opening of
-its text. Pass a fuller list, such as the texts of the SPDX licence list, to tell more apart.
+Each licence has the short statements that people write, its standard header or the opening of its
+text, and its full text if ``license_texts`` holds it. AGPL-3.0 and CC-BY-NC-4.0 have none there,
+and their titles tell them from their near relatives. Pass a fuller list, such as the texts of the
+SPDX licence list, to tell more apart.
 """
 
+from importlib.resources import files
+
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
 _BSD_CONDITIONS = """
@@ -40,12 +44,21 @@ def _gnu(name: str, version: str) -> tuple[str, ...]:
 def _creative_commons(code: str, name: str) -> tuple[str, ...]:
     return (
         f"Licensed under CC {code} 4.0.",
+        f"Creative Commons {name} 4.0 International Public License",
         f"This work is licensed under a Creative Commons {name} 4.0 International License.",
     )
 
 
-TEMPLATES: dict[str, tuple[str, ...]] = {
-    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+def _full_text(name: str) -> tuple[str, ...]:
+    file = files(__package__) / "license_texts" / f"{name}.txt"
+    return (file.read_text(encoding="utf-8"),) if file.is_file() else ()
+
+
+_NOTICES: dict[str, tuple[str, ...]] = {
+    "AGPL-3.0": (
+        "GNU Affero General Public License Version 3, 19 November 2007",
+        *_gnu("Affero General Public License", "3"),
+    ),
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/",
@@ -98,3 +111,5 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "Unlicense": ("This is free and unencumbered software released into the public domain.",),
     RESERVED: ("All rights reserved.",),
 }
+
+TEMPLATES = {name: (*_full_text(name), *notices) for name, notices in _NOTICES.items()}
