@@ -121,3 +121,16 @@ def test_models_follow_the_formula_and_stay_normalised_when_pruned(spark, monkey
     assert len(pruned.grams) <= 30 < len(whole.grams)
     for model in (whole, pruned):
         assert model.probabilities(after_th, 3 * np.arange(2**16), 3).sum() == pytest.approx(1)
+
+
+def test_nothing_is_pruned_until_the_total_exceeds_the_bound(spark):
+    rows = [("en", "The quick brown fox jumps over the lazy dog", False), ("aa", "a aa", False)]
+    docs = spark.createDataFrame(rows, ["lang", "text", "set_aside"])
+    total = len({(lang, g[n:]) for lang, text, _ in rows for g in trigrams(text) for n in range(3)})
+    with workspace(spark, "test") as work:
+        counts = work.save(kneser_ney.count_grams(docs, 3))
+        fitting, tight = (
+            sum(len(model.grams) for model in kneser_ney.estimate(counts, 3, most, work).values())
+            for most in (total, total - 1)
+        )
+    assert tight < fitting == total

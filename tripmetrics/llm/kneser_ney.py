@@ -103,7 +103,7 @@ def estimate(
     """The model of each ``lang`` in highest-order ``counts``.
 
     The models hold at most ``max_grams`` n-grams together, so that they can be sent to every task.
-    Beyond an even share per language and order, the rarest give their mass to the backoff.
+    Only if there are more do the rarest of the largest levels give their mass to the backoff.
     """
     gram, width = F.col("gram"), F.length("gram").alias("width")
     highest = counts.groupBy("lang", gram).agg(F.sum("count").alias("count"))
@@ -116,10 +116,8 @@ def estimate(
     spectrum = grams.groupBy("lang", width, "count").agg(F.count("*")).collect()
     for lang, length, times, kinds in spectrum:
         histograms[lang, length][times] = kinds
-    levels = [
-        (*level, _discount(histogram), _highest_pruned(histogram, max_grams // len(histograms)))
-        for level, histogram in histograms.items()
-    ]
+    pruned = _pruned_counts(histograms, max_grams)
+    levels = [(*level, _discount(kinds), pruned[level]) for level, kinds in histograms.items()]
     if not levels:
         return {}
     levels = pa.table(list(map(list, zip(*levels))), ["lang", "width", "discount", "pruned"])
@@ -179,6 +177,20 @@ def _discount(kinds_by_count: dict[int, int]) -> float:
     return once / (once + 2 * twice)
 
 
+def _pruned_counts(
+    histograms: dict[tuple[str, int], dict[int, int]], room: int
+) -> dict[tuple[str, int], int]:
+    """Per language and order, the highest count that has to go, or 0.
+
+    From the smallest level up, each may take an even share of the room that is still left.
+    """
+    pruned = {}
+    for level in sorted(histograms, key=lambda level: (sum(histograms[level].values()), level)):
+        pruned[level] = _highest_pruned(histograms[level], room // (len(histograms) - len(pruned)))
+        room -= sum(kinds for times, kinds in histograms[level].items() if times > pruned[level])
+    return pruned
+
+
 def _highest_pruned(kinds_by_count: dict[int, int], room: int) -> int:
     for times in sorted(kinds_by_count, reverse=True):
         room -= kinds_by_count[times]
