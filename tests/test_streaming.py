@@ -15,7 +15,7 @@ from tripmetrics import schemas
 from tripmetrics.operators.aggregates import SUITE
 from tripmetrics.operators.quality import delivery_delays
 from tripmetrics.session import side_session
-from tripmetrics.sources import partitions
+from tripmetrics.sources import files, partitions
 from tripmetrics.sources.documents import open_store
 from tripmetrics.streaming import accounts, totals, trips
 from tripmetrics.streaming.feed import Feed
@@ -194,6 +194,49 @@ def test_a_refund_raises_one_alert_whichever_side_comes_first(spark, stream):
     assert alerts() == [(7, 10.0, 10.0, True), (8, 10.0, 5.0, False)]
 
 
+def test_charges_wait_for_their_refund_outside_the_state_store(spark, stream, either_join):
+    stream.land([report(vendorid=n) for n in range(100)])
+    query = accounts.alert_on_refunds(spark, Feed(str(stream.inbox)), stream.output)
+    query.awaitTermination()
+    assert sum(state.numRowsTotal for state in query.lastProgress.stateOperators) == 0
+    stream.land([report(fare_amount=-4.0)])
+    stream.land([report(), report(fare_amount=4.0), report(fare_amount=3.0)])
+    stream.run(accounts.alert_on_refunds, stream.output)
+    assert stream.table("vendorid", "charged_fare", "is_full") == [(7, 4.0, True), (7, 10.0, False)]
+
+
+def test_charges_are_read_only_on_the_dates_of_a_batchs_refunded_trips(stream):
+    stream.land([report("2024-01-01"), report("2024-01-01", fare_amount=-1.0)])
+    stream.land([report("2001-01-01")])
+    stream.run(accounts.alert_on_refunds, stream.output)
+    (charges,) = Path(stream.output).glob("_ledger/*=2024-01-01/is_refund=0/*.parquet")
+    # Damage made up for the test, so that reading these charges would fail the batch.
+    charges.write_bytes(b"not a Parquet file")
+    stream.land([report("2024-01-01", vendorid=8), report("2001-01-01", fare_amount=-2.0)])
+    stream.run(accounts.alert_on_refunds, stream.output)
+    assert stream.table("refunded_fare") == [(1.0,), (2.0,)]
+
+
+@pytest.mark.parametrize(
+    "step", [(partitions, "append_rows"), (files, "child_names"), (accounts, "append_once")]
+)
+def test_a_stop_within_a_batch_neither_loses_nor_doubles_an_alert(stream, step):
+    stream.land([report(), report(fare_amount=-1.0)])
+    stream.run(accounts.alert_on_refunds, stream.output)
+    stream.land([report(fare_amount=-1.0), report(fare_amount=-2.0)])
+    with stop_after(*step):
+        stream.run(accounts.alert_on_refunds, stream.output)
+    stream.run(accounts.alert_on_refunds, stream.output)
+    assert stream.table("refunded_fare") == [(1.0,), (2.0,)]
+
+
+def test_alerts_are_not_added_to_a_folder_whose_log_would_hide_them(stream):
+    stream.land([report()])
+    Path(stream.output, "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="would hide new alerts"):
+        stream.run(accounts.alert_on_refunds, stream.output)
+
+
 @pytest.fixture
 def narrow_stream(spark, tmp_path) -> Stream:
     return Stream(side_session(spark, {"spark.sql.shuffle.partitions": "1"}), tmp_path)

@@ -74,6 +74,12 @@ def refund_matches(movements: DataFrame, account: str = "driver_id") -> DataFram
     return pairs.withColumn("is_full", charged == refunded)
 
 
+def of_same_trips(movements: DataFrame, others: DataFrame, account: str = "driver_id") -> DataFrame:
+    """The movements whose trip is also among ``others``, which should be the smaller side."""
+    trip = [account, *TIMES]
+    return Lookup.measured(others.select(trip).distinct()).join_to(movements, trip, "semi")
+
+
 def revenue_subtotals(trips: DataFrame, centroids: DataFrame) -> DataFrame:
     """Revenue of the city (``detail_level`` 0), per borough, pickup location and payment type.
 

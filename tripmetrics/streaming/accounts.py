@@ -9,18 +9,23 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmetrics import schemas
 from tripmetrics.functions import clock
 from tripmetrics.operators.aggregates import figures
-from tripmetrics.operators.billing import money_movements, refund_matches
+from tripmetrics.operators.billing import money_movements, of_same_trips, refund_matches
 from tripmetrics.operators.cleaning import to_silver
 from tripmetrics.operators.ingest import adapt
 from tripmetrics.operators.shifts import merge_spans, pickup_spans
-from tripmetrics.sources.partitions import read_partitions
-from tripmetrics.streaming.feed import Feed, fold_into
+from tripmetrics.sources import files, partitions
+from tripmetrics.sources.partitions import partitions_in, read_partitions
+from tripmetrics.sources.scratch import cached
+from tripmetrics.streaming.feed import Feed, append_once, fold_into
 
 ACCOUNT = "vendorid"
 
 # A pickup more than this after the previous one starts a new session.
 SESSION_GAP_SECONDS = 60 * clock.MINUTE
 
+# Within each date of the ledger, the few refunds lie apart from the many charges.
+_LEDGER_BY = ["pickup_date", "is_refund"]
+
 
 def keep_sessions(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep each account's spells of continuous work. Read them with ``read_sessions``.
@@ -60,8 +65,33 @@ def read_sessions(spark: SparkSession, table: str) -> DataFrame:
 def alert_on_refunds(spark: SparkSession, feed: Feed, alerts: str) -> StreamingQuery:
     """Append one alert to a Parquet folder once a refund and its charge have both arrived.
 
-    The charges and refunds seen so far are in the state store, keyed by their trip. A batch looks
-    up only its own rows there, and never reads the alerts.
+    Any charge may be refunded at any time, but few ever are. So all movements go into a Parquet
+    ledger below ``alerts``, where those that wait cost no memory. A batch looks up its trips among
+    the refunds of its dates. Only the trips found there are matched, and only their dates' charges
+    are read.
     """
+    if files.exists(spark, files.join(alerts, "_spark_metadata")):
+        raise ValueError(f"{alerts} has the log of a file sink, which would hide new alerts")
+    ledger = files.join(alerts, "_ledger")
+
+    def on_dates_of(rows: DataFrame, *below: str) -> DataFrame:
+        folders = [files.join(date, *below) for date in partitions_in(rows, ["pickup_date"])]
+        return read_partitions(rows.sparkSession, ledger, folders)
+
+    def apply(batch: DataFrame, number: int) -> None:
+        # A batch that comes again is entered again, and its copies are dropped like any others.
+        entries = batch.withColumn("batch", F.lit(number).cast("long"))
+        partitions.append_rows(partitions.grouped(entries, _LEDGER_BY), ledger, _LEDGER_BY)
+        with (
+            cached(of_same_trips(batch, on_dates_of(batch, "is_refund=1"), ACCOUNT)) as refunded,
+            cached(of_same_trips(on_dates_of(refunded), refunded, ACCOUNT)) as known,
+        ):
+            raised = refund_matches(known.where(F.col("batch") < number), ACCOUNT)
+            append_once(refund_matches(known, ACCOUNT).subtract(raised), alerts, number)
+
     movements = money_movements(adapt(feed.read(spark, schemas.RAW_WITH_LOCATIONS)), ACCOUNT)
-    return feed.append_to(refund_matches(movements, ACCOUNT), alerts)
+    place = {
+        "pickup_date": clock.date_of("pickup_datetime"),
+        "is_refund": (F.col("fare_amount") < 0).cast("int"),
+    }
+    return feed.for_each_batch(movements.withColumns(place), alerts, apply)

@@ -78,6 +78,21 @@ class Feed:
         return writer.option("checkpointLocation", files.join(output, "_checkpoint")).start()
 
 
+def append_once(rows: DataFrame, output: str, number: int) -> None:
+    """Add the rows of batch ``number`` to a Parquet folder, however often that batch comes.
+
+    They are written aside as a whole and then moved in, so a repeat only moves what a stop has left
+    behind. The folder's rows are never read.
+    """
+    spark, staged = rows.sparkSession, files.join(output, "_batches", str(number))
+    if not files.exists(spark, staged):
+        with files.drafted(spark, staged) as draft:
+            rows.hint("rebalance").write.parquet(draft, "append")
+    for name in files.child_names(spark, staged):
+        if name.endswith(".parquet"):
+            files.rename(spark, files.join(staged, name), files.join(output, name))
+
+
 def fold_into(
     batch: DataFrame, table: str, by: str, combine: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
