@@ -78,6 +78,16 @@ def test_compacting_merges_only_scattered_dates_and_only_once(spark, tmp_path):
     assert (data_files(silver), sorted(spark.read.parquet(silver).collect())) == (merged, rows)
 
 
+def test_a_file_with_more_months_than_a_task_keeps_open_is_written_whole(spark, tmp_path):
+    gold = f"{tmp_path}/gold"
+    months = [f"{1990 + n}-01-01" for n in range(partitions.MAX_OPEN_FILES + 5)]
+    raw = write_parquet(tmp_path / "raw", map(report, months * 3), made_up.GPS)
+    history.build_gold_history(spark, [raw], write_csv(tmp_path / "zones.csv", made_up.ZONES), gold)
+    counts = spark.read.parquet(gold).groupBy("pickup_month").count().collect()
+    assert {str(month): count for month, count in counts} == dict.fromkeys(months, 3)
+    assert len(data_files(gold)) == len(months)
+
+
 def test_rezoning_changes_only_zones_and_only_the_months_it_must(spark, tmp_path):
     gold = f"{tmp_path}/gold"
     near = {"longitude": -74.13, "latitude": 40.72}

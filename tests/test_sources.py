@@ -9,6 +9,7 @@ from pathlib import Path
 from types import SimpleNamespace
 from unittest import mock
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
@@ -173,6 +174,24 @@ def test_a_journal_finds_its_latest_entry_and_refuses_a_stale_writer(spark, tmp_
         stale.record(number=-1)
 
 
+@pytest.mark.parametrize(
+    "write", [partitions.write_table, partitions.append_rows, partitions.replace_partitions]
+)
+def test_a_task_writes_its_partitions_without_first_gathering_its_rows(spark, tmp_path, write):
+    def until_both_files_are_open(_):
+        days = pa.array([date(2024, 1, 1), date(2024, 1, 2)] * 5000)
+        for _ in range(300):
+            found = len(list(tmp_path.glob("**/day=*/*.parquet")))
+            yield pa.record_batch({"day": days, "open_files": [found] * len(days)})
+            if found == 2:
+                return
+
+    one_task = spark.range(0, 1, 1, 1)
+    rows = one_task.mapInArrow(until_both_files_are_open, "day date, open_files long")
+    write(rows, str(tmp_path), ["day"])
+    assert spark.read.parquet(str(tmp_path)).agg(F.max("open_files")).first()[0] == 2
+
+
 def test_dates_are_added_to_replaced_and_emptied(spark, tmp_path):
     table, rows = str(tmp_path), dated(spark, (FIRST, 1), (SECOND, 2), (None, 3))
     assert partitions.append_rows(rows, table, ["day"]) == 3

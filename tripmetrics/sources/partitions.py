@@ -24,8 +24,16 @@ _NULL = "__HIVE_DEFAULT_PARTITION__"
 # A table without rows has no file to take its columns from, so they are noted beside the data.
 _COLUMNS = "_columns.ddl"
 
-# A small batch spends its time on creating files, so it should not be merged into a single task.
-_WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k"}
+# A task that has met this many partitions sorts the rest of its rows, spilling them if it must.
+MAX_OPEN_FILES = 64
+
+_WRITE_SETTINGS = {
+    # A small batch spends its time on creating files, so it should not be merged into one task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    # Rows go straight to their partition's file. Otherwise a task first gathers and sorts them all,
+    # uncompressed, which takes many times the size of its input.
+    "spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES),
+}
 
 
 def partition_of(**values: ColumnLike) -> Column:
